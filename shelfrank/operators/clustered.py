@@ -1,0 +1,150 @@
+"""Approximate search: each query is scored against the few clusters of candidates that suit it.
+
+Candidates are clustered by direction. How many clusters a query must visit depends on the data,
+so it is measured: a sample of the queries is searched exactly, and the number is set to find the
+wanted share of their true lists. All reported scores are exact.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.functions.vectors import pack_lists, to_matrix, unit_rows, unpack_lists
+from shelfrank.operators.catalogue import (
+    RANKING_SCHEMA,
+    Catalogue,
+    plan_tiles,
+    rank_carrying,
+    search_tiles,
+)
+from shelfrank.session import materialize, task_count
+
+DEFAULT_RECALL = 0.96
+MAX_CLUSTERS = 2048
+SAMPLED_PER_CLUSTER = 40
+SAMPLED_QUERIES = 1000
+CLUSTERING_PASSES = 10
+
+
+class ClusteredCatalogue:
+    """A catalogue divided into clusters, about half as many as the square root of its size."""
+
+    def __init__(self, catalogue: Catalogue, seed: int = 0):
+        self._catalogue = catalogue
+        self._seed = seed
+        if catalogue.size:
+            count = min(math.ceil(math.sqrt(catalogue.size) / 2), MAX_CLUSTERS)
+            sample_size = max(min(count * SAMPLED_PER_CLUSTER, catalogue.shard_rows), count)
+            sample = self._sample(catalogue.vectors, "candidate_id", sample_size).toArrow()
+            centres = _find_centres(unit_rows(to_matrix(sample["factors"]))[0], count)
+            self._members = materialize(_assign_clusters(catalogue.vectors, centres))
+            self._sizes, longest = _measure_clusters(self._members, count)
+            # Long vectors reach a high dot product from further away, so they attract more.
+            self._attraction = centres * (1 if catalogue.measure.normalized else longest[:, None])
+
+    def best(self, queries: DataFrame, recall: float = DEFAULT_RECALL) -> DataFrame:
+        """Like ``Catalogue.best``, but finding only about ``recall`` of the true entries."""
+        if not 0 < recall <= 1:
+            raise ValueError("recall must lie in (0, 1]")
+        if not self._catalogue.size:
+            return self._catalogue.best(queries)
+        # An oversized cluster, such as a mass of equal vectors, is searched in several pieces.
+        piece_counts = F.lit(np.ceil(self._sizes / self._catalogue.shard_rows).astype(np.int32))
+        pieces = F.get(piece_counts, F.col("cluster"))
+        shard = (F.col("piece") * MAX_CLUSTERS + F.col("cluster")).alias("shard")
+        routed = (
+            materialize(self._route(queries, self._clusters_to_visit(queries, recall)))
+            .withColumn("cluster", F.explode("clusters"))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            .select(*queries.columns, shard)
+        )
+        members = self._members.withColumn("piece", F.pmod(F.hash("candidate_id"), pieces))
+        found = search_tiles(
+            routed,
+            members.select("candidate_id", "factors", shard),
+            plan_tiles(routed),
+            self._catalogue.measure,
+            rank_carrying("depth"),
+            RANKING_SCHEMA,
+        )
+        return self._catalogue.merge_rankings(found)
+
+    def _clusters_to_visit(self, queries: DataFrame, recall: float) -> int:
+        """Measure how far down their preferred clusters the queries' true entries lie."""
+        telling = queries.where("array_min(factors) != 0 OR array_max(factors) != 0")
+        sample = materialize(self._sample(telling, "query_id", SAMPLED_QUERIES))
+        truth = (
+            self._catalogue.best(sample)
+            .select("query_id", F.inline("ranking"))
+            .join(self._members.select("candidate_id", "cluster"), "candidate_id")
+            .groupBy("query_id")
+            .agg(F.collect_list("cluster").alias("clusters"))
+            .join(sample, "query_id")
+            .toArrow()
+        )
+        if truth.num_rows == 0:
+            return 1
+        turn_of_cluster = np.argsort(_preferences(truth["factors"], self._attraction), axis=1)
+        clusters, counts = unpack_lists(truth["clusters"])
+        turns = turn_of_cluster[np.repeat(np.arange(len(counts)), counts), clusters]
+        return int(np.quantile(turns, recall, method="higher")) + 1
+
+    def _route(self, queries: DataFrame, visits: int) -> DataFrame:
+        """Add ``clusters``: the first ``visits`` preferred ones, and more if a list needs them."""
+        attraction, sizes = self._attraction, self._sizes
+
+        @F.arrow_udf("array<int>")
+        def clusters(factors: pa.Array, depth: pa.Array) -> pa.Array:
+            preferred = _preferences(factors, attraction)
+            members = sizes[preferred]
+            is_short = np.cumsum(members, axis=1) - members < depth.to_numpy()[:, None]
+            visited = (is_short | (np.arange(len(sizes)) < visits)) & (members > 0)
+            return pack_lists(preferred[visited].astype(np.int32), visited.sum(axis=1))
+
+        spread = queries.repartition(task_count(queries.sparkSession), "query_id")
+        return spread.withColumn("clusters", clusters("factors", "depth"))
+
+    def _sample(self, rows: DataFrame, id_column: str, size: int) -> DataFrame:
+        return rows.orderBy(F.xxhash64(F.lit(self._seed), id_column), id_column).limit(size)
+
+
+def _find_centres(directions: np.ndarray, count: int) -> np.ndarray:
+    """Run spherical k-means on a bounded sample that is in random order."""
+    directions = directions.astype(np.float32)
+    centres = directions[:count]
+    for _ in range(CLUSTERING_PASSES):
+        sums = np.zeros_like(centres)
+        for part in np.array_split(directions, math.ceil(len(directions) / 10_000)):
+            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
+        centres = unit_rows(sums)[0]
+    return centres
+
+
+def _assign_clusters(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            directions, lengths = unit_rows(to_matrix(batch["factors"]))
+            nearest = (directions @ centres.T).argmax(axis=1).astype(np.int32)
+            yield batch.append_column("cluster", nearest).append_column("length", lengths)
+
+    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cluster int, length double")
+
+
+def _measure_clusters(members: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return each cluster's number of members and the length of its longest vector."""
+    sizes, longest = np.zeros(count, np.int64), np.zeros(count)
+    measured = members.groupBy("cluster").agg(F.count("*"), F.max("length"))
+    for cluster, size, length in measured.collect():
+        sizes[cluster], longest[cluster] = size, length
+    return sizes, longest
+
+
+def _preferences(factors: pa.Array, attraction: np.ndarray) -> np.ndarray:
+    """Order the clusters for each query, the most promising first."""
+    return np.argsort(-(to_matrix(factors) @ attraction.T), axis=1, kind="stable")
