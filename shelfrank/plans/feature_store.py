@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.feedback import TOTALS, present
+from shelfrank.functions.feedback import TOTALS
 from shelfrank.functions.times import utc_now
 from shelfrank.operators import features
-from shelfrank.schemas import ENTITIES, PAIR, Entity
+from shelfrank.schemas import ENTITIES, Entity
 from shelfrank.session import concurrently, materialize
 from shelfrank.sources.tables import BatchTable, KeyedTable, table_path
 
@@ -39,8 +39,7 @@ class FeatureStore:
         """
         if self._pairs.holds(batch):
             return
-        seen = self._pairs.read().withColumn("is_new", F.lit(False))
-        pairs = materialize(features.pair_totals(events).join(seen, PAIR, "left").fillna(True))
+        pairs = materialize(features.flag_new_pairs(features.pair_totals(events), self._pairs.read()))
         additions, now = features.features_from_pairs(pairs), utc_now()
 
         def upsert(entity: Entity) -> None:
@@ -51,7 +50,7 @@ class FeatureStore:
             table.upsert(changed.withColumn("changed_in", F.lit(batch)), batch)
 
         concurrently(self._spark, *(partial(upsert, entity) for entity in ENTITIES))
-        self._pairs.append(pairs.where(F.col("is_new") & present(*PAIR)), batch)
+        self._pairs.append(pairs.where("is_new"), batch)
 
     def read(self, entity: Entity) -> DataFrame:
         """Read a feature table, with the ``change_kind`` of each row in the latest batch."""
