@@ -55,21 +55,20 @@ def flexible_time(text: Column) -> Column:
     )
 
 
-def json_object(text: Column, fields: Sequence[str]) -> Column:
-    """Parse one strict JSON object into a struct of its top-level ``fields``, each a variant.
+def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Add the top-level ``fields`` of a strict JSON object as a struct of variants, or else null.
 
     Variants keep every digit of a number, which a detour through double would not. Spark stops
     reading at the end of the first value, so the text is parsed as the first element of a list:
     the marker that follows it is only reached if nothing else trails the object.
     """
-    schema = ", ".join(f"`{name}`: variant" for name in [*fields, "_end_of_text"])
+    schema = ", ".join(f"`{field}`: variant" for field in [*fields, "_end_of_text"])
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
-    values = F.from_json(wrapped, f"array<struct<{schema}>>", _STRICT_JSON)
-    complete = F.filter(
-        F.array(values),
-        lambda parsed: (F.size(parsed) == 2) & F.get(parsed, 1)["_end_of_text"].isNotNull(),
-    )
-    return F.get(F.get(complete, 0), 0)
+    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", _STRICT_JSON)
+    values = F.col(name)
+    is_complete = (F.size(values) == 2) & F.get(values, 1)["_end_of_text"].isNotNull()
+    listed = evaluate_once(rows, **{name: parsed})
+    return listed.withColumn(name, F.when(is_complete, F.get(values, 0)))
 
 
 def json_text(value: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.parsing import evaluate_once, json_integer, json_number, json_object
+from shelfrank.functions.parsing import evaluate_once, json_integer, json_number, with_json_object
 from shelfrank.functions.times import time_literal
 from shelfrank.operators.requests import ENDPOINTS, Endpoint, by_endpoint
 
@@ -56,18 +56,17 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 
     fields = [name for one in ENDPOINTS for name in (one.subject.id, one.list_name)]
     length = F.greatest(F.least(key_part(3).try_cast("double"), F.lit(_LONGEST_LIST)), F.lit(0))
-    parsed = entries.where(F.col("cache_key").rlike(_KEY_PATTERN)).withColumns(
+    keyed = entries.where(F.col("cache_key").rlike(_KEY_PATTERN)).withColumns(
         {
             "endpoint": key_part(1),
             "subject_id": key_part(2).try_cast("bigint"),
             "n": length.cast("int"),
-            "body": json_object(F.col("response_json"), fields),
         }
     )
     body = F.col("body")
     elements = by_endpoint(lambda endpoint: body[endpoint.list_name]).try_cast("array<variant>")
     typed = evaluate_once(
-        parsed,
+        with_json_object(keyed, "body", F.col("response_json"), fields),
         body_id=json_integer(by_endpoint(lambda endpoint: body[endpoint.subject.id])),
         elements=F.transform(elements, scored_item),
     )

@@ -6,6 +6,8 @@ field that fails. A bad row never stops a job; ``accepted`` and ``rejected`` sep
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ MESSAGE_REJECT_SCHEMA = "partition_no bigint, offset_no bigint, reason string, p
 
 _CSV_OPTIONS = {"escape": '"', "maxColumns": "100000"}
 
+_PLAIN_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+_PLAIN_ID = "-?(?:0|[1-9][0-9]*)"
+_PLAIN_MESSAGE = (
+    rf'\A\{{"timestamp":"{_PLAIN_TIME}","visitor_id":{_PLAIN_ID},"event_type":"[a-z]+",'
+    rf'"item_id":{_PLAIN_ID},"transaction_id":(?:null|{_PLAIN_ID})\}}\z'
+)
+
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the event and ``reason`` to each CSV record. Line 1 and empty lines are no records."""
@@ -43,27 +52,37 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the event and ``reason`` to each message, of a table or of a stream."""
-    parsed = messages.withColumn("body", parsing.json_object(F.col("payload"), MESSAGE_FIELDS))
-    body = F.col("body")
+    """Add the event and ``reason`` to each message, of a table or of a stream.
+
+    Nearly all payloads are spelled exactly as ``encode_messages`` writes them. Their fields are
+    cut out of the text, which is many times faster than parsing it as JSON.
+    """
+    payload, is_plain, body = F.col("payload"), F.col("is_plain"), F.col("body")
+
+    def field_text(name: str) -> Column:
+        return F.when(is_plain, _plain_field(name)).otherwise(parsing.json_text(body[name]))
+
+    def read(name: str, data_type: str, strict_reader: Callable[[Column], Column]) -> Column:
+        text = F.col(f"{name}_text")
+        return F.when(is_plain, text.try_cast(data_type)).otherwise(strict_reader(text))
+
+    flagged = messages.withColumn("is_plain", payload.rlike(_PLAIN_MESSAGE))
+    parsed = parsing.with_json_object(flagged, "body", F.when(~is_plain, payload), MESSAGE_FIELDS)
     texts = parsed.select(
-        *messages.columns,
-        body.isNull().alias("malformed"),
-        *(parsing.json_text(body[name]).alias(f"{name}_text") for name in MESSAGE_FIELDS),
+        *flagged.columns,
+        (is_plain | body.isNotNull()).alias("is_object"),
+        *(field_text(name).alias(f"{name}_text") for name in MESSAGE_FIELDS),
     )
     typed = parsing.evaluate_once(
         texts,
-        event_time=parsing.flexible_time(F.col("timestamp_text")),
-        visitor_id=parsing.whole_number(F.col("visitor_id_text")),
+        event_time=read("timestamp", "timestamp_ntz", parsing.flexible_time),
+        visitor_id=read("visitor_id", "bigint", parsing.whole_number),
         event_type=F.col("event_type_text"),
-        item_id=parsing.whole_number(F.col("item_id_text")),
-        transaction_id=parsing.whole_number(F.col("transaction_id_text")),
-        names_order=F.col("transaction_id_text").isNotNull(),
-        is_malformed=F.col("malformed"),
-    )
-    reason = F.when(F.col("is_malformed"), "malformed_json").otherwise(
-        _first_fault(F.col("names_order"))
+        item_id=read("item_id", "bigint", parsing.whole_number),
+        transaction_id=read("transaction_id", "bigint", parsing.whole_number),
     )
+    fault = _first_fault(F.isnotnull("transaction_id_text"))
+    reason = F.when(F.col("is_object"), fault).otherwise("malformed_json")
     return typed.select(*messages.columns, *EVENT_COLUMNS, reason.alias("reason"))
 
 
@@ -98,6 +117,19 @@ def encode_messages(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(message, {"ignoreNullFields": "false"}).alias("payload"))
 
 
+def _plain_field(name: str) -> Column:
+    """Cut a field's text out of a payload that matches _PLAIN_MESSAGE."""
+
+    def between(opening: str, closing: str) -> Column:
+        return F.substring_index(F.substring_index("payload", opening, -1), closing, 1)
+
+    if name in ("timestamp", "event_type"):
+        return between(f'"{name}":"', '"')
+    if name == "transaction_id":
+        return F.when(~F.col("payload").endswith("null}"), between(":", "}"))
+    return between(f'"{name}":', ",")
+
+
 def _first_fault(names_order: Column) -> Column:
     has_valid_type = F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
     return (

@@ -120,6 +120,26 @@ LINES = {
 }
 
 
+def with_null_order(text):
+    """Spell a message the way the publisher does, which ends on the order."""
+    return f'{text[:-1]},"transaction_id":null}}'
+
+
+MESSAGES |= {
+    with_null_order(text): verdict
+    for text, verdict in MESSAGES.items()
+    if verdict != "malformed_json" and text.startswith('{"') and "transaction_id" not in text
+}
+MESSAGES |= {
+    payload(transaction_id="-12"): event(transaction_id=-12),
+    payload(transaction_id="9223372036854775808"): "bad_transaction_id",
+    payload(event_type='"click"', transaction_id="1"): "bad_event_type",
+    payload(timestamp='"0000-01-01T00:00:00"', transaction_id="1"): "bad_timestamp",
+    payload(visitor_id="007", transaction_id="1"): "malformed_json",
+    payload(transaction_id="1") + "}": "malformed_json",
+}
+
+
 def verdicts(checked, text):
     rows = rows_of(checked.select(text, "reason", *EVENT_COLUMNS))
     return {text: reason or tuple(fields) for text, reason, *fields in rows}
