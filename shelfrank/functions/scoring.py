@@ -3,6 +3,9 @@
 A single-precision matrix product sifts out the candidates that can matter, with a margin for its
 rounding. Only those are scored in double precision, element by element. A score therefore never
 depends on how rows were batched, and equal vectors tie exactly.
+
+A dot product cannot exceed the product of the two lengths. So the candidates are kept longest
+first, and those too short to enter a query's list are not multiplied at all.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfrank.functions.vectors import (
+    Rows,
     pack_lists,
     places_in_groups,
     to_matrix,
@@ -29,8 +33,8 @@ PLACES_SCHEMA = "query_id bigint, candidate_id bigint, score double, ahead bigin
 
 _CELLS_PER_CHUNK = 2_000_000
 _MIN_CHUNK_ROWS = 128
-
-Rows = pa.Table | pa.RecordBatch
+# One in this many candidates, the longest ones, is used to find out how long a vector must be.
+_PROBED_SHARE = 16
 
 
 class Measure(NamedTuple):
@@ -46,11 +50,18 @@ COSINE = Measure(normalized=True, rounded=True)
 
 
 class Shard(NamedTuple):
-    """Candidates in order of id. Their vectors are the columns of ``exact`` and ``coarse``."""
+    """Candidates, longest first. Their vectors are the columns of ``exact`` and ``coarse``.
+
+    ``coarse`` and ``lengths`` are divided by ``scale``. ``by_id`` lists the columns in order of id,
+    and ``id_places`` is each column's place in that list.
+    """
 
     ids: np.ndarray
+    by_id: np.ndarray
+    id_places: np.ndarray
     exact: np.ndarray
     coarse: np.ndarray
+    lengths: np.ndarray
     scale: float
     earlier_copies: np.ndarray
     normalized: bool
@@ -59,13 +70,22 @@ class Shard(NamedTuple):
 
 def build_shard(candidates: Rows, measure: Measure) -> Shard:
     """Prepare rows of ``candidate_id`` and ``factors`` for scoring."""
-    ids = candidates["candidate_id"].to_numpy()
+    ids, vectors = candidates["candidate_id"].to_numpy(), _vectors(candidates, measure.normalized)
+    lengths = unit_rows(vectors)[1]
+    order = np.lexsort((ids, -lengths))
+    ids, vectors, scale = ids[order], vectors[order], float(lengths.max(initial=0)) or 1.0
     by_id = np.argsort(ids)
-    vectors = _vectors(candidates, measure.normalized)[by_id]
-    scale = float(unit_rows(vectors)[1].max(initial=0)) or 1.0
-    coarse = np.ascontiguousarray(vectors.T / scale, dtype=np.float32)
-    exact = np.ascontiguousarray(vectors.T)
-    return Shard(ids[by_id], exact, coarse, scale, _count_earlier_copies(vectors), *measure)
+    return Shard(
+        ids=ids,
+        by_id=by_id,
+        id_places=np.argsort(by_id),
+        exact=np.ascontiguousarray(vectors.T),
+        coarse=np.ascontiguousarray(vectors.T / scale, dtype=np.float32),
+        lengths=lengths[order] / scale,
+        scale=scale,
+        earlier_copies=_count_earlier_copies(vectors),
+        **measure._asdict(),
+    )
 
 
 def best_candidates(shard: Shard, queries: Rows) -> pa.ListArray:
@@ -77,14 +97,17 @@ def best_candidates(shard: Shard, queries: Rows) -> pa.ListArray:
     depths = np.minimum(queries["depth"].to_numpy(), len(shard.ids))
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for depth in np.unique(depths[depths > 0]):
-        for chunk in _chunks(np.flatnonzero(depths == depth), shard):
-            coarse, excluded = _coarse_scores(shard, vectors, queries, chunk)
+        alike = np.flatnonzero(depths == depth)
+        widths = _within_reach(shard, vectors, queries, alike, depth)
+        for narrow_first in _chunks(np.argsort(widths), len(shard.ids)):
+            chunk, width = alike[narrow_first], widths[narrow_first[-1]]
+            coarse, excluded = _coarse_scores(shard, vectors, queries, chunk, width)
             bar = _lower_bound(coarse, depth) - _margin(shard, vectors[chunk])
             row, column = _cells(coarse >= bar[:, None])
             can_be_listed = shard.earlier_copies[column] < depth + excluded[row]
             row, column = chunk[row[can_be_listed]], column[can_be_listed]
             score = _exact_scores(shard, vectors, row, column)
-            order = np.lexsort((-_comparable(shard, score), row))
+            order = np.lexsort((shard.ids[column], -_comparable(shard, score), row))
             listed = order[places_in_groups(row[order]) < depth]
             found.append((row[listed], column[listed], score[listed]))
     row, column, score = (np.concatenate(part) for part in zip(*found))
@@ -105,13 +128,14 @@ def count_ahead(shard: Shard, queries: Rows) -> pa.RecordBatch:
     target_scores, _ = unpack_lists(queries["target_scores"])
     owner = np.repeat(np.arange(len(vectors)), counts)
     lengths = unit_rows(vectors)[1][owner] * shard.scale
-    by_position = -np.searchsorted(shard.ids, target_ids).astype(np.float64)
+    by_position = -np.searchsorted(shard.ids, target_ids, sorter=shard.by_id).astype(np.float64)
     bars = np.divide(target_scores, lengths, out=by_position, where=lengths > 0).astype(np.float32)
     ahead, ranked = np.zeros((2, len(owner)), np.int64)
-    for chunk in _chunks(np.arange(len(vectors)), shard):
-        coarse, excluded = _coarse_scores(shard, vectors, queries, chunk)
+    size = len(shard.ids)
+    for chunk in _chunks(np.arange(len(vectors)), size):
+        coarse, excluded = _coarse_scores(shard, vectors, queries, chunk, size)
         margin = _margin(shard, vectors[chunk])
-        for targets in _chunks(np.flatnonzero((owner >= chunk[0]) & (owner <= chunk[-1])), shard):
+        for targets in _chunks(np.flatnonzero((owner >= chunk[0]) & (owner <= chunk[-1])), size):
             lead = coarse[owner[targets] - chunk[0]]
             lead -= bars[targets, None]
             surely_ahead = lead > margin
@@ -122,7 +146,7 @@ def count_ahead(shard: Shard, queries: Rows) -> pa.RecordBatch:
             wins = (score > own) | ((score == own) & (shard.ids[column] < target_ids[close]))
             ahead[targets] = [np.count_nonzero(flags) for flags in surely_ahead]
             ahead[targets] += np.bincount(row[wins], minlength=len(targets))
-            ranked[targets] = len(shard.ids) - excluded[owner[targets] - chunk[0]]
+            ranked[targets] = size - excluded[owner[targets] - chunk[0]]
     columns = [queries["query_id"].to_numpy()[owner], target_ids, target_scores, ahead, ranked]
     return pa.record_batch(columns, ["query_id", "candidate_id", "score", "ahead", "ranked"])
 
@@ -141,25 +165,42 @@ def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _chunks(rows: np.ndarray, shard: Shard) -> Iterator[np.ndarray]:
-    size = max(_MIN_CHUNK_ROWS, _CELLS_PER_CHUNK // max(len(shard.ids), 1))
+def _chunks(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    size = max(_MIN_CHUNK_ROWS, _CELLS_PER_CHUNK // max(width, 1))
     return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
+def _within_reach(
+    shard: Shard, vectors: np.ndarray, queries: Rows, rows: np.ndarray, depth: int
+) -> np.ndarray:
+    """Return how many of the longest candidates each of the queries ``rows`` must be scored with."""
+    probed = len(shard.ids) // _PROBED_SHARE
+    if shard.normalized or probed < 2 * depth:
+        return np.full(len(rows), len(shard.ids))
+    bars = [
+        _lower_bound(_coarse_scores(shard, vectors, queries, chunk, probed)[0], depth)
+        - _margin(shard, vectors[chunk])
+        for chunk in _chunks(rows, probed)
+    ]
+    return np.maximum(np.searchsorted(-shard.lengths, -np.concatenate(bars), "right"), probed)
+
+
 def _coarse_scores(
-    shard: Shard, vectors: np.ndarray, queries: Rows, chunk: np.ndarray
+    shard: Shard, vectors: np.ndarray, queries: Rows, chunk: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return scores scaled into [-1, 1], excluded cells at -inf, and each row's exclusions.
+    """Score the first ``width`` candidates within [-1, 1], and count each row's exclusions.
 
-    All candidates tie for a zero vector, so its row falls with the id instead.
+    Excluded cells get -inf. All candidates tie for a zero vector, so its row falls with the id.
     """
     directions, lengths = unit_rows(vectors[chunk])
-    scores = directions.astype(np.float32) @ shard.coarse
-    scores[lengths == 0] = -np.arange(len(shard.ids))
+    scores = directions.astype(np.float32) @ shard.coarse[:, :width]
+    scores[lengths == 0] = -shard.id_places[:width]
     if "excluded" not in queries.column_names:
         return scores, np.zeros(len(chunk), np.int64)
     ids, counts = unpack_lists(queries["excluded"].take(chunk))
-    scores[np.repeat(np.arange(len(chunk)), counts), np.searchsorted(shard.ids, ids)] = -np.inf
+    row = np.repeat(np.arange(len(chunk)), counts)
+    column = shard.by_id[np.searchsorted(shard.ids, ids, sorter=shard.by_id)]
+    scores[row[column < width], column[column < width]] = -np.inf
     return scores, counts
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+Rows = pa.Table | pa.RecordBatch
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
@@ -34,13 +35,13 @@ def pack_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def to_matrix(column: ArrowColumn) -> np.ndarray:
-    """Stack a column of equally long vectors into a matrix of doubles."""
+def to_matrix(column: ArrowColumn, precision: str | type = np.float64) -> np.ndarray:
+    """Stack a column of equally long vectors into a matrix."""
     values, lengths = unpack_lists(column)
     width = lengths.max(initial=0)
     if (lengths != width).any():
         raise ValueError("all vectors must be equally long")
-    return values.astype(np.float64).reshape(len(lengths), width)
+    return values.astype(precision).reshape(len(lengths), width)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -48,19 +49,20 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pack_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def to_bytes(matrix: np.ndarray) -> pa.Array:
-    """Turn the rows of a matrix into a binary column of their raw numbers."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+def to_bytes(matrix: np.ndarray, row_counts: np.ndarray | list[int]) -> pa.Array:
+    """Cut a matrix into a binary column whose values hold the raw numbers of so many rows each."""
+    ends = np.cumsum(row_counts) * (matrix.shape[1] * matrix.itemsize)
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix))]
+    return pa.Array.from_buffers(pa.binary(), len(row_counts), buffers)
 
 
 def from_bytes(column: ArrowColumn, precision: str | type) -> np.ndarray:
-    """Undo ``to_bytes`` for a column with at least one row."""
+    """Return the raw numbers of a binary column with at least one row, end to end."""
     rows = _in_one_piece(column)
     _, offsets, content = rows.buffers()
     start, end = np.frombuffer(offsets, np.int32)[[rows.offset, rows.offset + len(rows)]]
-    return np.frombuffer(content[start:end], precision).reshape(len(rows), -1)
+    return np.frombuffer(content[start:end], precision)
 
 
 def unit_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -100,7 +100,8 @@ def _jump_chains(instants: DataFrame, life: Column) -> DataFrame:
     key = ["cache_key", "written_at"]
     expiries = instants.withColumn("moment", F.col("written_at") + life)
     moments = expiries.unionByName(instants.toDF("cache_key", "moment"), allowMissingColumns=True)
-    followed = next_occurrence(moments, ["cache_key"], "moment", F.isnull("written_at"), "next_at")
+    is_call = F.isnull("written_at")
+    followed = next_occurrence(moments, ["cache_key"], "moment", is_call, "next_at", ~is_call)
     pointers = materialize(followed.select(*key, "next_at").dropna())
     reached = instants.groupBy("cache_key").agg(F.min("written_at").alias("written_at"))
     while not pointers.isEmpty():

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions import scoring
-from shelfrank.functions.scoring import DOT, RANKING_TYPE, ROUNDING_SCALE, Measure, Rows, Shard
-from shelfrank.functions.vectors import dot, norm
+from shelfrank.functions.scoring import DOT, RANKING_TYPE, ROUNDING_SCALE, Measure, Shard
+from shelfrank.functions.vectors import Rows, dot, norm
 from shelfrank.operators.ordering import with_position
 from shelfrank.session import materialize, task_count
 

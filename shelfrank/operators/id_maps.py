@@ -38,6 +38,12 @@ def unmapped_ids(events: DataFrame, stored: DataFrame, entity: Entity) -> DataFr
     return ids.join(stored, entity.id, "left_anti")
 
 
+def overlay_vectors(stored: DataFrame, changed: DataFrame, entity: Entity) -> DataFrame:
+    """Return the ``changed`` vectors and the other ``stored`` ones, without codes."""
+    others = stored.join(changed, entity.id, "left_anti")
+    return changed.unionByName(others.select(entity.id, "factors"))
+
+
 def merge_vectors(stored: DataFrame, changed: DataFrame, entity: Entity) -> DataFrame:
     """Put changed vectors into a factor table. Known ids keep their code, new ones get the next."""
     vector = F.coalesce("changed", "factors").cast("array<double>")

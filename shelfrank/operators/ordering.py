@@ -43,29 +43,37 @@ def top_per_group(
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, slice_no: Column, amounts: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    slice_no: Column,
+    amounts: Sequence[str],
+    wanted: Column,
 ) -> DataFrame:
-    """Add ``<amount>_so_far``: its sum over the key's rows up to and including this ``order``.
+    """Return the ``wanted`` rows with ``<amount>_so_far``, its sum over the key's rows until then.
 
-    ``slice_no`` must never fall as ``order`` rises. It cuts a hot key's rows into slices that are
-    summed up independently.
+    The sums include the row's own ``order``. ``slice_no`` must never fall as ``order`` rises. It
+    cuts a hot key's rows into slices that are summed up independently.
     """
 
     def add(within: Column, earlier: Column) -> Column:
         return within + F.coalesce(earlier, F.lit(0))
 
     names = {amount: f"{amount}_so_far" for amount in amounts}
-    return _accumulate(rows, keys, F.asc(order), slice_no, names, F.sum, add)
+    return _accumulate(rows, keys, F.asc(order), slice_no, wanted, names, F.sum, add)
 
 
 def next_occurrence(
-    rows: DataFrame, keys: Sequence[str], time: str, occurs: Column, name: str
+    rows: DataFrame, keys: Sequence[str], time: str, occurs: Column, name: str, wanted: Column
 ) -> DataFrame:
-    """Add as ``name`` the key's earliest ``time`` at or after the row's own where ``occurs``."""
+    """Return the ``wanted`` rows with, as ``name``, the next ``time`` at which ``occurs`` holds.
+
+    That is the key's earliest such time at or after the row's own.
+    """
     marked = rows.withColumn("_occurs_at", F.when(occurs, F.col(time)))
     hours_backwards = -period_no(F.col(time), HOUR)
     found = _accumulate(
-        marked, keys, F.desc(time), hours_backwards, {"_occurs_at": name}, F.min, F.least
+        marked, keys, F.desc(time), hours_backwards, wanted, {"_occurs_at": name}, F.min, F.least
     )
     return found.drop("_occurs_at")
 
@@ -75,24 +83,33 @@ def _accumulate(
     keys: Sequence[str],
     order: Column,
     slice_no: Column,
+    wanted: Column,
     names: dict[str, str],
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Combine a running aggregate within each slice with the aggregate of the earlier slices."""
-    sliced = rows.withColumn("_slice", slice_no)
+    # A slice that could be null would get a filter on one side of the join only, and Spark would
+    # then compute ``rows`` twice instead of reusing its shuffle.
+    sliced = rows.withColumn("_slice", F.coalesce(slice_no, F.lit(0)))
     group = [*keys, "_slice"]
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
         sliced.groupBy(*group)
-        .agg(*(aggregate(source).alias(source) for source in names))
-        .select(*group, *(aggregate(s).over(earlier_slices).alias(f"_before{s}") for s in names))
+        .agg(*(aggregate(s).alias(s) for s in names), F.bool_or(wanted).alias("_is_wanted"))
+        .withColumns({f"_before{s}": aggregate(s).over(earlier_slices) for s in names})
+        .where("_is_wanted")
+        .drop("_is_wanted", *names)
     )
     own_slice = Window.partitionBy(*group).orderBy(order)
     within = sliced.withColumns({name: aggregate(s).over(own_slice) for s, name in names.items()})
-    return within.join(carried, group).select(
-        *rows.columns,
-        *(combine(F.col(name), F.col(f"_before{s}")).alias(name) for s, name in names.items()),
+    return (
+        within.where(wanted)
+        .join(carried, group)
+        .select(
+            *rows.columns,
+            *(combine(F.col(name), F.col(f"_before{s}")).alias(name) for s, name in names.items()),
+        )
     )

@@ -121,7 +121,7 @@ def fold_in_new_ids(
 
     def solve_missing(entity: Entity, own: DataFrame, partners: DataFrame) -> DataFrame:
         missing = scores.join(own, entity.id, "left_anti")
-        vectors = materialize(als.fold_in(missing, entity, partners, regularization))
+        vectors = als.fold_in(missing, entity, partners, regularization)
         return id_maps.assign_next_codes(vectors, own, entity)
 
     visitors, items = concurrently(
@@ -172,6 +172,6 @@ def _factor_tables(trained: Factors, deployed_items: DataFrame) -> Factors:
     zeros = F.array_repeat(F.lit(0.0), F.size("factors"))
     items = deployed_items.join(trained.items.toDF("item_id", "trained"), "item_id", "left")
     return Factors(
-        id_maps.assign_codes(materialize(trained.visitors), VISITOR),
+        id_maps.assign_codes(trained.visitors, VISITOR),
         items.withColumn("factors", F.coalesce("trained", zeros)),
     )

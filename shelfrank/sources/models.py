@@ -143,4 +143,6 @@ def load_model(spark: SparkSession, location: str) -> StoredModel:
 
 def _write_factors(path: str, entity: Entity, rows: DataFrame) -> None:
     table = rows.select(entity.id, entity.code, "factors")
-    table.write.parquet(table_path(path, entity.factor_table))
+    # Floats hardly ever repeat, so trying to build a dictionary of them only costs time.
+    writer = table.write.option("parquet.enable.dictionary", False)
+    writer.parquet(table_path(path, entity.factor_table))

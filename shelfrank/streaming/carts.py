@@ -61,9 +61,11 @@ def settle_carts(events: DataFrame, within_hours: int) -> DataFrame:
         F.bool_or(is_type(ADD_TO_CART)).alias("is_cart"),
         F.bool_or(is_type(TRANSACTION)).alias("is_purchase"),
     )
-    followed = next_occurrence(instants, PAIR, "event_time", F.col("is_purchase"), "bought_at")
+    carts = next_occurrence(
+        instants, PAIR, "event_time", F.col("is_purchase"), "bought_at", wanted=F.col("is_cart")
+    )
     in_time = F.col("bought_at") <= F.col("event_time") + seconds(within_hours * HOUR)
-    return followed.where("is_cart").select(
+    return carts.select(
         *PAIR,
         F.col("event_time").alias("carted_at"),
         F.when(in_time, F.col("bought_at")).alias("bought_at"),

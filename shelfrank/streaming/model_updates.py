@@ -11,11 +11,11 @@ from shelfrank.functions.feedback import event_weight
 from shelfrank.operators.als import DEFAULT_REGULARIZATION, fold_in
 from shelfrank.operators.delivery import compare_copies
 from shelfrank.operators.features import stack_entities
-from shelfrank.operators.id_maps import merge_vectors
+from shelfrank.operators.id_maps import merge_vectors, overlay_vectors
 from shelfrank.operators.splits import pair_scores
 from shelfrank.operators.validation import accepted, rejected_messages
 from shelfrank.schemas import ITEM, PAIR, PAIR_SCORE_SCHEMA, VISITOR, Entity, Factors
-from shelfrank.session import materialize
+from shelfrank.session import concurrently
 from shelfrank.sources.models import load_model, model_store
 from shelfrank.sources.tables import FIRST_BATCH, read_table
 from shelfrank.streaming.runner import StreamJob, cached
@@ -80,11 +80,17 @@ def _scores_of_unstored(events: DataFrame, stored_events: DataFrame) -> DataFram
 def _solve_again(
     model: Factors, history: DataFrame, news: DataFrame, regularization: float
 ) -> Factors:
-    def solve(entity: Entity, own: DataFrame, partners: DataFrame) -> DataFrame:
+    def solve(entity: Entity, partners: DataFrame) -> DataFrame:
         touched = history.join(news.select(entity.id).distinct(), entity.id, "left_semi")
         scores = touched.groupBy(*PAIR).agg(F.sum("score").alias("score"))
-        changed = materialize(fold_in(scores, entity, partners, regularization))
-        return materialize(merge_vectors(own, changed, entity))
+        return fold_in(scores, entity, partners, regularization)
 
-    visitors = solve(VISITOR, model.visitors, model.items)
-    return Factors(visitors, solve(ITEM, model.items, visitors))
+    visitors = solve(VISITOR, model.items)
+    merged_visitors, merged_items = concurrently(
+        news.sparkSession,
+        lambda: merge_vectors(model.visitors, visitors, VISITOR),
+        lambda: merge_vectors(
+            model.items, solve(ITEM, overlay_vectors(model.visitors, visitors, VISITOR)), ITEM
+        ),
+    )
+    return Factors(merged_visitors, merged_items)

@@ -94,10 +94,12 @@ def test_running_totals_cross_slices(spark):
     rows = [(key, step, amounts[step]) for key in "ab" for step in range(50)]
     table = spark.createDataFrame(rows, "key string, step int, amount long")
 
-    totals = running_totals(table, ["key"], "step", F.expr("step DIV 7"), ["amount"])
+    slices, so_far = F.expr("step DIV 7"), list(accumulate(amounts))
 
-    so_far = list(accumulate(amounts))
-    assert_same_rows(totals, [(*row, so_far[row[1]]) for row in rows])
+    for every in (1, 16):
+        totals = running_totals(table, ["key"], "step", slices, ["amount"], table.step % every == 0)
+
+        assert_same_rows(totals, [(*row, so_far[row[1]]) for row in rows if row[1] % every == 0])
 
 
 def test_next_occurrence_looks_across_hours(spark):
@@ -105,10 +107,10 @@ def test_next_occurrence_looks_across_hours(spark):
     rows = [("a", at(minutes=minute), occurs) for minute, occurs in marks.items()]
     table = spark.createDataFrame(rows, "key string, time timestamp_ntz, occurs boolean")
 
-    found = next_occurrence(table, ["key"], "time", F.col("occurs"), "next").orderBy("time")
+    found = next_occurrence(table, ["key"], "time", F.col("occurs"), "next", F.lit(True))
 
     expected = [at(minutes=10)] * 2 + [at(minutes=500)] * 3 + [None]
-    assert [time for (time,) in rows_of(found.select("next"))] == expected
+    assert [time for (time,) in rows_of(found.orderBy("time").select("next"))] == expected
 
 
 def test_many_copies_are_made_in_portions(spark):
