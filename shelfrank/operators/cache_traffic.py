@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.times import period_no, seconds
 from shelfrank.operators.cache_entries import CACHE_LIFETIME, cache_key
 from shelfrank.operators.ordering import next_occurrence
-from shelfrank.session import materialize
+from shelfrank.session import lookup_table, materialize
 
 # A key that is called at more instants than this is never gathered into one row.
 QUIET_KEY_INSTANTS = 20_000
@@ -74,8 +74,9 @@ def _chains(misses: DataFrame, life: Column, quiet_key_instants: int) -> DataFra
     busy = instants.groupBy("cache_key").count().where(F.col("count") > quiet_key_instants)
     if busy.isEmpty():
         return _walk_chains(instants, life)
-    quiet_chains = _walk_chains(instants.join(busy, "cache_key", "left_anti"), life)
-    return quiet_chains.unionByName(_jump_chains(instants.join(busy, "cache_key", "left_semi"), life))
+    busy = lookup_table(busy)
+    walked = _walk_chains(instants.join(busy, "cache_key", "left_anti"), life)
+    return walked.unionByName(_jump_chains(instants.join(busy, "cache_key", "left_semi"), life))
 
 
 def _walk_chains(instants: DataFrame, life: Column) -> DataFrame:

@@ -23,7 +23,7 @@ from shelfrank.functions import scoring
 from shelfrank.functions.scoring import DOT, RANKING_TYPE, ROUNDING_SCALE, Measure, Shard
 from shelfrank.functions.vectors import Rows, dot, norm
 from shelfrank.operators.ordering import with_position
-from shelfrank.session import materialize, task_count
+from shelfrank.session import lookup_table, materialize, task_count
 
 # A shard holds at most this many vectors and this many numbers, which is 48 MB when prepared.
 SHARD_ROWS = 100_000
@@ -204,7 +204,7 @@ def rank_carrying(*carried: str) -> Search:
 def plan_tiles(routed: DataFrame) -> DataFrame:
     """Decide among how many ``tiles`` the queries of each ``shard`` are shared."""
     tiles = F.ceil(F.count("*") / QUERIES_PER_TILE)
-    return materialize(routed.groupBy("shard").agg(tiles.alias("tiles")))
+    return lookup_table(routed.groupBy("shard").agg(tiles.alias("tiles")))
 
 
 def search_tiles(

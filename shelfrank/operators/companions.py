@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import TRANSACTION, is_type, present
 from shelfrank.operators.ordering import top_per_group
-from shelfrank.session import materialize
+from shelfrank.session import lookup_table, materialize
 
 SMALL_ORDER = 100
 
@@ -28,6 +28,7 @@ def order_companions(events: DataFrame, n: int, small_order: int = SMALL_ORDER)
     if large.isEmpty():
         shared = _count_pairs(lines)
     else:
+        large = lookup_table(large)
         in_small = _count_pairs(lines.join(large, "transaction_id", "left_anti"))
         shared = _LargeOrders(lines.join(large, "transaction_id"), n + 1).add_to(in_small)
     best_first = [F.desc("shared_orders"), "other_item_id"]

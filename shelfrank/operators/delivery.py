@@ -11,7 +11,7 @@ from shelfrank.functions.feedback import event_date
 from shelfrank.functions.times import seconds, time_literal
 from shelfrank.operators.day_spans import DaySpans
 from shelfrank.schemas import EVENT_COLUMNS
-from shelfrank.session import task_count
+from shelfrank.session import lookup_table, task_count
 
 # The consumer group that fills the event store.
 EVENT_CONSUMER_GROUP = "event_processor_v1"
@@ -27,7 +27,8 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
 
 def group_offsets(commits: DataFrame, group: str) -> DataFrame:
     """Find one group's position in each partition in which it has committed."""
-    return committed_offsets(commits.where(F.col("group_name") == group)).drop("group_name")
+    own = commits.where(F.col("group_name") == group)
+    return lookup_table(committed_offsets(own).drop("group_name"))
 
 
 def pending_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def next_commits(reached: DataFrame, commits: DataFrame, group: str, now: dateti
 
 def lag_by_partition(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Count what each consumer group has left to read in each partition that has messages."""
-    offsets = committed_offsets(commits)
+    offsets = lookup_table(committed_offsets(commits))
     is_pending = F.col("offset_no") >= F.col("committed_offset")
     behind = (
         messages.join(offsets, "partition_no")

@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -29,6 +30,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 4
+MAX_BROADCAST_ROWS = 1_000_000
 
 _folder_lock = threading.Lock()
 
@@ -75,10 +77,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute a table of a few small columns once, and broadcast it if it has few enough rows.
+
+    Spark estimates a small aggregate of a large table to be large. It would shuffle the other side
+    of a join, often on a key with few values, before it learns better.
+    """
+    kept = materialize(rows)
+    return F.broadcast(kept) if kept.count() <= MAX_BROADCAST_ROWS else kept
+
+
 def task_count(spark: SparkSession) -> int:
     """Return the number of tasks for steps whose cost lies in computing rather than in bytes."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
+    partitions = int(configured) if configured.isdigit() else 1
+    return max(spark.sparkContext.defaultParallelism, partitions)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

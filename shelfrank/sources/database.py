@@ -1,15 +1,24 @@
-"""A relational database, read and written over JDBC."""
+"""A relational database, read and written over JDBC.
+
+Spark's tasks commit their rows one by one, and a task that is repeated commits them twice. So rows
+are first written to a staging table and counted, and only then take effect, in one transaction.
+"""
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from shelfrank.session import runs_locally
 
@@ -17,7 +26,17 @@ from shelfrank.session import runs_locally
 URL_VARIABLE = "SHELFRANK_JDBC_URL"
 CREDENTIAL_VARIABLES = {"user": "SHELFRANK_JDBC_USER", "password": "SHELFRANK_JDBC_PASSWORD"}
 
+DEFAULT_CONNECTIONS = 8
 ROWS_PER_INSERT = 10_000
+STAGING_ATTEMPTS = 3
+
+# An event table may name its time after the field of the messages.
+_OTHER_NAMES = {"event_time": "timestamp"}
+
+
+def is_database(location: str) -> bool:
+    """Tell whether a location is a JDBC address rather than a folder."""
+    return location.startswith("jdbc:")
 
 
 @dataclass(frozen=True)
@@ -27,20 +46,13 @@ class Database:
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
-    def connect(cls, spark: SparkSession, url: str | None = None, connections: int = 8) -> Database:
-        """Use ``url`` or the one in the environment, with the credentials in the environment.
-
-        A local session without either gets a new in-memory Derby database. Only its own process
-        can see that one, so on a cluster a missing URL is an error.
-        """
-        url = url or os.environ.get(URL_VARIABLE)
-        if url is None:
-            if not runs_locally(spark):
-                raise RuntimeError(f"set {URL_VARIABLE} to a database that all executors reach")
-            return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {}, connections)
+    def connect(
+        cls, spark: SparkSession, url: str, connections: int = DEFAULT_CONNECTIONS
+    ) -> Database:
+        """Use the database at ``url`` with the credentials in the environment."""
         credentials = {
             option: os.environ[variable]
             for option, variable in CREDENTIAL_VARIABLES.items()
@@ -48,19 +60,78 @@ class Database:
         }
         return cls(spark, url, credentials, connections)
 
-    def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Insert ``rows`` in batches; ``mode`` is one of Spark's save modes."""
-        writer = rows.write.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections)
-        writer.jdbc(self.url, table, mode, dict(self.properties))
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """Read the columns of ``schema`` over several connections, each row exactly once.
 
-    def read(self, table: str, slices: Sequence[str] | None = None) -> DataFrame:
-        """Read a table with one query per condition in ``slices``, or else with a single query."""
-        predicates = list(slices) if slices else None
-        return self._reader().jdbc(
-            self.url, table, predicates=predicates, properties=dict(self.properties)
+        The table is divided by its first time column, or else by its first id.
+        """
+        stored = self._stored_names(table, schema)
+        times = [stored[f.name] for f in schema if f.dataType == TimestampNTZType()]
+        ids = [stored[f.name] for f in schema if f.dataType == LongType()]
+        slices = self._time_slices(table, times[0]) if times else []
+        if not slices and ids:
+            slices = self._id_slices(ids[0])
+        columns = (F.col(stored[f.name]).cast(f.dataType).alias(f.name) for f in schema)
+        return self._query(table, slices).select(*columns)
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Make ``rows`` the content of a table. A failure leaves the old content in place."""
+        staged = self._stage(rows, table)
+        self.create(table, rows.schema)
+        rename = f"ALTER TABLE {staged} RENAME TO {table}"
+        if self.url.startswith("jdbc:derby"):
+            rename = f"RENAME TABLE {staged} TO {table}"
+        self._transact(f"DROP TABLE {table}", rename)
+
+    def append_once(self, rows: DataFrame, table: str, batch: uuid.UUID) -> None:
+        """Add ``rows`` wholly or not at all, unless ``<table>_batches`` lists the batch already."""
+        ledger, key = f"{table}_batches", self._quoted("batch")
+        self.create(ledger, StructType().add("batch", "string"), "batch VARCHAR(36)")
+        if self._count(ledger, f"{key} = '{batch}'"):
+            return
+        staged = self._stage(rows, table)
+        self.create(table, rows.schema)
+        names = self._stored_names(table, rows.schema)
+        sources, targets = (", ".join(map(self._quoted, side)) for side in (names, names.values()))
+        self._transact(
+            f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staged}",
+            f"INSERT INTO {ledger} ({key}) VALUES ('{batch}')",
+            f"DROP TABLE {staged}",
         )
 
-    def time_slices(self, table: str, column: str) -> list[str]:
+    def create(self, table: str, schema: StructType, column_types: str | None = None) -> None:
+        """Create an empty table, unless it exists."""
+        blanks = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
+        writer = self.spark.range(0).select(*blanks).write
+        if column_types is not None:
+            writer = writer.option("createTableColumnTypes", column_types)
+        writer.jdbc(self.url, table, "ignore", dict(self.properties))
+
+    def is_empty(self, table: str) -> bool:
+        """Tell whether an existing table has no rows."""
+        return self._query(table).isEmpty()
+
+    def _stage(self, rows: DataFrame, table: str) -> str:
+        staged, expected = f"{table}_staged", rows.count()
+        writer = rows.write.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections)
+        for _ in range(STAGING_ATTEMPTS):
+            writer.jdbc(self.url, staged, "overwrite", dict(self.properties))
+            if self._count(staged) == expected:
+                return staged
+        raise OSError(f"{staged} never held exactly the {expected} rows that were written to it")
+
+    def _stored_names(self, table: str, schema: StructType) -> dict[str, str]:
+        """Find how the table spells each column of ``schema``."""
+        spellings = {name.lower(): name for name in self._query(table).columns}
+        stored = {
+            name: spellings.get(name.lower()) or spellings.get(_OTHER_NAMES.get(name, name))
+            for name in schema.names
+        }
+        if missing := [name for name, spelling in stored.items() if spelling is None]:
+            raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")
+        return stored
+
+    def _time_slices(self, table: str, column: str) -> list[str]:
         """Divide a table into ranges of days with about equally many rows; nulls join the first.
 
         Ranges of equal width would leave nearly all rows to one connection as soon as a single
@@ -69,7 +140,7 @@ class Database:
         name = self._quoted(column)
         day = f"CAST({name} AS DATE)"
         counts = f"SELECT {day} AS d, COUNT(*) AS n FROM {table} WHERE {name} IS NOT NULL"
-        days = sorted(self.read(f"({counts} GROUP BY {day}) day_counts").collect())
+        days = sorted(self._query(f"({counts} GROUP BY {day}) day_counts").collect())
         limits = [f"{{ts '{start.isoformat()} 00:00:00'}}" for start in self._slice_starts(days)]
         if not limits:
             return []
@@ -79,20 +150,91 @@ class Database:
             f"{name} >= {limits[-1]}",
         ]
 
-    def id_slices(self, column: str) -> list[str]:
-        """Divide a table by the remainder of an id; nulls join the first slice."""
-        name = self._quoted(column)
-        remainder = f"COALESCE(ABS(MOD({name}, {self.connections})), 0)"
-        return [f"{remainder} = {number}" for number in range(self.connections)]
-
     def _slice_starts(self, days: Sequence[tuple[date, int]]) -> list[date]:
         counts = np.array([int(count) for _, count in days], dtype=np.int64)
         slice_of_day = (np.cumsum(counts) - counts) * self.connections // max(counts.sum(), 1)
         return [days[index + 1][0] for index in np.flatnonzero(np.diff(slice_of_day))]
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(fetchsize=ROWS_PER_INSERT, preferTimestampNTZ=True)
+    def _id_slices(self, column: str) -> list[str]:
+        """Divide a table by the remainder of an id; nulls join the first slice."""
+        remainder = f"COALESCE(ABS(MOD({self._quoted(column)}, {self.connections})), 0)"
+        return [f"{remainder} = {number}" for number in range(self.connections)]
+
+    def _query(self, table: str, slices: Sequence[str] = ()) -> DataFrame:
+        reader = self.spark.read.options(fetchsize=ROWS_PER_INSERT, preferTimestampNTZ=True)
+        predicates = list(slices) or None
+        return reader.jdbc(self.url, table, predicates=predicates, properties=dict(self.properties))
+
+    def _count(self, table: str, condition: str = "1 = 1") -> int:
+        counted = f"(SELECT COUNT(*) AS n FROM {table} WHERE {condition}) counted"
+        return int(self._query(counted).first()[0])
+
+    def _transact(self, *statements: str) -> None:
+        with closing(_open_connection(self.spark, self.url, self.properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
 
     def _quoted(self, column: str) -> str:
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return f"{quote}{column}{quote}"
+
+
+@contextmanager
+def open_database(
+    spark: SparkSession, url: str | None = None, connections: int = DEFAULT_CONNECTIONS
+) -> Iterator[Database]:
+    """Use the database at ``url``, or else the one that the environment names.
+
+    A local session without either gets an in-memory Derby database for the time being. Only its
+    own process can see that one, so on a cluster a missing address is an error.
+    """
+    url = url or os.environ.get(URL_VARIABLE)
+    if url is not None:
+        yield Database.connect(spark, url, connections)
+        return
+    if not runs_locally(spark):
+        raise RuntimeError(f"set {URL_VARIABLE} to a database that all executors reach")
+    in_memory = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{in_memory};create=true", {}, connections)
+    finally:
+        # Derby reports even a successful drop as an error.
+        with suppress(Py4JJavaError):
+            _open_connection(spark, f"{in_memory};drop=true", {})
+
+
+class DatabaseTable:
+    """A database table that grows by named batches, like a ``BatchTable``.
+
+    ``writer`` tells this table's batches from those that other jobs give the same names.
+    """
+
+    def __init__(self, database: Database, name: str, schema: str, writer: str):
+        self._database = database
+        self._name = name
+        self._schema = StructType.fromDDL(schema)
+        self._writer = writer
+        database.create(name, self._schema)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Store ``rows`` as a batch, unless a batch of that name is stored already."""
+        key = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._writer}/{batch}")
+        self._database.append_once(rows.select(*self._schema.names), self._name, key)
+
+    def read(self) -> DataFrame:
+        """Read all rows."""
+        return self._database.read(self._name, self._schema)
+
+
+def _open_connection(spark: SparkSession, url: str, properties: Mapping[str, str]) -> Any:
+    java = spark._jvm.java
+    settings = java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    return java.sql.DriverManager.getConnection(url, settings)

@@ -2,6 +2,8 @@
 
 A table called ``name`` lies at ``<folder>/<name>.parquet``, as a file or as a folder of files.
 Inputs and outputs follow the same rule, so one job's output folder can be the next job's input.
+Tables that are only read or replaced may lie in a database, whose JDBC address then takes the
+place of the folder.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 from shelfrank.functions.feedback import event_date
 from shelfrank.functions.times import time_literal, utc_now
 from shelfrank.schemas import EVENT_SCHEMA, TABLE_SCHEMAS
+from shelfrank.session import materialize
+from shelfrank.sources.database import Database, is_database
 from shelfrank.sources.files import Folder
 
 # Holds what a table starts out with. It sorts before the names of all other batches.
@@ -24,11 +28,18 @@ FIRST_BATCH = "0"
 
 def table_path(folder: str, name: str) -> str:
     """Return where the table ``name`` lies in ``folder``."""
+    if is_database(folder):
+        raise ValueError(f"this job needs a folder for {name}, not a database")
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the input tables with its declared schema."""
+    """Read one of the input tables with its declared schema.
+
+    A database is read only once, so that all passes of a job see the same rows.
+    """
+    if is_database(folder):
+        return materialize(Database.connect(spark, folder).read(name, _struct(TABLE_SCHEMAS[name])))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name)).drop("batch")
 
 
@@ -36,6 +47,10 @@ def replace_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Make ``rows`` the content of a table, and return the table as read back."""
+    if is_database(folder):
+        database = Database.connect(rows.sparkSession, folder)
+        database.replace(materialize(rows), name)
+        return database.read(name, rows.schema)
     path = table_path(folder, name)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

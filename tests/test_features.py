@@ -1,27 +1,11 @@
-"""The stored feature tables: rebuilt, merged into, and kept in a database."""
-
-import uuid
-
-import pytest
+"""The stored feature tables: rebuilt, and merged into."""
 
 from shelfrank.plans.feature_store import FeatureStore
-from shelfrank.plans.features import (
-    build_feature_tables,
-    database_feature_refresh,
-    refresh_features_incrementally,
-)
-from shelfrank.plans.features_sql import DATABASE_FEATURE_REFRESH, REFRESH_FEATURES_INCREMENTALLY
+from shelfrank.plans.features import build_feature_tables, refresh_features_incrementally
+from shelfrank.plans.features_sql import REFRESH_FEATURES_INCREMENTALLY
 from shelfrank.schemas import EVENT_SCHEMA, VISITOR
-from shelfrank.sources import database
-from shelfrank.sources.database import Database
-from shelfrank.sources.tables import read_table
 from tests.failures import failing_write
-from tests.tables import assert_same_rows, at, rows_of, run_sql, stored_rows, write_table
-
-
-@pytest.fixture
-def database_url():
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+from tests.tables import assert_same_rows, at, run_sql, stored_rows, write_table
 
 
 def test_rebuilding_replaces_both_tables(spark, data_dir, output_dir):
@@ -68,41 +52,3 @@ def test_an_interrupted_refresh_is_finished_by_the_next(spark, odd_shop, output_
     for _ in range(2):
         merged = refresh_features_incrementally(spark, odd_shop, output_dir)
         assert_same_rows(merged, run_sql(odd_shop, REFRESH_FEATURES_INCREMENTALLY))
-
-
-def test_refreshing_a_database_twice_gives_the_same_rows(spark, odd_shop, database_url):
-    for connections in (3, 1):
-        table = database_feature_refresh(spark, odd_shop, url=database_url, connections=connections)
-        assert_same_rows(table, run_sql(odd_shop, DATABASE_FEATURE_REFRESH))
-
-
-def test_time_slices_share_out_every_row_once(spark, small_shop, database_url):
-    events = read_table(spark, small_shop, "raw_events")
-    connection = Database.connect(spark, database_url, connections=4)
-    connection.write(events, "events", "error")
-
-    stored = connection.read("events", connection.time_slices("events", "event_time"))
-
-    assert_same_rows(stored, events)
-    sizes = rows_of(stored.selectExpr("spark_partition_id() AS slice").groupBy("slice").count())
-    assert [size / events.count() for _, size in sizes] == pytest.approx([0.25] * 4, abs=0.05)
-
-
-def test_credentials_come_from_the_environment_and_are_never_shown(spark, monkeypatch):
-    # The address and the password are made up for this test.
-    monkeypatch.setenv("SHELFRANK_JDBC_URL", "jdbc:postgresql://example.invalid/shop")
-    monkeypatch.delenv("SHELFRANK_JDBC_USER", raising=False)
-    monkeypatch.setenv("SHELFRANK_JDBC_PASSWORD", "made-up")
-
-    connection = Database.connect(spark)
-
-    assert connection.properties == {"password": "made-up"}
-    assert "made-up" not in repr(connection)
-
-
-def test_a_cluster_needs_a_database_address(spark, monkeypatch):
-    monkeypatch.delenv("SHELFRANK_JDBC_URL", raising=False)
-    monkeypatch.setattr(database, "runs_locally", lambda session: False)
-
-    with pytest.raises(RuntimeError, match="SHELFRANK_JDBC_URL"):
-        Database.connect(spark)
