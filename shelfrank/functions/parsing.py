@@ -30,6 +30,7 @@ _ISO_TIME = (
     r"(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?)?\z"
 )
 _BEFORE_ZONE = r"\A.{10}[^Z+-]*"
+_CSV_OPTIONS = {"escape": '"', "maxColumns": "100000"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -55,6 +56,13 @@ def flexible_time(text: Column) -> Column:
     )
 
 
+def with_csv_cells(rows: DataFrame, text: Column, width: int) -> DataFrame:
+    """Add ``cells``, the first ``width`` values of a line of CSV."""
+    schema = ", ".join(f"cell_{place} string" for place in range(width))
+    parsed = rows.withColumn("cells", F.from_csv(text, schema, _CSV_OPTIONS))
+    return parsed.withColumn("cells", F.expr("array(cells.*)"))
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add the top-level ``fields`` of a strict JSON object as a struct of variants, or else null.
 

@@ -35,6 +35,8 @@ _CELLS_PER_CHUNK = 2_000_000
 _MIN_CHUNK_ROWS = 128
 # One in this many candidates, the longest ones, is used to find out how long a vector must be.
 _PROBED_SHARE = 16
+# For more targets than this, sorting all candidates is cheaper than comparing each with them all.
+_FEW_TARGETS = 200
 
 
 class Measure(NamedTuple):
@@ -121,36 +123,69 @@ def best_candidates(shard: Shard, queries: Rows) -> pa.ListArray:
 def count_ahead(shard: Shard, queries: Rows) -> pa.RecordBatch:
     """Count the candidates that outrank each of a query's ``targets``; see PLACES_SCHEMA.
 
-    Targets come with their score and need not lie in this shard.
+    Targets come with their dot product and need not lie in this shard.
     """
     vectors = _vectors(queries, shard.normalized)
     target_ids, counts = unpack_lists(queries["target_ids"])
-    target_scores, _ = unpack_lists(queries["target_scores"])
-    owner = np.repeat(np.arange(len(vectors)), counts)
-    lengths = unit_rows(vectors)[1][owner] * shard.scale
-    by_position = -np.searchsorted(shard.ids, target_ids, sorter=shard.by_id).astype(np.float64)
-    bars = np.divide(target_scores, lengths, out=by_position, where=lengths > 0).astype(np.float32)
-    ahead, ranked = np.zeros((2, len(owner)), np.int64)
+    owners = np.repeat(np.arange(len(vectors)), counts)
+    targets = _Targets(owners, target_ids, unpack_lists(queries["target_scores"])[0])
     size = len(shard.ids)
+    ahead, ranked = np.zeros((2, len(owners)), np.int64)
     for chunk in _chunks(np.arange(len(vectors)), size):
         coarse, excluded = _coarse_scores(shard, vectors, queries, chunk, size)
-        margin = _margin(shard, vectors[chunk])
-        for targets in _chunks(np.flatnonzero((owner >= chunk[0]) & (owner <= chunk[-1])), size):
-            lead = coarse[owner[targets] - chunk[0]]
-            lead -= bars[targets, None]
-            surely_ahead = lead > margin
-            row, column = _cells((lead >= -margin) ^ surely_ahead)
-            close = targets[row]
-            score = _comparable(shard, _exact_scores(shard, vectors, owner[close], column))
-            own = _comparable(shard, target_scores[close])
-            wins = (score > own) | ((score == own) & (shard.ids[column] < target_ids[close]))
-            ahead[targets] = [np.count_nonzero(flags) for flags in surely_ahead]
-            ahead[targets] += np.bincount(row[wins], minlength=len(targets))
-            ranked[targets] = size - excluded[owner[targets] - chunk[0]]
-    columns = [queries["query_id"].to_numpy()[owner], target_ids, target_scores, ahead, ranked]
+        own = np.arange(*np.searchsorted(owners, [chunk[0], chunk[-1] + 1]))
+        ranked[own] = size - excluded[owners[own] - chunk[0]]
+        for few in _chunks(own[counts[owners[own]] <= _FEW_TARGETS], size):
+            rivals = coarse[owners[few] - chunk[0]]
+            ahead[few] = _ahead_by_comparing(shard, vectors, targets.take(few), rivals)
+        for query in chunk[counts[chunk] > _FEW_TARGETS]:
+            many, columns = own[owners[own] == query], np.isfinite(coarse[query - chunk[0]])
+            ahead[many] = _ahead_by_sorting(shard, vectors, targets.take(many), columns)
+    columns = [queries["query_id"].to_numpy()[owners], targets.ids, targets.scores, ahead, ranked]
     return pa.record_batch(columns, ["query_id", "candidate_id", "score", "ahead", "ranked"])
 
 
+class _Targets(NamedTuple):
+    """Candidates whose place is sought, each with its query's row and its exact score."""
+
+    owners: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def take(self, rows: np.ndarray) -> _Targets:
+        return type(self)(*(column[rows] for column in self))
+
+
+def _ahead_by_comparing(
+    shard: Shard, vectors: np.ndarray, targets: _Targets, rivals: np.ndarray
+) -> np.ndarray:
+    """Compare each target with its row of coarse scores, and settle the close ones exactly."""
+    own_vectors = vectors[targets.owners]
+    lengths, margin = unit_rows(own_vectors)[1] * shard.scale, _margin(shard, own_vectors)
+    by_place = -np.searchsorted(shard.ids, targets.ids, sorter=shard.by_id).astype(np.float64)
+    bars = np.divide(targets.scores, lengths, out=by_place, where=lengths > 0)
+    rivals -= bars.astype(np.float32)[:, None]
+    surely_ahead = rivals > margin
+    row, column = _cells((rivals >= -margin) ^ surely_ahead)
+    score = _exact_scores(shard, own_vectors, row, column)
+    is_tied, has_lower_id = score == targets.scores[row], shard.ids[column] < targets.ids[row]
+    wins = (score > targets.scores[row]) | (is_tied & has_lower_id)
+    close_ahead = np.bincount(row[wins], minlength=len(rivals))
+    return close_ahead + [np.count_nonzero(flags) for flags in surely_ahead]
+
+
+def _ahead_by_sorting(
+    shard: Shard, vectors: np.ndarray, targets: _Targets, is_ranked: np.ndarray
+) -> np.ndarray:
+    """Sort one query's targets in among the ranked candidates, each before its own entry."""
+    columns = np.flatnonzero(is_ranked)
+    scores = _exact_scores(shard, vectors, np.full(len(columns), targets.owners[0]), columns)
+    ids = np.concatenate([targets.ids, shard.ids[columns]])
+    order = np.lexsort((ids, -np.concatenate([targets.scores, scores])))
+    candidates_so_far = np.cumsum(order >= len(targets.ids))
+    return candidates_so_far[np.argsort(order)[: len(targets.ids)]]
+
+
 def _vectors(rows: Rows, normalized: bool) -> np.ndarray:
     matrix = to_matrix(rows["factors"])
     return unit_rows(matrix)[0] if normalized else matrix
@@ -173,7 +208,7 @@ def _chunks(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
 def _within_reach(
     shard: Shard, vectors: np.ndarray, queries: Rows, rows: np.ndarray, depth: int
 ) -> np.ndarray:
-    """Return how many of the longest candidates each of the queries ``rows`` must be scored with."""
+    """Return how many of the longest candidates each of the given queries must be scored with."""
     probed = len(shard.ids) // _PROBED_SHARE
     if shard.normalized or probed < 2 * depth:
         return np.full(len(rows), len(shard.ids))

@@ -76,8 +76,9 @@ class Catalogue:
             rank_carrying("depth", "bar"),
             f"query_id bigint, depth int, bar double, ranking {RANKING_TYPE}",
         )
-        reaching = later.withColumn("ranking", F.expr("filter(ranking, entry -> entry.score >= bar)"))
-        return self.merge_rankings(first.drop("factors").unionByName(reaching.drop("bar")))
+        reaching = F.expr("filter(ranking, entry -> entry.score >= bar)")
+        reached = later.withColumn("ranking", reaching).drop("bar")
+        return self.merge_rankings(first.drop("factors").unionByName(reached))
 
     def places(self, queries: DataFrame, targets: DataFrame, excluded: DataFrame) -> DataFrame:
         """Find where each pair in ``targets`` stands in its query's full ranking by dot product.
@@ -88,17 +89,18 @@ class Catalogue:
         if self.measure != DOT:
             raise ValueError("places are only defined for a catalogue ranked by dot product")
         candidates = self._placed.selectExpr("candidate_id", "shard", "factors AS target_factors")
-        target = F.struct("candidate_id", dot("factors", "target_factors").alias("score"))
-        scored = targets.join(candidates, "candidate_id").join(queries, "query_id")
+        scores = F.transform("targets", lambda target: dot("factors", target["target_factors"]))
         # Grouping by the target's shard as well bounds the lists of a query with many targets.
         asking = (
-            scored.groupBy("query_id", "shard")
-            .agg(F.first("factors").alias("factors"), F.collect_list(target).alias("targets"))
-            .selectExpr(
+            targets.join(candidates, "candidate_id")
+            .groupBy("query_id", "shard")
+            .agg(F.collect_list(F.struct("candidate_id", "target_factors")).alias("targets"))
+            .join(queries, "query_id")
+            .select(
                 "query_id",
                 "factors",
-                "targets.candidate_id AS target_ids",
-                "targets.score AS target_scores",
+                F.col("targets.candidate_id").alias("target_ids"),
+                scores.alias("target_scores"),
             )
         )
         how = (self._exclusions_by_shard(excluded), scoring.count_ahead, scoring.PLACES_SCHEMA)
@@ -106,7 +108,8 @@ class Catalogue:
             counts = self._search_first(asking, *how)
         else:
             asking = materialize(asking)
-            routed = asking.selectExpr("*", f"explode(sequence(1, {self._shard_count - 1})) AS shard")
+            later_shards = f"explode(sequence(1, {self._shard_count - 1})) AS shard"
+            routed = asking.selectExpr("*", later_shards)
             counts = (
                 self._search_first(asking, *how)
                 .unionByName(self._search_later(routed, *how))

@@ -18,42 +18,54 @@ from shelfrank.functions.feedback import (
 )
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.schemas import PAIR
-from shelfrank.session import materialize
+from shelfrank.session import lookup_table, materialize
 
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Count per item the visitors who viewed it, then carted it, then bought it.
 
     A visitor is a buyer exactly if one of their carts lies between their first view and their
-    last purchase, so no pair's events have to be put in order.
+    last purchase. Their first and last cart nearly always settle that. Only where these enclose
+    the whole period are the other carts looked at, so no pair's events are ever put in order.
     """
     events = events.where(is_interaction() & F.col("event_type").isin(*EVENT_TYPES))
 
     def time_of(event_type: str) -> Column:
         return F.when(is_type(event_type), F.col("event_time"))
 
+    def in_period(time: str) -> Column:
+        return F.col(time).between(F.col("first_view"), F.col("last_purchase"))
+
     journeys = materialize(
         events.groupBy(*PAIR)
         .agg(
             F.min(time_of(VIEW)).alias("first_view"),
+            F.min(time_of(ADD_TO_CART)).alias("first_cart"),
             F.max(time_of(ADD_TO_CART)).alias("last_cart"),
             F.max(time_of(TRANSACTION)).alias("last_purchase"),
         )
         .where(present("first_view"))
     )
-    buyers = (
+    unsettled = journeys.where(
+        "first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart"
+    )
+    further_buyers = (
         events.where(is_type(ADD_TO_CART))
-        .join(journeys.where("last_purchase >= first_view"), PAIR)
-        .where("event_time BETWEEN first_view AND last_purchase")
+        .join(lookup_table(unsettled), PAIR)
+        .where(in_period("event_time"))
         .groupBy("item_id")
-        .agg(F.count_distinct("visitor_id").alias("buyers"))
+        .agg(F.count_distinct("visitor_id").alias("further_buyers"))
     )
     return (
         journeys.groupBy("item_id")
-        .agg(F.count("*").alias("viewers"), F.expr("count_if(last_cart >= first_view) AS carters"))
-        .join(buyers, "item_id", "left")
-        .fillna({"buyers": 0})
-        .withColumn("funnel_rate", F.col("buyers") / F.col("viewers"))
+        .agg(
+            F.count("*").alias("viewers"),
+            F.expr("count_if(last_cart >= first_view) AS carters"),
+            F.count_if(in_period("first_cart") | in_period("last_cart")).alias("buyers"),
+        )
+        .join(further_buyers, "item_id", "left")
+        .withColumn("buyers", F.expr("buyers + coalesce(further_buyers, 0)"))
+        .selectExpr("item_id", "viewers", "carters", "buyers", "buyers / viewers AS funnel_rate")
     )
 
 

@@ -14,17 +14,12 @@ from pyspark.sql import functions as F
 from shelfrank.functions import parsing
 from shelfrank.functions.feedback import EVENT_TYPES
 from shelfrank.functions.times import iso_text
-from shelfrank.schemas import EVENT_COLUMNS
-
-# The fields of a CSV record and of a message, in the order in which they are written.
-CSV_SCHEMA = "timestamp string, visitorid string, event string, itemid string, transactionid string"
-MESSAGE_FIELDS = ("timestamp", "visitor_id", "event_type", "item_id", "transaction_id")
+from shelfrank.schemas import CSV_FIELDS, EVENT_COLUMNS, MAX_CSV_COLUMNS, MESSAGE_FIELDS
 
 LINE_REJECT_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 MESSAGE_REJECT_SCHEMA = "partition_no bigint, offset_no bigint, reason string, payload string"
 
-_CSV_OPTIONS = {"escape": '"', "maxColumns": "100000"}
-
+# A message as encode_messages spells it.
 _PLAIN_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _PLAIN_ID = "-?(?:0|[1-9][0-9]*)"
 _PLAIN_MESSAGE = (
@@ -34,11 +29,17 @@ _PLAIN_MESSAGE = (
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Add the event and ``reason`` to each CSV record. Line 1 and empty lines are no records."""
-    records = lines.where("line_no > 1 AND line_text != ''").withColumn(
-        "record", F.from_csv("line_text", CSV_SCHEMA, _CSV_OPTIONS)
-    )
-    record = F.col("record")
+    """Add the event and ``reason`` to each CSV record. Line 1 and empty lines are no records.
+
+    The fields come in the order of CSV_FIELDS, unless a line has ``places`` that say otherwise.
+    """
+    records, places = lines.where("line_no > 1 AND line_text != ''"), list(range(len(CSV_FIELDS)))
+    width = len(places)
+    if "places" in lines.columns:
+        width = MAX_CSV_COLUMNS
+        places = [F.coalesce(F.get("places", usual), F.lit(usual)).cast("int") for usual in places]
+    records = parsing.with_csv_cells(records, F.col("line_text"), width)
+    record = {name: F.get("cells", place) for name, place in zip(CSV_FIELDS, places)}
     typed = parsing.evaluate_once(
         records,
         event_time=parsing.time_from_millis(parsing.integer(record["timestamp"])),

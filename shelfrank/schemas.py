@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame
 EVENT_COLUMNS = ["event_time", "visitor_id", "event_type", "item_id", "transaction_id"]
 PAIR = ["visitor_id", "item_id"]
 
+# The fields of a CSV record and of a message, in the order in which they are written.
+CSV_FIELDS = ("timestamp", "visitorid", "event", "itemid", "transactionid")
+MESSAGE_FIELDS = ("timestamp", "visitor_id", "event_type", "item_id", "transaction_id")
+# A header of its own may put the CSV fields anywhere among this many columns.
+MAX_CSV_COLUMNS = 64
+
 EVENT_SCHEMA = (
     "event_time timestamp_ntz, visitor_id bigint, event_type string, item_id bigint, "
     "transaction_id bigint"

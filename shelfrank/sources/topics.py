@@ -11,6 +11,8 @@ from shelfrank.sources.streams import MAX_BATCH_ROWS, stream_parquet
 from shelfrank.sources.tables import BatchTable, table_path
 
 DEFAULT_KAFKA_TOPIC = "user_events"
+# A busy Kafka partition is read by several tasks, each taking at most this many messages.
+MESSAGES_PER_TASK = 2_000_000
 
 
 class FolderTopic:
@@ -72,7 +74,12 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers}
 
     def _subscription(self) -> dict[str, str]:
-        return {**self._connection(), "subscribe": self.name, "startingOffsets": "earliest"}
+        return {
+            **self._connection(),
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+        }
 
 
 Topic = FolderTopic | KafkaTopic

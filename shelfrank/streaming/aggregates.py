@@ -18,7 +18,7 @@ from shelfrank.functions.times import hour_start, time_literal, utc_now
 from shelfrank.operators.validation import accepted, rejected, rejected_messages
 from shelfrank.schemas import ITEM, PAIR
 from shelfrank.session import concurrently
-from shelfrank.streaming.runner import StreamJob, cached
+from shelfrank.streaming.runner import StreamJob, cached, first_copies
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def stream_item_features(
     job = StreamJob(spark, "live_item_features", output_dir, batch_size, poll_seconds)
     decoded = job.read_decoded_topic(data_dir, topic)
     events = accepted(decoded)
-    first_contacts = events.select(*PAIR).dropDuplicates()
+    first_contacts = first_copies(events.select(*PAIR))
     features = (
         events.select("item_id", "event_type")
         .unionByName(first_contacts, allowMissingColumns=True)

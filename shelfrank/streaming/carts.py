@@ -47,7 +47,9 @@ def stream_cart_conversions(
         cart_days = DaySpans.covering(arrived, "event_time").widened(days, 0)
         nearby = steps.read().where(cart_days.widened(0, days).hold("event_time"))
         touched = nearby.join(arrived.select(*PAIR).distinct(), PAIR, "left_semi")
-        carts.upsert(settle_carts(touched, within_hours).where(cart_days.hold("carted_at")), batch)
+        # Left as the join has placed them, all steps of a hot pair would stay in one task.
+        settled = settle_carts(touched.repartition(*PAIR, "event_time"), within_hours)
+        carts.upsert(settled.where(cart_days.hold("carted_at")), batch)
 
     is_step = is_interaction() & F.col("event_type").isin(ADD_TO_CART, TRANSACTION)
     events = job.read_table(data_dir, "raw_events").where(is_step).drop("transaction_id")

@@ -82,7 +82,8 @@ def _solve_again(
 ) -> Factors:
     def solve(entity: Entity, partners: DataFrame) -> DataFrame:
         touched = history.join(news.select(entity.id).distinct(), entity.id, "left_semi")
-        scores = touched.groupBy(*PAIR).agg(F.sum("score").alias("score"))
+        # Left as the join has placed them, all pairs of a hot id would stay in one task.
+        scores = touched.repartition(*PAIR).groupBy(*PAIR).agg(F.sum("score").alias("score"))
         return fold_in(scores, entity, partners, regularization)
 
     visitors = solve(VISITOR, model.items)

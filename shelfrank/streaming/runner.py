@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -101,6 +102,21 @@ class StreamJob:
         return table.read()
 
 
+def first_copies(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Let each distinct row of a stream pass once. ``keys`` must determine all other columns.
+
+    Spark's deduplication sends every copy to the one task that keeps its state. So the copies are
+    first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys or rows.columns))
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
     """Keep a micro-batch in memory while it is written to several tables."""

@@ -13,6 +13,7 @@ from shelfrank.operators.cache_traffic import cache_outcomes
 from shelfrank.operators.companions import order_companions
 from shelfrank.operators.day_spans import MAX_SPANS, DaySpans
 from shelfrank.operators.delivery import repeat_rows
+from shelfrank.operators.merchandising import conversion_funnel
 from shelfrank.operators.ordering import next_occurrence, running_totals, with_position
 from shelfrank.operators.requests import Responder, list_calls
 from shelfrank.plans.cache_sql import SERVE_THROUGH_CACHE
@@ -59,6 +60,20 @@ def test_two_giant_orders_are_not_taken_apart_into_pairs(spark):
     assert_same_rows(found, [(1, 0, 2, 199_999), (1, 1, 2, 1), (2, 1, 2, 199_998), (2, 2, 2, 2)])
 
 
+def test_a_cart_between_the_first_and_the_last_makes_a_buyer(spark):
+    journeys = {1: "cvcbc", 2: "cvbc", 3: "vcb", 4: "cvcb", 5: "vbc", 6: "cbv"}
+    kinds = {"v": "view", "c": "addtocart", "b": "transaction"}
+    events = [
+        (at(hours=hour), visitor, kinds[step], 9, None)
+        for visitor, steps in journeys.items()
+        for hour, step in enumerate(steps)
+    ]
+
+    funnel = conversion_funnel(spark.createDataFrame(events, EVENT_SCHEMA))
+
+    assert_same_rows(funnel, [(9, 6, 5, 3, 0.5)])
+
+
 @pytest.mark.parametrize("quiet_key_instants", [0, 3])
 def test_busy_cache_keys_give_the_same_outcomes(spark, odd_shop, quiet_key_instants):
     calls = list_calls(read_table(spark, odd_shop, "api_requests")).where("is_valid")

@@ -45,6 +45,19 @@ def test_csv_files_are_published_once_and_accounted_for(spark, data_dir, output_
     assert [row[1:3] for row in stored_rows(output_dir, "unpublished_lines")] == [(4, "bad_event_type")]
 
 
+def test_csv_files_are_read_by_the_names_in_their_headers(spark, data_dir):
+    write_export(data_dir, "usual.csv", "1000,1,view,2,")
+    reordered = ["\N{BYTE ORDER MARK}itemid,note,event,visitorid,timestamp", '2,"a, b",view,1,1000']
+    Path(data_dir, "reordered.csv").write_text("\n".join(reordered), encoding="utf-8")
+    Path(data_dir, "nameless.csv").write_text("timestamp,who,event,itemid\n1000,1,view,2")
+
+    payloads = rows_of(publish_event_log(spark, data_dir, source=data_dir))
+
+    assert len(payloads) == 2 and len(set(payloads)) == 1
+    rejects = event_log_rejects(spark, data_dir, source=data_dir)
+    assert rows_of(rejects.select("line_no", "reason")) == [(2, "bad_visitor_id")]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, data_dir):
     for name in ("a.csv", "b.csv"):
         Path(data_dir, name).write_text("".join(f"{number}\n" for number in range(1, 3001)))
