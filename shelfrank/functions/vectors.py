@@ -19,7 +19,11 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def norm(vector: Column | str) -> Column:
     """Return the Euclidean length in double precision."""
-    return F.sqrt(dot(vector, vector))
+
+    def add_square(total: Column, element: Column) -> Column:
+        return total + element.cast("double") * element
+
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), add_square))
 
 
 def unpack_lists(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.times import period_no, seconds
 from shelfrank.operators.cache_entries import CACHE_LIFETIME, cache_key
 from shelfrank.operators.ordering import next_occurrence
-from shelfrank.session import lookup_table, materialize
+from shelfrank.operators.shuffles import lookup_table
+from shelfrank.sources.scratch import materialize
 
 # A key that is called at more instants than this is never gathered into one row.
 QUIET_KEY_INSTANTS = 20_000

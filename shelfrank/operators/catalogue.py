@@ -13,30 +13,30 @@ become rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import scoring
 from shelfrank.functions.scoring import DOT, RANKING_TYPE, ROUNDING_SCALE, Measure, Shard
-from shelfrank.functions.vectors import Rows, dot, norm
+from shelfrank.functions.vectors import dot, norm
 from shelfrank.operators.ordering import with_position
-from shelfrank.session import lookup_table, materialize, task_count
+from shelfrank.operators.shuffles import spread
+from shelfrank.operators.tiles import Search, Tiling, rank_carrying
+from shelfrank.sources.scratch import materialize
 
 # A shard holds at most this many vectors and this many numbers, which is 48 MB when prepared.
 SHARD_ROWS = 100_000
 SHARD_NUMBERS = 4_000_000
-QUERIES_PER_TILE = 50_000
 
 RANKING_SCHEMA = f"query_id bigint, depth int, ranking {RANKING_TYPE}"
 
 # Widens a bar by more than any rounding, so that a candidate that ties with it is never lost.
 _TOLERANCE = 2 / ROUNDING_SCALE
 
-Search = Callable[[Shard, Rows], pa.RecordBatch]
-
 
 class Catalogue:
     """Candidates to be ranked by dot product or by cosine; ties go to the lower id."""
@@ -66,10 +66,10 @@ class Catalogue:
         excluded = self._exclusions_by_shard(excluded)
         if self._shard_count <= 1:
             return self._search_first(queries, excluded, rank_carrying("depth"), RANKING_SCHEMA)
-        vector_type = queries.schema["factors"].dataType.simpleString()
-        schema = f"query_id bigint, factors {vector_type}, depth int, ranking {RANKING_TYPE}"
-        search = rank_carrying("factors", "depth")
-        first = materialize(self._search_first(queries, excluded, search, schema))
+        measured = queries.select("query_id", "factors", "depth", self._length())
+        schema = f"{measured.schema.toNullable().toDDL()}, ranking {RANKING_TYPE}"
+        search = rank_carrying("factors", "depth", "length")
+        first = materialize(self._search_first(measured, excluded, search, schema))
         later = self._search_later(
             self._route_by_bar(first),
             excluded,
@@ -77,8 +77,8 @@ class Catalogue:
             f"query_id bigint, depth int, bar double, ranking {RANKING_TYPE}",
         )
         reaching = F.expr("filter(ranking, entry -> entry.score >= bar)")
-        reached = later.withColumn("ranking", reaching).drop("bar")
-        return self.merge_rankings(first.drop("factors").unionByName(reached))
+        reached = later.where("get(ranking, 0).score >= bar").withColumn("ranking", reaching)
+        return self.merge_rankings(first.drop("factors", "length").unionByName(reached.drop("bar")))
 
     def places(self, queries: DataFrame, targets: DataFrame, excluded: DataFrame) -> DataFrame:
         """Find where each pair in ``targets`` stands in its query's full ranking by dot product.
@@ -121,32 +121,27 @@ class Catalogue:
         )
 
     def merge_rankings(self, parts: DataFrame) -> DataFrame:
-        """Merge a query's rankings of disjoint candidates into one of its ``depth``."""
-        score = F.rint(F.col("score") * ROUNDING_SCALE) if self.measure.rounded else F.col("score")
-        best_first = Window.partitionBy("query_id").orderBy(score.desc(), "candidate_id")
-        entry = F.when(F.isnotnull("candidate_id"), F.struct("place", "candidate_id", "score"))
+        """Merge a query's rankings, at most one per shard, into one of its ``depth``."""
+        merit = f"rint(one.score * {ROUNDING_SCALE}D)" if self.measure.rounded else "one.score"
+        keyed = f"transform(flatten(parts), one -> struct(0 - {merit} AS lack, one AS entry))"
+        merged = f"slice(sort_array({keyed}).entry, 1, least(depth, {self.size}))"
         return (
-            parts.select("query_id", "depth", F.inline_outer("ranking"))
-            .withColumn("place", F.row_number().over(best_first))
-            .where("place <= depth")
-            .groupBy("query_id", "depth")
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            .selectExpr(
-                "query_id",
-                "depth",
-                "transform(entries, entry -> struct(entry.candidate_id, entry.score)) AS ranking",
-            )
+            parts.groupBy("query_id", "depth")
+            .agg(F.collect_list("ranking").alias("parts"))
+            .selectExpr("query_id", "depth", f"IF(size(parts) = 1, parts[0], {merged}) AS ranking")
         )
 
     def _place_in_shards(self) -> DataFrame:
         if self._shard_count <= 1:
             return self.vectors.withColumn("shard", F.lit(0))
-        measured = self.vectors.withColumn("length", self._length())
+        # Sorting first reads its input for a sample, which would measure every vector again.
+        measured = materialize(self.vectors.select("*", self._length()))
         ordered = with_position(measured, [F.desc("length"), F.asc("candidate_id")], "position")
         return ordered.withColumn("shard", F.expr(f"int(position div {self.shard_rows})"))
 
     def _length(self) -> Column:
-        return F.signum(norm("factors")) if self.measure.normalized else norm("factors")
+        """Return the length of a vector as it is scored, or a bound on it."""
+        return (F.lit(1.0) if self.measure.normalized else norm("factors")).alias("length")
 
     def _exclusions_by_shard(self, excluded: DataFrame | None) -> DataFrame | None:
         """List a query's excluded ids per shard, so that no list is longer than a shard."""
@@ -162,10 +157,10 @@ class Catalogue:
     def _route_by_bar(self, first: DataFrame) -> DataFrame:
         """Repeat each query for the later shards that can reach its bar."""
         longest = self._placed.where("shard > 0").groupBy("shard").agg(F.max("length")).collect()
-        lengths = F.lit(pa.array([length for _, length in sorted(longest)]).to_numpy())
+        lengths = F.lit(np.array([length for _, length in sorted(longest)]))
         last_score = F.try_element_at("ranking", "depth")["score"]
         bar = F.coalesce(last_score - _TOLERANCE * (1 + F.abs(last_score)), F.lit(-math.inf))
-        barred = first.withColumns({"bar": bar, "length": self._length()})
+        barred = first.withColumn("bar", bar)
         within_reach = F.filter(lengths, lambda length: length * F.col("length") >= F.col("bar"))
         routed = barred.select("*", F.posexplode(within_reach).alias("index", "longest"))
         return routed.selectExpr("query_id", "factors", "depth", "bar", "index + 1 AS shard")
@@ -179,62 +174,14 @@ class Catalogue:
             shard = Shard(*shared.value)
             return (search(shard, batch) for batch in batches)
 
-        queries = queries.repartition(task_count(queries.sparkSession), "query_id")
         if excluded is not None:
             queries = queries.join(excluded.where("shard = 0").drop("shard"), "query_id", "left")
-        return queries.mapInArrow(search_batches, schema)
+        return spread(queries, "query_id").mapInArrow(search_batches, schema)
 
     def _search_later(
         self, routed: DataFrame, excluded: DataFrame | None, search: Search, schema: str
     ) -> DataFrame:
-        tiles = plan_tiles(routed)
+        tiling = Tiling(routed, self._shard_count)
         if excluded is not None:
             routed = routed.join(excluded, ["query_id", "shard"], "left")
-        return search_tiles(routed, self._placed, tiles, self.measure, search, schema)
-
-
-def rank_carrying(*carried: str) -> Search:
-    """Make a search that returns query_id, the ``carried`` columns and the query's ranking."""
-
-    def search(shard: Shard, queries: Rows) -> pa.RecordBatch:
-        kept = pa.table(queries.select(["query_id", *carried]))
-        ranked = kept.append_column("ranking", scoring.best_candidates(shard, queries))
-        return ranked.combine_chunks().to_batches()[0]
-
-    return search
-
-
-def plan_tiles(routed: DataFrame) -> DataFrame:
-    """Decide among how many ``tiles`` the queries of each ``shard`` are shared."""
-    tiles = F.ceil(F.count("*") / QUERIES_PER_TILE)
-    return lookup_table(routed.groupBy("shard").agg(tiles.alias("tiles")))
-
-
-def search_tiles(
-    routed: DataFrame,
-    candidates: DataFrame,
-    tiles: DataFrame,
-    measure: Measure,
-    search: Search,
-    schema: str,
-) -> DataFrame:
-    """Bring queries and candidates of the same ``shard`` together, and run ``search`` on them.
-
-    A tile is one shard with a bounded number of its queries, so a busy shard keeps many tasks busy.
-    """
-
-    def search_tile(queries: pa.Table, members: pa.Table) -> pa.Table:
-        return pa.table(search(scoring.build_shard(members, measure), queries))
-
-    tile_count = tiles.agg(F.sum("tiles")).first()[0] or 1
-    tasks = min(tile_count, task_count(routed.sparkSession))
-    asking = routed.join(tiles, "shard").withColumn("tile", F.expr("pmod(hash(query_id), tiles)"))
-    offered = candidates.join(tiles, "shard").selectExpr(
-        "shard AS own_shard",
-        "explode(sequence(0L, tiles - 1)) AS own_tile",
-        "candidate_id",
-        "factors AS factors",
-    )
-    left = asking.repartition(tasks, "shard", "tile").groupBy("shard", "tile")
-    right = offered.repartition(tasks, "own_shard", "own_tile").groupBy("own_shard", "own_tile")
-    return left.cogroup(right).applyInArrow(search_tile, schema)
+        return tiling.search(routed, self._placed, self.measure, search, schema)

@@ -16,14 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import pack_lists, to_matrix, unit_rows, unpack_lists
-from shelfrank.operators.catalogue import (
-    RANKING_SCHEMA,
-    Catalogue,
-    plan_tiles,
-    rank_carrying,
-    search_tiles,
-)
-from shelfrank.session import materialize, task_count
+from shelfrank.operators.catalogue import RANKING_SCHEMA, Catalogue
+from shelfrank.operators.shuffles import spread
+from shelfrank.operators.tiles import Tiling, rank_carrying
+from shelfrank.sources.scratch import materialize
 
 DEFAULT_RECALL = 0.96
 MAX_CLUSTERS = 2048
@@ -54,21 +50,20 @@ class ClusteredCatalogue:
             raise ValueError("recall must lie in (0, 1]")
         if not self._catalogue.size:
             return self._catalogue.best(queries)
-        # An oversized cluster, such as a mass of equal vectors, is searched in several pieces.
-        piece_counts = F.lit(np.ceil(self._sizes / self._catalogue.shard_rows).astype(np.int32))
-        pieces = F.get(piece_counts, F.col("cluster"))
-        shard = (F.col("piece") * MAX_CLUSTERS + F.col("cluster")).alias("shard")
+        # An oversized cluster, such as a mass of equal vectors, is searched as several shards.
+        counts = np.ceil(self._sizes / self._catalogue.shard_rows).astype(np.int32)
+        shard_count = F.get(F.lit(counts), "cluster")
+        first_shard = F.get(F.lit(np.cumsum(counts, dtype=np.int32) - counts), "cluster")
+        shards = F.sequence(first_shard, first_shard + shard_count - 1)
         routed = (
             materialize(self._route(queries, self._clusters_to_visit(queries, recall)))
             .withColumn("cluster", F.explode("clusters"))
-            .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-            .select(*queries.columns, shard)
+            .select(*queries.columns, F.explode(shards).alias("shard"))
         )
-        members = self._members.withColumn("piece", F.pmod(F.hash("candidate_id"), pieces))
-        found = search_tiles(
+        own_shard = first_shard + F.pmod(F.hash("candidate_id"), shard_count)
+        found = Tiling(routed, int(counts.sum())).search(
             routed,
-            members.select("candidate_id", "factors", shard),
-            plan_tiles(routed),
+            self._members.withColumn("shard", own_shard),
             self._catalogue.measure,
             rank_carrying("depth"),
             RANKING_SCHEMA,
@@ -107,8 +102,7 @@ class ClusteredCatalogue:
             visited = (is_short | (np.arange(len(sizes)) < visits)) & (members > 0)
             return pack_lists(preferred[visited].astype(np.int32), visited.sum(axis=1))
 
-        spread = queries.repartition(task_count(queries.sparkSession), "query_id")
-        return spread.withColumn("clusters", clusters("factors", "depth"))
+        return spread(queries, "query_id").withColumn("clusters", clusters("factors", "depth"))
 
     def _sample(self, rows: DataFrame, id_column: str, size: int) -> DataFrame:
         return rows.orderBy(F.xxhash64(F.lit(self._seed), id_column), id_column).limit(size)

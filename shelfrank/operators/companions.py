@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import TRANSACTION, is_type, present
 from shelfrank.operators.ordering import top_per_group
-from shelfrank.session import lookup_table, materialize
+from shelfrank.operators.shuffles import lookup_table
+from shelfrank.sources.scratch import materialize
 
 SMALL_ORDER = 100
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import event_date
 from shelfrank.functions.times import seconds, time_literal
 from shelfrank.operators.day_spans import DaySpans
+from shelfrank.operators.shuffles import lookup_table
 from shelfrank.schemas import EVENT_COLUMNS
-from shelfrank.session import lookup_table, task_count
+from shelfrank.session import task_count
 
 # The consumer group that fills the event store.
 EVENT_CONSUMER_GROUP = "event_processor_v1"

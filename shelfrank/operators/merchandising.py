@@ -17,8 +17,9 @@ from shelfrank.functions.feedback import (
     present,
 )
 from shelfrank.operators.ordering import top_per_group
+from shelfrank.operators.shuffles import lookup_table
 from shelfrank.schemas import PAIR
-from shelfrank.session import lookup_table, materialize
+from shelfrank.sources.scratch import materialize
 
 
 def conversion_funnel(events: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import (
@@ -13,8 +13,10 @@ from shelfrank.functions.feedback import (
     is_type,
     present,
 )
+from shelfrank.functions.times import DAY, seconds
 from shelfrank.operators.day_spans import DaySpans
 from shelfrank.schemas import ENTITIES, PAIR, Factors
+from shelfrank.sources.scratch import materialize
 
 _FOLLOW_UP_COUNTS = ("viewed_items", "carted_items", "bought_items")
 
@@ -74,30 +76,38 @@ def follow_ups(requests: DataFrame, lists: DataFrame, events: DataFrame) -> Data
 
     ``requests`` holds request_id, requested_at, visitor_id and n; ``lists`` holds the ``item_ids``
     of each visitor_id and n. The 24 hours are the rest of one date and the start of the next, so
-    of all events of a date, pair and type, only the last and the first matter. A request thus
-    meets at most six rows per listed item, however active its visitor is.
+    only a pair's last event of the one and its first event of the other matter. These are gathered
+    per list and date, and every request meets that one row, however active its visitor is.
     """
     asked = ["visitor_id", "n"]
     nearby = DaySpans.covering(requests, "requested_at").widened(0, 1).hold("event_time")
     activity = (
         events.where(nearby & F.col("event_type").isin(*EVENT_TYPES))
-        .groupBy(*PAIR, "event_type", event_date())
-        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+        .selectExpr("*", "explode(array(date(event_time), date(event_time) - 1)) AS day")
+        .groupBy(*PAIR, "event_type", "day")
+        .agg(
+            F.expr("max(IF(date(event_time) = day, event_time, NULL)) AS last_of_day"),
+            F.expr("min(IF(date(event_time) > day, event_time, NULL)) AS first_of_next"),
+        )
         .join(lists.select(*asked, F.explode("item_ids").alias("item_id")), PAIR)
+        .groupBy(*asked, "day")
+        .agg(F.collect_list(F.struct("event_type", "last_of_day", "first_of_next")).alias("steps"))
     )
-    counts = (
-        requests.selectExpr("*", "explode(array(date(requested_at), date(requested_at) + 1)) AS day")
-        .join(activity.withColumnRenamed("event_date", "day"), [*asked, "day"])
-        .where("last_time > requested_at AND first_time <= requested_at + INTERVAL 24 HOURS")
-        .groupBy("request_id", "item_id", "event_type")
-        .count()
-        .groupBy("request_id")
-        .agg(*(F.count_if(is_type(t)).alias(name) for t, name in zip(EVENT_TYPES, _FOLLOW_UP_COUNTS)))
-    )
+
+    def count_followed(event_type: str) -> Column:
+        def follows(step: Column) -> Column:
+            start = F.col("requested_at")
+            in_time = (step["last_of_day"] > start) | (step["first_of_next"] <= start + seconds(DAY))
+            return (step["event_type"] == event_type) & in_time
+
+        return F.coalesce(F.array_size(F.filter("steps", follows)), F.lit(0)).cast("bigint")
+
     lengths = lists.selectExpr(*asked, "bigint(size(item_ids)) AS listed_items")
+    counts = (count_followed(t).alias(name) for t, name in zip(EVENT_TYPES, _FOLLOW_UP_COUNTS))
+    # Spark splits a hot key only if it shuffles both sides for the join, hence the checkpoint.
     return (
-        requests.join(lengths, asked)
-        .join(counts, "request_id", "left")
-        .fillna(0, list(_FOLLOW_UP_COUNTS))
-        .select("request_id", "visitor_id", "listed_items", *_FOLLOW_UP_COUNTS)
+        requests.withColumn("day", F.col("requested_at").cast("date"))
+        .join(materialize(activity), [*asked, "day"], "left")
+        .join(lengths, asked)
+        .select("request_id", "visitor_id", "listed_items", *counts)
     )

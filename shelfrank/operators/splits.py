@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import EVENT_WEIGHTS, event_weight, is_interaction, present
 from shelfrank.functions.times import period_no, time_literal
 from shelfrank.operators.features import ENTITY_KEY, from_both_sides
+from shelfrank.operators.shuffles import distinct_keys
 from shelfrank.schemas import ENTITIES, PAIR
-from shelfrank.session import concurrently, materialize
+from shelfrank.session import concurrently
+from shelfrank.sources.scratch import scratch_table
 
 # The share of the events that is trained on, and by how much an estimated cutoff may miss it.
 TRAIN_SHARE = 0.8
@@ -42,6 +44,10 @@ class TimeSplit(NamedTuple):
     test: DataFrame
     cutoff: datetime | None
 
+    def with_stored_train(self) -> TimeSplit:
+        """Compute the train pairs now, for a job that reads them more than once."""
+        return self._replace(train=scratch_table(self.train))
+
 
 class _Stretch(NamedTuple):
     """The events from ``first`` to ``last``, and the place among them of the one that is sought."""
@@ -122,10 +128,10 @@ def period_scores(
 def temporal_split(
     events: DataFrame, cutoff: datetime | None, weights: Mapping[str, int] = EVENT_WEIGHTS
 ) -> TimeSplit:
-    """Score both periods in one pass over the events, and keep them for repeated use."""
-    scores = materialize(period_scores(events, cutoff, weights))
-    train, test = (scores.where(F.col("split_name") == name) for name in ("train", "test"))
-    return TimeSplit(train.drop("split_name"), test.drop("split_name"), cutoff)
+    """Score the pairs of each period. The cutoff reaches the scan of each as a filter."""
+    is_past = F.col("event_time") <= time_literal(cutoff)
+    train, test = (pair_scores(events.where(period), weights) for period in (is_past, ~is_past))
+    return TimeSplit(train, test, cutoff)
 
 
 def exact_split(events: DataFrame, share: float = TRAIN_SHARE) -> TimeSplit:
@@ -142,7 +148,7 @@ def successive_splits(
 
     def split_at(percent: int) -> TimeSplit:
         known = events_through(events, cutoffs[percent + test_percent])
-        return temporal_split(known, cutoffs[percent])
+        return temporal_split(known, cutoffs[percent]).with_stored_train()
 
     made = concurrently(events.sparkSession, *(partial(split_at, p) for p in train_percents))
     return dict(zip(train_percents, made))
@@ -167,14 +173,14 @@ def known_pairs(pairs: DataFrame, visitors: DataFrame, items: DataFrame) -> Data
 
 def drop_cold_pairs(test: DataFrame, train: DataFrame) -> DataFrame:
     """Drop the test pairs whose visitor or item has no train pair."""
-    return known_pairs(test, *(train.select(entity.id).distinct() for entity in ENTITIES))
+    return known_pairs(test, *(distinct_keys(train, entity.id) for entity in ENTITIES))
 
 
 def cold_start_summary(split: TimeSplit) -> DataFrame:
     """Count the test pairs by whether their visitor and their item occur in the train period."""
     tested = split.test.join(split.train.withColumnRenamed("score", "train_score"), PAIR, "left")
     for entity in ENTITIES:
-        trained = split.train.select(entity.id).distinct()
+        trained = distinct_keys(split.train, entity.id)
         flagged = trained.withColumn(f"{entity.name}_known", F.lit(True))
         tested = tested.join(flagged, entity.id, "left")
     groups = (
@@ -232,7 +238,7 @@ def _count_stretches(times: DataFrame, unit: Column) -> list[tuple[datetime, dat
 def _narrow(stretch: _Stretch, parts: list[tuple[datetime, datetime, int]]) -> _Stretch:
     """Pick the part of a stretch that holds the sought event."""
     inside = [part for part in parts if stretch.first <= part[0] <= stretch.last]
-    events_through = np.cumsum([count for _, _, count in inside])
-    index = int(np.searchsorted(events_through, stretch.place))
+    so_far = np.cumsum([count for _, _, count in inside])
+    index = int(np.searchsorted(so_far, stretch.place))
     first, last, count = inside[index]
-    return _Stretch(first, last, count, stretch.place - int(events_through[index] - count))
+    return _Stretch(first, last, count, stretch.place - int(so_far[index] - count))

@@ -32,6 +32,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the event and ``reason`` to each CSV record. Line 1 and empty lines are no records.
 
     The fields come in the order of CSV_FIELDS, unless a line has ``places`` that say otherwise.
+    Only invalid records keep their ``line_text``.
     """
     records, places = lines.where("line_no > 1 AND line_text != ''"), list(range(len(CSV_FIELDS)))
     width = len(places)
@@ -49,7 +50,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         transaction_id=parsing.integer(record["transactionid"]),
         names_order=record["transactionid"] != "",
     )
-    return typed.select(*lines.columns, *EVENT_COLUMNS, _first_fault(F.col("names_order")))
+    checked = typed.select(*lines.columns, *EVENT_COLUMNS, _first_fault(F.col("names_order")))
+    return checked.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

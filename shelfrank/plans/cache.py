@@ -23,8 +23,8 @@ from shelfrank.operators.requests import (
     list_calls,
 )
 from shelfrank.schemas import TABLE_SCHEMAS
-from shelfrank.session import materialize, output_folder
 from shelfrank.sources.models import load_model
+from shelfrank.sources.scratch import materialize, output_folder
 from shelfrank.sources.tables import FIRST_BATCH, KeyedTable, read_table, replace_table
 
 # The moment at which the table cached_responses was taken from the cache.

@@ -17,8 +17,9 @@ from shelfrank.operators.validation import (
     rejected_lines,
     validate_events,
 )
-from shelfrank.session import concurrently, materialize, output_folder
+from shelfrank.session import concurrently
 from shelfrank.sources.event_log import read_event_log
+from shelfrank.sources.scratch import output_folder, scratch_table
 from shelfrank.sources.tables import read_table, replace_days, replace_table, working_copy
 
 
@@ -68,11 +69,11 @@ def backfill_event_log(
     store, checked = concurrently(
         spark,
         lambda: working_copy(spark, data_dir, output_dir, "raw_events"),
-        lambda: materialize(parse_log_lines(read_event_log(spark, data_dir, source))),
+        lambda: scratch_table(parse_log_lines(read_event_log(spark, data_dir, source))),
     )
     missing, _ = concurrently(
         spark,
-        lambda: materialize(delivery.missing_events(accepted(checked), store.read())),
+        lambda: scratch_table(delivery.missing_events(accepted(checked), store.read())),
         lambda: replace_table(rejected_lines(checked), output_dir, "event_log_rejects"),
     )
     store.append(delivery.repeat_rows(missing, "inserted_copies"), f"backfill-{uuid.uuid4().hex}")

@@ -11,7 +11,8 @@ from shelfrank.functions.feedback import TOTALS
 from shelfrank.functions.times import utc_now
 from shelfrank.operators import features
 from shelfrank.schemas import ENTITIES, Entity
-from shelfrank.session import concurrently, materialize
+from shelfrank.session import concurrently
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import BatchTable, KeyedTable, table_path
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.vectors import norm
 from shelfrank.operators.runs import compare_settings, select_best
 from shelfrank.schemas import ITEM, VISITOR, Entity
-from shelfrank.session import output_folder
 from shelfrank.sources.models import StoredModel, load_model, model_store
+from shelfrank.sources.scratch import output_folder
 from shelfrank.sources.tables import read_table, replace_table
 
 

@@ -20,8 +20,8 @@ from shelfrank.operators.requests import (
     outcomes_by_hour,
     responses,
 )
-from shelfrank.session import materialize, output_folder
 from shelfrank.sources.models import CorruptModelError, ModelNotLoadedError, load_model
+from shelfrank.sources.scratch import materialize, output_folder
 from shelfrank.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)

@@ -18,8 +18,9 @@ from shelfrank.operators.features import stack_entities
 from shelfrank.operators.splits import pair_scores
 from shelfrank.plans.experiments import fingerprint
 from shelfrank.schemas import ENTITIES, ITEM, VISITOR, Entity, Factors
-from shelfrank.session import concurrently, materialize, output_folder
+from shelfrank.session import concurrently
 from shelfrank.sources.models import load_model, model_store
+from shelfrank.sources.scratch import output_folder, scratch_table
 from shelfrank.sources.tables import FIRST_BATCH, BatchTable, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -117,7 +118,7 @@ def fold_in_new_ids(
     """
     deployed = load_model(spark, model_dir or data_dir)
     stored = deployed.both()
-    scores = materialize(pair_scores(read_table(spark, data_dir, "raw_events")))
+    scores = scratch_table(pair_scores(read_table(spark, data_dir, "raw_events")))
 
     def solve_missing(entity: Entity, own: DataFrame, partners: DataFrame) -> DataFrame:
         missing = scores.join(own, entity.id, "left_anti")
@@ -164,7 +165,7 @@ def extend_model_id_maps(
 
 
 def _interactions_with(items: DataFrame, events: DataFrame) -> Interactions:
-    return Interactions(pair_scores(events).join(items, "item_id", "left_semi"))
+    return Interactions(scratch_table(pair_scores(events).join(items, "item_id", "left_semi")))
 
 
 def _factor_tables(trained: Factors, deployed_items: DataFrame) -> Factors:

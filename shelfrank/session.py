@@ -1,18 +1,14 @@
-"""The Spark session, and what jobs need from it: shared storage and parallelism."""
+"""The Spark session, and how jobs use its cores."""
 
 from __future__ import annotations
 
 import re
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
@@ -30,9 +26,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 4
-MAX_BROADCAST_ROWS = 1_000_000
-
-_folder_lock = threading.Lock()
 
 
 def start_session(
@@ -48,45 +41,6 @@ def runs_locally(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    with _folder_lock:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-        if folder is None:
-            if not runs_locally(spark):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="shelfrank-")
-        if in_use is None:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Return ``output_dir``, or a new folder on shared storage if none is given."""
-    return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on shared storage, where no lost executor takes them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a table of a few small columns once, and broadcast it if it has few enough rows.
-
-    Spark estimates a small aggregate of a large table to be large. It would shuffle the other side
-    of a join, often on a key with few values, before it learns better.
-    """
-    kept = materialize(rows)
-    return F.broadcast(kept) if kept.count() <= MAX_BROADCAST_ROWS else kept
-
-
 def task_count(spark: SparkSession) -> int:
     """Return the number of tasks for steps whose cost lies in computing rather than in bytes."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""

@@ -55,6 +55,13 @@ class Folder:
         if self.holds(name) or not self._system.rename(self._entry(attempt), self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}; is another job writing there?")
 
+    def new_scratch_path(self) -> str:
+        """Make up the path of a new entry, which is removed again when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._entry(name))
+        self._system.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}/rows"
+
     def write_note(self, name: str, note: dict[str, Any]) -> None:
         """Create a small JSON file."""
         with self.creating(name) as path:

@@ -13,7 +13,7 @@ from shelfrank.sources.tables import table_path
 # Without a batch size, a backlog is taken in this many batches, or in more if they grow too large.
 BACKLOG_BATCHES = 3
 MAX_BATCH_ROWS = 200_000_000
-ROWS_PER_SEGMENT = 25_000
+ROWS_PER_SEGMENT = 10_000
 
 
 def stream_table(
@@ -34,21 +34,20 @@ def stream_parquet(
     """
     if batch_size is not None and batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    backlog = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    backlog, cores = _read_files(spark, path, schema), spark.sparkContext.defaultParallelism
     rows = max(backlog.count(), 1)
     batch_rows = batch_size or min(math.ceil(rows / BACKLOG_BATCHES), MAX_BATCH_ROWS)
-    if Folder(spark, path).exists():
-        files = len(backlog.inputFiles())
-        cores = spark.sparkContext.defaultParallelism
-        files_per_batch = math.ceil(files * batch_rows / (rows + files)) if files else cores
-    else:
-        files_per_batch = min(
-            math.ceil(batch_rows / ROWS_PER_SEGMENT), spark.sparkContext.defaultParallelism
-        )
-        segment_rows = math.ceil(batch_rows / files_per_batch)
+    if not Folder(spark, path).exists():
+        segment_rows = math.ceil(batch_rows / min(math.ceil(batch_rows / ROWS_PER_SEGMENT), cores))
         path = _cut_into_segments(backlog, work_dir, path.rsplit("/", 1)[-1], segment_rows)
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(path)
+        backlog = _read_files(spark, path, schema)
+    files_per_batch = math.ceil(len(backlog.inputFiles()) / math.ceil(rows / batch_rows)) or cores
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def _cut_into_segments(rows: DataFrame, work_dir: str, name: str, segment_rows: int) -> str:

@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from shelfrank.functions.feedback import event_date
 from shelfrank.functions.times import time_literal, utc_now
 from shelfrank.schemas import EVENT_SCHEMA, TABLE_SCHEMAS
-from shelfrank.session import materialize
 from shelfrank.sources.database import Database, is_database
 from shelfrank.sources.files import Folder
+from shelfrank.sources.scratch import materialize
 
 # Holds what a table starts out with. It sorts before the names of all other batches.
 FIRST_BATCH = "0"
@@ -184,8 +184,9 @@ class KeyedTable:
         if narrow is not None:
             versions = narrow(versions)
         if len(snapshot) + len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-            versions = versions.withColumn("age", age).where("age = 1")
+            # A filter on a rank would make Spark sort all rows before the shuffle as well.
+            successor = F.lead("batch").over(Window.partitionBy(*self._keys).orderBy("batch"))
+            versions = versions.withColumn("successor", successor).where("successor IS NULL")
         return versions.where("NOT deleted").select(*self._columns)
 
 

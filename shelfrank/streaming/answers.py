@@ -7,8 +7,9 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.requests import Responder, answer_rows, list_calls
-from shelfrank.session import concurrently, materialize
+from shelfrank.session import concurrently
 from shelfrank.sources.models import ModelStore, load_model
+from shelfrank.sources.scratch import materialize
 from shelfrank.streaming.runner import StreamJob
 
 _ANSWER_SCHEMA = "request_id bigint, item_rank int, item_id bigint, score double"

@@ -16,6 +16,7 @@ from shelfrank.functions.feedback import ADD_TO_CART, TRANSACTION, is_interactio
 from shelfrank.functions.times import HOUR, seconds
 from shelfrank.operators.day_spans import DaySpans
 from shelfrank.operators.ordering import next_occurrence
+from shelfrank.operators.shuffles import distinct_keys
 from shelfrank.schemas import PAIR
 from shelfrank.streaming.runner import StreamJob
 
@@ -46,7 +47,7 @@ def stream_cart_conversions(
         arrived = steps.read([batch])
         cart_days = DaySpans.covering(arrived, "event_time").widened(days, 0)
         nearby = steps.read().where(cart_days.widened(0, days).hold("event_time"))
-        touched = nearby.join(arrived.select(*PAIR).distinct(), PAIR, "left_semi")
+        touched = nearby.join(distinct_keys(arrived, *PAIR), PAIR, "left_semi")
         # Left as the join has placed them, all steps of a hot pair would stay in one task.
         settled = settle_carts(touched.repartition(*PAIR, "event_time"), within_hours)
         carts.upsert(settled.where(cart_days.hold("carted_at")), batch)

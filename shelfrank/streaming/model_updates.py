@@ -12,6 +12,7 @@ from shelfrank.operators.als import DEFAULT_REGULARIZATION, fold_in
 from shelfrank.operators.delivery import compare_copies
 from shelfrank.operators.features import stack_entities
 from shelfrank.operators.id_maps import merge_vectors, overlay_vectors
+from shelfrank.operators.shuffles import distinct_keys
 from shelfrank.operators.splits import pair_scores
 from shelfrank.operators.validation import accepted, rejected_messages
 from shelfrank.schemas import ITEM, PAIR, PAIR_SCORE_SCHEMA, VISITOR, Entity, Factors
@@ -81,7 +82,7 @@ def _solve_again(
     model: Factors, history: DataFrame, news: DataFrame, regularization: float
 ) -> Factors:
     def solve(entity: Entity, partners: DataFrame) -> DataFrame:
-        touched = history.join(news.select(entity.id).distinct(), entity.id, "left_semi")
+        touched = history.join(distinct_keys(news, entity.id), entity.id, "left_semi")
         # Left as the join has placed them, all pairs of a hot id would stay in one task.
         scores = touched.repartition(*PAIR).groupBy(*PAIR).agg(F.sum("score").alias("score"))
         return fold_in(scores, entity, partners, regularization)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.operators.validation import MESSAGE_REJECT_SCHEMA, decode_messages
-from shelfrank.session import output_folder
+from shelfrank.sources.scratch import output_folder
 from shelfrank.sources.streams import stream_table
 from shelfrank.sources.tables import BatchTable, KeyedTable, table_path
 from shelfrank.sources.topics import open_topic
@@ -25,6 +25,8 @@ STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys, which only a metric needs, costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 BatchHandler = Callable[[DataFrame, str], None]

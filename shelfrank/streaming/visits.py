@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import count_totals, present, sum_totals
 from shelfrank.functions.times import DAY, period_no, seconds
 from shelfrank.operators.day_spans import DaySpans
-from shelfrank.session import materialize
+from shelfrank.sources.scratch import materialize
 from shelfrank.streaming.runner import StreamJob
 
 VISIT_GAP_MINUTES = 30

@@ -15,13 +15,8 @@ from shelfrank.plans.cache import (
 from shelfrank.plans.serving import answer_health_requests, answer_recommendation_requests
 from shelfrank.plans.updating import extend_model_id_maps
 from shelfrank.schemas import Factors
-from shelfrank.session import output_folder, shared_folder
-from shelfrank.sources.models import (
-    CorruptModelError,
-    ModelNotLoadedError,
-    ModelStore,
-    load_model,
-)
+from shelfrank.sources.models import CorruptModelError, ModelNotLoadedError, ModelStore, load_model
+from shelfrank.sources.scratch import output_folder, shared_folder
 from shelfrank.sources.tables import BatchTable, KeyedTable
 from tests.failures import failing_write
 from tests.tables import assert_same_rows, at, rows_of, stored_rows, write_table

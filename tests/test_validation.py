@@ -155,7 +155,7 @@ def message_verdicts(spark):
 def line_verdicts(spark):
     numbered = list(enumerate(["1,2,view,3,", "", *LINES], start=1))
     lines = spark.createDataFrame(numbered, "line_no bigint, line_text string")
-    return verdicts(parse_log_lines(lines), "line_text")
+    return verdicts(parse_log_lines(lines.withColumn("text", lines.line_text)), "text")
 
 
 @pytest.mark.parametrize("text", MESSAGES)
