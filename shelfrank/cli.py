@@ -6,14 +6,19 @@ import argparse
 import inspect
 import json
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from threading import Thread
 from types import UnionType
 from typing import Any, get_args
 
+from pyspark.sql import SparkSession
+
 from shelfrank.jobs import JOBS
 from shelfrank.operators.als import AlsSettings
 from shelfrank.session import start_session
+from shelfrank.streaming.runner import stop_streams
 
 # How an option is read, by the type of its setting. Any other type is written as JSON.
 _READERS: dict[Any, Callable[[str], Any]] = {
@@ -46,13 +51,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, result_path = settings.pop("job"), settings.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
-    result = JOBS[name](start_session(f"shelfrank {name}"), **settings)
+    spark = start_session(f"shelfrank {name}")
+    if settings.get("poll_seconds") is not None:
+        _stop_streams_on_signals(spark)
+    result = JOBS[name](spark, **settings)
     if result_path is None:
         result.show(truncate=80)
     else:
         result.write.parquet(result_path)
 
 
+def _stop_streams_on_signals(spark: SparkSession) -> None:
+    """Let an interrupt or a request to terminate end a polling stream in good order."""
+    # A handler runs on the main thread, whose connection to Spark is busy waiting for the stream.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: Thread(target=stop_streams, args=[spark]).start())
+
+
 def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     flag, kind = f"--{setting.name.replace('_', '-')}", setting.annotation
     if isinstance(kind, UnionType):

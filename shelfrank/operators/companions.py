@@ -108,8 +108,9 @@ class _LargeOrders:
             .join(self._members, "item_id", "left")
             .join(others, "other_item_id", "left")
         )
-        counted = self._with_overlap(pairs)
-        return counted.selectExpr("item_id", "other_item_id", "in_small + in_large AS shared_orders")
+        return self._with_overlap(pairs).selectExpr(
+            "item_id", "other_item_id", "in_small + in_large AS shared_orders"
+        )
 
     def _best_companions(self) -> DataFrame:
         """Find each family's best companions by large orders alone.

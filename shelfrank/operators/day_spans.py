@@ -1,8 +1,13 @@
-"""Narrow the scan of a long history down to the days that some new rows can affect."""
+"""Narrow the scan of a long history down to the days that matter.
+
+Spark skips folders and Parquet pages by a date, but not by a time without a zone. So these filters
+go by the column ``event_date`` wherever a table has it.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -10,9 +15,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.times import time_literal
+
 MAX_SPANS = 16
 
 
+def date_of(events: DataFrame) -> Column:
+    """Return the date of an event: the stored one if there is one, and else that of its time."""
+    is_stored = "event_date" in events.columns
+    return F.col("event_date") if is_stored else F.col("event_time").cast("date")
+
+
+def events_through(events: DataFrame, end: datetime | None) -> DataFrame:
+    """Keep the events at or before ``end``."""
+    limit = time_literal(end)
+    return events.where((date_of(events) <= limit.cast("date")) & (F.col("event_time") <= limit))
+
+
+def events_after(events: DataFrame, start: datetime | None) -> DataFrame:
+    """Keep the events after ``start``."""
+    limit = time_literal(start)
+    return events.where((date_of(events) >= limit.cast("date")) & (F.col("event_time") > limit))
+
+
 @dataclass(frozen=True)
 class DaySpans:
     """Runs of days, each given by its first and last day since 1970.
@@ -37,19 +62,20 @@ class DaySpans:
         """Extend every run at both ends."""
         return DaySpans(tuple((low - days_before, high + days_after) for low, high in self.spans))
 
-    def hold(self, time: str) -> Column:
-        """Match times on a covered day, in a form that reaches the scan as a filter."""
-        return self.overlap(time, time)
+    def select(self, events: DataFrame) -> DataFrame:
+        """Keep the events of the covered days."""
+        return events.where(self.hold(date_of(events)))
+
+    def hold(self, day: Column) -> Column:
+        """Match the dates that are covered."""
+        return self.overlap(day, day)
 
-    def overlap(self, start: str, end: str) -> Column:
-        """Match the periods from ``start`` to ``end`` that touch a covered day."""
-        touches = (
-            (F.col(end) >= midnight(low)) & (F.col(start) < midnight(high + 1))
-            for low, high in self.spans
-        )
+    def overlap(self, first_day: Column, last_day: Column) -> Column:
+        """Match the periods of dates that touch a covered day."""
+        bounds = ((_date(low), _date(high)) for low, high in self.spans)
+        touches = ((last_day >= low) & (first_day <= high) for low, high in bounds)
         return reduce(or_, touches, F.lit(False))
 
 
-def midnight(day: int) -> Column:
-    """Return the start of a day that is counted from 1970."""
-    return F.expr(f"CAST(date_from_unix_date({day:d}) AS timestamp_ntz)")
+def _date(day: int) -> Column:
+    return F.expr(f"date_from_unix_date({day:d})")

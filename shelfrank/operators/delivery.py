@@ -93,9 +93,9 @@ def compare_copies(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Count the ``offered_copies`` and ``stored_copies`` of each distinct offered event.
 
     Events are equal if all five fields are, nulls included. Only the days of the offered events
-    are read from the store; finding them takes a pass over ``offered``, which must have times.
+    are taken from the store; finding them takes a pass over ``offered``, which must have times.
     """
-    nearby = stored.where(DaySpans.covering(offered, "event_time").hold("event_time"))
+    nearby = DaySpans.covering(offered, "event_time").select(stored)
     both = offered.select(*EVENT_COLUMNS, F.lit(True).alias("is_offered")).unionByName(
         nearby.select(*EVENT_COLUMNS, F.lit(False).alias("is_offered"))
     )

@@ -22,7 +22,7 @@ _FOLLOW_UP_COUNTS = ("viewed_items", "carted_items", "bought_items")
 
 
 def exposure(lists: DataFrame, items: DataFrame, events: DataFrame) -> DataFrame:
-    """Count for each of ``items`` its places in ``lists`` and its distinct visitors in ``events``."""
+    """Count for each of ``items`` its places in ``lists`` and its distinct visitors."""
     listed = lists.groupBy("item_id").agg(
         F.count("*").alias("times_listed"),
         F.expr("count_if(item_rank = 1) AS times_first"),
@@ -80,9 +80,9 @@ def follow_ups(requests: DataFrame, lists: DataFrame, events: DataFrame) -> Data
     per list and date, and every request meets that one row, however active its visitor is.
     """
     asked = ["visitor_id", "n"]
-    nearby = DaySpans.covering(requests, "requested_at").widened(0, 1).hold("event_time")
+    nearby = DaySpans.covering(requests, "requested_at").widened(0, 1).select(events)
     activity = (
-        events.where(nearby & F.col("event_type").isin(*EVENT_TYPES))
+        nearby.where(F.col("event_type").isin(*EVENT_TYPES))
         .selectExpr("*", "explode(array(date(event_time), date(event_time) - 1)) AS day")
         .groupBy(*PAIR, "event_type", "day")
         .agg(
@@ -96,8 +96,8 @@ def follow_ups(requests: DataFrame, lists: DataFrame, events: DataFrame) -> Data
 
     def count_followed(event_type: str) -> Column:
         def follows(step: Column) -> Column:
-            start = F.col("requested_at")
-            in_time = (step["last_of_day"] > start) | (step["first_of_next"] <= start + seconds(DAY))
+            start, end = F.col("requested_at"), F.col("requested_at") + seconds(DAY)
+            in_time = (step["last_of_day"] > start) | (step["first_of_next"] <= end)
             return (step["event_type"] == event_type) & in_time
 
         return F.coalesce(F.array_size(F.filter("steps", follows)), F.lit(0)).cast("bigint")

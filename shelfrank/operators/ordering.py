@@ -104,12 +104,10 @@ def _accumulate(
         .drop("_is_wanted", *names)
     )
     own_slice = Window.partitionBy(*group).orderBy(order)
-    within = sliced.withColumns({name: aggregate(s).over(own_slice) for s, name in names.items()})
-    return (
-        within.where(wanted)
-        .join(carried, group)
-        .select(
-            *rows.columns,
-            *(combine(F.col(name), F.col(f"_before{s}")).alias(name) for s, name in names.items()),
-        )
-    )
+    combined = {
+        name: combine(aggregate(source).over(own_slice), F.col(f"_before{source}"))
+        for source, name in names.items()
+    }
+    # The join drops the slices without a wanted row, so the window never has to go through them.
+    accumulated = sliced.join(carried, group).withColumns(combined)
+    return accumulated.where(wanted).select(*rows.columns, *combined)

@@ -16,7 +16,7 @@ from shelfrank.operators.ranking import DEFAULT_LIST_LENGTH
 from shelfrank.schemas import ITEM, VISITOR, Entity
 
 ANSWER_TYPE = "array<struct<item_id: bigint, score: double>>"
-SUBJECT = ["endpoint", "subject_id"]
+SUBJECT = ["subject_id", "endpoint"]
 
 
 class Endpoint(NamedTuple):
@@ -40,7 +40,7 @@ def by_endpoint(value: Callable[[Endpoint], Column]) -> Column:
 
 
 def list_calls(requests: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
-    """Select the requests to ``endpoints``, with ``subject_id``, ``n`` filled in and ``is_valid``."""
+    """Select the requests to ``endpoints``, with ``subject_id``, ``is_valid`` and an ``n``."""
     calls = requests.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
     return calls.select(
         "request_id",
@@ -84,7 +84,8 @@ class Responder:
         A subject is ranked once, to the greatest length asked for, however often it is requested.
         """
         depths = calls.where("n > 0").groupBy(*SUBJECT).agg(F.max("n").alias("depth"))
-        rankings = reduce(DataFrame.unionByName, (self._rank(one, depths) for one in self._subjects))
+        ranked = (self._rank(endpoint, depths) for endpoint in self._subjects)
+        rankings = reduce(DataFrame.unionByName, ranked)
         answer = F.expr("slice(ranking, 1, least(greatest(n, 0), size(ranking)))").cast(ANSWER_TYPE)
         return calls.join(rankings, SUBJECT, "left").withColumn("answer", answer).drop("ranking")
 
@@ -124,7 +125,8 @@ def answer_rows(answered: DataFrame, *carried: str) -> DataFrame:
 def outcomes_by_hour(recognised: DataFrame) -> DataFrame:
     """Count the answered, unknown and invalid calls per endpoint and hour."""
     is_unknown = F.expr("is_valid AND NOT is_known")
-    return recognised.groupBy("endpoint", hour_start(F.col("requested_at")).alias("hour_start")).agg(
+    hour = hour_start(F.col("requested_at")).alias("hour_start")
+    return recognised.groupBy("endpoint", hour).agg(
         F.count("*").alias("request_count"),
         F.expr("count_if(is_valid AND is_known) AS answered_count"),
         F.count_if(is_unknown).alias("unknown_count"),

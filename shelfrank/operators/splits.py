@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import EVENT_WEIGHTS, event_weight, is_interaction, present
 from shelfrank.functions.times import period_no, time_literal
+from shelfrank.operators.day_spans import date_of, events_after, events_through
 from shelfrank.operators.features import ENTITY_KEY, from_both_sides
 from shelfrank.operators.shuffles import distinct_keys
 from shelfrank.schemas import ENTITIES, PAIR
@@ -91,21 +92,20 @@ def exact_cutoffs(events: DataFrame, shares: Sequence[float]) -> list[datetime |
     """Find for each share the earliest time with at least that share of the events up to it.
 
     Nothing is sorted. Events are counted per day, then per second of the day that holds the cutoff,
-    then per instant of that second. The calendar bounds the size of each count, and only the first
-    reads the whole table. Without events, the cutoffs are None.
+    then per instant of that second. The calendar bounds the size of each count. Of a table in daily
+    folders, only the first count reads all. Without events, the cutoffs are None.
     """
     if not all(0 < share <= 1 for share in shares):
         raise ValueError("a share must lie in (0, 1]")
     time = F.col("event_time")
-    times = events.where(is_interaction()).select(time)
-    days = _count_stretches(times, time.cast("date"))
+    times = events.where(is_interaction()).select(time, date_of(events).alias("day"))
+    days = _count_stretches(times, F.col("day"))
     total = sum(count for _, _, count in days)
     if total == 0:
         return [None] * len(shares)
-    sought = [
-        _narrow(_Stretch(days[0][0], days[-1][1], total, math.ceil(Fraction(str(s)) * total)), days)
-        for s in shares
-    ]
+    places = (math.ceil(Fraction(str(share)) * total) for share in shares)
+    sought = [_narrow(_Stretch(days[0][0], days[-1][1], total, place), days) for place in places]
+    times = times.where(F.col("day").isin([time_literal(s.first).cast("date") for s in sought]))
     finer_units = [time]
     if max(stretch.event_count for stretch in sought) > SMALL_STRETCH:
         finer_units = [period_no(time, 1), time]
@@ -128,10 +128,9 @@ def period_scores(
 def temporal_split(
     events: DataFrame, cutoff: datetime | None, weights: Mapping[str, int] = EVENT_WEIGHTS
 ) -> TimeSplit:
-    """Score the pairs of each period. The cutoff reaches the scan of each as a filter."""
-    is_past = F.col("event_time") <= time_literal(cutoff)
-    train, test = (pair_scores(events.where(period), weights) for period in (is_past, ~is_past))
-    return TimeSplit(train, test, cutoff)
+    """Score the pairs of each period from that period's events alone."""
+    train = pair_scores(events_through(events, cutoff), weights)
+    return TimeSplit(train, pair_scores(events_after(events, cutoff), weights), cutoff)
 
 
 def exact_split(events: DataFrame, share: float = TRAIN_SHARE) -> TimeSplit:
@@ -154,11 +153,6 @@ def successive_splits(
     return dict(zip(train_percents, made))
 
 
-def events_through(events: DataFrame, end: datetime | None) -> DataFrame:
-    """Keep the events at or before ``end``."""
-    return events.where(F.col("event_time") <= time_literal(end))
-
-
 def stack_periods(train: DataFrame, test: DataFrame) -> DataFrame:
     """Put the rows of both periods below each other, telling them apart by ``split_name``."""
     labelled = train.select(F.lit("train").alias("split_name"), "*")

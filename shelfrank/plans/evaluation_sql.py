@@ -20,7 +20,8 @@ _HITS_BY_VISITOR = """(
 )"""
 
 _PRECISION = """count(*) AS visitor_count, coalesce(sum(found), 0)::BIGINT AS hits,
-    coalesce(sum(possible), 0)::BIGINT AS possible_hits, sum(found) / sum(possible) AS precision_10"""
+    coalesce(sum(possible), 0)::BIGINT AS possible_hits,
+    sum(found) / sum(possible) AS precision_10"""
 
 PRECISION_AT_10 = f"WITH {_RANKED_TARGETS} SELECT {_PRECISION} FROM {_HITS_BY_VISITOR}"
 
@@ -44,7 +45,9 @@ FROM depths LEFT JOIN visitors USING (top_k) GROUP BY top_k"""
 
 PRECISION_BY_HISTORY_SIZE = f"""
 WITH {_RANKED_TARGETS},
-classes AS (SELECT visitor_id, pow(2, floor(log2(count(*))))::BIGINT AS size FROM train GROUP BY ALL)
+classes AS (
+    SELECT visitor_id, pow(2, floor(log2(count(*))))::BIGINT AS size FROM train GROUP BY ALL
+)
 SELECT coalesce(size, 0) AS history_from, {_PRECISION}
 FROM {_HITS_BY_VISITOR} LEFT JOIN classes USING (visitor_id) GROUP BY history_from"""
 

@@ -46,14 +46,16 @@ def archive_events_by_day(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    target: str = "event_archive",
     days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Copy the store into daily folders of ``event_archive``, and describe what the archive holds.
+    """Copy the store into daily folders of the table ``target``, and describe what they hold.
 
     With ``days``, only those are written again; all other days of the archive stay as they are.
+    An archive called ``raw_events`` can serve as the store, and jobs then skip needless days.
     """
     events = read_table(spark, data_dir, "raw_events")
-    archive = replace_days(events, output_folder(spark, output_dir), "event_archive", days)
+    archive = replace_days(events, output_folder(spark, output_dir), target, days)
     return delivery.day_manifest(archive)
 
 

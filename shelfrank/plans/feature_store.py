@@ -12,7 +12,7 @@ from shelfrank.functions.times import utc_now
 from shelfrank.operators import features
 from shelfrank.schemas import ENTITIES, Entity
 from shelfrank.session import concurrently
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import scratch_table
 from shelfrank.sources.tables import BatchTable, KeyedTable, table_path
 
 
@@ -29,18 +29,19 @@ class FeatureStore:
             for side in ENTITIES
         }
 
-    def latest_batch(self) -> str | None:
-        """Return the name of the last batch that was merged completely."""
-        return max(self._pairs.batches(), default=None)
+    def holds(self, batch: str) -> bool:
+        """Tell whether a batch has been merged completely."""
+        return self._pairs.holds(batch)
 
     def merge(self, events: DataFrame, batch: str) -> None:
         """Add a batch of events, rewriting only the rows of their ids. Names must ascend.
 
         A name is merged once. The pairs are stored last, so an interrupted merge can be repeated.
         """
-        if self._pairs.holds(batch):
+        if self.holds(batch):
             return
-        pairs = materialize(features.flag_new_pairs(features.pair_totals(events), self._pairs.read()))
+        seen = self._pairs.read()
+        pairs = scratch_table(features.flag_new_pairs(features.pair_totals(events), seen))
         additions, now = features.features_from_pairs(pairs), utc_now()
 
         def upsert(entity: Entity) -> None:
@@ -55,7 +56,7 @@ class FeatureStore:
 
     def read(self, entity: Entity) -> DataFrame:
         """Read a feature table, with the ``change_kind`` of each row in the latest batch."""
-        is_recent = F.col("changed_in") == self.latest_batch()
+        is_recent = F.col("changed_in") == max(self._pairs.batches(), default=None)
         kind = F.when(is_recent, F.col("change_kind")).otherwise("unchanged")
         return self._tables[entity].read().withColumn("change_kind", kind).drop("changed_in")
 

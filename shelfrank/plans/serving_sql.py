@@ -12,7 +12,8 @@ def _responses(endpoint: str, subject: str, unknown: str, list_name: str) -> str
         WHERE item_rank <= list_length GROUP BY request_id
     )
     SELECT request_id, subject_id AS {subject}, list_length AS n,
-        CASE WHEN NOT is_valid THEN 'invalid' WHEN is_known THEN 'ok' ELSE '{unknown}' END AS status,
+        CASE WHEN NOT is_valid THEN 'invalid' WHEN is_known THEN 'ok' ELSE '{unknown}' END
+            AS status,
         coalesce(answer, []) AS {list_name}
     FROM calls LEFT JOIN lists USING (request_id) WHERE endpoint = '{endpoint}'"""
 

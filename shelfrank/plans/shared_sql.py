@@ -117,7 +117,8 @@ dots AS (
 ),
 dot_ranks AS (
     SELECT visitor_id,
-        (row_number() OVER (PARTITION BY visitor_id ORDER BY score DESC, item_id))::INT AS item_rank,
+        (row_number() OVER (PARTITION BY visitor_id ORDER BY score DESC, item_id))::INT
+            AS item_rank,
         item_id, score
     FROM dots
 )"""
@@ -129,7 +130,8 @@ measured_items AS (
 ),
 cosines AS (
     SELECT a.item_id, b.item_id AS similar_item_id,
-        if(a.norm * b.norm = 0, 0, list_dot_product(a.vector, b.vector) / (a.norm * b.norm)) AS score
+        if(a.norm * b.norm = 0, 0, list_dot_product(a.vector, b.vector) / (a.norm * b.norm))
+            AS score
     FROM measured_items a, measured_items b
 ),
 cosine_ranks AS (

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.functions.feedback import event_date
 from shelfrank.functions.times import time_literal, utc_now
+from shelfrank.operators.day_spans import date_of
 from shelfrank.schemas import EVENT_SCHEMA, TABLE_SCHEMAS
 from shelfrank.sources.database import Database, is_database
 from shelfrank.sources.files import Folder
@@ -36,13 +36,26 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema.
 
-    A database is read only once, so that all passes of a job see the same rows.
+    A table in daily folders also has their ``event_date``, by which jobs skip days. A database is
+    read only once, so that all passes of a job see the same rows.
     """
     if is_database(folder):
         return materialize(Database.connect(spark, folder).read(name, _struct(TABLE_SCHEMAS[name])))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name)).drop("batch")
 
 
+def file_deliveries(table: DataFrame, ledger: Folder) -> list[list[str]]:
+    """Group a growing table's files by the call that first saw them, as noted in ``ledger``."""
+    deliveries = [ledger.read_note(f"files-{name}")["files"] for name in ledger.names("files-")]
+    known, present = set().union(*deliveries), set(table.inputFiles())
+    if not known <= present:
+        raise ValueError(f"{min(known - present)} is gone, so the table has not only grown")
+    if arrived := sorted(present - known):
+        ledger.write_note(f"files-{len(deliveries):08d}.json", {"files": arrived})
+        deliveries.append(arrived)
+    return deliveries
+
+
 def replace_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -74,7 +87,7 @@ def replace_days(
     small day one file and shares a large day among many tasks.
     """
     path = table_path(folder, name)
-    dated = events.select("*", event_date())
+    dated = events.withColumn("event_date", date_of(events))
     if days is not None:
         dated = dated.where(F.col("event_date").isin(list(days)))
     writer = dated.hint("rebalance", "event_date").write.option("partitionOverwriteMode", "dynamic")

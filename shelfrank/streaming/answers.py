@@ -37,7 +37,8 @@ def stream_request_answers(
 
     @lru_cache(maxsize=1)
     def responder_for(version: str | None) -> Responder:
-        return Responder((store.load(version) if version else load_model(spark, store.path)).factors)
+        model = store.load(version) if version else load_model(spark, store.path)
+        return Responder(model.factors)
 
     def answer_batch(calls: DataFrame, batch: str) -> None:
         answered = materialize(responder_for(store.published_version()).answer(calls))

@@ -12,7 +12,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.feedback import ADD_TO_CART, TRANSACTION, is_interaction, is_type
+from shelfrank.functions.feedback import (
+    ADD_TO_CART,
+    TRANSACTION,
+    event_date,
+    is_interaction,
+    is_type,
+)
 from shelfrank.functions.times import HOUR, seconds
 from shelfrank.operators.day_spans import DaySpans
 from shelfrank.operators.ordering import next_occurrence
@@ -20,7 +26,10 @@ from shelfrank.operators.shuffles import distinct_keys
 from shelfrank.schemas import PAIR
 from shelfrank.streaming.runner import StreamJob
 
-_STEP_SCHEMA = "visitor_id bigint, item_id bigint, event_type string, event_time timestamp_ntz"
+_STEP_SCHEMA = (
+    "visitor_id bigint, item_id bigint, event_type string, event_time timestamp_ntz, "
+    "event_date date"
+)
 _CART_SCHEMA = "visitor_id bigint, item_id bigint, carted_at timestamp_ntz, bought_at timestamp_ntz"
 
 
@@ -43,14 +52,15 @@ def stream_cart_conversions(
     days = math.ceil(within_hours / 24)
 
     def settle_batch(events: DataFrame, batch: str) -> None:
-        steps.append(events.distinct().sortWithinPartitions("event_time"), batch)
+        dated = events.distinct().select("*", event_date())
+        steps.append(dated.sortWithinPartitions("event_date"), batch)
         arrived = steps.read([batch])
-        cart_days = DaySpans.covering(arrived, "event_time").widened(days, 0)
-        nearby = steps.read().where(cart_days.widened(0, days).hold("event_time"))
+        cart_days = DaySpans.covering(arrived, "event_date").widened(days, 0)
+        nearby = cart_days.widened(0, days).select(steps.read())
         touched = nearby.join(distinct_keys(arrived, *PAIR), PAIR, "left_semi")
         # Left as the join has placed them, all steps of a hot pair would stay in one task.
         settled = settle_carts(touched.repartition(*PAIR, "event_time"), within_hours)
-        carts.upsert(settled.where(cart_days.hold("carted_at")), batch)
+        carts.upsert(settled.where(cart_days.hold(F.col("carted_at").cast("date"))), batch)
 
     is_step = is_interaction() & F.col("event_type").isin(ADD_TO_CART, TRANSACTION)
     events = job.read_table(data_dir, "raw_events").where(is_step).drop("transaction_id")

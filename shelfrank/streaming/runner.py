@@ -6,11 +6,13 @@ finish. The tables store each batch under its name and ignore a name that they h
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelfrank.operators.validation import MESSAGE_REJECT_SCHEMA, decode_messages
@@ -29,6 +31,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# How long a stream that is to stop may go on with its batches before it is interrupted.
+STOP_PATIENCE_SECONDS = 60
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -75,20 +80,16 @@ class StreamJob:
         return self.batch_table(f"{self.name}_rejects", MESSAGE_REJECT_SCHEMA)
 
     def run(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
-        """Pass each micro-batch and its name to ``handle``. Names ascend, and survive restarts."""
+        """Pass each micro-batch and its name to ``handle``. Names ascend, and survive restarts.
+
+        A polling stream runs until ``stop_streams``, and then takes in what is still waiting.
+        """
         writer = rows.writeStream.outputMode(mode)
         writer = writer.option("checkpointLocation", f"{self._work_dir}/checkpoint")
         writer = writer.foreachBatch(lambda batch, no: handle(batch, f"{self.name}-{no:010d}"))
-        if self._poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self._poll_seconds} seconds")
-        with _defaults(self.spark, STATE_STORE_DEFAULTS):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        if self._poll_seconds is not None:
+            self._run_query(writer.trigger(processingTime=f"{self._poll_seconds} seconds"))
+        self._run_query(writer.trigger(availableNow=True))
 
     def maintain(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert the changed rows of a streaming aggregate into a table, and return that table."""
@@ -103,6 +104,23 @@ class StreamJob:
         self.run(totals, upsert, mode="update")
         return table.read()
 
+    def _run_query(self, writer: DataStreamWriter) -> None:
+        with _defaults(self.spark, STATE_STORE_DEFAULTS):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def stop_streams(spark: SparkSession) -> None:
+    """Stop the session's streams, between two batches if they pause soon enough."""
+    deadline = time.monotonic() + STOP_PATIENCE_SECONDS
+    for query in spark.streams.active:
+        while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(0.05)
+        query.stop()
+
 
 def first_copies(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Let each distinct row of a stream pass once. ``keys`` must determine all other columns.

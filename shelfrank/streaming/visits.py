@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.feedback import count_totals, present, sum_totals
+from shelfrank.functions.feedback import TOTALS, count_totals, present, sum_totals
 from shelfrank.functions.times import DAY, period_no, seconds
 from shelfrank.operators.day_spans import DaySpans
 from shelfrank.sources.scratch import materialize
@@ -27,6 +27,9 @@ _PIECE_SCHEMA = (
     "visitor_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, total_views bigint, "
     "total_addtocarts bigint, total_transactions bigint"
 )
+# The dates let a batch skip the stored rows of other days.
+_VISIT_SCHEMA = f"{_PIECE_SCHEMA}, unique_items_interacted bigint, first_day date, last_day date"
+_SLOT_ITEM_SCHEMA = f"{_PIECE_SCHEMA}, slot bigint, item_id bigint, event_date date"
 
 
 def stream_visit_features(
@@ -44,29 +47,29 @@ def stream_visit_features(
     ``visit_items`` remembers the items per slot, which keeps the distinct counts exact.
     """
     job = StreamJob(spark, "visits", output_dir, batch_size, poll_seconds)
-    visits = job.keyed_table(f"{_PIECE_SCHEMA}, unique_items_interacted bigint", _VISIT)
-    slot_items = job.batch_table("visit_items", f"{_PIECE_SCHEMA}, slot bigint, item_id bigint")
+    visits = job.keyed_table(_VISIT_SCHEMA, _VISIT)
+    slot_items = job.batch_table("visit_items", _SLOT_ITEM_SCHEMA)
     gap = gap_minutes * 60
     margin = math.ceil(gap / DAY)
 
     def merge_batch(events: DataFrame, batch: str) -> None:
         slot_items.append(_sum_by_slot_and_item(events, gap), batch)
         arrived = slot_items.read([batch])
-        nearby = DaySpans.covering(arrived, "visit_start").widened(margin, 2 * margin)
+        nearby = DaySpans.covering(arrived, "event_date").widened(margin, 2 * margin)
         visitors = arrived.select("visitor_id").distinct()
 
         # A visit's end never moves back, so a later version of a row is kept if an earlier one is.
         def within_reach(stored: DataFrame) -> DataFrame:
-            close = stored.where(nearby.overlap("visit_start", "visit_end"))
+            close = stored.where(nearby.overlap(F.col("first_day"), F.col("last_day")))
             return close.join(visitors, "visitor_id", "left_semi")
 
         pieces = materialize(_link_pieces(arrived, visits.read(batch, within_reach), gap))
-        items = slot_items.read().where(_days_of_visits(pieces).hold("visit_start"))
+        items = _days_of_visits(pieces).select(slot_items.read())
         visits.upsert(_changed_visits(pieces, items, gap), batch)
 
     events = job.read_table(data_dir, "raw_events")
     job.run(events.where(present("visitor_id", "event_time")), merge_batch)
-    return visits.read()
+    return visits.read().drop("first_day", "last_day")
 
 
 def _sum_by_slot_and_item(events: DataFrame, gap: int) -> DataFrame:
@@ -77,7 +80,8 @@ def _sum_by_slot_and_item(events: DataFrame, gap: int) -> DataFrame:
             F.max("event_time").alias("visit_end"),
             *count_totals(),
         )
-        .sortWithinPartitions("visit_start")
+        .withColumn("event_date", F.col("visit_start").cast("date"))
+        .sortWithinPartitions("event_date")
     )
 
 
@@ -89,7 +93,7 @@ def _link_pieces(arrived: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
         *sum_totals(),
         F.lit(True).alias("is_new"),
     )
-    old = stored.drop("unique_items_interacted").withColumn("is_new", F.lit(False))
+    old = stored.select(*_VISIT, "visit_end", *TOTALS, F.lit(False).alias("is_new"))
     in_order = Window.partitionBy("visitor_id").orderBy("visit_start", "is_new")
     same_visit = Window.partitionBy("visitor_id", "merged_start")
     end_so_far = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -127,4 +131,5 @@ def _changed_visits(pieces: DataFrame, slot_items: DataFrame, gap: int) -> DataF
     superseded = pieces.where("NOT is_new AND visit_start != merged_start")
     deletions = superseded.selectExpr(*_VISIT, "visit_end", "true AS deleted")
     changes = merged.unionByName(deletions, allowMissingColumns=True)
-    return changes.sortWithinPartitions("visit_start")
+    dated = changes.selectExpr("*", "date(visit_start) AS first_day", "date(visit_end) AS last_day")
+    return dated.sortWithinPartitions("first_day")

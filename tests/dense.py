@@ -74,8 +74,12 @@ def ranking(vector, candidates, excluded=(), cosine=False, decimals=None):
         lengths = float(np.linalg.norm(vector) * np.linalg.norm(other))
         return (product / lengths if lengths else 0.0) if cosine else product
 
+    def best_first(entry):
+        id_, value = entry
+        return -(round(value, decimals) if decimals else value), id_
+
     scored = [(id_, score(other)) for id_, other in candidates.items() if id_ not in excluded]
-    return sorted(scored, key=lambda one: (-(round(one[1], decimals) if decimals else one[1]), one[0]))
+    return sorted(scored, key=best_first)
 
 
 def assert_same_vectors(actual, expected, tolerance=1e-8):

@@ -113,7 +113,8 @@ def _payload(dice, event):
         "transaction_id": dice.choice([order] * 12 + ["", "pending"]),
     }
     text = json.dumps(body, indent=dice.choice([None, None, 1]))
-    return dice.choice([text] * 40 + [None, "", "null", f"[{text}]", text[:-9], text + "}", str(body)])
+    broken = [None, "", "null", f"[{text}]", text[:-9], text + "}", str(body)]
+    return dice.choice([text] * 40 + broken)
 
 
 def _messages(dice, events):
@@ -162,11 +163,11 @@ def _cache(dice):
         ("recommendations", "visitor_id", "recommendations", VISITORS),
         ("similar", "item_id", "similarities", ITEMS[:50]),
     ]
+    flaws = [{"item_id": "4", "score": 1}, {"item_id": 4, "score": "1"}, {"item_id": 4}, None, 3]
     for _ in range(160):
         endpoint, id_name, list_name, ids = dice.choice(kinds)
         subject, n = dice.choice(ids), dice.choice([10, 10, 3, 1, 1, 0])
         listed = [{"item_id": dice.choice(ITEMS[:9]), "score": dice.choice([1, 0.5])}] * min(n, 2)
-        flaws = [{"item_id": "4", "score": 1}, {"item_id": 4, "score": "1"}, {"item_id": 4}, None, 3]
         body = {
             id_name: dice.choice([subject] * 9 + [77, None, "7"]),
             list_name: dice.choice([listed] * 8 + [[], None, {}, [*listed, dice.choice(flaws)]]),

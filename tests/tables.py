@@ -50,7 +50,8 @@ def write_table(folder, name, rows, part=None):
     if part is not None:
         path.mkdir(exist_ok=True)
         path = path / f"part-{part}.parquet"
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def stored_rows(folder, name):
@@ -93,7 +94,9 @@ def _plain(value):
 
 
 def _sort_key(row):
-    return [repr(value) for value in row if not isinstance(value, (float, list))]
+    """Order by the exact values; floats, which may differ by rounding, only settle ties."""
+    exact = [repr(value) for value in row if not isinstance(value, (float, list))]
+    return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
 
 
 def _is_close(got, wanted):

@@ -62,7 +62,7 @@ def test_estimated_reach(spark, shop):
 def assert_heavy_keys(spark, folder):
     events = stored_rows(folder, "raw_events")
     counts = Counter(key for e in events for key in (("visitor", e[1]), ("item", e[3])))
-    found = {(entity, id_): count for entity, id_, count in rows_of(approx_heavy_keys(spark, folder))}
+    found = {row[:2]: row[2] for row in rows_of(approx_heavy_keys(spark, folder))}
 
     def holding(share):
         return {key for key in counts if key[1] is not None and counts[key] >= share * len(events)}

@@ -1,11 +1,13 @@
 """The stored feature tables: rebuilt, and merged into."""
 
+import pytest
+
 from shelfrank.plans.feature_store import FeatureStore
 from shelfrank.plans.features import build_feature_tables, refresh_features_incrementally
 from shelfrank.plans.features_sql import REFRESH_FEATURES_INCREMENTALLY
 from shelfrank.schemas import EVENT_SCHEMA, VISITOR
 from tests.failures import failing_write
-from tests.tables import assert_same_rows, at, run_sql, stored_rows, write_table
+from tests.tables import assert_same_rows, at, rows_of, run_sql, stored_rows, write_table
 
 
 def test_rebuilding_replaces_both_tables(spark, data_dir, output_dir):
@@ -45,8 +47,23 @@ def test_a_merge_touches_only_the_ids_of_its_events(spark, output_dir):
     assert merge("b", 2, 3) == after
 
 
+def test_a_later_refresh_takes_in_late_events(spark, odd_shop, data_dir, output_dir):
+    write_table(data_dir, "raw_events", [(at(), 1, "view", 9, None), (at(), 2, None, 8, None)], 0)
+    refresh_features_incrementally(spark, data_dir, output_dir)
+    late = [(at(days=-30), 1, "view", 9, None), (None, 3, "transaction", 9, 4)]
+    write_table(data_dir, "raw_events", late, part=1)
+
+    merged = refresh_features_incrementally(spark, data_dir, output_dir)
+
+    assert_same_rows(merged.drop("change_kind"), build_feature_tables(spark, data_dir))
+    kinds = dict(rows_of(merged.select("entity_id", "change_kind")))
+    assert kinds == {1: "updated", 2: "unchanged", 3: "inserted", 8: "unchanged", 9: "updated"}
+    with pytest.raises(ValueError, match="not only grown"):
+        refresh_features_incrementally(spark, odd_shop, output_dir)
+
+
 def test_an_interrupted_refresh_is_finished_by_the_next(spark, odd_shop, output_dir):
-    with failing_write("seen_pairs", "batch=2025-07-07"):
+    with failing_write("seen_pairs", "batch=00000000"):
         refresh_features_incrementally(spark, odd_shop, output_dir)
 
     for _ in range(2):

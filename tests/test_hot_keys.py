@@ -42,7 +42,8 @@ def test_large_orders_give_the_same_companions(spark, small_order):
     dice = random.Random(small_order)
     sizes = [150, 150, 90, 40, 25, 12, 12, 8, *(dice.randint(1, 4) for _ in range(80))]
     orders = [dice.sample(range(200), size) for size in sizes]
-    events = [(None, None, "transaction", item, no) for no, order in enumerate(orders) for item in order]
+    lines = [(item, number) for number, order in enumerate(orders) for item in order]
+    events = [(None, None, "transaction", *line) for line in lines]
 
     found = order_companions(spark.createDataFrame(events * 2, EVENT_SCHEMA), 3, small_order)
 
@@ -55,8 +56,9 @@ def test_two_giant_orders_are_not_taken_apart_into_pairs(spark):
         "'transaction' AS event_type", "id DIV 2 AS item_id", "id % 2 AS transaction_id"
     )
 
-    found = order_companions(events, 2).groupBy("item_rank", "other_item_id", "shared_orders").count()
+    lists = order_companions(events, 2)
 
+    found = lists.groupBy("item_rank", "other_item_id", "shared_orders").count()
     assert_same_rows(found, [(1, 0, 2, 199_999), (1, 1, 2, 1), (2, 1, 2, 199_998), (2, 2, 2, 2)])
 
 
@@ -91,12 +93,12 @@ def test_busy_days_give_the_same_cutoffs(spark, monkeypatch, odd_shop):
 
     cutoffs = splits.exact_cutoffs(read_table(spark, odd_shop, "raw_events"), [0.4, 0.6, 0.8, 1])
 
-    expected = run_sql(odd_shop, f"WITH {TIME_SPLIT} SELECT cutoff FROM cutoffs ORDER BY percent_no")
-    assert cutoffs == expected["cutoff"].to_pylist()
+    sql = f"WITH {TIME_SPLIT} SELECT cutoff FROM cutoffs ORDER BY percent_no"
+    assert cutoffs == run_sql(odd_shop, sql)["cutoff"].to_pylist()
 
 
 def test_positions_run_on_across_partitions(spark):
-    rows = spark.range(600_000).selectExpr("(id * 7919) % 600000 AS value", "sha1(string(id)) AS pad")
+    rows = spark.range(600_000).selectExpr("id * 7919 % 600000 AS value", "sha1(string(id)) AS pad")
 
     numbered = with_position(rows, [F.desc("value")], "position")
 
@@ -146,4 +148,4 @@ def test_day_spans_cover_all_times_and_skip_wide_gaps(spark):
     spans = DaySpans.covering(table([*times, None]), "time")
 
     assert len(spans.spans) == MAX_SPANS
-    assert_same_rows(table(times + skipped).where(spans.hold("time")), table(times))
+    assert_same_rows(table(times + skipped).where(spans.hold(F.to_date("time"))), table(times))

@@ -42,7 +42,8 @@ def test_csv_files_are_published_once_and_accounted_for(spark, data_dir, output_
     assert publish().count() == 3
     positions = [message[:2] for message in stored_rows(output_dir, "topic_messages")]
     assert len(set(positions)) == 3
-    assert [row[1:3] for row in stored_rows(output_dir, "unpublished_lines")] == [(4, "bad_event_type")]
+    (reject,) = stored_rows(output_dir, "unpublished_lines")
+    assert reject[1:] == (4, "bad_event_type", "1000,1,click,2,")
 
 
 def test_csv_files_are_read_by_the_names_in_their_headers(spark, data_dir):
@@ -116,7 +117,8 @@ def test_backfilling_twice_adds_nothing_twice(spark, odd_shop, output_dir):
 
     assert backfill_event_log(spark, odd_shop, output_dir).isEmpty()
     added = [row[:5] for row in inserted for _ in range(row[5])]
-    assert_same_rows(stored_rows(output_dir, "raw_events"), stored_rows(odd_shop, "raw_events") + added)
+    before, after = (stored_rows(folder, "raw_events") for folder in (odd_shop, output_dir))
+    assert_same_rows(after, before + added)
 
 
 def test_a_plain_store_is_not_appended_to_in_place(spark, data_dir):

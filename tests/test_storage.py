@@ -137,7 +137,7 @@ def cached_shop(data_dir):
 
 
 def cache_content(spark, data_dir, output_dir):
-    return {key: tuple(entry) for key, *entry in rows_of(open_cache(spark, data_dir, output_dir).read())}
+    return {row[0]: row[1:] for row in rows_of(open_cache(spark, data_dir, output_dir).read())}
 
 
 RESPONSE = {"visitor_id": 1, "recommendations": [{"item_id": 5, "score": 0.5}]}
@@ -168,7 +168,8 @@ def test_invalid_responses_are_set_aside_by_the_given_clock(spark, cached_shop,
     rows = read_fresh_responses(spark, cached_shop, output_dir, clock=at(hours=1), lifetime=7200)
 
     assert rows.isEmpty()
-    assert stored_rows(output_dir, "invalid_responses") == [("similar:5:3", "fresh", at(minutes=-59))]
+    (invalid,) = stored_rows(output_dir, "invalid_responses")
+    assert invalid == ("similar:5:3", "fresh", at(minutes=-59))
 
 
 def test_default_output_goes_to_the_shared_folder(spark):

@@ -3,6 +3,7 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from shelfrank.streaming.answers import stream_request_answers
 from shelfrank.streaming.carts import stream_cart_conversions
 from shelfrank.streaming.consumer import consume_event_topic, resume_consumer_group
 from shelfrank.streaming.model_updates import stream_model_updates
-from shelfrank.streaming.runner import StreamJob
+from shelfrank.streaming.runner import StreamJob, stop_streams
 from shelfrank.streaming.visits import stream_visit_features
 from tests import dense
 from tests.failures import failing_write
@@ -79,24 +80,28 @@ def test_batch_size_sets_the_number_of_batches(spark, data_dir, output_dir):
     assert len(list(Path(output_dir, "raw_events.parquet").glob("batch=*"))) == 5
 
 
-def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, data_dir, output_dir):
-    def wait_for_batches(count):
-        deadline = time.monotonic() + 120
-        while len(list(Path(output_dir, "raw_events.parquet").glob("batch=*"))) < count:
-            assert time.monotonic() < deadline and not running.done()
-            time.sleep(0.2)
+def wait_for_batches(running, output_dir, count):
+    deadline = time.monotonic() + 120
+    while len(list(Path(output_dir, "raw_events.parquet").glob("batch=*"))) < count:
+        assert time.monotonic() < deadline and not running.done()
+        time.sleep(0.02)
 
+
+@pytest.mark.parametrize(("poll_seconds", "batches_before_stop"), [(1, 2), (86_400, 1)])
+def test_a_polling_stream_stores_all_that_arrives_before_it_is_stopped(
+    spark, data_dir, output_dir, poll_seconds, batches_before_stop
+):
     write_table(data_dir, "topic_messages", [message(0, at(), 1, "view", 1)], part=0)
+    consume = partial(consume_event_topic, spark, data_dir, output_dir, poll_seconds=poll_seconds)
+
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(consume_event_topic, spark, data_dir, output_dir, poll_seconds=1)
+        running = pool.submit(consume)
         try:
-            wait_for_batches(1)
+            wait_for_batches(running, output_dir, 1)
             write_table(data_dir, "topic_messages", [message(1, at(), 2, "view", 1)], part=1)
-            wait_for_batches(2)
+            wait_for_batches(running, output_dir, batches_before_stop)
         finally:
-            for query in spark.streams.active:
-                query.processAllAvailable()
-                query.stop()
+            stop_streams(spark)
 
     assert_same_rows(running.result().select("visitor_id"), [(1,), (2,)])
 

@@ -38,7 +38,7 @@ def popular_lists(train, hide_seen):
     totals, seen = defaultdict(int), {row[:2] for row in train if hide_seen}
     for _, item, score in train:
         totals[item] += score
-    chart = sorted((item for item in totals if totals[item]), key=lambda item: (-totals[item], item))
+    chart = sorted(filter(totals.get, totals), key=lambda item: (-totals[item], item))
     return [
         (visitor, None, item)
         for visitor in {visitor for visitor, _, score in train if score}
@@ -149,10 +149,11 @@ def test_a_fit_gets_as_far_as_dense_least_squares(spark, small_shop):
 
 def test_retrained_neighbours_share_visitors(spark, data_dir, output_dir):
     dice = np.random.default_rng(0)
-    tastes = [(v, i) for v in range(90) for i in range(30) if v % 3 == i % 3 and dice.random() < 0.6]
+    tastes = [(v, i) for v in range(90) for i in range(v % 3, 30, 3) if dice.random() < 0.6]
     write_table(data_dir, "raw_events", [(None, v, "view", i, None) for v, i in tastes])
+    settings = AlsSettings(3, 0.1, 6)
 
-    lists = training.retrain_similar_items(spark, data_dir, output_dir, settings=AlsSettings(3, 0.1, 6))
+    lists = training.retrain_similar_items(spark, data_dir, output_dir, settings=settings)
 
     alike = [(a, b) for a in range(30) for b in range(30) if a % 3 == b % 3]
     assert_same_rows(lists.select("item_id", "similar_item_id"), alike)
@@ -217,7 +218,8 @@ def test_training_stops_at_the_first_stable_iteration(spark, request, shop, outp
     while len(expected) < 20 and not (expected and expected[-1][2]):
         visitors, items = dense.iterate(scores, items)
         value = float(dense.objective(scores, visitors, items))
-        expected.append((len(expected) + 1, value, bool(expected) and value > 0.99 * expected[-1][1]))
+        is_stable = bool(expected) and value > 0.99 * expected[-1][1]
+        expected.append((len(expected) + 1, value, is_stable))
     assert_same_rows(course, expected)
     store = model_store(spark, output_dir)
     saved = store.load(*store.versions())

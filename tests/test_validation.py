@@ -1,4 +1,4 @@
-"""Which CSV records and messages count as events. All texts are made up, many corrupt on purpose."""
+"""Which records and messages count as events. All texts are made up, many corrupt on purpose."""
 
 import json
 from datetime import datetime
