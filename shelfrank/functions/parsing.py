@@ -57,10 +57,14 @@ def flexible_time(text: Column) -> Column:
 
 
 def with_csv_cells(rows: DataFrame, text: Column, width: int) -> DataFrame:
-    """Add ``cells``, the first ``width`` values of a line of CSV."""
+    """Add ``cells``, the first ``width`` values of a line of CSV; an empty one may be null.
+
+    A line without quotes is simply cut at its commas, which is several times faster.
+    """
     schema = ", ".join(f"cell_{place} string" for place in range(width))
-    parsed = rows.withColumn("cells", F.from_csv(text, schema, _CSV_OPTIONS))
-    return parsed.withColumn("cells", F.expr("array(cells.*)"))
+    has_quotes, cut = text.contains('"'), F.slice(F.split(text, ",", width + 1), 1, width)
+    parsed = rows.withColumn("cells", F.from_csv(F.when(has_quotes, text), schema, _CSV_OPTIONS))
+    return parsed.withColumn("cells", F.when(has_quotes, F.expr("array(cells.*)")).otherwise(cut))
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:

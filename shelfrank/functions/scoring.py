@@ -18,6 +18,7 @@ import pyarrow as pa
 
 from shelfrank.functions.vectors import (
     Rows,
+    count_earlier_copies,
     pack_lists,
     places_in_groups,
     to_matrix,
@@ -49,6 +50,7 @@ class Measure(NamedTuple):
 DOT = Measure(normalized=False, rounded=False)
 ROUNDED_DOT = Measure(normalized=False, rounded=True)
 COSINE = Measure(normalized=True, rounded=True)
+UNROUNDED_COSINE = Measure(normalized=True, rounded=False)
 
 
 class Shard(NamedTuple):
@@ -70,10 +72,16 @@ class Shard(NamedTuple):
     rounded: bool
 
 
+def scored_vectors(rows: Rows, normalized: bool) -> np.ndarray:
+    """Return the column ``factors`` as the matrix whose products are the scores."""
+    matrix = to_matrix(rows["factors"])
+    return unit_rows(matrix)[0] if normalized else matrix
+
+
 def build_shard(candidates: Rows, measure: Measure) -> Shard:
     """Prepare rows of ``candidate_id`` and ``factors`` for scoring."""
-    ids, vectors = candidates["candidate_id"].to_numpy(), _vectors(candidates, measure.normalized)
-    lengths = unit_rows(vectors)[1]
+    vectors = scored_vectors(candidates, measure.normalized)
+    ids, lengths = candidates["candidate_id"].to_numpy(), unit_rows(vectors)[1]
     order = np.lexsort((ids, -lengths))
     ids, vectors, scale = ids[order], vectors[order], float(lengths.max(initial=0)) or 1.0
     by_id = np.argsort(ids)
@@ -85,7 +93,7 @@ def build_shard(candidates: Rows, measure: Measure) -> Shard:
         coarse=np.ascontiguousarray(vectors.T / scale, dtype=np.float32),
         lengths=lengths[order] / scale,
         scale=scale,
-        earlier_copies=_count_earlier_copies(vectors),
+        earlier_copies=count_earlier_copies(vectors),
         **measure._asdict(),
     )
 
@@ -95,7 +103,7 @@ def best_candidates(shard: Shard, queries: Rows) -> pa.ListArray:
 
     Higher scores come first and ties go to the lower id.
     """
-    vectors = _vectors(queries, shard.normalized)
+    vectors = scored_vectors(queries, shard.normalized)
     depths = np.minimum(queries["depth"].to_numpy(), len(shard.ids))
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for depth in np.unique(depths[depths > 0]):
@@ -125,7 +133,7 @@ def count_ahead(shard: Shard, queries: Rows) -> pa.RecordBatch:
 
     Targets come with their dot product and need not lie in this shard.
     """
-    vectors = _vectors(queries, shard.normalized)
+    vectors = scored_vectors(queries, shard.normalized)
     target_ids, counts = unpack_lists(queries["target_ids"])
     owners = np.repeat(np.arange(len(vectors)), counts)
     targets = _Targets(owners, target_ids, unpack_lists(queries["target_scores"])[0])
@@ -186,20 +194,6 @@ def _ahead_by_sorting(
     return candidates_so_far[np.argsort(order)[: len(targets.ids)]]
 
 
-def _vectors(rows: Rows, normalized: bool) -> np.ndarray:
-    matrix = to_matrix(rows["factors"])
-    return unit_rows(matrix)[0] if normalized else matrix
-
-
-def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
-    counts = np.zeros(len(vectors), np.int64)
-    if vectors.size:
-        as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
-        together = np.argsort(as_bytes, kind="stable")
-        counts[together] = places_in_groups(as_bytes[together])
-    return counts
-
-
 def _chunks(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
     size = max(_MIN_CHUNK_ROWS, _CELLS_PER_CHUNK // max(width, 1))
     return (rows[start : start + size] for start in range(0, len(rows), size))

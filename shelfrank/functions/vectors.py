@@ -81,5 +81,15 @@ def places_in_groups(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - np.repeat(starts, np.diff(starts, append=len(groups)))
 
 
+def count_earlier_copies(matrix: np.ndarray) -> np.ndarray:
+    """Count for each row of a matrix the equal rows above it."""
+    counts = np.zeros(len(matrix), np.int64)
+    if matrix.size:
+        as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
+        together = np.argsort(as_bytes, kind="stable")
+        counts[together] = places_in_groups(as_bytes[together])
+    return counts
+
+
 def _in_one_piece(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -25,15 +25,16 @@ from shelfrank.functions.scoring import DOT, RANKING_TYPE, ROUNDING_SCALE, Measu
 from shelfrank.functions.vectors import dot, norm
 from shelfrank.operators.ordering import with_position
 from shelfrank.operators.shuffles import spread
-from shelfrank.operators.tiles import Search, Tiling, rank_carrying
+from shelfrank.operators.tiles import (
+    RANKING_SCHEMA,
+    Search,
+    Tiling,
+    merge_rankings,
+    rank_carrying,
+    shard_capacity,
+)
 from shelfrank.sources.scratch import materialize
 
-# A shard holds at most this many vectors and this many numbers, which is 48 MB when prepared.
-SHARD_ROWS = 100_000
-SHARD_NUMBERS = 4_000_000
-
-RANKING_SCHEMA = f"query_id bigint, depth int, ranking {RANKING_TYPE}"
-
 # Widens a bar by more than any rounding, so that a candidate that ties with it is never lost.
 _TOLERANCE = 2 / ROUNDING_SCALE
 
@@ -51,7 +52,7 @@ class Catalogue:
         self.vectors = vectors.select(F.col(id_column).alias("candidate_id"), "factors")
         self.measure = measure
         self.size, length = self.vectors.selectExpr("count(*)", "max(size(factors))").first()
-        self.shard_rows = shard_rows or max(min(SHARD_ROWS, SHARD_NUMBERS // (length or 1)), 1)
+        self.shard_rows = shard_rows or shard_capacity(length or 1)
         self._shard_count = math.ceil(self.size / self.shard_rows)
         self._placed = self._place_in_shards()
         first_shard = scoring.build_shard(self._placed.where("shard = 0").toArrow(), measure)
@@ -78,7 +79,8 @@ class Catalogue:
         )
         reaching = F.expr("filter(ranking, entry -> entry.score >= bar)")
         reached = later.where("get(ranking, 0).score >= bar").withColumn("ranking", reaching)
-        return self.merge_rankings(first.drop("factors", "length").unionByName(reached.drop("bar")))
+        parts = first.drop("factors", "length").unionByName(reached.drop("bar"))
+        return merge_rankings(parts, self.measure)
 
     def places(self, queries: DataFrame, targets: DataFrame, excluded: DataFrame) -> DataFrame:
         """Find where each pair in ``targets`` stands in its query's full ranking by dot product.
@@ -120,17 +122,6 @@ class Catalogue:
             "query_id", "candidate_id", "score", "ahead + 1 AS place", "ranked AS candidate_count"
         )
 
-    def merge_rankings(self, parts: DataFrame) -> DataFrame:
-        """Merge a query's rankings, at most one per shard, into one of its ``depth``."""
-        merit = f"rint(one.score * {ROUNDING_SCALE}D)" if self.measure.rounded else "one.score"
-        keyed = f"transform(flatten(parts), one -> struct(0 - {merit} AS lack, one AS entry))"
-        merged = f"slice(sort_array({keyed}).entry, 1, least(depth, {self.size}))"
-        return (
-            parts.groupBy("query_id", "depth")
-            .agg(F.collect_list("ranking").alias("parts"))
-            .selectExpr("query_id", "depth", f"IF(size(parts) = 1, parts[0], {merged}) AS ranking")
-        )
-
     def _place_in_shards(self) -> DataFrame:
         if self._shard_count <= 1:
             return self.vectors.withColumn("shard", F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scoring import COSINE
+from shelfrank.functions.scoring import COSINE, Measure
 from shelfrank.operators.catalogue import Catalogue
 
 DEFAULT_LIST_LENGTH = 10
@@ -32,11 +32,15 @@ def likely_visitors(
 
 
 def similar_items(
-    subjects: DataFrame, items: DataFrame, n: int = DEFAULT_LIST_LENGTH, include_self: bool = True
+    subjects: DataFrame,
+    items: DataFrame,
+    n: int = DEFAULT_LIST_LENGTH,
+    include_self: bool = True,
+    cosine: Measure = COSINE,
 ) -> DataFrame:
     """List for each of the ``subjects`` its ``n`` nearest ``items`` by cosine."""
     selves = subjects.selectExpr("item_id AS query_id", "item_id AS candidate_id")
-    rankings = Catalogue(items, "item_id", COSINE).best(
+    rankings = Catalogue(items, "item_id", cosine).best(
         as_queries(subjects, "item_id", n), None if include_self else selves
     )
     return flatten(rankings, "item_id", "item_rank", "similar_item_id")

@@ -12,17 +12,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scoring import Measure, Shard, best_candidates, build_shard
+from shelfrank.functions.scoring import (
+    RANKING_TYPE,
+    ROUNDING_SCALE,
+    Measure,
+    Shard,
+    best_candidates,
+    build_shard,
+)
 from shelfrank.functions.vectors import Rows
 from shelfrank.session import task_count
 
+# A shard holds at most this many vectors and this many numbers, which is 48 MB when prepared.
+SHARD_ROWS = 100_000
+SHARD_NUMBERS = 4_000_000
 MAX_QUERIES_PER_TILE = 50_000
 # Fewer queries than this do not make up for sending and preparing another copy of a shard.
 MIN_QUERIES_PER_TILE = 3_000
 
+RANKING_SCHEMA = f"query_id bigint, depth int, ranking {RANKING_TYPE}"
+
 Search = Callable[[Shard, Rows], pa.RecordBatch]
 
 
+def shard_capacity(vector_length: int) -> int:
+    """Return how many vectors of that length a shard may hold."""
+    return max(min(SHARD_ROWS, SHARD_NUMBERS // vector_length), 1)
+
+
 class Tiling:
     """Consecutively numbered tiles for the ``routed`` queries, each of which names a ``shard``."""
 
@@ -71,3 +88,15 @@ def rank_carrying(*carried: str) -> Search:
         return pa.record_batch([*columns, ranking], [*kept.column_names, "ranking"])
 
     return search
+
+
+def merge_rankings(parts: DataFrame, measure: Measure) -> DataFrame:
+    """Merge a query's rankings, at most one per shard, into one of its ``depth``."""
+    merit = f"rint(one.score * {ROUNDING_SCALE}D)" if measure.rounded else "one.score"
+    keyed = f"transform(flatten(parts), one -> struct(0 - {merit} AS lack, one AS entry))"
+    merged = f"slice(sort_array({keyed}).entry, 1, depth)"
+    return (
+        parts.groupBy("query_id", "depth")
+        .agg(F.collect_list("ranking").alias("parts"))
+        .selectExpr("query_id", "depth", f"IF(size(parts) = 1, parts[0], {merged}) AS ranking")
+    )

@@ -70,7 +70,7 @@ def read_fresh_responses(
     Fresh entries whose body is not a well-formed response go to ``invalid_responses``.
     """
     fresh = read_table(spark, data_dir, "cached_responses").where(is_fresh(clock, lifetime))
-    entries = cache_entries.parse_entries(fresh)
+    entries = materialize(cache_entries.parse_entries(fresh))
     is_valid = F.expr("body_id IS NOT NULL AND cached IS NOT NULL")
     invalid = entries.where(~is_valid).select(fresh.columns)
     replace_table(invalid, output_folder(spark, output_dir), "invalid_responses")

@@ -18,7 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Training leaves shuffle files and checkpoints behind with every step; clear them away soon.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "3min",
     # Streams and iterations run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
