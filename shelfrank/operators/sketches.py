@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of bounded size, which need one pass and one shuffle."""
+"""Estimates from mergeable summaries of bounded size, which are all that is shuffled."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import conversion_rate, count_totals, event_date, is_interaction
 from shelfrank.functions.times import millis_between
-from shelfrank.operators.features import ENTITY_KEY, from_both_sides
-from shelfrank.schemas import ENTITIES
+from shelfrank.operators.features import FEATURE_COLUMNS, stack_entities
+from shelfrank.schemas import ENTITIES, ITEM, VISITOR, Entity
 
 # 2^13 HyperLogLog registers: at most 8 KiB per sketch, and a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -20,14 +20,18 @@ PERCENTILE_ACCURACY = 1000
 
 
 def estimated_features(events: DataFrame) -> DataFrame:
-    """Compute the features of visitors and items with estimated numbers of distinct partners."""
-    partners = F.hll_sketch_estimate(F.hll_sketch_agg("partner_id", SKETCH_BITS))
-    return (
-        from_both_sides(events, "event_type")
-        .groupBy(*ENTITY_KEY)
-        .agg(*count_totals(), partners.alias("unique_interacted"))
-        .select("*", conversion_rate())
-    )
+    """Compute the features of visitors and items with estimated numbers of distinct partners.
+
+    Spark sorts the rows to fill many sketches, and is far quicker at that with a single id as the
+    key. So each side is aggregated by itself.
+    """
+
+    def of_side(entity: Entity) -> DataFrame:
+        partners = F.hll_sketch_estimate(F.hll_sketch_agg(entity.partner_id, SKETCH_BITS))
+        counted = events.groupBy(entity.id).agg(*count_totals(), partners)
+        return counted.select("*", conversion_rate())
+
+    return stack_entities(of_side(VISITOR), of_side(ITEM), *FEATURE_COLUMNS)
 
 
 def daily_reach_summaries(events: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # Generated code that does not compile would otherwise only make a job slow.
+            "spark.sql.codegen.fallback": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
