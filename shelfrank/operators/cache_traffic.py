@@ -18,6 +18,8 @@ from shelfrank.sources.scratch import materialize
 
 # A key that is called at more instants than this is never gathered into one row.
 QUIET_KEY_INSTANTS = 20_000
+# The calls may span only a few hours, so a busy key is cut into slices this short.
+BUSY_SLICE_SECONDS = 5
 
 
 def cache_outcomes(
@@ -103,7 +105,9 @@ def _jump_chains(instants: DataFrame, life: Column) -> DataFrame:
     expiries = instants.withColumn("moment", F.col("written_at") + life)
     moments = expiries.unionByName(instants.toDF("cache_key", "moment"), allowMissingColumns=True)
     is_call = F.isnull("written_at")
-    followed = next_occurrence(moments, ["cache_key"], "moment", is_call, "next_at", ~is_call)
+    followed = next_occurrence(
+        moments, ["cache_key"], "moment", is_call, "next_at", ~is_call, BUSY_SLICE_SECONDS
+    )
     pointers = materialize(followed.select(*key, "next_at").dropna())
     reached = instants.groupBy("cache_key").agg(F.min("written_at").alias("written_at"))
     while not pointers.isEmpty():

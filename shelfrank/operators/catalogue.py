@@ -30,6 +30,7 @@ from shelfrank.operators.tiles import (
     Search,
     Tiling,
     merge_rankings,
+    query_key,
     rank_carrying,
     shard_capacity,
 )
@@ -49,12 +50,12 @@ class Catalogue:
         measure: Measure = DOT,
         shard_rows: int | None = None,
     ):
-        self.vectors = vectors.select(F.col(id_column).alias("candidate_id"), "factors")
-        self.measure = measure
-        self.size, length = self.vectors.selectExpr("count(*)", "max(size(factors))").first()
-        self.shard_rows = shard_rows or shard_capacity(length or 1)
-        self._shard_count = math.ceil(self.size / self.shard_rows)
-        self._placed = self._place_in_shards()
+        candidates = vectors.select(F.col(id_column).alias("candidate_id"), "factors")
+        size, length = candidates.selectExpr("count(*)", "max(size(factors))").first()
+        shard_rows = shard_rows or shard_capacity(length or 1)
+        self._measure = measure
+        self._shard_count = math.ceil(size / shard_rows)
+        self._placed = self._place_in_shards(candidates, shard_rows)
         first_shard = scoring.build_shard(self._placed.where("shard = 0").toArrow(), measure)
         self._first_shard = vectors.sparkSession.sparkContext.broadcast(tuple(first_shard))
 
@@ -80,7 +81,7 @@ class Catalogue:
         reaching = F.expr("filter(ranking, entry -> entry.score >= bar)")
         reached = later.where("get(ranking, 0).score >= bar").withColumn("ranking", reaching)
         parts = first.drop("factors", "length").unionByName(reached.drop("bar"))
-        return merge_rankings(parts, self.measure)
+        return merge_rankings(parts, self._measure)
 
     def places(self, queries: DataFrame, targets: DataFrame, excluded: DataFrame) -> DataFrame:
         """Find where each pair in ``targets`` stands in its query's full ranking by dot product.
@@ -88,23 +89,9 @@ class Catalogue:
         Adds ``score``, ``place`` (from 1) and ``candidate_count``. Each shard only reports how
         many of its candidates are ahead, so no ranking is ever written out.
         """
-        if self.measure != DOT:
+        if self._measure != DOT:
             raise ValueError("places are only defined for a catalogue ranked by dot product")
-        candidates = self._placed.selectExpr("candidate_id", "shard", "factors AS target_factors")
-        scores = F.transform("targets", lambda target: dot("factors", target["target_factors"]))
-        # Grouping by the target's shard as well bounds the lists of a query with many targets.
-        asking = (
-            targets.join(candidates, "candidate_id")
-            .groupBy("query_id", "shard")
-            .agg(F.collect_list(F.struct("candidate_id", "target_factors")).alias("targets"))
-            .join(queries, "query_id")
-            .select(
-                "query_id",
-                "factors",
-                F.col("targets.candidate_id").alias("target_ids"),
-                scores.alias("target_scores"),
-            )
-        )
+        asking = self._with_targets(queries, targets)
         how = (self._exclusions_by_shard(excluded), scoring.count_ahead, scoring.PLACES_SCHEMA)
         if self._shard_count <= 1:
             counts = self._search_first(asking, *how)
@@ -122,17 +109,30 @@ class Catalogue:
             "query_id", "candidate_id", "score", "ahead + 1 AS place", "ranked AS candidate_count"
         )
 
-    def _place_in_shards(self) -> DataFrame:
+    def _place_in_shards(self, candidates: DataFrame, shard_rows: int) -> DataFrame:
         if self._shard_count <= 1:
-            return self.vectors.withColumn("shard", F.lit(0))
+            return candidates.withColumn("shard", F.lit(0))
         # Sorting first reads its input for a sample, which would measure every vector again.
-        measured = materialize(self.vectors.select("*", self._length()))
+        measured = materialize(candidates.select("*", self._length()))
         ordered = with_position(measured, [F.desc("length"), F.asc("candidate_id")], "position")
-        return ordered.withColumn("shard", F.expr(f"int(position div {self.shard_rows})"))
+        return ordered.withColumn("shard", F.expr(f"int(position div {shard_rows})"))
 
     def _length(self) -> Column:
         """Return the length of a vector as it is scored, or a bound on it."""
-        return (F.lit(1.0) if self.measure.normalized else norm("factors")).alias("length")
+        return (F.lit(1.0) if self._measure.normalized else norm("factors")).alias("length")
+
+    def _with_targets(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
+        """Give each query its targets and their scores, in one ``part`` per shard of targets."""
+        candidates = self._placed.selectExpr("candidate_id", "shard AS part", "factors")
+        scores = F.transform("targets", lambda target: dot("factors", target["factors"]))
+        return (
+            targets.join(candidates, "candidate_id")
+            .groupBy("query_id", "part")
+            .agg(F.collect_list(F.struct("candidate_id", "factors")).alias("targets"))
+            .join(queries, "query_id")
+            .withColumns({"target_ids": F.col("targets.candidate_id"), "target_scores": scores})
+            .drop("targets")
+        )
 
     def _exclusions_by_shard(self, excluded: DataFrame | None) -> DataFrame | None:
         """List a query's excluded ids per shard, so that no list is longer than a shard."""
@@ -167,7 +167,7 @@ class Catalogue:
 
         if excluded is not None:
             queries = queries.join(excluded.where("shard = 0").drop("shard"), "query_id", "left")
-        return spread(queries, "query_id").mapInArrow(search_batches, schema)
+        return spread(queries, *query_key(queries)).mapInArrow(search_batches, schema)
 
     def _search_later(
         self, routed: DataFrame, excluded: DataFrame | None, search: Search, schema: str
@@ -175,4 +175,4 @@ class Catalogue:
         tiling = Tiling(routed, self._shard_count)
         if excluded is not None:
             routed = routed.join(excluded, ["query_id", "shard"], "left")
-        return tiling.search(routed, self._placed, self.measure, search, schema)
+        return tiling.search(routed, self._placed, self._measure, search, schema)

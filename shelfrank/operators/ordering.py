@@ -64,16 +64,23 @@ def running_totals(
 
 
 def next_occurrence(
-    rows: DataFrame, keys: Sequence[str], time: str, occurs: Column, name: str, wanted: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    occurs: Column,
+    name: str,
+    wanted: Column,
+    slice_seconds: int = HOUR,
 ) -> DataFrame:
     """Return the ``wanted`` rows with, as ``name``, the next ``time`` at which ``occurs`` holds.
 
-    That is the key's earliest such time at or after the row's own.
+    That is the key's earliest such time at or after the row's own. A hot key's rows are cut into
+    slices of ``slice_seconds``, which are searched independently.
     """
     marked = rows.withColumn("_occurs_at", F.when(occurs, F.col(time)))
-    hours_backwards = -period_no(F.col(time), HOUR)
+    slices_backwards = -period_no(F.col(time), slice_seconds)
     found = _accumulate(
-        marked, keys, F.desc(time), hours_backwards, wanted, {"_occurs_at": name}, F.min, F.least
+        marked, keys, F.desc(time), slices_backwards, wanted, {"_occurs_at": name}, F.min, F.least
     )
     return found.drop("_occurs_at")
 

@@ -40,6 +40,11 @@ def shard_capacity(vector_length: int) -> int:
     return max(min(SHARD_ROWS, SHARD_NUMBERS // vector_length), 1)
 
 
+def query_key(queries: DataFrame) -> list[str]:
+    """Name the columns that tell rows apart. A large query may come as several, each a ``part``."""
+    return [name for name in ("query_id", "part") if name in queries.columns]
+
+
 class Tiling:
     """Consecutively numbered tiles for the ``routed`` queries, each of which names a ``shard``."""
 
@@ -64,7 +69,7 @@ class Tiling:
             return pa.table(how(build_shard(members, measure), queries))
 
         first, count = self._first_tile, self._tile_count
-        asking = routed.withColumn("tile", first + F.pmod(F.hash("query_id"), count))
+        asking = routed.withColumn("tile", first + F.pmod(F.hash(*query_key(routed)), count))
         offered = candidates.where(count > 0).select(
             F.explode(F.sequence(first, first + count - 1)).alias("own_tile"),
             "candidate_id",
