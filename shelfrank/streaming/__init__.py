@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 They are called like the batch jobs and share two settings. ``batch_size`` is the number of rows
-per micro-batch. ``poll_seconds`` keeps the job running; without it, the job ends once it has
-processed all that has arrived. A job started again with the same ``output_dir`` carries on where
-it stopped. None sets a watermark, because no event counts as too late.
+per micro-batch. ``poll_seconds`` keeps the job running until it is stopped; either way, it ends
+only after processing all that has arrived. A job started again with the same ``output_dir`` carries
+on where it stopped. None sets a watermark, because no event counts as too late.
 """
