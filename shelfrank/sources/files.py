@@ -62,6 +62,16 @@ class Folder:
         self._system.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}/rows"
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Yield the path of a new folder, which is removed again when the block ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._entry(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._entry(name), True)
+
     def write_note(self, name: str, note: dict[str, Any]) -> None:
         """Create a small JSON file."""
         with self.creating(name) as path:

@@ -5,12 +5,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.session import runs_locally
 from shelfrank.sources.files import Folder
 
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_lock = threading.Lock()
 
 
@@ -50,6 +55,25 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     fraction of the space of a checkpoint, and of the time to read one.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_scratch_path()
+    return _written(rows, Folder(spark, shared_folder(spark)).new_scratch_path())
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``scratch_table`` whose tables last only until the block ends.
+
+    Within the block, Spark also drops a step's shuffle files as soon as the step is stored. A job
+    of many steps then needs the disk space of its largest step instead of the sum of all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with Folder(spark, shared_folder(spark)).temporary() as folder:
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
