@@ -53,9 +53,40 @@ def with_computed(
                 yield pa.StructArray.from_arrays(typed, fields=fields)
 
     inputs = [value.alias(f"input_{n}") for n, value in enumerate([text_or_empty(), *arguments])]
-    clashing = [docs[name] for name in docs.columns if name.lower() in added.names]
     # Unpacking by a generator keeps a later filter from evaluating the function a second time.
-    return docs.select("*", F.inline(F.array(compute(F.struct(*inputs))))).drop(*clashing)
+    computed = F.inline(F.array(compute(F.struct(*inputs))))
+    return docs.select(*other_columns(docs, added.names), computed)
+
+
+def other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Return the columns that are not among ``names``, which are given in lower case."""
+    kept = [name.replace("`", "``") for name in rows.columns if name.lower() not in names]
+    return [rows[f"`{name}`"] for name in kept]
+
+
+def text_tag() -> Column:
+    """Return a short hash of the text, which tells apart rows that share a ``doc_id``."""
+    return F.hash(text_or_empty())
+
+
+def with_computed_from(
+    docs: DataFrame, findings: DataFrame, schema: str, make_kernel: Callable[[], Kernel]
+) -> DataFrame:
+    """Like ``with_computed``, and give the kernel the list of the document's ``finding`` values.
+
+    ``findings`` names documents by ``doc_id`` and ``tag``. This is the only shuffle of the texts.
+    """
+    name = max(docs.columns, key=len).replace("`", "_").replace(".", "_") + "_findings"
+    lists = findings.groupBy("doc_id", "tag").agg(F.collect_list("finding").alias("values"))
+    packed = lists.select(F.struct("*").alias(name))
+    # Spark sorts both sides of a merge join, and would spill the texts to do so.
+    joined = docs.join(
+        packed.hint("shuffle_hash"),
+        docs["doc_id"].eqNullSafe(packed[name]["doc_id"]) & (text_tag() == packed[name]["tag"]),
+        "left",
+    )
+    values = F.coalesce(packed[name]["values"], F.array())
+    return with_computed(joined, schema, make_kernel, values).drop(name)
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:

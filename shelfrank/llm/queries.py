@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.bpe import encode_and_decode
+from shelfrank.llm.jaccard import jaccard_join
+from shelfrank.llm.line_dedup import find_repeated_lines
+from shelfrank.llm.mixing import plan_mixture
+from shelfrank.llm.quality import judge_quality
 from shelfrank.llm.tables import read_corpus_table
 from shelfrank.llm.token_counts import count_tokens
 
@@ -27,3 +31,36 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bytes and tokens of every document, and mark those with more than 512 tokens."""
     counted = count_tokens(read_corpus_table(spark, data_dir, "documents"))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles are at least 90% alike."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    classes = jaccard_join(docs, shingle_words=3, threshold=0.9, count_links=False)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for every document which stretches repeat earlier lines, and the digest of the rest."""
+    return find_repeated_lines(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        "removed_spans",
+        F.length("kept_text").cast("long").alias("n_kept"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and say whether and why it is rejected."""
+    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    fertility = ["script", "chars_per_token", "fallback_share", "token_entropy"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "reject_reason", *fertility)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mixture of 150% of the corpus, in which the sources weigh 3, 1 and 2 in turn."""
+    plan = plan_mixture(read_corpus_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
