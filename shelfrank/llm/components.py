@@ -36,35 +36,19 @@ def summarize_links(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.R
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """Give each ``id`` of the links between ``id`` and ``root`` its smallest reachable id.
+    """Return the ids that reach a smaller one by links of ``id`` and ``root``, with the smallest.
 
-    In every round, each id moves into the first of itself and its neighbours, and the links are
-    rewritten to match. Order by id folds a star in one round. Every third round orders by a hash
-    instead, which shortens a chain by a constant factor, so rounds stay logarithmic. Neighbours
-    are only ever aggregated, so an id may have any number of them.
+    In every round, each id moves to its smallest neighbour, pointer jumping follows those moves to
+    their ends, and the links are rewritten to match. Two rounds at least halve the number of ids.
+    Neighbours are only ever aggregated, so an id may have any number of them.
     """
-    rounds = []
-    links = store(_without_loops(links))
-    while not links.isEmpty():
-        both_ways = links.union(links.select("root", "id"))
-        first = F.min(F.least("id", "root"))
-        if len(rounds) % 3 == 2:
-            ends = [
-                F.struct(F.xxhash64(end, F.lit(len(rounds))).alias("order"), F.col(end).alias("id"))
-                for end in ("id", "root")
-            ]
-            first = F.min(F.least(*ends))["id"]
-        rounds.append(moves := store(both_ways.groupBy("id").agg(first.alias("root"))))
+    homes, links = None, store(_without_loops(links))
+    while homes is None or not links.isEmpty():
+        moves = store(links.groupBy("id").agg(F.min("root").alias("root")))
+        while not moves.join(moves.selectExpr("id AS root"), "root", "semi").isEmpty():
+            moves = store(_moved(moves, "root", moves))
+        homes = moves if homes is None else _moved(homes, "root", moves).union(moves)
         links = store(_without_loops(_moved(_moved(links, "id", moves), "root", moves)))
-    if not rounds:
-        return links.withColumnRenamed("root", "component_id")
-    homes = rounds[-1]
-    for moves in reversed(rounds[:-1]):
-        homes = _moved(moves, "root", homes)
-    if len(rounds) > 2:
-        homes = store(homes)
-        smallest = store(homes.groupBy("root").agg(F.min("id")).toDF("id", "root"))
-        homes = _moved(homes, "root", smallest)
     return homes.withColumnRenamed("root", "component_id")
 
 
