@@ -60,10 +60,10 @@ def stored_rows(folder, name):
     return rows_of(table.drop_columns([name for name in table.column_names if name == "batch"]))
 
 
-def run_sql(folder, sql):
+def run_sql(folder, sql, tables=SCHEMAS):
     """Run DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 connection.register(name, pq.read_table(path))
