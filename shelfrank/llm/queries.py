@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.bpe import encode_and_decode
+from shelfrank.llm.embedding_dedup import find_near_duplicates
 from shelfrank.llm.jaccard import jaccard_join
 from shelfrank.llm.line_dedup import find_repeated_lines
 from shelfrank.llm.mixing import plan_mixture
 from shelfrank.llm.quality import judge_quality
+from shelfrank.llm.suffix_dedup import remove_repeated_bytes
 from shelfrank.llm.tables import read_corpus_table
 from shelfrank.llm.token_counts import count_tokens
+from shelfrank.llm.toxicity import is_held_out, score_toxicity, train_toxicity_model
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +67,28 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mixture of 150% of the corpus, in which the sources weigh 3, 1 and 2 in turn."""
     plan = plan_mixture(read_corpus_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is at least 0.93, and keep one of each group."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for every document how much lies in 200-byte strings that occur twice in the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_bytes(docs, min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the labels of four fifths of the documents, and score all documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
