@@ -11,28 +11,35 @@ from shelfrank.sources.scratch import Store
 
 # What a task reports of a ``node`` that it found links for, in place of the links themselves.
 LINK_SUMMARY = "node long, id long, root long, n_links long"
+_SUMMARY_COLUMNS = ["node", "id", "root", "n_links"]
 
 
-def summarize_links(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """Reduce links between rows with ``node``, ``id`` and ``copies`` to one row per linked node.
+def summarize_links(
+    rows: pa.Table, left: np.ndarray, right: np.ndarray, linked: np.ndarray
+) -> pa.RecordBatch:
+    """Reduce a matrix of links between some ``left`` and ``right`` rows to one row per linked node.
 
-    ``root`` is the smallest id that the links reach, so joining each id to its root connects the
-    same ids as all the links do. ``n_links`` counts the copies of the node's partners.
+    ``rows`` hold ``node``, ``id`` and ``copies``. ``root`` is the smallest id that the links reach,
+    so joining each id to its root connects the same ids as all the links do. ``n_links`` counts the
+    copies of the node's partners. The links are never listed: in each round, every row follows
+    just one that leads out of its component.
     """
     nodes, ids, copies = (rows[name].to_numpy() for name in ("node", "id", "copies"))
-    counts = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    counts = np.zeros(len(ids), np.int64)
+    counts[left] += np.einsum("ij,j->i", linked, copies[right])
+    counts[right] += np.einsum("ij,i->j", linked, copies[left])
     ascending, places = np.unique(ids, return_inverse=True)
-    roots = np.arange(len(ascending))
-    left, right = places[left], places[right]
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+    roots, ours, theirs = np.arange(len(ascending)), places[left], places[right]
+    while (linked := linked & (ours[:, None] != theirs)).any():
+        forth, back = linked.any(axis=1), linked.any(axis=0)
+        starts = np.append(ours[forth], theirs[back])
+        ends = np.append(theirs[linked.argmax(axis=1)[forth]], ours[linked.argmax(axis=0)[back]])
+        np.minimum.at(roots, np.maximum(starts, ends), np.minimum(starts, ends))
         while not np.array_equal(roots, higher := roots[roots]):
             roots = higher
-        left, right = roots[left], roots[right]
-        left, right = left[left != right], right[left != right]
-    columns = [nodes, ids, ascending[roots[places]], counts.astype(np.int64)]
-    linked = [column[counts > 0] for column in columns]
-    return pa.record_batch(linked, ["node", "id", "root", "n_links"])
+        ours, theirs = roots[ours], roots[theirs]
+    columns = [nodes, ids, ascending[roots[places]], counts]
+    return pa.record_batch([column[counts > 0] for column in columns], _SUMMARY_COLUMNS)
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:

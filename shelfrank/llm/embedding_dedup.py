@@ -211,5 +211,4 @@ def _verify_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterat
         visits_back[places[returns], returns * len(residents) // max(len(visited), 1)] = True
         linked &= ~visits_back[origin_of] | (nodes[visitors, None] < nodes[residents])
         if linked.any():
-            left, right = np.nonzero(linked)
-            yield summarize_links(tile, visitors[left], residents[right])
+            yield summarize_links(tile, visitors, residents, linked)

@@ -22,7 +22,7 @@ from shelfrank.llm.batches import (
 _LENGTH_BITS, _HASH_BITS = 7, 56
 # A matrix multiplication does about this many multiplications in the time of one scattered add.
 _DENSE_ADVANTAGE = 256
-_CELLS_PER_STEP = 1 << 21
+_CELLS_PER_STEP = 1 << 19
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -61,7 +61,7 @@ def overlap_counts(left: pa.Array, right: pa.Array) -> np.ndarray:
     left_sizes = np.bincount(left_columns, minlength=len(encoded.dictionary))
     right_sizes = np.bincount(right_columns, minlength=len(encoded.dictionary))
     is_dense = left_sizes * right_sizes * _DENSE_ADVANTAGE >= shape[0] * shape[1]
-    counts = np.zeros(shape, np.int64)
+    counts = np.zeros(shape, np.int32)
 
     places = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
     dense_count, step = int(is_dense.sum()), max(1, _CELLS_PER_STEP // max(shape))
@@ -78,7 +78,8 @@ def overlap_counts(left: pa.Array, right: pa.Array) -> np.ndarray:
         for part in slices_by_size(right_sizes[columns], _CELLS_PER_STEP):
             sizes = right_sizes[columns[part]]
             partners = by_column[expand_ranges(starts[columns[part]], sizes)]
-            np.add.at(counts.reshape(-1), np.repeat(rows[part] * shape[1], sizes) + partners, 1)
+            cells = np.repeat(rows[part] * shape[1], sizes) + partners
+            np.add.at(counts.reshape(-1), cells, np.int32(1))
     return counts
 
 
@@ -91,8 +92,7 @@ def similar_rows(left: pa.Array, right: pa.Array, threshold: Fraction) -> np.nda
         threshold.numerator * pc.list_value_length(side).to_numpy().astype(np.int64)
         for side in (left, right)
     )
-    scaled = overlap_counts(left, right)
-    scaled *= threshold.numerator + threshold.denominator
+    scaled = overlap_counts(left, right) * np.int64(threshold.numerator + threshold.denominator)
     scaled -= left_bounds[:, None]
     return scaled >= right_bounds
 

@@ -257,5 +257,4 @@ def _multiply_tiles(bound: Fraction, batches: Iterator[pa.RecordBatch]) -> Itera
             # A pair that meets in several blocks counts in the first one only.
             linked &= overlap_counts(*map(earlier.take, sides)) == 0
         if linked.any():
-            left, right = np.nonzero(linked)
-            yield summarize_links(tile, sides[0][left], sides[1][right])
+            yield summarize_links(tile, *sides, linked)
