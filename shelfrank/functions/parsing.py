@@ -30,8 +30,16 @@ _ISO_TIME = (
     r"(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?)?\z"
 )
 _BEFORE_ZONE = r"\A.{10}[^Z+-]*"
-_CSV_OPTIONS = {"escape": '"', "maxColumns": "100000"}
+_CSV_CELL = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A variant holds a number as a double if it has an exponent or more than 38 digits. The first group
+# skips strings and all other numbers, and the second is such a number.
+_MAY_HOLD_DOUBLE = r"[0-9][eE]|[0-9.]{38}"
+_NEXT_DOUBLE = (
+    r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-]|[0-9.-]{1,38}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+)
+_HUGE_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{3}"
 
 
 def integer(text: Column) -> Column:
@@ -56,47 +64,53 @@ def flexible_time(text: Column) -> Column:
     )
 
 
-def with_csv_cells(rows: DataFrame, text: Column, width: int) -> DataFrame:
-    """Add ``cells``, the first ``width`` values of a line of CSV."""
-    schema = ", ".join(f"cell_{place} string" for place in range(width))
-    parsed = rows.withColumn("cells", F.from_csv(text, schema, _CSV_OPTIONS))
-    return parsed.withColumn("cells", F.expr("array(cells.*)"))
+def csv_cells(line: Column) -> Column:
+    """Split a line of CSV with any number of fields. Quoted cells keep their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def unquoted(cell: Column) -> Column:
+    """Return the value of a cell of CSV."""
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.like('"%"'), inside).otherwise(cell)
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add the top-level ``fields`` of a strict JSON object as a struct of variants, or else null.
 
-    Variants keep every digit of a number, which a detour through double would not. Spark stops
-    reading at the end of the first value, so the text is parsed as the first element of a list:
-    the marker that follows it is only reached if nothing else trails the object.
+    No number loses a digit: one that would become a double is first wrapped as ``[0e0,"text"]``.
+    That leaves no double of the text's own, so a double is a mark that no text can forge.
+
+    Spark stops reading at the end of the first value, so the text is parsed as the first element
+    of a list. The double that follows it is only reached if nothing else trails the object.
     """
     schema = ", ".join(f"`{field}`: variant" for field in [*fields, "_end_of_text"])
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
+    protected = F.regexp_replace(text, _NEXT_DOUBLE, '$1[0e0,"$2"]')
+    exact = F.when(text.rlike(_MAY_HOLD_DOUBLE), protected).otherwise(text)
+    wrapped = F.concat(F.lit("["), exact, F.lit(',{"_end_of_text":0e0}]'))
     parsed = F.from_json(wrapped, f"array<struct<{schema}>>", _STRICT_JSON)
     values = F.col(name)
-    is_complete = (F.size(values) == 2) & F.get(values, 1)["_end_of_text"].isNotNull()
+    is_complete = (F.size(values) == 2) & _is_double(F.get(values, 1)["_end_of_text"])
     listed = evaluate_once(rows, **{name: parsed})
     return listed.withColumn(name, F.when(is_complete, F.get(values, 0)))
 
 
 def json_text(value: Column) -> Column:
-    """Return a variant as text: strings lose their quotes, large numbers their exponent."""
-    text = value.try_cast("string")
-    has_exponent = (
-        text.contains("E") & ~text.contains("E-") & (F.schema_of_variant(value) == "DOUBLE")
-    )
-    written_out = F.when(has_exponent, text.try_cast("decimal(38,18)").cast("string"))
-    return F.coalesce(written_out, text)
+    """Return a parsed value as text: strings lose their quotes, numbers their exponent."""
+    return F.coalesce(_written_out(_wrapped_number(value)), value.try_cast("string"))
 
 
 def json_integer(value: Column) -> Column:
-    """Read a variant that is a JSON number with a 64-bit integer value; strings do not count."""
-    return whole_number(F.to_json(value))
+    """Read a parsed value that is a number with a 64-bit integer value; strings do not count."""
+    wrapped = whole_number(_written_out(_wrapped_number(value)))
+    return F.coalesce(whole_number(F.to_json(value)), wrapped)
 
 
 def json_number(value: Column) -> Column:
-    """Read a variant that is a JSON number; strings and booleans do not count."""
-    return F.to_json(value).try_cast("double")
+    """Read a parsed value that is a number; strings and booleans do not count."""
+    wrapped = _wrapped_number(value).try_cast("double")
+    return F.coalesce(F.to_json(value).try_cast("double"), wrapped)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -109,6 +123,26 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(F.struct(*fields))))
 
 
+def _is_double(value: Column) -> Column:
+    return F.schema_of_variant(value) == "DOUBLE"
+
+
+def _wrapped_number(value: Column) -> Column:
+    is_wrapped = _is_double(F.try_variant_get(value, "$[0]", "variant"))
+    return F.when(is_wrapped, F.try_variant_get(value, "$[1]", "string"))
+
+
+def _written_out(number: Column) -> Column:
+    """Spell a number with 18 decimals, and with a further 1 if that had to round it."""
+
+    def digits(text: Column) -> Column:
+        return F.btrim(F.regexp_replace(text, "[eE].*|[.-]", ""), F.lit("0"))
+
+    rounded = number.try_cast("decimal(38,18)").try_cast("string")
+    remainder = F.when(digits(rounded) == digits(number), "").otherwise("1")
+    return F.when(~number.rlike(_HUGE_EXPONENT), F.concat(rounded, remainder))
+
+
 def _time_from_micros(micros: Column) -> Column:
     moment = F.timestamp_add("MICROSECOND", micros.cast("bigint"), time_literal(_EPOCH))
     return F.when(micros.between(_FIRST_MICROS, _LAST_MICROS), moment)

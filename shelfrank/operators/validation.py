@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import parsing
 from shelfrank.functions.feedback import EVENT_TYPES
 from shelfrank.functions.times import iso_text
-from shelfrank.schemas import CSV_FIELDS, EVENT_COLUMNS, MAX_CSV_COLUMNS, MESSAGE_FIELDS
+from shelfrank.schemas import CSV_FIELDS, EVENT_COLUMNS, MESSAGE_FIELDS
 
 LINE_REJECT_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 MESSAGE_REJECT_SCHEMA = "partition_no bigint, offset_no bigint, reason string, payload string"
@@ -35,12 +35,10 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     Only invalid records keep their ``line_text``.
     """
     records, places = lines.where("line_no > 1 AND line_text != ''"), list(range(len(CSV_FIELDS)))
-    width = len(places)
     if "places" in lines.columns:
-        width = MAX_CSV_COLUMNS
         places = [F.coalesce(F.get("places", usual), F.lit(usual)).cast("int") for usual in places]
-    records = parsing.with_csv_cells(records, F.col("line_text"), width)
-    record = {name: F.get("cells", place) for name, place in zip(CSV_FIELDS, places)}
+    records = parsing.evaluate_once(records, cells=parsing.csv_cells(F.col("line_text")))
+    record = {name: parsing.unquoted(F.get("cells", at)) for name, at in zip(CSV_FIELDS, places)}
     typed = parsing.evaluate_once(
         records,
         event_time=parsing.time_from_millis(parsing.integer(record["timestamp"])),

@@ -13,8 +13,6 @@ PAIR = ["visitor_id", "item_id"]
 # The fields of a CSV record and of a message, in the order in which they are written.
 CSV_FIELDS = ("timestamp", "visitorid", "event", "itemid", "transactionid")
 MESSAGE_FIELDS = ("timestamp", "visitor_id", "event_type", "item_id", "transaction_id")
-# A header of its own may put the CSV fields anywhere among this many columns.
-MAX_CSV_COLUMNS = 64
 
 EVENT_SCHEMA = (
     "event_time timestamp_ntz, visitor_id bigint, event_type string, item_id bigint, "
@@ -34,6 +32,8 @@ TABLE_SCHEMAS = {
         "request_id bigint, requested_at timestamp_ntz, endpoint string, visitor_id bigint, "
         "item_id bigint, n int"
     ),
+    "train_data": PAIR_SCORE_SCHEMA,
+    "test_data": PAIR_SCORE_SCHEMA,
     "cached_responses": "cache_key string, response_json string, stored_at timestamp_ntz",
     "training_runs": (
         "run_id string, sweep_id bigint, started_at timestamp_ntz, factors int, "

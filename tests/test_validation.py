@@ -43,6 +43,12 @@ MESSAGES = {
     payload(visitor_id="9007199254740993.0"): event(visitor_id=2**53 + 1),
     payload(visitor_id="-9223372036854775808"): event(visitor_id=-(2**63)),
     payload(visitor_id="1e10"): event(visitor_id=10**10),
+    payload(visitor_id="9007199254740993e0"): event(visitor_id=2**53 + 1),
+    payload(visitor_id="-700E-2", extra='"1e5\\" 2e5"'): event(visitor_id=-7),
+    payload(visitor_id="0e0"): event(visitor_id=0),
+    payload(visitor_id="7." + "0" * 50): event(),
+    payload(timestamp="1.7361522e9"): event(),
+    payload(timestamp="1736152200." + "0" * 40 + "1"): event(),
     payload(transaction_id="null"): event(),
     payload(transaction_id='"0"'): event(transaction_id=0),
     payload(timestamp='"2025-01-06 08:30"'): event(),
@@ -66,6 +72,10 @@ MESSAGES = {
     f"{payload()} trailing": "malformed_json",
     f"{payload()},{payload()}": "malformed_json",
     f"{payload()}]": "malformed_json",
+    payload() + ',{"_end_of_text":1}] junk': "malformed_json",
+    payload() + ',{"_end_of_text":0e0}] junk': "malformed_json",
+    payload(visitor_id="07e0"): "malformed_json",
+    payload(visitor_id="7e"): "malformed_json",
     payload()[:-1]: "malformed_json",
     payload().replace('"', "'"): "malformed_json",
     payload(extra="NaN"): "malformed_json",
@@ -81,6 +91,12 @@ MESSAGES = {
     payload(timestamp="true"): "bad_timestamp",
     payload(visitor_id="1.0000000000000000001"): "bad_visitor_id",
     payload(visitor_id="9223372036854775808"): "bad_visitor_id",
+    payload(visitor_id="1e-400"): "bad_visitor_id",
+    payload(visitor_id="1e-999999999"): "bad_visitor_id",
+    payload(visitor_id="1e19"): "bad_visitor_id",
+    payload(visitor_id="7." + "0" * 40 + "1"): "bad_visitor_id",
+    payload(visitor_id="6." + "9" * 40): "bad_visitor_id",
+    payload(visitor_id='[0e0,"7"]'): "bad_visitor_id",
     payload(visitor_id="true"): "bad_visitor_id",
     payload(visitor_id='"1_000"'): "bad_visitor_id",
     payload(visitor_id='"1E3"'): "bad_visitor_id",
@@ -101,7 +117,8 @@ LINES = {
     "1736152200000,7,view,9": event(),
     '"1736152200000","7","view","9",""': event(),
     ' 1736152200000 , +7 ,view,009,,"surplus, quoted"': event(),
-    "1736152200000,7,view,9," + "," * 30_000: event(),
+    "1736152200000,7,view,9," + "," * 200_000: event(),
+    '"1736152200000",7,view,9,' + ',"a,""b"' * 200_000: event(),
     "1736152200000,-7,view,9,3": event(visitor_id=-7, transaction_id=3),
     "-62135596800000,7,view,9,": event(event_time=datetime.min),
     "253402300799999,7,view,9,": event(event_time=datetime.max.replace(microsecond=999_000)),
