@@ -91,5 +91,26 @@ def count_earlier_copies(matrix: np.ndarray) -> np.ndarray:
     return counts
 
 
+def find_centres(directions: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
+    """Find up to ``count`` centres of unit vectors by spherical k-means.
+
+    Half of them start from the first directions, and each other one from the direction that lies
+    farthest from all so far, so that no cluster is left without a centre.
+    """
+    distinct = directions[count_earlier_copies(directions) == 0].astype(np.float32)
+    starts = list(range(min((count + 1) // 2, len(distinct))))
+    closeness = (distinct @ distinct[starts].T).max(axis=1)
+    while len(starts) < min(count, len(distinct)):
+        starts.append(closeness.argmin())
+        closeness = np.maximum(closeness, distinct @ distinct[starts[-1]])
+    centres = distinct[starts]
+    for _ in range(passes):
+        nearest = (distinct @ centres.T).argmax(axis=1)
+        sums = np.column_stack([np.bincount(nearest, element) for element in distinct.T])
+        moved = unit_rows(sums[sums.any(axis=1)])[0]
+        centres = moved.astype(np.float32) if len(moved) else centres
+    return unit_rows(centres.astype(np.float64))[0]
+
+
 def _in_one_piece(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

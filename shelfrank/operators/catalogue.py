@@ -8,6 +8,9 @@ Otherwise a query's last listed score becomes its bar. A dot product cannot exce
 the two lengths, so the query travels only to the shards whose vectors are long enough to reach
 the bar, and only candidates that do reach it come back. Pairs of a query and a candidate never
 become rows.
+
+Lengths say nothing about cosines. For those the shards go by direction instead, and a query takes
+its bar from the shard that lies nearest to it; see ``cones``.
 """
 
 from __future__ import annotations
@@ -21,8 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import scoring
+from shelfrank.functions.parsing import evaluate_once
 from shelfrank.functions.scoring import DOT, RANKING_TYPE, ROUNDING_SCALE, Measure, Shard
 from shelfrank.functions.vectors import dot, norm
+from shelfrank.operators.cones import Cones
 from shelfrank.operators.ordering import with_position
 from shelfrank.operators.shuffles import spread
 from shelfrank.operators.tiles import (
@@ -53,11 +58,15 @@ class Catalogue:
         candidates = vectors.select(F.col(id_column).alias("candidate_id"), "factors")
         size, length = candidates.selectExpr("count(*)", "max(size(factors))").first()
         shard_rows = shard_rows or shard_capacity(length or 1)
-        self._measure = measure
-        self._shard_count = math.ceil(size / shard_rows)
-        self._placed = self._place_in_shards(candidates, shard_rows)
-        first_shard = scoring.build_shard(self._placed.where("shard = 0").toArrow(), measure)
-        self._first_shard = vectors.sparkSession.sparkContext.broadcast(tuple(first_shard))
+        self._measure, self._size = measure, size
+        self._shard_count, self._cones = math.ceil(size / shard_rows), None
+        if measure.normalized and self._shard_count > 1:
+            self._cones = Cones(candidates, size, length, shard_rows)
+            self._placed, self._shard_count = self._cones.placed, self._cones.shard_count
+        else:
+            self._placed = self._place_by_length(candidates, shard_rows)
+            first_shard = scoring.build_shard(self._placed.where("shard = 0").toArrow(), measure)
+            self._first_shard = vectors.sparkSession.sparkContext.broadcast(tuple(first_shard))
 
     def best(self, queries: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Return per ``query_id`` the ``ranking`` of its ``depth`` best candidates.
@@ -68,59 +77,65 @@ class Catalogue:
         excluded = self._exclusions_by_shard(excluded)
         if self._shard_count <= 1:
             return self._search_first(queries, excluded, rank_carrying("depth"), RANKING_SCHEMA)
-        measured = queries.select("query_id", "factors", "depth", self._length())
-        schema = f"{measured.schema.toNullable().toDDL()}, ranking {RANKING_TYPE}"
-        search = rank_carrying("factors", "depth", "length")
-        first = materialize(self._search_first(measured, excluded, search, schema))
-        later = self._search_later(
-            self._route_by_bar(first),
+        asking = queries.select("query_id", "factors", "depth")
+        if self._cones is None:
+            asking, search_home = asking.withColumn("shard", F.lit(0)), self._search_first
+        else:
+            asking = materialize(asking.withColumn("shard", self._cones.nearest()))
+            search_home = self._search_routed
+        schema = f"{asking.schema.toNullable().toDDL()}, ranking {RANKING_TYPE}"
+        search = rank_carrying("factors", "depth", "shard")
+        first = materialize(search_home(asking, excluded, search, schema))
+        barred = first.withColumn("bar", _bar_at(F.try_element_at("ranking", "depth")["score"]))
+        later = self._search_routed(
+            self._route_by_bar(barred.drop("ranking")),
             excluded,
             rank_carrying("depth", "bar"),
             f"query_id bigint, depth int, bar double, ranking {RANKING_TYPE}",
         )
         reaching = F.expr("filter(ranking, entry -> entry.score >= bar)")
         reached = later.where("get(ranking, 0).score >= bar").withColumn("ranking", reaching)
-        parts = first.drop("factors", "length").unionByName(reached.drop("bar"))
+        parts = first.drop("factors", "shard").unionByName(reached.drop("bar"))
         return merge_rankings(parts, self._measure)
 
     def places(self, queries: DataFrame, targets: DataFrame, excluded: DataFrame) -> DataFrame:
         """Find where each pair in ``targets`` stands in its query's full ranking by dot product.
 
         Adds ``score``, ``place`` (from 1) and ``candidate_count``. Each shard only reports how
-        many of its candidates are ahead, so no ranking is ever written out.
+        many of its candidates are ahead, so no ranking is ever written out. Shards that cannot
+        reach a query's lowest target are not asked.
         """
         if self._measure != DOT:
             raise ValueError("places are only defined for a catalogue ranked by dot product")
         asking = self._with_targets(queries, targets)
-        how = (self._exclusions_by_shard(excluded), scoring.count_ahead, scoring.PLACES_SCHEMA)
+        excluded = self._exclusions_by_shard(excluded)
+        how = (excluded, scoring.count_ahead, scoring.PLACES_SCHEMA)
         if self._shard_count <= 1:
             counts = self._search_first(asking, *how)
         else:
-            asking = materialize(asking)
-            later_shards = f"explode(sequence(1, {self._shard_count - 1})) AS shard"
-            routed = asking.selectExpr("*", later_shards)
+            starts = {"shard": F.lit(0), "bar": _bar_at(F.array_min("target_scores"))}
+            asking = materialize(asking.withColumns(starts))
+            hidden = excluded.groupBy("query_id").agg(F.sum(F.size("excluded")).alias("hidden"))
             counts = (
                 self._search_first(asking, *how)
-                .unionByName(self._search_later(routed, *how))
+                .unionByName(self._search_routed(self._route_by_bar(asking), *how))
                 .groupBy("query_id", "candidate_id", "score")
-                .agg(F.sum("ahead").alias("ahead"), F.sum("ranked").alias("ranked"))
+                .agg(F.sum("ahead").alias("ahead"))
+                .join(materialize(hidden), "query_id", "left")
+                .withColumn("ranked", self._size - F.coalesce("hidden", F.lit(0)))
             )
         return counts.selectExpr(
             "query_id", "candidate_id", "score", "ahead + 1 AS place", "ranked AS candidate_count"
         )
 
-    def _place_in_shards(self, candidates: DataFrame, shard_rows: int) -> DataFrame:
+    def _place_by_length(self, candidates: DataFrame, shard_rows: int) -> DataFrame:
         if self._shard_count <= 1:
             return candidates.withColumn("shard", F.lit(0))
         # Sorting first reads its input for a sample, which would measure every vector again.
-        measured = materialize(candidates.select("*", self._length()))
+        measured = materialize(candidates.withColumn("length", norm("factors")))
         ordered = with_position(measured, [F.desc("length"), F.asc("candidate_id")], "position")
         return ordered.withColumn("shard", F.expr(f"int(position div {shard_rows})"))
 
-    def _length(self) -> Column:
-        """Return the length of a vector as it is scored, or a bound on it."""
-        return (F.lit(1.0) if self._measure.normalized else norm("factors")).alias("length")
-
     def _with_targets(self, queries: DataFrame, targets: DataFrame) -> DataFrame:
         """Give each query its targets and their scores, in one ``part`` per shard of targets."""
         candidates = self._placed.selectExpr("candidate_id", "shard AS part", "factors")
@@ -145,16 +160,19 @@ class Catalogue:
         )
         return lists if self._shard_count <= 1 else materialize(lists)
 
-    def _route_by_bar(self, first: DataFrame) -> DataFrame:
-        """Repeat each query for the later shards that can reach its bar."""
-        longest = self._placed.where("shard > 0").groupBy("shard").agg(F.max("length")).collect()
-        lengths = F.lit(np.array([length for _, length in sorted(longest)]))
-        last_score = F.try_element_at("ranking", "depth")["score"]
-        bar = F.coalesce(last_score - _TOLERANCE * (1 + F.abs(last_score)), F.lit(-math.inf))
-        barred = first.withColumn("bar", bar)
-        within_reach = F.filter(lengths, lambda length: length * F.col("length") >= F.col("bar"))
-        routed = barred.select("*", F.posexplode(within_reach).alias("index", "longest"))
-        return routed.selectExpr("query_id", "factors", "depth", "bar", "index + 1 AS shard")
+    def _route_by_bar(self, barred: DataFrame) -> DataFrame:
+        """Repeat each query for the shards that can reach its ``bar``, but for its own ``shard``."""
+        if self._cones is not None:
+            shards = self._cones.within_reach()
+        else:
+            longest = self._placed.groupBy("shard").agg(F.max("length")).collect()
+            lengths = F.lit(np.array([length for _, length in sorted(longest)]))
+            # The lengths fall, so the shards within reach are the first ones.
+            barred = evaluate_once(barred, length=norm("factors"))
+            reaching = F.filter(lengths, lambda length: length * F.col("length") >= F.col("bar"))
+            shards = F.transform(reaching, lambda _, shard: shard)
+        routed = barred.select("*", F.explode(shards).alias("other")).where("other != shard")
+        return routed.drop("shard", "length").withColumnRenamed("other", "shard")
 
     def _search_first(
         self, queries: DataFrame, excluded: DataFrame | None, search: Search, schema: str
@@ -169,10 +187,15 @@ class Catalogue:
             queries = queries.join(excluded.where("shard = 0").drop("shard"), "query_id", "left")
         return spread(queries, *query_key(queries)).mapInArrow(search_batches, schema)
 
-    def _search_later(
+    def _search_routed(
         self, routed: DataFrame, excluded: DataFrame | None, search: Search, schema: str
     ) -> DataFrame:
         tiling = Tiling(routed, self._shard_count)
         if excluded is not None:
             routed = routed.join(excluded, ["query_id", "shard"], "left")
         return tiling.search(routed, self._placed, self._measure, search, schema)
+
+
+def _bar_at(score: Column) -> Column:
+    """Return what a candidate must reach to tie with ``score``; anything does if that is null."""
+    return F.coalesce(score - _TOLERANCE * (1 + F.abs(score)), F.lit(-math.inf))

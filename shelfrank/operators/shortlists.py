@@ -4,7 +4,8 @@ The queries are divided into cells around some centres. A candidate's affinity t
 score with that centre, and the cell's shortlist holds the candidates of highest affinity. How long
 it must be depends on the data, so that is measured: some queries are searched exactly, and the
 length is set to hold the wanted share of their true lists. Every query then travels once, to its
-own cell. All reported scores are exact.
+own cell. All reported scores are exact. The less structure the vectors have, the longer the
+shortlists become; their share of the catalogue is logged.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import COSINE, DOT, Measure, scored_vectors
-from shelfrank.functions.vectors import count_earlier_copies, to_matrix, unit_rows
-from shelfrank.operators.catalogue import Catalogue
+from shelfrank.functions.vectors import count_earlier_copies, find_centres, to_matrix, unit_rows
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.tiles import (
     RANKING_SCHEMA,
@@ -37,13 +37,10 @@ log = logging.getLogger(__name__)
 
 DEFAULT_RECALL = 0.96
 MAX_CELLS = 1024
-CLUSTERING_PASSES = 8
 SAMPLED_QUERIES_PER_CELL = 30
 SAMPLED_CANDIDATES = 20_000
 # This many queries are searched exactly.
 PROBES = 1000
-# Shortlists that need more of the catalogue than this save nothing over an exact search.
-MAX_SHORTLIST_SHARE = 0.25
 
 
 class _Cells(NamedTuple):
@@ -68,11 +65,7 @@ def approximate_best(
         raise ValueError("recall must lie in (0, 1]")
     candidates = vectors.select(F.col(id_column).alias("candidate_id"), "factors")
     cells = _plan_cells(queries, candidates, measure, recall, seed)
-    if cells is None:
-        log.info("shortlists would save nothing on these vectors, so the search is exact")
-        return Catalogue(vectors, id_column, measure).best(queries)
     cell_count, factors = cells.centres.shape
-    log.info("searching %d shortlists of about %d candidates", cell_count, cells.shortlist_length)
 
     # A shortlist that is too long for one shard is searched in several pieces.
     pieces = math.ceil(cells.shortlist_length / shard_capacity(factors))
@@ -88,33 +81,35 @@ def approximate_best(
 
 def _plan_cells(
     queries: DataFrame, candidates: DataFrame, measure: Measure, recall: float, seed: int
-) -> _Cells | None:
-    """Choose the cells from bounded samples, or return None if shortlists are of no use."""
-    size, (query_count, depth) = concurrently(
-        queries.sparkSession, candidates.count, queries.selectExpr("count(*)", "max(depth)").first
+) -> _Cells:
+    """Choose the cells from bounded samples."""
+    (size, width), (query_count, depth, query_width) = concurrently(
+        queries.sparkSession,
+        candidates.selectExpr("count(*)", "max(size(factors))").first,
+        queries.selectExpr("count(*)", "coalesce(max(depth), 1)", "max(size(factors))").first,
     )
-    if query_count == 0 or depth > MAX_SHORTLIST_SHARE * min(size, SAMPLED_CANDIDATES):
-        return None
     cell_count = min(math.isqrt(size), MAX_CELLS)
     clustered = cell_count * SAMPLED_QUERIES_PER_CELL
     directions, sampled = concurrently(
         queries.sparkSession,
-        lambda: _sample(queries, (clustered + PROBES) / query_count, COSINE, seed),
-        lambda: _sample(candidates, SAMPLED_CANDIDATES / size, measure, seed),
+        lambda: _sample(queries, (clustered + PROBES) / max(query_count, 1), COSINE, seed),
+        lambda: _sample(candidates, SAMPLED_CANDIDATES / max(size, 1), measure, seed),
     )
     directions = directions[directions.any(axis=1)]
-    if len(directions) == 0:
-        return None
+    if size == 0 or len(directions) == 0:
+        # Nothing tells the queries apart, so they share one cell that turns no candidate away.
+        return _Cells(np.zeros((1, width or query_width or 1)), np.zeros(1), max(size, 1), depth)
 
-    centres = _find_centres(directions[:clustered], cell_count)
+    centres = find_centres(directions[:clustered], cell_count)
     ascending = np.sort(centres @ sampled.T, axis=1)
     true_entries = _true_entries(candidates, measure, directions[-PROBES:], depth, centres)
     places = [len(sampled) - ascending[cell].searchsorted(own) for cell, own in true_entries]
     length = max(depth, int(np.quantile(places, recall, method="higher")) + 1)
-    if length > MAX_SHORTLIST_SHARE * len(sampled):
-        return None
+    share = min(length / len(sampled), 1.0)
     rounding = 1e-12 * unit_rows(sampled)[1].max()
-    return _Cells(centres, ascending[:, -length] - rounding, length * size // len(sampled), depth)
+    bars = ascending[:, -length] - rounding if share < 1 else np.full(len(centres), -np.inf)
+    log.info("searching %d shortlists of about %.1f%% of the catalogue", len(centres), 100 * share)
+    return _Cells(centres, bars, math.ceil(share * size), depth)
 
 
 def _sample(rows: DataFrame, share: float, measure: Measure, seed: int) -> np.ndarray:
@@ -123,18 +118,6 @@ def _sample(rows: DataFrame, share: float, measure: Measure, seed: int) -> np.nd
     return np.random.default_rng(seed).permutation(scored_vectors(drawn, measure.normalized))
 
 
-def _find_centres(directions: np.ndarray, count: int) -> np.ndarray:
-    """Find up to ``count`` centres by spherical k-means, starting from the first directions."""
-    distinct = directions[count_earlier_copies(directions) == 0].astype(np.float32)
-    centres = distinct[:count]
-    for _ in range(CLUSTERING_PASSES):
-        nearest = (distinct @ centres.T).argmax(axis=1)
-        sums = np.column_stack([np.bincount(nearest, element) for element in distinct.T])
-        moved = unit_rows(sums[sums.any(axis=1)])[0]
-        centres = moved.astype(np.float32) if len(moved) else centres
-    return centres.astype(np.float64)
-
-
 def _true_entries(
     candidates: DataFrame, measure: Measure, probes: np.ndarray, depth: int, centres: np.ndarray
 ) -> Iterator[tuple[int, float]]:
