@@ -6,15 +6,21 @@ orders just add the few companions that they can lift into a list; see ``_LargeO
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import TRANSACTION, is_type, present
-from shelfrank.operators.ordering import top_per_group
+from shelfrank.operators.ordering import top_per_group, with_position
 from shelfrank.operators.shuffles import lookup_table
+from shelfrank.session import task_count
 from shelfrank.sources.scratch import materialize
 
 SMALL_ORDER = 100
+STRIPE_FAMILIES = 1024
 
 
 def order_companions(events: DataFrame, n: int, small_order: int = SMALL_ORDER) -> DataFrame:
@@ -60,33 +66,38 @@ def _count_pairs(small_lines: DataFrame) -> DataFrame:
 class _LargeOrders:
     """How many large orders two items share, worked out without listing an order's pairs.
 
-    Items that lie in the same set of large orders form a family, named by a 128-bit hash of that
-    set. Large orders cannot tell them apart and ties go to the lower id, so a family's ``depth``
-    lowest ids stand for all of it. Families are matched through their orders, except through
-    their largest one, in which membership is merely looked up.
+    Items that lie in the same set of large orders, by a 128-bit hash of that set, form a family
+    named after its lowest id. Large orders cannot tell them apart and ties go to the lower id, so
+    a family's ``depth`` lowest ids stand for all of it.
+
+    The families are cut into stripes. A task counts the shared orders of two stripes in one matrix,
+    a tile, and reports only each family's ``depth`` best. No tile is made for the sake of a family's
+    largest order alone, since all whom it meets only there tie, and the lowest ids win.
     """
 
     def __init__(self, lines: DataFrame, depth: int):
         halves = (F.bit_xor(F.xxhash64(F.lit(half), "transaction_id")) for half in (0, 1))
-        self._depth = depth
-        self._members = materialize(
+        items = materialize(
             lines.groupBy("item_id").agg(
-                F.concat_ws(":", *halves).alias("family"),
+                F.concat_ws(":", *halves).alias("orders"),
+                F.count("*").alias("order_count"),
                 F.expr("max((order_size, transaction_id)).transaction_id AS largest_order"),
+                F.expr("min((order_size, transaction_id)).transaction_id AS smallest_order"),
             )
         )
-        self._lowest = materialize(
-            top_per_group(self._members, ["family"], ["item_id"], depth, "place")
-        )
-        orders = materialize(self._lowest.where("place = 1").join(lines, "item_id"))
-        self._families_in = orders.selectExpr(
-            "transaction_id", "family AS other_family", "item_id AS lowest_id"
+        families = items.groupBy(*items.columns[1:]).agg(F.min("item_id").alias("family"))
+        # This order keeps the families of one order in few stripes.
+        families = with_position(families, ["largest_order", "smallest_order", "family"], "place")
+        self._depth = depth
+        self._members = materialize(
+            items.join(families.select("orders", "family"), "orders").select(
+                "item_id", "family", "order_count"
+            )
         )
-        self._met = materialize(
-            orders.where("transaction_id != largest_order")
-            .join(self._families_in, "transaction_id")
-            .groupBy("family", "largest_order", "other_family")
-            .agg(F.count("*").alias("meetings"))
+        self._lines = materialize(
+            families.join(lines.withColumnRenamed("item_id", "family"), "family").selectExpr(
+                "transaction_id", "family", "place", "transaction_id = largest_order AS is_largest"
+            )
         )
 
     def add_to(self, in_small: DataFrame) -> DataFrame:
@@ -95,44 +106,84 @@ class _LargeOrders:
         An item that shares no small order with another and is not among the best companions of
         its family ranks below all of those, so it need not be counted.
         """
-        lifted = (
-            self._members.join(self._best_companions(), "family")
-            .where("item_id != other_item_id")
-            .selectExpr("item_id", "other_item_id", "0L AS shared_orders")
-        )
-        others = self._members.selectExpr("item_id AS other_item_id", "family AS other_family")
-        pairs = (
-            in_small.unionByName(lifted)
-            .groupBy("item_id", "other_item_id")
-            .agg(F.sum("shared_orders").alias("in_small"))
-            .join(self._members, "item_id", "left")
-            .join(others, "other_item_id", "left")
-        )
-        return self._with_overlap(pairs).selectExpr(
-            "item_id", "other_item_id", "in_small + in_large AS shared_orders"
+        lifted = self._members.join(self._best_companions(), "family")
+        lifted = lifted.where("item_id != other_item_id").select(in_small.columns)
+        in_small, pair = materialize(in_small), ["item_id", "other_item_id"]
+        both = in_small.unionByName(self._shared_by(in_small))
+        completed = both.groupBy(*pair).agg(F.sum("shared_orders").alias("shared_orders"))
+        counts = completed.unionByName(lifted)
+        return counts.groupBy(*pair).agg(F.max("shared_orders").alias("shared_orders"))
+
+    def _shared_by(self, pairs: DataFrame) -> DataFrame:
+        """Return a row for each large order of a pair, going through those of its rarer item."""
+        others = self._members.toDF("other_item_id", "other_family", "other_count")
+        is_rarer = "order_count <= other_count"
+        asked = pairs.join(self._members, "item_id").join(others, "other_item_id").selectExpr(
+            "item_id",
+            "other_item_id",
+            f"IF({is_rarer}, family, other_family) AS family",
+            f"IF({is_rarer}, other_family, family) AS other_family",
         )
+        holders = self._lines.selectExpr("transaction_id", "family AS other_family")
+        shared = asked.join(self._lines, "family").join(holders, holders.columns, "left_semi")
+        return shared.selectExpr("item_id", "other_item_id", "1L AS shared_orders")
 
     def _best_companions(self) -> DataFrame:
-        """Find each family's best companions by large orders alone.
-
-        They belong to a family that it has met, or to the lowest ids of its largest order.
-        """
-        leading = top_per_group(
-            self._families_in, ["transaction_id"], ["lowest_id"], self._depth, "place"
-        ).selectExpr("transaction_id AS largest_order", "other_family")
-        families = self._lowest.where("place = 1").select("family", "largest_order")
-        candidates = self._met.drop("meetings").unionByName(families.join(leading, "largest_order"))
-        items = self._lowest.selectExpr("family AS other_family", "item_id AS other_item_id")
-        scored = self._with_overlap(candidates.distinct()).join(items, "other_family")
-        best_first = [F.desc("in_large"), "other_item_id"]
-        best = top_per_group(scored, ["family"], best_first, self._depth, "place")
-        return best.select("family", "other_item_id")
-
-    def _with_overlap(self, pairs: DataFrame) -> DataFrame:
-        """Add ``in_large``, the number of large orders shared by family and other_family."""
-        holders = self._families_in.withColumnRenamed("transaction_id", "largest_order")
-        return (
-            pairs.join(self._met, ["family", "largest_order", "other_family"], "left")
-            .join(holders, ["largest_order", "other_family"], "left")
-            .withColumn("in_large", F.expr("coalesce(meetings, 0) + int(lowest_id IS NOT NULL)"))
+        """Find each family's best companions by large orders alone."""
+        first = top_per_group(self._lines, ["transaction_id"], ["family"], self._depth, "rank")
+        leading = (
+            self._lines.where("is_largest")
+            .join(first.selectExpr("transaction_id", "family AS other_family"), "transaction_id")
+            .selectExpr("family", "other_family", "1L AS shared_orders")
+        )
+        met = self._best_in_tiles().unionByName(leading).groupBy("family", "other_family")
+        met = met.agg(F.max("shared_orders").alias("shared_orders"))
+        lowest = top_per_group(self._members, ["family"], ["item_id"], self._depth, "rank")
+        items = lowest.selectExpr("family AS other_family", "item_id AS other_item_id")
+        return self._best(self._best(met, "other_family").join(items, "other_family"), "other_item_id")
+
+    def _best(self, counts: DataFrame, other: str) -> DataFrame:
+        order = [F.desc("shared_orders"), other]
+        return top_per_group(counts, ["family"], order, self._depth, "rank").drop("rank")
+
+    def _best_in_tiles(self) -> DataFrame:
+        """Send each tile the parts of the orders that its two stripes share."""
+        striped = self._lines.selectExpr("*", f"place DIV {STRIPE_FAMILIES} AS stripe")
+        part = F.expr(f"collect_list((place % {STRIPE_FAMILIES} AS slot, family))")
+        ours = striped.groupBy("transaction_id", "stripe", "is_largest").agg(part.alias("ours"))
+        theirs = striped.groupBy("transaction_id", F.col("stripe").alias("other_stripe"))
+        ours, theirs = materialize(ours), materialize(theirs.agg(part.alias("theirs")))
+        tile = ["stripe", "other_stripe"]
+        in_lesser = ours.where("NOT is_largest").join(theirs, "transaction_id")
+        in_largest = (
+            ours.where("is_largest")
+            .join(lookup_table(in_lesser.select(*tile).distinct()), "stripe")
+            .join(theirs, ["transaction_id", "other_stripe"])
         )
+        depth = self._depth
+
+        def count_tile(orders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _count_tile(STRIPE_FAMILIES, depth, orders)
+
+        parts = in_lesser.unionByName(in_largest).repartition(task_count(ours.sparkSession), *tile)
+        schema = "family bigint, other_family bigint, shared_orders bigint"
+        return parts.groupBy(*tile).applyInArrow(count_tile, schema)
+
+
+def _count_tile(size: int, depth: int, orders: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """Add up the orders of a tile as they come, and return the ``depth`` best of each row."""
+    counts, families = np.zeros((size, size), np.int64), np.zeros((2, size), np.int64)
+    for batch in orders:
+        slots = []
+        for side, name in enumerate(("ours", "theirs")):
+            places, ids = (field.to_numpy() for field in batch[name].flatten().flatten())
+            families[side, places] = ids
+            slots.append(np.split(places, batch[name].value_lengths().to_numpy().cumsum()[:-1]))
+        for rows, columns in zip(*slots):
+            counts[np.ix_(rows, columns)] += 1
+    rows, by_id = np.flatnonzero(counts.any(axis=1)), np.argsort(families[1])
+    best = by_id[np.argsort(-counts[np.ix_(rows, by_id)], axis=1, kind="stable")[:, :depth]]
+    rows, best = np.repeat(rows, best.shape[1]), best.ravel()
+    columns = [families[0, rows], families[1, best], counts[rows, best]]
+    found = pa.record_batch(columns, ["family", "other_family", "shared_orders"])
+    return found.filter(columns[2] > 0)

@@ -5,10 +5,11 @@ from collections import Counter
 from datetime import datetime
 from itertools import accumulate, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import splits
+from shelfrank.operators import companions, splits
 from shelfrank.operators.cache_traffic import cache_outcomes
 from shelfrank.operators.companions import order_companions
 from shelfrank.operators.day_spans import MAX_SPANS, DaySpans
@@ -21,6 +22,7 @@ from shelfrank.plans.shared_sql import TIME_SPLIT
 from shelfrank.schemas import EVENT_SCHEMA
 from shelfrank.sources.models import load_model
 from shelfrank.sources.tables import read_table
+from tests.metrics import shuffled
 from tests.tables import assert_same_rows, at, rows_of, run_sql
 
 
@@ -38,7 +40,8 @@ def companions_by_counting(orders, n):
 
 
 @pytest.mark.parametrize("small_order", [0, 4, 30])
-def test_large_orders_give_the_same_companions(spark, small_order):
+def test_large_orders_give_the_same_companions(spark, monkeypatch, small_order):
+    monkeypatch.setattr(companions, "STRIPE_FAMILIES", 16)
     dice = random.Random(small_order)
     sizes = [150, 150, 90, 40, 25, 12, 12, 8, *(dice.randint(1, 4) for _ in range(80))]
     orders = [dice.sample(range(200), size) for size in sizes]
@@ -62,6 +65,21 @@ def test_two_giant_orders_are_not_taken_apart_into_pairs(spark):
     assert_same_rows(found, [(1, 0, 2, 199_999), (1, 1, 2, 1), (2, 1, 2, 199_998), (2, 2, 2, 2)])
 
 
+def test_overlapping_large_orders_shuffle_lists_and_not_pairs(spark):
+    holds = np.random.default_rng(0).random((2000, 20)) < 0.5
+    events = [(None, None, "transaction", *line) for line in np.argwhere(holds).tolist()]
+
+    with shuffled(spark) as moved:
+        found = rows_of(order_companions(spark.createDataFrame(events, EVENT_SCHEMA), 10))
+
+    shared = holds.astype(int) @ holds.T * (1 - np.eye(2000, dtype=int))
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :10]
+    expected = [(item, n + 1, other, shared[item, other]) for (item, n), other in np.ndenumerate(best)]
+    assert sorted(row[:4] for row in found) == expected
+    items, depth, tiles = 2000, 11, 4
+    assert moved.rows < 4 * items * depth * tiles < items**2 / 10
+
+
 def test_a_cart_between_the_first_and_the_last_makes_a_buyer(spark):
     journeys = {1: "cvcbc", 2: "cvbc", 3: "vcb", 4: "cvcb", 5: "vbc", 6: "cbv"}
     kinds = {"v": "view", "c": "addtocart", "b": "transaction"}
