@@ -16,12 +16,11 @@ from shelfrank.operators import als, id_maps
 from shelfrank.operators.als import DEFAULT_REGULARIZATION, Interactions
 from shelfrank.operators.features import stack_entities
 from shelfrank.operators.splits import pair_scores
-from shelfrank.plans.experiments import fingerprint
 from shelfrank.schemas import ENTITIES, ITEM, VISITOR, Entity, Factors
 from shelfrank.session import concurrently
 from shelfrank.sources.models import load_model, model_store
 from shelfrank.sources.scratch import output_folder, scratch_table
-from shelfrank.sources.tables import FIRST_BATCH, BatchTable, read_table, table_path
+from shelfrank.sources.tables import FIRST_BATCH, BatchTable, fingerprint, read_table, table_path
 
 log = logging.getLogger(__name__)
 

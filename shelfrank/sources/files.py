@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._java = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -37,7 +39,11 @@ class Folder:
         """List in order what follows ``prefix`` in the names that begin with it."""
         if not self.exists():
             return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._entry("")))
+        # The listing is fetched as one text, since every entry would otherwise cost several calls.
+        entries = self._system.listStatus(self._entry(""))
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._java, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        found = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name.removeprefix(prefix) for name in found if name.startswith(prefix))
 
     def modified_millis(self, name: str) -> int:
@@ -55,6 +61,23 @@ class Folder:
         if self.holds(name) or not self._system.rename(self._entry(attempt), self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}; is another job writing there?")
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """Like ``creating``, for an entry that may exist. It stays until the new one is complete.
+
+        The former entry is then moved to ``_replaced``, from where it can be brought back.
+        """
+        former = f"_replaced/{name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4()}"
+        try:
+            with self.creating(name) as path:
+                yield path
+                if self.holds(name):
+                    self._system.mkdirs(self._entry("_replaced"))
+                    self._system.rename(self._entry(name), self._entry(former))
+        finally:
+            if not self.holds(name) and self.holds(former):
+                self._system.rename(self._entry(former), self._entry(name))
+
     def new_scratch_path(self) -> str:
         """Make up the path of a new entry, which is removed again when the application ends."""
         name = f"scratch-{uuid.uuid4().hex}"

@@ -8,8 +8,11 @@ place of the folder.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,15 +36,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the input tables with its declared schema.
+def read_table(
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Read ``columns`` of one of the input tables with its declared schema.
 
     A table in daily folders also has their ``event_date``, by which jobs skip days. A database is
     read only once, so that all passes of a job see the same rows.
     """
     if is_database(folder):
-        return materialize(Database.connect(spark, folder).read(name, _struct(TABLE_SCHEMAS[name])))
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name)).drop("batch")
+        rows = Database.connect(spark, folder).read(name, _struct(TABLE_SCHEMAS[name]))
+        return materialize(rows.select(*columns))
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return rows.drop("batch").select(*columns)
+
+
+def fingerprint(rows: DataFrame, *settings: Any) -> int:
+    """Number a piece of work after its data and settings, so that a restart finds what is done."""
+    digest = rows.agg(F.expr("sum(CAST(xxhash64(*) AS decimal(38, 0)))")).first()[0] or 0
+    return (int(digest) + zlib.crc32(json.dumps(settings).encode())) % 10**15
 
 
 def file_deliveries(table: DataFrame, ledger: Folder) -> list[list[str]]:
@@ -59,13 +72,17 @@ def file_deliveries(table: DataFrame, ledger: Folder) -> list[list[str]]:
 def replace_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Make ``rows`` the content of a table, and return the table as read back."""
+    """Make ``rows`` the content of a table, and return the table as read back.
+
+    A failure leaves the former content in place, and ``rows`` may be computed from that content.
+    """
     if is_database(folder):
         database = Database.connect(rows.sparkSession, folder)
         database.replace(materialize(rows), name)
         return database.read(name, rows.schema)
     path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    with Folder(rows.sparkSession, folder).replacing(f"{name}.parquet") as attempt:
+        rows.write.parquet(attempt, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -125,6 +142,10 @@ class BatchTable:
         """Read the given batches, or all that are stored now."""
         return self.read_labelled(self.batches() if batches is None else batches).drop("batch")
 
+    def read_before(self, batch: str) -> DataFrame:
+        """Read the batches with earlier names, which a repeat of ``batch`` finds unchanged."""
+        return self.read([name for name in self.batches() if name < batch])
+
     def read_labelled(self, batches: Sequence[str]) -> DataFrame:
         """Read the given batches, with the name of each row's batch in the column ``batch``."""
         schema = StructType(list(self._schema)).add("batch", "string")
@@ -166,6 +187,10 @@ class KeyedTable:
         """Tell whether a batch has been applied."""
         return self._changes.holds(batch)
 
+    def changes(self, batch: str) -> DataFrame:
+        """Read the rows that one batch has written."""
+        return self._changes.read([batch]).where("NOT deleted").drop("deleted")
+
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Apply a batch once. A row whose optional column ``deleted`` is true removes its key."""
         applied = self.batches()
