@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event, Thread
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
@@ -55,3 +60,23 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+@contextmanager
+def reporting_progress(spark: SparkSession, work: str, seconds: float) -> Iterator[None]:
+    """Log every so many seconds how far the running stages of the enclosed ``work`` have come."""
+    tracker, ended = spark.sparkContext.statusTracker(), Event()
+
+    def report() -> None:
+        while not ended.wait(seconds):
+            if stages := list(filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds()))):
+                done = sum(stage.numCompletedTasks for stage in stages)
+                log.info("%s: %d of %d tasks done", work, done, sum(s.numTasks for s in stages))
+
+    reporter = Thread(target=report, daemon=True)
+    reporter.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        reporter.join()

@@ -5,15 +5,19 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.schemas import TABLE_SCHEMAS
 from shelfrank.sources.files import Folder
-from shelfrank.sources.tables import table_path
+from shelfrank.sources.tables import fingerprint, table_path
 
 # Without a batch size, a backlog is taken in this many batches, or in more if they grow too large.
 BACKLOG_BATCHES = 3
 MAX_BATCH_ROWS = 200_000_000
+MAX_BATCH_FILES = 100_000
 ROWS_PER_SEGMENT = 10_000
+# By default Spark ignores a file that is a week older than the newest, as a restored one may be.
+_ANY_FILE_AGE = "3650000d"
 
 
 def stream_table(
@@ -29,30 +33,44 @@ def stream_parquet(
 ) -> DataFrame:
     """Read Parquet data as a stream, in batches of about ``batch_size`` rows.
 
-    A folder is read where it lies, and files that arrive in it later are picked up. Spark never
-    divides a file between batches, so a lone file is first cut into segments under ``work_dir``.
+    A folder is read where it lies, and files that arrive in it later are picked up, however old
+    they are. Spark never divides a file between batches, so a batch holds one file at least. A lone
+    file is first cut into segments under ``work_dir``; it may have grown by the next start.
     """
     if batch_size is not None and batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     backlog, cores = _read_files(spark, path, schema), spark.sparkContext.defaultParallelism
-    rows = max(backlog.count(), 1)
+    rows, files = _count_rows_and_files(backlog)
     batch_rows = batch_size or min(math.ceil(rows / BACKLOG_BATCHES), MAX_BATCH_ROWS)
     if not Folder(spark, path).exists():
         segment_rows = math.ceil(batch_rows / min(math.ceil(batch_rows / ROWS_PER_SEGMENT), cores))
-        path = _cut_into_segments(backlog, work_dir, path.rsplit("/", 1)[-1], segment_rows)
-        backlog = _read_files(spark, path, schema)
-    files_per_batch = math.ceil(len(backlog.inputFiles()) / math.ceil(rows / batch_rows)) or cores
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path = _cut_into_segments(backlog, path, work_dir, segment_rows)
+        files = math.ceil(rows / segment_rows)
+    files_per_batch = min(max(round(batch_rows * files / rows), 1), MAX_BATCH_FILES)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
 
 def _read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def _cut_into_segments(rows: DataFrame, work_dir: str, name: str, segment_rows: int) -> str:
-    segments = Folder(rows.sparkSession, f"{work_dir}/segments")
-    if not segments.holds(name):
-        with segments.creating(name) as path:
-            rows.write.option("maxRecordsPerFile", segment_rows).parquet(path)
-    return f"{segments.path}/{name}"
+def _count_rows_and_files(backlog: DataFrame) -> tuple[int, int]:
+    """Measure a backlog. An empty one counts as one row in one file."""
+    rows, files = backlog.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first()
+    return max(rows, 1), max(files, 1)
+
+
+def _cut_into_segments(rows: DataFrame, path: str, work_dir: str, segment_rows: int) -> str:
+    """Add segments for those rows of a file that no earlier start has cut."""
+    spark, content = rows.sparkSession, f"content-{fingerprint(rows)}"
+    segments = Folder(spark, f"{work_dir}/segments/{path.rsplit('/', 1)[-1]}")
+    if not segments.holds(content):
+        if segments.names("content-"):
+            earlier = _read_files(spark, segments.path, rows.schema.toDDL())
+            if not earlier.exceptAll(rows).isEmpty():
+                raise ValueError(f"{path} has lost rows since this stream last read it")
+            rows = rows.exceptAll(earlier)
+        with segments.creating(content) as attempt:
+            rows.write.option("maxRecordsPerFile", segment_rows).parquet(attempt)
+    return segments.path

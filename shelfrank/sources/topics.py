@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import time_literal, utc_now
+from shelfrank.operators.delivery import pending_messages
 from shelfrank.schemas import MESSAGE_SCHEMA
 from shelfrank.sources.streams import MAX_BATCH_ROWS, stream_parquet
 from shelfrank.sources.tables import BatchTable, table_path
@@ -13,6 +17,8 @@ from shelfrank.sources.tables import BatchTable, table_path
 DEFAULT_KAFKA_TOPIC = "user_events"
 # A busy Kafka partition is read by several tasks, each taking at most this many messages.
 MESSAGES_PER_TASK = 2_000_000
+# Stands for a partition's first retained offset.
+_EARLIEST = -2
 
 
 class FolderTopic:
@@ -37,13 +43,18 @@ class FolderTopic:
         }
         messages.append(payloads.withColumns(envelope), batch)
 
-    def read(self) -> DataFrame:
-        """Read all messages."""
+    def read(self, batch: str | None = None) -> DataFrame:
+        """Read all messages, or those that were published as ``batch``."""
+        if batch is not None:
+            return BatchTable(self._spark, self._path, MESSAGE_SCHEMA).read([batch])
         return self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._path).drop("batch")
 
-    def stream(self, work_dir: str, batch_size: int | None = None) -> DataFrame:
-        """Read the messages as a stream, from the earliest."""
-        return stream_parquet(self._spark, self._path, MESSAGE_SCHEMA, work_dir, batch_size)
+    def stream(
+        self, work_dir: str, batch_size: int | None = None, offsets: DataFrame | None = None
+    ) -> DataFrame:
+        """Read the messages as a stream, from a group's ``offsets`` or else from the earliest."""
+        messages = stream_parquet(self._spark, self._path, MESSAGE_SCHEMA, work_dir, batch_size)
+        return messages if offsets is None else pending_messages(messages, offsets)
 
 
 class KafkaTopic:
@@ -59,28 +70,46 @@ class KafkaTopic:
         writer = payloads.select(F.col("payload").alias("value")).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
 
-    def read(self) -> DataFrame:
-        """Read all retained messages."""
-        reader = self._spark.read.format("kafka").options(**self._subscription())
+    def read(self, batch: str | None = None) -> DataFrame:
+        """Read all retained messages; Kafka does not remember the ``batch`` that sent them."""
+        reader = self._spark.read.format("kafka").options(**self.subscription())
         return messages_from_kafka(reader.load())
 
-    def stream(self, work_dir: str, batch_size: int | None = None) -> DataFrame:
-        """Read the messages as a stream, from the earliest."""
-        reader = self._spark.readStream.format("kafka").options(**self._subscription())
+    def stream(
+        self, work_dir: str, batch_size: int | None = None, offsets: DataFrame | None = None
+    ) -> DataFrame:
+        """Read the messages as a stream, from a group's ``offsets`` or else from the earliest."""
+        reader = self._spark.readStream.format("kafka").options(**self.subscription(offsets))
         limit = batch_size or MAX_BATCH_ROWS
-        return messages_from_kafka(reader.option("maxOffsetsPerTrigger", limit).load())
-
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
-
-    def _subscription(self) -> dict[str, str]:
+        messages = messages_from_kafka(reader.option("maxOffsetsPerTrigger", limit).load())
+        # A restart goes by the stream's checkpoint, and the group may have moved on since then.
+        return messages if offsets is None else pending_messages(messages, offsets)
+
+    def subscription(self, offsets: DataFrame | None = None) -> dict[str, str]:
+        """Return the options of Spark's Kafka source. ``offsets`` has a row per partition at most."""
+        start = "earliest"
+        if offsets is not None:
+            committed = dict(offsets.select("partition_no", "committed_offset").collect())
+            # Spark wants every partition named.
+            starts = {no: committed.get(no, _EARLIEST) for no in range(self.partition_count())}
+            start = json.dumps({self.name: starts})
         return {
             **self._connection(),
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": start,
             "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
 
+    def partition_count(self) -> int:
+        """Ask the brokers how many partitions the topic has."""
+        clients = getattr(self._spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
+        with closing(clients.create(self._connection())) as admin:
+            described = admin.describeTopics([self.name]).allTopicNames().get()
+            return described[self.name].partitions().size()
+
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers}
+
 
 Topic = FolderTopic | KafkaTopic
 

@@ -16,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelfrank.operators.validation import MESSAGE_REJECT_SCHEMA, decode_messages
+from shelfrank.sources.files import Folder
 from shelfrank.sources.scratch import output_folder
-from shelfrank.sources.streams import stream_table
+from shelfrank.sources.streams import MAX_BATCH_ROWS, stream_table
 from shelfrank.sources.tables import BatchTable, KeyedTable, table_path
 from shelfrank.sources.topics import open_topic
 
@@ -51,7 +52,9 @@ class StreamJob:
         self.spark = spark
         self.name = name
         self.output_dir = output_folder(spark, output_dir)
-        self._batch_size = batch_size
+        # The backlog at the start says nothing about what a polling stream will have to take in.
+        is_unlimited = batch_size is None and poll_seconds is not None
+        self._batch_size = MAX_BATCH_ROWS if is_unlimited else batch_size
         self._poll_seconds = poll_seconds
         self._work_dir = f"{self.output_dir}/streams/{name}"
 
@@ -59,9 +62,12 @@ class StreamJob:
         """Read an input table as a stream."""
         return stream_table(self.spark, data_dir, table, self._work_dir, self._batch_size)
 
-    def read_topic(self, data_dir: str, topic: str | None) -> DataFrame:
-        """Read the messages of a topic as a stream."""
-        return open_topic(self.spark, data_dir, topic).stream(self._work_dir, self._batch_size)
+    def read_topic(
+        self, data_dir: str, topic: str | None, offsets: DataFrame | None = None
+    ) -> DataFrame:
+        """Read the messages of a topic as a stream, from a group's ``offsets`` if given."""
+        opened = open_topic(self.spark, data_dir, topic)
+        return opened.stream(self._work_dir, self._batch_size, offsets)
 
     def read_decoded_topic(self, data_dir: str, topic: str | None) -> DataFrame:
         """Read the messages of a topic as a stream, each with its event or its fault."""
@@ -79,6 +85,13 @@ class StreamJob:
         """Return the table for this stream's invalid messages."""
         return self.batch_table(f"{self.name}_rejects", MESSAGE_REJECT_SCHEMA)
 
+    def size_limit_of(self, batch: str) -> int | None:
+        """Return the batch size that ``batch`` was first tried with, which its replay must keep."""
+        limits = Folder(self.spark, f"{self._work_dir}/limits")
+        if not limits.holds(f"{batch}.json"):
+            limits.write_note(f"{batch}.json", {"rows": self._batch_size})
+        return limits.read_note(f"{batch}.json")["rows"]
+
     def run(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Pass each micro-batch and its name to ``handle``. Names ascend, and survive restarts.
 

@@ -1,5 +1,6 @@
 """What the publishing and event store jobs write, and that repeating them does no harm."""
 
+import json
 import logging
 from datetime import date
 from pathlib import Path
@@ -46,6 +47,35 @@ def test_csv_files_are_published_once_and_accounted_for(spark, data_dir, output_
     assert reject[1:] == (4, "bad_event_type", "1000,1,click,2,")
 
 
+def test_a_replaced_export_is_published_whole(spark, data_dir, output_dir):
+    def publish(*visitors):
+        write_export(data_dir, "events.csv", *(f"1000,{visitor},view,2," for visitor in visitors))
+        payloads = rows_of(publish_event_log(spark, data_dir, output_dir, source=data_dir))
+        return sorted(json.loads(payload)["visitor_id"] for (payload,) in payloads)
+
+    assert publish(1, 2, 3) == [1, 2, 3]
+    assert publish(4, 5, 6, 7) == [1, 2, 3, 4, 5, 6, 7]
+    assert publish(8) == [1, 2, 3, 4, 5, 6, 7, 8]
+    with failing_write("topic_messages"):
+        publish(8, 9)
+    with pytest.raises(ValueError, match="changed before its publication was finished"):
+        publish(10, 11)
+    assert publish(8, 9, 10) == list(range(1, 11))
+
+
+def test_a_field_may_lie_in_any_column(spark, data_dir, caplog):
+    filler = "," * 62
+    Path(data_dir, "wide.csv").write_text(
+        f'timestamp,visitorid,event,itemid{filler}"transactionid"\n1000,1,transaction,2{filler}77'
+    )
+
+    with caplog.at_level(logging.INFO, "shelfrank"):
+        published = publish_event_log(spark, data_dir, source=data_dir, progress_seconds=0.01)
+
+    assert json.loads(published.first().payload)["transaction_id"] == 77
+    assert "tasks done" in caplog.text
+
+
 def test_csv_files_are_read_by_the_names_in_their_headers(spark, data_dir):
     write_export(data_dir, "usual.csv", "1000,1,view,2,")
     reordered = ["\N{BYTE ORDER MARK}itemid,note,event,visitorid,timestamp", '2,"a, b",view,1,1000']
@@ -94,6 +124,8 @@ def test_validation_and_replay_keep_every_row_somewhere(spark, odd_shop, output_
     assert_same_rows(clean + [row[:5] for row in faulty], stored_rows(odd_shop, "raw_events"))
     assert_same_rows(stored_rows(output_dir, "unreplayed_events"), faulty)
     assert payloads.count() == len(clean)
+    assert_same_rows(replay_store_to_topic(spark, odd_shop, output_dir), payloads)
+    assert len(stored_rows(output_dir, "topic_messages")) == len(clean)
 
 
 def test_writing_a_day_again_replaces_only_that_day(spark, data_dir, output_dir):
@@ -138,6 +170,18 @@ def test_topic_addresses(spark, data_dir):
     assert isinstance(open_topic(spark, data_dir, f"{data_dir}/topic"), FolderTopic)
 
 
+def test_kafka_starts_at_the_positions_of_the_group(spark, monkeypatch, data_dir):
+    # The broker name is made up; nothing connects to it.
+    topic = open_topic(spark, data_dir, "kafka://one:9092/clicks")
+    monkeypatch.setattr(topic, "partition_count", lambda: 3)
+    offsets = spark.createDataFrame([(0, 17), (2, 5)], "partition_no long, committed_offset long")
+
+    starts = topic.subscription(offsets)["startingOffsets"]
+
+    assert json.loads(starts) == {"clicks": {"0": 17, "1": -2, "2": 5}}
+    assert topic.subscription()["startingOffsets"] == "earliest"
+
+
 def test_kafka_records_become_messages_in_utc(spark):
     records = spark.sql(
         "SELECT 3 AS partition, 9L AS offset, TIMESTAMP '2025-07-05 12:00:00Z' AS timestamp,"
