@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def key_filter(arrived: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that keeps the rows whose ``keys``, null or not, occur in ``arrived``.
+
+    With few enough keys, the rows of a long history are thinned out where they are read, so what a
+    batch shuffles follows the batch.
+    """
+    wanted = lookup_table(arrived.selectExpr(*(f"{key} AS wanted_{key}" for key in keys)).distinct())
+    matches = F.expr(" AND ".join(f"{key} <=> wanted_{key}" for key in keys))
+    return lambda rows: rows.join(wanted, matches, "left_semi")
+
+
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """Return the distinct ``keys``, to be joined with a table in which one of them may be hot.
 

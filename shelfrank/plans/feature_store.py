@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import TOTALS
 from shelfrank.functions.times import utc_now
 from shelfrank.operators import features
-from shelfrank.schemas import ENTITIES, Entity
+from shelfrank.operators.shuffles import key_filter
+from shelfrank.schemas import ENTITIES, PAIR, Entity
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import scratch_table
 from shelfrank.sources.tables import BatchTable, KeyedTable, table_path
@@ -40,15 +41,16 @@ class FeatureStore:
         """
         if self.holds(batch):
             return
-        seen = self._pairs.read()
-        pairs = scratch_table(features.flag_new_pairs(features.pair_totals(events), seen))
+        totals = scratch_table(features.pair_totals(events))
+        seen = key_filter(totals, *PAIR)(self._pairs.read())
+        pairs = scratch_table(features.flag_new_pairs(totals, seen))
         additions, now = features.features_from_pairs(pairs), utc_now()
 
         def upsert(entity: Entity) -> None:
             table = self._tables[entity]
-            changed = features.add_features(
-                table.read(before=batch), features.feature_table(additions, entity, now), entity
-            )
+            stored = table.read(before=batch, narrow=key_filter(totals, entity.id))
+            added = features.feature_table(additions, entity, now)
+            changed = features.add_features(stored, added, entity)
             table.upsert(changed.withColumn("changed_in", F.lit(batch)), batch)
 
         concurrently(self._spark, *(partial(upsert, entity) for entity in ENTITIES))

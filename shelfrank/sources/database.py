@@ -11,10 +11,10 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import datetime
+from fractions import Fraction
 from typing import Any
 
-import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,16 @@ from shelfrank.session import runs_locally
 
 # The environment variables that hold the connection. None of them has a default.
 URL_VARIABLE = "SHELFRANK_JDBC_URL"
-CREDENTIAL_VARIABLES = {"user": "SHELFRANK_JDBC_USER", "password": "SHELFRANK_JDBC_PASSWORD"}
+PROPERTY_VARIABLES = {
+    "user": "SHELFRANK_JDBC_USER",
+    "password": "SHELFRANK_JDBC_PASSWORD",
+    "driver": "SHELFRANK_JDBC_DRIVER",
+}
 
+CONNECTIONS_VARIABLE = "SHELFRANK_JDBC_CONNECTIONS"
 DEFAULT_CONNECTIONS = 8
+# To divide a table by an id, its rows are counted in this many ranges of equal width.
+ID_RANGES = 4096
 ROWS_PER_INSERT = 10_000
 STAGING_ATTEMPTS = 3
 
@@ -47,18 +54,18 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = DEFAULT_CONNECTIONS
+    is_temporary: bool = False
 
     @classmethod
-    def connect(
-        cls, spark: SparkSession, url: str, connections: int = DEFAULT_CONNECTIONS
-    ) -> Database:
-        """Use the database at ``url`` with the credentials in the environment."""
-        credentials = {
+    def connect(cls, spark: SparkSession, url: str, connections: int | None = None) -> Database:
+        """Use the database at ``url`` with the credentials and settings in the environment."""
+        properties = {
             option: os.environ[variable]
-            for option, variable in CREDENTIAL_VARIABLES.items()
+            for option, variable in PROPERTY_VARIABLES.items()
             if variable in os.environ
         }
-        return cls(spark, url, credentials, connections)
+        connections = connections or int(os.environ.get(CONNECTIONS_VARIABLE, DEFAULT_CONNECTIONS))
+        return cls(spark, url, properties, connections)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Read the columns of ``schema`` over several connections, each row exactly once.
@@ -70,7 +77,7 @@ class Database:
         ids = [stored[f.name] for f in schema if f.dataType == LongType()]
         slices = self._time_slices(table, times[0]) if times else []
         if not slices and ids:
-            slices = self._id_slices(ids[0])
+            slices = self._id_slices(table, ids[0])
         columns = (F.col(stored[f.name]).cast(f.dataType).alias(f.name) for f in schema)
         return self._query(table, slices).select(*columns)
 
@@ -107,10 +114,6 @@ class Database:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(self.url, table, "ignore", dict(self.properties))
 
-    def is_empty(self, table: str) -> bool:
-        """Tell whether an existing table has no rows."""
-        return self._query(table).isEmpty()
-
     def _stage(self, rows: DataFrame, table: str) -> str:
         staged, expected = f"{table}_staged", rows.count()
         writer = rows.write.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections)
@@ -132,16 +135,39 @@ class Database:
         return stored
 
     def _time_slices(self, table: str, column: str) -> list[str]:
-        """Divide a table into ranges of days with about equally many rows; nulls join the first.
+        name = self._quoted(column)
+        return self._slices(name, self._histogram(table, name, f"CAST({name} AS DATE)"))
+
+    def _id_slices(self, table: str, column: str) -> list[str]:
+        name = self._quoted(column)
+        extremes = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) extremes"
+        low, high = (int(end or 0) for end in self._query(extremes).first())
+        width = (high - low) // ID_RANGES + 1
+        return self._slices(name, self._histogram(table, name, f"FLOOR({name} / {width})"))
+
+    def _histogram(self, table: str, name: str, group: str) -> list[tuple[Any, Any, int]]:
+        """Have the database find the lowest and highest value and the rows of each group."""
+        grouped = f"SELECT {name} AS v, {group} AS g FROM {table} WHERE {name} IS NOT NULL"
+        summary = f"SELECT MIN(v) AS low, MAX(v) AS high, COUNT(*) AS n FROM ({grouped}) grouped"
+        return sorted(self._query(f"({summary} GROUP BY g) histogram").collect())
+
+    def _slices(self, name: str, histogram: Sequence[tuple[Any, Any, int]]) -> list[str]:
+        """Divide a table into ranges with about equally many rows; nulls join the first.
 
         Ranges of equal width would leave nearly all rows to one connection as soon as a single
-        time lies far off. The database counts the rows, and returns one number per day.
+        value lies far off. A group with more than one connection's share is cut evenly.
         """
-        name = self._quoted(column)
-        day = f"CAST({name} AS DATE)"
-        counts = f"SELECT {day} AS d, COUNT(*) AS n FROM {table} WHERE {name} IS NOT NULL"
-        days = sorted(self._query(f"({counts} GROUP BY {day}) day_counts").collect())
-        limits = [f"{{ts '{start.isoformat()} 00:00:00'}}" for start in self._slice_starts(days)]
+        share = Fraction(sum(int(count) for _, _, count in histogram), self.connections)
+        starts, ahead = set(), share
+        for low, high, count in histogram:
+            while ahead < count:
+                part, ahead = ahead / int(count), ahead + share
+                starts.add(low + (high - low) * part.numerator // part.denominator)
+            ahead -= int(count)
+        limits = [
+            f"{{ts '{start.isoformat(' ')}'}}" if isinstance(start, datetime) else str(start)
+            for start in sorted(starts)
+        ]
         if not limits:
             return []
         return [
@@ -150,16 +176,6 @@ class Database:
             f"{name} >= {limits[-1]}",
         ]
 
-    def _slice_starts(self, days: Sequence[tuple[date, int]]) -> list[date]:
-        counts = np.array([int(count) for _, count in days], dtype=np.int64)
-        slice_of_day = (np.cumsum(counts) - counts) * self.connections // max(counts.sum(), 1)
-        return [days[index + 1][0] for index in np.flatnonzero(np.diff(slice_of_day))]
-
-    def _id_slices(self, column: str) -> list[str]:
-        """Divide a table by the remainder of an id; nulls join the first slice."""
-        remainder = f"COALESCE(ABS(MOD({self._quoted(column)}, {self.connections})), 0)"
-        return [f"{remainder} = {number}" for number in range(self.connections)]
-
     def _query(self, table: str, slices: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.options(fetchsize=ROWS_PER_INSERT, preferTimestampNTZ=True)
         predicates = list(slices) or None
@@ -187,7 +203,7 @@ class Database:
 
 @contextmanager
 def open_database(
-    spark: SparkSession, url: str | None = None, connections: int = DEFAULT_CONNECTIONS
+    spark: SparkSession, url: str | None = None, connections: int | None = None
 ) -> Iterator[Database]:
     """Use the database at ``url``, or else the one that the environment names.
 
@@ -202,7 +218,8 @@ def open_database(
         raise RuntimeError(f"set {URL_VARIABLE} to a database that all executors reach")
     in_memory = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     try:
-        yield Database(spark, f"{in_memory};create=true", {}, connections)
+        address = f"{in_memory};create=true"
+        yield Database(spark, address, {}, connections or DEFAULT_CONNECTIONS, is_temporary=True)
     finally:
         # Derby reports even a successful drop as an error.
         with suppress(Py4JJavaError):
@@ -237,4 +254,7 @@ def _open_connection(spark: SparkSession, url: str, properties: Mapping[str, str
     settings = java.util.Properties()
     for name, value in properties.items():
         settings.setProperty(name, value)
+    if "driver" in properties:
+        registry = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
+        getattr(spark._jvm, registry).register(properties["driver"])
     return java.sql.DriverManager.getConnection(url, settings)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import TOTALS, count_totals, present, sum_totals
 from shelfrank.functions.times import DAY, period_no, seconds
 from shelfrank.operators.day_spans import DaySpans
+from shelfrank.operators.shuffles import key_filter
 from shelfrank.sources.scratch import materialize
 from shelfrank.streaming.runner import StreamJob
 
@@ -56,15 +57,15 @@ def stream_visit_features(
         slot_items.append(_sum_by_slot_and_item(events, gap), batch)
         arrived = slot_items.read([batch])
         nearby = DaySpans.covering(arrived, "event_date").widened(margin, 2 * margin)
-        visitors = arrived.select("visitor_id").distinct()
+        of_these_visitors = key_filter(arrived, "visitor_id")
 
         # A visit's end never moves back, so a later version of a row is kept if an earlier one is.
         def within_reach(stored: DataFrame) -> DataFrame:
             close = stored.where(nearby.overlap(F.col("first_day"), F.col("last_day")))
-            return close.join(visitors, "visitor_id", "left_semi")
+            return of_these_visitors(close)
 
         pieces = materialize(_link_pieces(arrived, visits.read(batch, within_reach), gap))
-        items = _days_of_visits(pieces).select(slot_items.read())
+        items = _items_of_visits(pieces, slot_items.read())
         visits.upsert(_changed_visits(pieces, items, gap), batch)
 
     events = job.read_table(data_dir, "raw_events")
@@ -107,9 +108,12 @@ def _link_pieces(arrived: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _days_of_visits(pieces: DataFrame) -> DaySpans:
-    days = pieces.selectExpr("explode(sequence(date(visit_start), date(visit_end))) AS day")
-    return DaySpans.covering(days, "day")
+def _items_of_visits(pieces: DataFrame, slot_items: DataFrame) -> DataFrame:
+    """Keep each visitor's items of the days of their own visits, however long another's lasts."""
+    dates = "explode(sequence(date(visit_start), date(visit_end))) AS event_date"
+    days = pieces.selectExpr("visitor_id", dates)
+    nearby = DaySpans.covering(days, "event_date").select(slot_items)
+    return key_filter(days, *days.columns)(nearby)
 
 
 def _changed_visits(pieces: DataFrame, slot_items: DataFrame, gap: int) -> DataFrame:

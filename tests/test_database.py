@@ -24,15 +24,29 @@ def url():
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
-def test_refreshing_twice_gives_the_same_rows(spark, odd_shop, url):
-    for connections in (3, 1):
-        table = database_feature_refresh(spark, odd_shop, url=url, connections=connections)
+def test_events_are_loaded_only_when_asked_for(spark, small_shop, odd_shop, url):
+    database_feature_refresh(spark, small_shop, url=url, load_events=True)
+
+    loaded = database_feature_refresh(spark, odd_shop, url=url, connections=3, load_events=True)
+    unloaded = database_feature_refresh(spark, small_shop, url=url, connections=1)
+
+    for table in (loaded, unloaded):
         assert_same_rows(table, run_sql(odd_shop, DATABASE_FEATURE_REFRESH))
 
 
-def test_connections_share_out_every_row_once(spark, small_shop, url):
-    events = read_table(spark, small_shop, "raw_events")
-    connection = Database.connect(spark, url, connections=4)
+@pytest.mark.parametrize(
+    "columns",
+    [
+        "*",
+        "TIMESTAMP_NTZ '2025-07-05' + make_dt_interval(0, 0, 0, pmod(hash(*), 3600)) AS one_hour",
+        "IF(hash(*) % 99 = 0, -9000000000000000000, pmod(hash(*), 5000)) AS id_with_strays",
+    ],
+)
+def test_connections_share_out_every_row_once(spark, monkeypatch, small_shop, url, columns):
+    monkeypatch.setenv("SHELFRANK_JDBC_CONNECTIONS", "4")
+    monkeypatch.setenv("SHELFRANK_JDBC_DRIVER", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    events = read_table(spark, small_shop, "raw_events").selectExpr(columns)
+    connection = Database.connect(spark, url)
     connection.replace(events, "events")
 
     stored = connection.read("events", events.schema)
@@ -93,6 +107,8 @@ def test_the_consumer_fills_an_existing_table_exactly_once(spark, odd_shop, outp
 def test_tables_kept_in_batches_need_a_folder(spark, odd_shop, url):
     with pytest.raises(ValueError, match="needs a folder"):
         consume_event_topic(spark, odd_shop, url)
+    with pytest.raises(ValueError, match="name an output folder"):
+        consume_event_topic(spark, odd_shop, url=url)
 
 
 def test_credentials_come_from_the_environment_and_are_never_shown(spark, monkeypatch):

@@ -7,10 +7,12 @@ from shelfrank.plans.features import build_feature_tables, refresh_features_incr
 from shelfrank.plans.features_sql import REFRESH_FEATURES_INCREMENTALLY
 from shelfrank.schemas import EVENT_SCHEMA, VISITOR
 from tests.failures import failing_write
+from tests.metrics import shuffled
 from tests.tables import assert_same_rows, at, rows_of, run_sql, stored_rows, write_table
 
 
-def test_rebuilding_replaces_both_tables(spark, data_dir, output_dir):
+def test_rebuilding_replaces_both_tables(spark, data_dir, output_dir, caplog):
+    caplog.set_level("INFO", "shelfrank")
     events = [(at(), 1, "view", 9, None), (None, 2, "transaction", 9, 5)]
     write_table(data_dir, "raw_events", events + [(at(), 1, "transaction", 8, 6)] * 3)
 
@@ -21,6 +23,7 @@ def test_rebuilding_replaces_both_tables(spark, data_dir, output_dir):
     items = [(8, 0, 0, 3, 1, 0.0, at(days=1)), (9, 1, 0, 1, 2, 1.0, at(days=1))]
     assert_same_rows(stored_rows(output_dir, "user_features"), visitors)
     assert_same_rows(stored_rows(output_dir, "item_features"), items)
+    assert caplog.messages[-1].startswith("wrote 2 visitors and 2 items in ")
     assert spark.read.parquet(f"{output_dir}/user_features.parquet").columns == [
         "visitor_id",
         "total_views",
@@ -47,6 +50,19 @@ def test_a_merge_touches_only_the_ids_of_its_events(spark, output_dir):
     assert merge("b", 2, 3) == after
 
 
+def test_a_small_batch_shuffles_only_the_stored_rows_of_its_own_keys(spark, output_dir):
+    events = spark.range(50_000).selectExpr("id AS visitor_id", "id AS item_id", "'view' AS event_type")
+    store = FeatureStore(spark, output_dir)
+    store.merge(events, "a")
+    store.merge(events.where("visitor_id % 2 = 0"), "b")
+
+    with shuffled(spark) as moved:
+        store.merge(events.where("visitor_id < 10"), "c")
+
+    assert 0 < moved.rows < 500
+    assert store.read(VISITOR).where("visitor_id = 4").first()[1:5] == (3, 0, 0, 1)
+
+
 def test_a_later_refresh_takes_in_late_events(spark, odd_shop, data_dir, output_dir):
     write_table(data_dir, "raw_events", [(at(), 1, "view", 9, None), (at(), 2, None, 8, None)], 0)
     refresh_features_incrementally(spark, data_dir, output_dir)
