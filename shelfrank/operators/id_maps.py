@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import present
 from shelfrank.operators.ordering import with_position
+from shelfrank.operators.shuffles import broadcast_if_small
 from shelfrank.schemas import ENTITIES, PAIR, Entity, Factors
 from shelfrank.session import concurrently
 
@@ -38,18 +39,10 @@ def unmapped_ids(events: DataFrame, stored: DataFrame, entity: Entity) -> DataFr
     return ids.join(stored, entity.id, "left_anti")
 
 
-def overlay_vectors(stored: DataFrame, changed: DataFrame, entity: Entity) -> DataFrame:
-    """Return the ``changed`` vectors and the other ``stored`` ones, without codes."""
-    others = stored.join(changed, entity.id, "left_anti")
-    return changed.unionByName(others.select(entity.id, "factors"))
-
-
-def merge_vectors(stored: DataFrame, changed: DataFrame, entity: Entity) -> DataFrame:
-    """Put changed vectors into a factor table. Known ids keep their code, new ones get the next."""
-    vector = F.coalesce("changed", "factors").cast("array<double>")
-    kept = stored.join(changed.withColumnRenamed("factors", "changed"), entity.id, "left")
-    added = assign_next_codes(changed.join(stored, entity.id, "left_anti"), stored, entity)
-    return kept.select(entity.id, entity.code, vector.alias("factors")).unionByName(added)
+def overlay_rows(stored: DataFrame, changed: DataFrame, entity: Entity) -> DataFrame:
+    """Return the ``changed`` rows and the other ``stored`` ones, which few changes do not shuffle."""
+    others = stored.join(broadcast_if_small(changed.select(entity.id)), entity.id, "left_anti")
+    return others.unionByName(changed)
 
 
 def encode_pairs(pairs: DataFrame, visitor_map: DataFrame, item_map: DataFrame) -> DataFrame:

@@ -5,19 +5,24 @@
     <store>/version=<name>/manifest.json              how and when the model was made
     <store>/published-<number>.json                   the highest number names the served version
 
-Stored versions never change, so a job keeps a consistent model while a newer one is published.
+Stored versions never change, so a job keeps a consistent model while a newer one is published. A
+version may hold only the rows that it changes; its manifest then lists those that it builds on.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.functions.times import utc_now
+from shelfrank.operators.id_maps import overlay_rows
 from shelfrank.schemas import ENTITIES, ITEM, VISITOR, Entity, Factors
 from shelfrank.session import concurrently
 from shelfrank.sources.files import Folder
@@ -29,7 +34,7 @@ class ModelNotLoadedError(FileNotFoundError):
 
 
 class CorruptModelError(ValueError):
-    """A stored model repeats an id or a code, or its vectors differ in length."""
+    """A stored model cannot be read, repeats an id or a code, or has unusable vectors."""
 
 
 @dataclass(frozen=True)
@@ -40,35 +45,60 @@ class StoredModel:
     path: str
     version: str
 
+    def manifest(self) -> dict[str, Any]:
+        """Return what was noted when the model was saved, if anything."""
+        folder = Folder(self.spark, self.path)
+        return folder.read_note("manifest.json") if folder.holds("manifest.json") else {}
+
+    def layers(self) -> list[str]:
+        """Name the whole version that this one builds on, and the changes after that."""
+        return self.manifest().get("builds_on", [])
+
     def factors(self, entity: Entity) -> DataFrame:
         """Read one factor table."""
-        if not Folder(self.spark, self.path).holds(f"{entity.factor_table}.parquet"):
-            raise ModelNotLoadedError(f"model not loaded: no {entity.factor_table} in {self.path}")
-        return self.spark.read.parquet(table_path(self.path, entity.factor_table))
+        earlier = [f"{self.path.rpartition('/')[0]}/version={name}" for name in self.layers()]
+        whole, *changes = (self._read(path, entity) for path in [*earlier, self.path])
+        if not changes:
+            return whole
+        numbered = (rows.withColumn("layer", F.lit(number)) for number, rows in enumerate(changes))
+        newest = (F.max_by(name, "layer").alias(name) for name in (entity.code, "factors"))
+        changed = reduce(DataFrame.unionByName, numbered).groupBy(entity.id).agg(*newest)
+        return overlay_rows(whole, changed, entity)
 
     def both(self) -> Factors:
         """Read both factor tables."""
         return Factors(self.factors(VISITOR), self.factors(ITEM))
 
     def verify(self) -> StoredModel:
-        """Check that ids and codes are unique and that all vectors are equally long."""
+        """Check that ids and codes are unique, and that all vectors are finite and equally long."""
         lengths = concurrently(self.spark, *(partial(self._inspect, side) for side in ENTITIES))
         if len(set.union(*lengths)) > 1:
             raise CorruptModelError(f"vectors differ in length in {self.path}")
         return self
 
+    def _read(self, path: str, entity: Entity) -> DataFrame:
+        if not Folder(self.spark, path).holds(f"{entity.factor_table}.parquet"):
+            raise ModelNotLoadedError(f"model not loaded: no {entity.factor_table} in {path}")
+        return self.spark.read.parquet(table_path(path, entity.factor_table))
+
     def _inspect(self, entity: Entity) -> set[int]:
-        summary = self.factors(entity).selectExpr(
+        summary = [
             "count(*)",
             f"count(DISTINCT {entity.id})",
             f"count(DISTINCT {entity.code})",
-            "min(coalesce(size(factors), -1))",
+            "count_if(forall(factors, element -> abs(element) < double('Infinity')))",
+            "min(size(factors))",
             "max(size(factors))",
-        )
-        rows, ids, codes, shortest, longest = summary.first()
+        ]
+        try:
+            rows, ids, codes, finite, *lengths = self.factors(entity).selectExpr(*summary).first()
+        except (Py4JJavaError, PySparkException) as error:
+            raise CorruptModelError(f"cannot read {entity.factor_table} in {self.path}") from error
         if not rows == ids == codes:
             raise CorruptModelError(f"{entity.name} ids or codes repeat in {self.path}")
-        return {shortest, longest} if rows else set()
+        if finite != rows:
+            raise CorruptModelError(f"{entity.name} vectors are missing or not finite in {self.path}")
+        return set(lengths) if rows else set()
 
 
 class ModelStore:
@@ -94,6 +124,12 @@ class ModelStore:
                 Folder(self._spark, path).write_note("manifest.json", manifest)
         return self.open(version)
 
+    def save_changes(
+        self, base: StoredModel, changed: Factors, version: str, **details: Any
+    ) -> StoredModel:
+        """Store as a version only the rows that replace or add to those of ``base``."""
+        return self.save(changed, version, builds_on=[*base.layers(), base.version], **details)
+
     def publish(self, version: str) -> None:
         """Make ``version`` the one that is served. Publishing an earlier one rolls back."""
         if self.open(version).version != self.published_version():

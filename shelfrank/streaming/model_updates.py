@@ -3,26 +3,44 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.feedback import event_weight
+from shelfrank.functions.feedback import event_date, event_weight
 from shelfrank.operators.als import DEFAULT_REGULARIZATION, fold_in
-from shelfrank.operators.delivery import compare_copies
+from shelfrank.operators.day_spans import DaySpans
 from shelfrank.operators.features import stack_entities
-from shelfrank.operators.id_maps import merge_vectors, overlay_vectors
-from shelfrank.operators.shuffles import distinct_keys
+from shelfrank.operators.gram import gram_matrix
+from shelfrank.operators.id_maps import assign_next_codes, overlay_rows
+from shelfrank.operators.shuffles import key_filter
 from shelfrank.operators.splits import pair_scores
 from shelfrank.operators.validation import accepted, rejected_messages
-from shelfrank.schemas import ITEM, PAIR, PAIR_SCORE_SCHEMA, VISITOR, Entity, Factors
+from shelfrank.schemas import (
+    ENTITIES,
+    EVENT_COLUMNS,
+    EVENT_SCHEMA,
+    ITEM,
+    PAIR,
+    PAIR_SCORE_SCHEMA,
+    VISITOR,
+    Entity,
+    Factors,
+)
 from shelfrank.session import concurrently
-from shelfrank.sources.models import load_model, model_store
+from shelfrank.sources.models import ModelStore, StoredModel, load_model, model_store
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import FIRST_BATCH, read_table
 from shelfrank.streaming.runner import StreamJob, cached
 
 log = logging.getLogger(__name__)
 
+DEFAULT_WHOLE_EVERY = 16
+
+_CREDIT_SCHEMA = f"{EVENT_SCHEMA}, event_date date, credit bigint"
+
 
 def stream_model_updates(
     spark: SparkSession,
@@ -32,20 +50,27 @@ def stream_model_updates(
     topic: str | None = None,
     model_dir: str | None = None,
     regularization: float = DEFAULT_REGULARIZATION,
+    whole_every: int = DEFAULT_WHOLE_EVERY,
     batch_size: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Update the vectors of ids with new events, publish each version, and return the last one.
 
     Per batch, its visitors and then its items are solved again from their whole history; all other
-    vectors and all codes stay. Events that ``raw_events`` holds already are not counted again.
-    Serving jobs follow along if their ``model_dir`` is ``models`` in this job's output folder.
+    vectors and all codes stay. A version holds only the vectors that changed, except for every
+    ``whole_every``-th. Serving jobs follow along if their ``model_dir`` is ``models`` in this job's
+    output folder.
+
+    The history starts from ``raw_events`` as it stands at the first start. Each of those rows is a
+    credit that cancels one equal message; every other message counts, whoever else stores it.
     """
     job = StreamJob(spark, "model_updates", output_dir, batch_size, poll_seconds)
     store, quarantine = model_store(spark, job.output_dir), job.quarantine()
-    stored_events = read_table(spark, data_dir, "raw_events")
+    credits = job.batch_table("event_credits", _CREDIT_SCHEMA)
     history = job.batch_table("score_history", PAIR_SCORE_SCHEMA)
-    history.append(pair_scores(stored_events), FIRST_BATCH)
+    stored_events = read_table(spark, data_dir, "raw_events")
+    credits.append(_dated(stored_events.withColumn("credit", F.expr("1L"))), FIRST_BATCH)
+    history.append(pair_scores(credits.read([FIRST_BATCH])), FIRST_BATCH)
     if store.published_version() is None:
         deployed = load_model(spark, model_dir or data_dir)
         store.publish(store.save(deployed.both(), deployed.version).version)
@@ -53,14 +78,23 @@ def stream_model_updates(
     def update_model(decoded: DataFrame, batch: str) -> None:
         with cached(decoded):
             quarantine.append(rejected_messages(decoded), batch)
-            history.append(_scores_of_unstored(accepted(decoded), stored_events), batch)
+            settled = materialize(_set_against(accepted(decoded), credits.read_before(batch)))
+        used = settled.where("cancelled > 0").withColumn("credit", -F.col("cancelled"))
+        score = F.sum(event_weight() * F.expr("copies - cancelled")).alias("score")
+        scores = settled.where("copies > cancelled").groupBy(*PAIR).agg(score)
+        concurrently(
+            spark,
+            lambda: credits.append(_dated(used), batch),
+            lambda: history.append(scores, batch),
+        )
         news = history.read([batch])
         if news.isEmpty():
             return
         if batch not in store.versions():
-            served = store.open()
-            updated = _solve_again(served.both(), history.read(), news, regularization)
-            store.save(updated, batch, updates=served.version)
+            update = _Update(store.open(), regularization)
+            for entity, partner in ((VISITOR, ITEM), (ITEM, VISITOR)):
+                update.solve(entity, partner, key_filter(news, entity.id)(history.read()))
+            update.save(store, batch, whole_every)
         store.publish(batch)
         log.info("now serving version %s", batch)
 
@@ -72,27 +106,57 @@ def stream_model_updates(
     )
 
 
-def _scores_of_unstored(events: DataFrame, stored_events: DataFrame) -> DataFrame:
-    unstored = compare_copies(events, stored_events).where("stored_copies = 0")
-    score = F.sum(event_weight() * F.col("offered_copies"))
-    return unstored.groupBy(*PAIR).agg(score.alias("score"))
-
-
-def _solve_again(
-    model: Factors, history: DataFrame, news: DataFrame, regularization: float
-) -> Factors:
-    def solve(entity: Entity, partners: DataFrame) -> DataFrame:
-        touched = history.join(distinct_keys(news, entity.id), entity.id, "left_semi")
-        # Left as the join has placed them, all pairs of a hot id would stay in one task.
-        scores = touched.repartition(*PAIR).groupBy(*PAIR).agg(F.sum("score").alias("score"))
-        return fold_in(scores, entity, partners, regularization)
-
-    visitors = solve(VISITOR, model.items)
-    merged_visitors, merged_items = concurrently(
-        news.sparkSession,
-        lambda: merge_vectors(model.visitors, visitors, VISITOR),
-        lambda: merge_vectors(
-            model.items, solve(ITEM, overlay_vectors(model.visitors, visitors, VISITOR)), ITEM
-        ),
-    )
-    return Factors(merged_visitors, merged_items)
+def _dated(credits: DataFrame) -> DataFrame:
+    """Store credits in order of date, so that a batch skips those of other days."""
+    return credits.select(*EVENT_COLUMNS, event_date(), "credit").sortWithinPartitions("event_date")
+
+
+def _set_against(events: DataFrame, credits: DataFrame) -> DataFrame:
+    """Count the ``copies`` of each distinct event, and how many of them are ``cancelled``."""
+    nearby = DaySpans.covering(events, "event_time").select(credits)
+    open_credits = key_filter(events, *PAIR)(nearby).selectExpr(*EVENT_COLUMNS, "credit")
+    both = events.unionByName(open_credits, allowMissingColumns=True)
+    copies = F.count_if(F.isnull("credit"))
+    cancelled = F.least(copies, F.coalesce(F.sum("credit"), F.lit(0)))
+    return both.groupBy(*EVENT_COLUMNS).agg(copies.alias("copies"), cancelled.alias("cancelled"))
+
+
+class _Update:
+    """The vectors that one batch changes. The Gram matrices follow them by their differences."""
+
+    def __init__(self, served: StoredModel, regularization: float):
+        self._served = served
+        self._regularization = regularization
+        self._tables = dict(zip(ENTITIES, served.both()))
+        self._changed: dict[Entity, DataFrame] = {}
+        measured = (partial(gram_matrix, table) for table in self._tables.values())
+        grams = served.manifest().get("grams") or concurrently(served.spark, *measured)
+        self._grams = dict(zip(ENTITIES, map(np.array, grams)))
+
+    def solve(self, entity: Entity, partner: Entity, history: DataFrame) -> None:
+        """Solve the ids of ``history`` against the current vectors of their partners."""
+        scores = materialize(history.groupBy(*PAIR).agg(F.sum("score").alias("score")))
+        needed = materialize(key_filter(scores, partner.id)(self._tables[partner]))
+        solved = fold_in(scores, entity, needed, self._regularization, self._grams[partner])
+        table = self._tables[entity]
+        former = materialize(key_filter(solved, entity.id)(table))
+        added, gained, lost = concurrently(
+            self._served.spark,
+            lambda: assign_next_codes(solved.join(former, entity.id, "left_anti"), table, entity),
+            lambda: gram_matrix(solved),
+            lambda: gram_matrix(former),
+        )
+        changed = former.drop("factors").join(solved, entity.id).unionByName(added)
+        self._changed[entity] = materialize(changed)
+        self._tables[entity] = overlay_rows(table, self._changed[entity], entity)
+        self._grams[entity] = self._grams[entity] + gained - lost
+
+    def save(self, store: ModelStore, version: str, whole_every: int) -> None:
+        """Save the changes, or at times the whole model, after which rounding starts afresh."""
+        about = {"updates": self._served.version}
+        if len(self._served.layers()) + 1 >= whole_every:
+            store.save(Factors(*self._tables.values()), version, **about)
+        else:
+            grams = [gram.tolist() for gram in self._grams.values()]
+            changed = Factors(*self._changed.values())
+            store.save_changes(self._served, changed, version, grams=grams, **about)
