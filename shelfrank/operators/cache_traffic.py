@@ -31,7 +31,8 @@ def cache_outcomes(
     """Add ``cache_key``, ``outcome`` and the ``stored_at`` of the entry used or written.
 
     ``calls`` are valid calls with ``is_known``; they take effect in order of time, then of id. The
-    outcome is 'hit', 'computed' or 'unknown'. Hits do not prolong an entry.
+    outcome is 'hit', 'computed' or 'unknown'. Hits do not prolong an entry. ``was_stored`` tells
+    whether the entry comes from ``cache`` and not from one of these calls.
     """
     if lifetime < 1:
         raise ValueError("an entry must live for at least one second")
@@ -67,7 +68,10 @@ def cache_outcomes(
         .otherwise("unknown")
     )
     return placed.join(entries, is_served_by_entry, "left").select(
-        *keyed.columns, outcome.alias("outcome"), stored_at.alias("stored_at")
+        *keyed.columns,
+        outcome.alias("outcome"),
+        stored_at.alias("stored_at"),
+        F.isnotnull("found_at").alias("was_stored"),
     )
 
 

@@ -51,6 +51,16 @@ def list_calls(requests: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -
     ).withColumn("is_valid", F.expr("subject_id IS NOT NULL AND n > 0"))
 
 
+def invalid_requests(requests: DataFrame) -> DataFrame:
+    """Return the requests that are neither valid calls nor about health, with the ``reason``."""
+    reason = (
+        F.when(~F.col("endpoint").isin([one.name for one in ENDPOINTS]), "bad_endpoint")
+        .when(by_endpoint(lambda endpoint: F.col(endpoint.subject.id)).isNull(), "missing_id")
+        .when(F.col("n") <= 0, "bad_n")
+    )
+    return requests.withColumn("reason", reason).where("endpoint != 'health' AND reason IS NOT NULL")
+
+
 class Responder:
     """Answers calls from one model: visitors by dot product, items by cosine, nothing excluded.
 

@@ -1,11 +1,13 @@
 """Jobs on the response cache.
 
 They never change ``cached_responses``. Those that write keep a copy of it, ``response_cache``, in
-their output folder, and go on from that copy when they run again.
+their output folder, and go on from that copy when they run again. What became of every request
+is noted in ``served_requests``, so that none is served twice.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +18,40 @@ from shelfrank.operators import cache_entries
 from shelfrank.operators.cache_entries import CACHE_LIFETIME, cache_key, is_fresh, response_json
 from shelfrank.operators.cache_traffic import cache_outcomes
 from shelfrank.operators.requests import (
+    ANSWER_TYPE,
     RECOMMENDATIONS,
     SUBJECT,
     Responder,
     answer_rows,
+    by_endpoint,
+    invalid_requests,
     list_calls,
 )
+from shelfrank.operators.shuffles import key_filter, spread
 from shelfrank.schemas import TABLE_SCHEMAS
-from shelfrank.sources.models import load_model
+from shelfrank.session import concurrently
+from shelfrank.sources.models import CorruptModelError, ModelNotLoadedError, load_model
 from shelfrank.sources.scratch import materialize, output_folder
-from shelfrank.sources.tables import FIRST_BATCH, KeyedTable, read_table, replace_table
+from shelfrank.sources.tables import (
+    FIRST_BATCH,
+    BatchTable,
+    KeyedTable,
+    read_table,
+    replace_table,
+    table_path,
+)
+
+log = logging.getLogger(__name__)
 
 # The moment at which the table cached_responses was taken from the cache.
 SNAPSHOT_TIME = datetime(2025, 7, 5, 12)
 
+_SERVED_SCHEMA = (
+    "request_id bigint, cache_key string, endpoint string, subject_id bigint, n int, "
+    "outcome string, stored_at timestamp_ntz, was_stored boolean"
+)
+_RESPONSE_SCHEMA = f"request_id bigint, cache_key string, outcome string, items {ANSWER_TYPE}"
+
 
 def serve_through_cache(
     spark: SparkSession,
@@ -45,16 +67,42 @@ def serve_through_cache(
     is stored for an id that the model does not know.
     """
     responder = Responder(load_model(spark, model_dir or data_dir).factors)
-    cache = open_cache(spark, data_dir, output_folder(spark, output_dir))
-    calls = list_calls(read_table(spark, data_dir, "api_requests")).where("is_valid")
-    served = materialize(cache_outcomes(responder.recognise(calls), cache.read(), lifetime))
-    newest = (
-        served.where("outcome = 'computed'")
-        .groupBy("cache_key", *SUBJECT, "n")
-        .agg(F.max("stored_at").alias("stored_at"))
+    service = _CachedService(spark, data_dir, output_folder(spark, output_dir), responder)
+    service.serve_new(read_table(spark, data_dir, "api_requests"), lifetime, F.lit(True))
+    return service.served.read().select("request_id", "cache_key", "outcome", "stored_at")
+
+
+def answer_requests_through_cache(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    lifetime: int = CACHE_LIFETIME,
+) -> DataFrame:
+    """Serve the valid requests through the cache, and return the list that each caller receives.
+
+    A hit repeats the cached list, however stale. An empty body is no entry, and one that is not a
+    well-formed response is an 'error'. Without a usable model, hits are still answered and misses
+    are 'unavailable'. The responses are added to ``responses``, and requests that cannot be served
+    go to ``invalid_requests``.
+    """
+    output_dir, responder = output_folder(spark, output_dir), None
+    try:
+        responder = Responder(load_model(spark, model_dir or data_dir).factors)
+    except (ModelNotLoadedError, CorruptModelError) as problem:
+        log.warning("%s; only the cache can answer", problem)
+    service = _CachedService(spark, data_dir, output_dir, responder)
+    requests = read_table(spark, data_dir, "api_requests")
+    concurrently(
+        spark,
+        lambda: service.serve_new(requests, lifetime, F.col("response_json") != ""),
+        lambda: replace_table(invalid_requests(requests), output_dir, "invalid_requests"),
     )
-    _apply(cache, responder.answer(newest).select("cache_key", response_json(), "stored_at"))
-    return served.select("request_id", "cache_key", "outcome", "stored_at")
+    responses = BatchTable(spark, table_path(output_dir, "responses"), _RESPONSE_SCHEMA)
+    for batch in sorted(set(service.served.batches()) - set(responses.batches())):
+        responses.append(service.responses(batch), batch)
+    return responses.read()
 
 
 def read_fresh_responses(
@@ -148,5 +196,78 @@ def open_cache(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTabl
     return cache
 
 
-def _apply(cache: KeyedTable, changes: DataFrame) -> None:
-    cache.upsert(changes, f"{int(cache.batches()[-1]) + 1:010d}")
+def _apply(cache: KeyedTable, changes: DataFrame, label: str = "refresh") -> None:
+    cache.upsert(changes, f"{len(cache.batches()):010d}-{label}")
+
+
+class _CachedService:
+    """The cache, and the log of the requests served through it.
+
+    A batch of requests is first logged and then applied to the cache, under the batch's name. A
+    run that finds a logged batch which is not applied yet does that first.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str, responder: Responder | None
+    ):
+        self._responder = responder
+        self._cache = open_cache(spark, data_dir, output_dir)
+        self.served = BatchTable(spark, table_path(output_dir, "served_requests"), _SERVED_SCHEMA)
+
+    def serve_new(self, requests: DataFrame, lifetime: int, is_entry: Column) -> None:
+        """Serve the valid requests that are not logged yet, from the rows that are ``is_entry``."""
+        calls = list_calls(requests).where("is_valid")
+        if earlier := self.served.batches():
+            self._store_computed(earlier[-1])
+            calls = calls.join(self.served.read(earlier), "request_id", "left_anti")
+            if calls.isEmpty():
+                return
+        entries = self._cache.read().where(is_entry)
+        if self._responder is None:
+            outcomes = cache_outcomes(calls.withColumn("is_known", F.lit(False)), entries, lifetime)
+            outcomes = outcomes.replace("unknown", "unavailable", "outcome")
+        else:
+            outcomes = cache_outcomes(self._responder.recognise(calls), entries, lifetime)
+        # The name sorts just before the cache's next change, and so tells what the batch has seen.
+        batch = f"{len(self._cache.batches()):010d}"
+        self.served.append(outcomes, batch)
+        self._store_computed(batch)
+
+    def responses(self, batch: str) -> DataFrame:
+        """Return the responses of a served batch. Each body is parsed once, however often it hit."""
+        served, change = self.served.read([batch]), self._change_of(batch)
+        found = self._cache.read(batch, key_filter(served.where("was_stored"), "cache_key"))
+        entries = found.withColumn("was_stored", F.lit(True)).unionByName(
+            self._cache.changes(change).withColumn("was_stored", F.lit(False))
+        )
+        lists = cache_entries.parse_entries(spread(entries, "cache_key")).selectExpr(
+            "cache_key", "was_stored", "IF(body_id IS NULL, NULL, cached) AS cached"
+        )
+        outcome = (
+            F.when(F.expr("outcome = 'hit' AND cached IS NULL"), "error")
+            .when(F.col("outcome") == "unknown", by_endpoint(lambda one: F.lit(one.unknown_status)))
+            .otherwise(F.col("outcome"))
+        )
+        items = F.when(outcome == "unknown", F.array().cast(ANSWER_TYPE)).otherwise(F.col("cached"))
+        answered = served.join(lists, ["cache_key", "was_stored"], "left")
+        return answered.withColumns({"outcome": outcome, "items": items})
+
+    def _change_of(self, batch: str) -> str | None:
+        return next((name for name in self._cache.batches() if name.endswith(f"-{batch}")), None)
+
+    def _store_computed(self, batch: str) -> None:
+        if self._change_of(batch) is not None:
+            return
+        newest = (
+            self.served.read([batch])
+            .where("outcome = 'computed'")
+            .groupBy("cache_key", *SUBJECT, "n")
+            .agg(F.max("stored_at").alias("stored_at"))
+        )
+        if self._responder is not None:
+            entries = self._responder.answer(newest).select("*", response_json())
+        elif newest.isEmpty():
+            entries = newest.withColumn("response_json", F.lit(""))
+        else:
+            raise ModelNotLoadedError("model not loaded, and an interrupted run still needs it")
+        _apply(self._cache, entries, batch)

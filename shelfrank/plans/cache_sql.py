@@ -7,7 +7,7 @@ _CLOCK = "TIMESTAMP '2025-07-05 12:00:00'"
 _FRESH = f"""
 fresh AS (SELECT * FROM cached_responses WHERE stored_at > {_CLOCK} - INTERVAL 3600 SECONDS)"""
 
-_WELL_FORMED_LISTS = f"""{_FRESH},
+_LISTS_OF_FRESH = """
 bodies AS MATERIALIZED (
     SELECT cache_key, string_split(cache_key, ':') AS key_parts, response_json AS body FROM fresh
     WHERE regexp_full_match(cache_key, '(recommendations|similar):[+-]?[0-9]+:[+-]?[0-9]+')
@@ -26,8 +26,9 @@ lists AS MATERIALIZED (
             AND json_type(element, '$.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE')])
 )"""
 
-SERVE_THROUGH_CACHE = f"""
-WITH RECURSIVE {CALLS},
+_WELL_FORMED_LISTS = f"{_FRESH}, {_LISTS_OF_FRESH}"
+
+_PLAYED = f"""{CALLS},
 turns AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY cache_key ORDER BY requested_at, request_id) AS turn
     FROM calls WHERE is_valid
@@ -35,17 +36,47 @@ turns AS MATERIALIZED (
 played AS (
     SELECT DISTINCT cache_key, 0::BIGINT AS turn, NULL::BIGINT AS request_id,
         NULL::VARCHAR AS outcome, stored_at
-    FROM turns LEFT JOIN cached_responses USING (cache_key)
+    FROM turns LEFT JOIN fresh USING (cache_key)
     UNION ALL
     SELECT t.cache_key, t.turn, t.request_id,
         CASE WHEN requested_at < stored_at + INTERVAL 3600 SECONDS THEN 'hit'
             WHEN is_known THEN 'computed' ELSE 'unknown' END AS result,
         if(result = 'computed', requested_at, stored_at)
     FROM played p JOIN turns t ON t.cache_key = p.cache_key AND t.turn = p.turn + 1
-)
+)"""
+
+SERVE_THROUGH_CACHE = f"""
+WITH RECURSIVE fresh AS (FROM cached_responses), {_PLAYED}
 SELECT request_id, cache_key, outcome, if(outcome = 'unknown', NULL, stored_at) AS stored_at
 FROM played WHERE turn > 0"""
 
+ANSWER_REQUESTS_THROUGH_CACHE = f"""
+WITH RECURSIVE fresh AS (FROM cached_responses WHERE response_json != ''), {_PLAYED},
+{_LISTS_OF_FRESH}, {SUBJECT_RANKS},
+stored AS (
+    SELECT cache_key, [
+        {{'item_id': (element ->> 'item_id')::BIGINT, 'score': (element ->> 'score')::DOUBLE}}
+        FOR element IN elements] AS stored_items
+    FROM lists WHERE json_type(body_id) IN ('BIGINT', 'UBIGINT')
+),
+computed AS (
+    SELECT cache_key, list({{'item_id': item_id, 'score': score}} ORDER BY item_rank) AS new_items
+    FROM (SELECT DISTINCT cache_key, endpoint, subject_id, list_length FROM turns)
+    JOIN subject_ranks USING (endpoint, subject_id)
+    WHERE item_rank <= list_length GROUP BY cache_key
+),
+served AS (
+    SELECT played.*, outcome = 'hit' AND response_json IS NOT NULL AS was_stored
+    FROM played LEFT JOIN fresh USING (cache_key, stored_at) WHERE turn > 0
+)
+SELECT request_id, cache_key,
+    CASE WHEN was_stored AND stored_items IS NULL THEN 'error'
+        WHEN outcome = 'unknown' AND cache_key LIKE 'similar:%' THEN 'not_found'
+        ELSE outcome END AS outcome,
+    CASE WHEN was_stored THEN stored_items WHEN served.outcome != 'unknown' THEN new_items
+        WHEN cache_key LIKE 'recommendations:%' THEN [] END AS items
+FROM served LEFT JOIN stored USING (cache_key) LEFT JOIN computed USING (cache_key)"""
+
 READ_FRESH_RESPONSES = f"""
 WITH {_WELL_FORMED_LISTS}
 SELECT cache_key, generate_subscripts(elements, 1)::INT AS item_rank,

@@ -1,12 +1,15 @@
 """Tables, model bundles, the response cache and the shared folder."""
 
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from shelfrank.plans import cache_sql
 from shelfrank.plans.cache import (
+    answer_requests_through_cache,
     open_cache,
     read_fresh_responses,
     refresh_response_cache,
@@ -17,9 +20,9 @@ from shelfrank.plans.updating import extend_model_id_maps
 from shelfrank.schemas import Factors
 from shelfrank.sources.models import CorruptModelError, ModelNotLoadedError, ModelStore, load_model
 from shelfrank.sources.scratch import output_folder, shared_folder
-from shelfrank.sources.tables import BatchTable, KeyedTable
+from shelfrank.sources.tables import BatchTable, KeyedTable, replace_table
 from tests.failures import failing_write
-from tests.tables import assert_same_rows, at, rows_of, stored_rows, write_table
+from tests.tables import assert_same_rows, at, rows_of, run_sql, stored_rows, write_table
 
 
 def test_a_batch_is_stored_wholly_and_once(spark, output_dir):
@@ -33,6 +36,19 @@ def test_a_batch_is_stored_wholly_and_once(spark, output_dir):
     assert table.read().count() == spark.read.parquet(output_dir).count() == 2
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, output_dir):
+    old = replace_table(spark.range(3), output_dir, "numbers")
+
+    with pytest.raises(Exception, match="staged by the test"):
+        failing = spark.range(5).where("assert_true(id < 4, 'staged by the test') IS NULL")
+        replace_table(failing, output_dir, "numbers")
+    with failing_write("numbers"):
+        replace_table(spark.range(5), output_dir, "numbers")
+
+    assert_same_rows(stored_rows(output_dir, "numbers"), spark.range(3))
+    assert_same_rows(replace_table(old.where("id > 0"), output_dir, "numbers"), [(1,), (2,)])
+
+
 def test_upserts_and_deletions_hold_across_snapshots(spark, output_dir):
     table = KeyedTable(spark, output_dir, "key int, value int", ["key"], snapshot_every=2)
     state, states = {}, {}
@@ -106,6 +122,18 @@ def test_without_a_model_health_says_so_and_requests_fail(spark, odd_shop, outpu
         answer_recommendation_requests(spark, odd_shop, model_dir=output_dir)
 
 
+@pytest.mark.parametrize("vector", [[float("nan")], [float("-inf")], [None], None, "cut off"])
+def test_health_reports_a_damaged_model(spark, odd_shop, data_dir, vector):
+    write_table(data_dir, "visitor_factors", [(1, 0, [1.0])])
+    write_table(data_dir, "item_factors", [(2, 0, [1.0] if vector == "cut off" else vector)])
+    if vector == "cut off":
+        os.truncate(Path(data_dir, "item_factors.parquet"), 100)
+
+    health = answer_health_requests(spark, odd_shop, model_dir=data_dir)
+
+    assert rows_of(health.select("model_loaded").distinct()) == [(False,)]
+
+
 def test_codes_once_given_stay(spark, data_dir, output_dir):
     def extend(*visitors):
         write_table(data_dir, "raw_events", [(None, id_, None, None, None) for id_ in visitors])
@@ -154,6 +182,36 @@ def test_serving_stores_the_newest_response_of_known_ids(spark, cached_shop, out
     }
 
 
+@pytest.mark.parametrize("job", [serve_through_cache, answer_requests_through_cache])
+def test_no_request_is_served_twice(spark, odd_shop, output_dir, job):
+    with failing_write("response_cache", "batch=0000000001"):
+        job(spark, odd_shop, output_dir)
+
+    for _ in range(2):
+        expected = run_sql(odd_shop, getattr(cache_sql, job.__name__.upper()))
+        assert_same_rows(job(spark, odd_shop, output_dir), expected)
+
+
+def test_without_a_model_the_cache_still_answers(spark, cached_shop, output_dir):
+    answer_requests_through_cache(spark, cached_shop, output_dir)
+    later = [(at(minutes=90), 1, None), (at(hours=2), 1, None), (at(), None, 1), (at(), 1, 0)]
+    requests = [(10 + n, time, "recommendations", id_, None, k) for n, (time, id_, k) in enumerate(later)]
+    write_table(cached_shop, "api_requests", requests)
+
+    answers = answer_requests_through_cache(spark, cached_shop, output_dir, model_dir=output_dir)
+
+    assert sorted(rows_of(answers.drop("cache_key"))) == [
+        (0, "computed", [(5, 0.5)]),
+        (1, "computed", [(5, 0.5)]),
+        (2, "unknown", []),
+        (3, "error", None),
+        (10, "hit", [(5, 0.5)]),
+        (11, "unavailable", None),
+    ]
+    invalid = {row[0]: row[-1] for row in stored_rows(output_dir, "invalid_requests")}
+    assert invalid == {12: "missing_id", 13: "bad_n"}
+
+
 def test_warming_the_cache_twice_changes_it_once(spark, cached_shop, output_dir):
     for _ in range(2):
         refresh_response_cache(spark, cached_shop, output_dir)
