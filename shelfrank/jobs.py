@@ -17,7 +17,9 @@ from shelfrank.plans import (
     features,
     lists,
     merchandising,
+    promotion,
     registry,
+    repair,
     search,
     serving,
     topic,
@@ -33,6 +35,7 @@ _MODULES = (
     topic,
     consumer,
     event_store,
+    repair,
     features,
     aggregates,
     visits,
@@ -40,6 +43,7 @@ _MODULES = (
     merchandising,
     datasets,
     training,
+    promotion,
     search,
     updating,
     model_updates,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import event_date
 from shelfrank.functions.times import seconds, time_literal
 from shelfrank.operators.day_spans import DaySpans
-from shelfrank.operators.shuffles import lookup_table
+from shelfrank.operators.shuffles import broadcast_if_small, lookup_table
 from shelfrank.schemas import EVENT_COLUMNS
 from shelfrank.session import task_count
 
@@ -115,6 +115,15 @@ def missing_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return lacking.selectExpr(*EVENT_COLUMNS, "offered_copies - stored_copies AS inserted_copies")
 
 
+def with_offered_copies(stored: DataFrame, miscounted: DataFrame) -> DataFrame:
+    """Return the store with exactly the ``offered_copies`` of each of the ``miscounted`` events."""
+    events = miscounted.select(F.struct(*EVENT_COLUMNS).alias("event"))
+    is_miscounted = F.struct(*EVENT_COLUMNS) == F.col("event")
+    others = stored.join(broadcast_if_small(events), is_miscounted, "left_anti")
+    restored = repeat_rows(miscounted, "offered_copies")
+    return others.select(*EVENT_COLUMNS).unionByName(restored.select(*EVENT_COLUMNS))
+
+
 def repeat_rows(rows: DataFrame, copies: str, portion: int = 100_000) -> DataFrame:
     """Repeat each row as often as the positive column ``copies`` says.
 

@@ -1,7 +1,9 @@
 """Streams give the same tables however their input is batched, and wherever they are stopped."""
 
 import json
+import os
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
@@ -9,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from shelfrank.jobs import JOBS
+from shelfrank.plans.repair import repair_store_and_features
 from shelfrank.plans.topic import consumer_lag
 from shelfrank.sources.models import model_store
 from shelfrank.streaming import streams_sql
@@ -70,14 +73,48 @@ def test_every_invalid_message_is_set_aside(spark, odd_shop, output_dir, name, r
     assert_same_rows(stored_rows(output_dir, rejects), JOBS["topic_rejects"](spark, odd_shop))
 
 
-def test_batch_size_sets_the_number_of_batches(spark, data_dir, output_dir):
+@pytest.mark.parametrize("part", [None, 0], ids=["a lone file", "a folder"])
+def test_batch_size_sets_the_number_of_batches(spark, data_dir, output_dir, caplog, part):
     messages = [message(offset, at(), 1, "view", offset) for offset in range(450)]
-    write_table(data_dir, "topic_messages", messages)
+    write_table(data_dir, "topic_messages", [*messages, (0, 450, at(), None)], part)
 
-    events = consume_event_topic(spark, data_dir, output_dir, batch_size=100)
+    with caplog.at_level("INFO", "shelfrank"):
+        events = consume_event_topic(spark, data_dir, output_dir, batch_size=100)
 
     assert events.count() == 450
     assert len(list(Path(output_dir, "raw_events.parquet").glob("batch=*"))) == 5
+    assert caplog.messages[-1].endswith("in all {'processed': 451, 'saved': 450}")
+
+
+def test_a_restart_with_another_batch_size_repeats_nothing(spark, data_dir, output_dir):
+    write_table(data_dir, "topic_messages", [message(n, at(), 1, "view", n) for n in range(9)], 0)
+    with failing_write("raw_events", "-000000000004"):
+        consume_event_topic(spark, data_dir, output_dir, batch_size=4)
+
+    events = consume_event_topic(spark, data_dir, output_dir)
+
+    assert sorted(row.item_id for row in events.collect()) == list(range(9))
+
+
+def test_a_file_is_read_however_old_it_is(spark, data_dir, output_dir):
+    write_table(data_dir, "topic_messages", [message(0, at(), 1, "view", 1)], part=0)
+    consume_event_topic(spark, data_dir, output_dir)
+    write_table(data_dir, "topic_messages", [message(1, at(), 2, "view", 1)], part=1)
+    os.utime(Path(data_dir, "topic_messages.parquet", "part-1.parquet"), (0, 0))
+
+    assert consume_event_topic(spark, data_dir, output_dir).count() == 2
+
+
+def test_a_lone_file_may_grow_but_not_shrink(spark, data_dir, output_dir):
+    def consume(*offsets):
+        write_table(data_dir, "topic_messages", [message(n, at(), 1, "view", 1) for n in offsets])
+        events = consume_event_topic(spark, data_dir, output_dir)
+        return sorted(row.offset_no for row in events.collect())
+
+    assert consume(0, 1) == [0, 1]
+    assert consume(*range(6)) == list(range(6))
+    with pytest.raises(ValueError, match="has lost rows"):
+        consume(5, 6)
 
 
 def wait_for_batches(running, output_dir, count):
@@ -178,3 +215,49 @@ def test_model_updates_solve_the_touched_ids_and_serving_follows(spark, data_dir
     assert_same_rows(result.select("entity_id", "entity_code"), codes)
     answers = stream_request_answers(spark, data_dir, model_dir=model_store(spark, output_dir).path)
     assert_same_rows(answers.select("item_id", "score"), dense.ranking(visitors[3], items))
+
+
+def test_model_updates_lose_nothing_beside_the_consumer(spark, data_dir, output_dir):
+    write_table(data_dir, "visitor_factors", [(n, n, [1.0, n / 8]) for n in range(50)])
+    write_table(data_dir, "item_factors", [(n, n, [n / 4, 1.0]) for n in range(50)])
+    visitors, items = (dense.stored_vectors(data_dir, side) for side in ("visitor", "item"))
+    view, purchase = (at(), 1, "view", 10, None), (at(), 77, "transaction", 11, None)
+    store, sent = model_store(spark, output_dir), []
+
+    for part, arriving in enumerate([[view], [view, view, purchase], [purchase], [view]]):
+        messages = [message(len(sent) + n, *event[:4]) for n, event in enumerate(arriving)]
+        write_table(data_dir, "topic_messages", messages, part)
+        consume_event_topic(spark, data_dir, data_dir)
+        result = stream_model_updates(spark, data_dir, output_dir, whole_every=3)
+
+        scores = dense.scores_of(sent := sent + arriving)
+        if part > 0:
+            visitors |= {e[1]: dense.solve_side(scores, items)[e[1]] for e in arriving}
+            items |= {e[3]: dense.solve_side(dense.flipped(scores), visitors)[e[3]] for e in arriving}
+        for actual, wanted in zip(dense.vectors_by_entity(result), (visitors, items)):
+            dense.assert_same_vectors(actual, wanted)
+        assert len(stored_rows(store.load().path, "visitor_factors")) == [50, 2, 1, 51][part]
+
+    history = Counter()
+    for visitor, item, score in stored_rows(output_dir, "score_history"):
+        history[visitor, item] += score
+    assert history == scores
+
+
+@pytest.mark.parametrize("failing", ["raw_events.parquet", "item_features", "batch=repair"])
+def test_the_consumer_goes_on_behind_a_repair(spark, data_dir, output_dir, failing):
+    lost, doubled, old, later = ((at(), visitor, "view", 9, None) for visitor in range(4))
+    write_table(data_dir, "raw_events", [doubled] * 3 + [old] * 2)
+    write_table(data_dir, "offset_commits", [("event_processor_v1", 0, 1, at())])
+    messages = [message(offset, *event[:4]) for offset, event in enumerate([lost, doubled, lost])]
+    write_table(data_dir, "topic_messages", [*messages, (0, 3, at(), None)], part=0)
+    with failing_write(failing):
+        repair_store_and_features(spark, data_dir, output_dir)
+
+    features = repair_store_and_features(spark, data_dir, output_dir)
+
+    assert rows_of(features.where("entity = 'item'")) == [("item", 9, 5, 0, 0, 3, 0.0, 2, 2)]
+    write_table(data_dir, "topic_messages", [message(4, *later[:4])], part=1)
+    stored = [lost, lost, doubled, old, old, later]
+    assert_same_rows(resume_consumer_group(spark, data_dir, output_dir), stored)
+    assert len(stored_rows(output_dir, "repair_rejects")) == 1

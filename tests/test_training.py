@@ -1,21 +1,25 @@
 """Training jobs: the quality they reach, and what they save and log."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
 from shelfrank.operators.als import AlsSettings
 from shelfrank.operators.evaluation import Holdout, model_hits, precision_at_k
+from shelfrank.operators.explanations import explain_lists
 from shelfrank.operators.splits import NoEventsError
-from shelfrank.plans import training, updating
+from shelfrank.plans import search, training, updating
 from shelfrank.plans.datasets import prepare_train_test
 from shelfrank.plans.datasets_sql import EXACT_TRAIN_TEST_PAIRS
 from shelfrank.plans.end_to_end import event_log_to_recommendations
 from shelfrank.plans.evaluation import precision_at_10
 from shelfrank.plans.evaluation_sql import PRECISION_AT_10
-from shelfrank.plans.lists import recommend_for_new_visitors
+from shelfrank.plans.lists import explain_recommendations, recommend_for_new_visitors
+from shelfrank.plans.lists_sql import TOP_ITEMS_FOR_ALL_VISITORS
+from shelfrank.plans.promotion import retrain_and_promote
 from shelfrank.plans.registry import best_run_per_sweep
 from shelfrank.plans.search import search_model_settings
 from shelfrank.schemas import Factors
@@ -74,6 +78,13 @@ def test_splitting_takes_weights_and_share(spark, data_dir):
     assert_same_rows(result, [("train", 1, 2, 30, at(hours=1)), ("test", 1, 2, 10, at(hours=1))])
 
 
+def test_splitting_shows_five_rows(spark, odd_shop, caplog):
+    with caplog.at_level("INFO", "shelfrank"):
+        prepare_train_test(spark, odd_shop)
+
+    assert sum(message.startswith("input row: {'event_time'") for message in caplog.messages) == 5
+
+
 @pytest.mark.parametrize("error", [0, 0.01])
 def test_splitting_nothing_is_an_error(spark, data_dir, error):
     write_table(data_dir, "raw_events", [(None, 1, "view", 2, None)])
@@ -102,6 +113,73 @@ def test_the_grid_logs_every_run_once_and_publishes_the_first_best(spark, medium
     assert_same_rows([tuple(served)], run_sql(store.open().path, PRECISION_AT_10))
 
 
+def test_the_standard_grid_beats_popularity_and_is_compared_fairly(spark, medium_shop, output_dir):
+    compared = {row[0]: row for row in retrain_and_promote(spark, medium_shop, output_dir).collect()}
+
+    runs = sorted(training.train_model_grid(spark, medium_shop, output_dir).collect())
+    assert [run[1:4] for run in runs] == [(50, 0.01, 20), (100, 0.05, 30), (150, 0.1, 50)]
+    train, test = exact_periods(medium_shop)
+    assert compared["candidate"].hits > count_hits(popular_lists(train, hide_seen=True), test)
+    seen, targets = {row[:2] for row in train}, Counter(row[0] for row in test)
+    folders = {"deployed": medium_shop, "candidate": model_store(spark, output_dir).open().path}
+    for name, folder in folders.items():
+        visitors, items = (dense.stored_vectors(folder, side) for side in ("visitor", "item"))
+        ids, matrix = map(np.array, zip(*sorted(items.items())))
+        lists = [
+            (visitor, None, item)
+            for visitor in targets.keys() & visitors.keys()
+            for ranked in [ids[np.argsort(-(matrix * visitors[visitor]).sum(axis=1), kind="stable")]]
+            for item in [item for item in ranked.tolist() if (visitor, item) not in seen][:10]
+        ]
+        covered = sum(row[0] in visitors and row[1] in items for row in test)
+        possible = sum(min(10, count) for count in targets.values())
+        assert compared[name][1:4] == (covered, count_hits(lists, test), possible)
+    wins = compared["candidate"].hits > compared["deployed"].hits
+    assert (compared["candidate"].is_served, compared["deployed"].is_served) == (wins, not wins)
+
+
+def test_only_a_better_model_is_promoted(spark, medium_shop, data_dir, output_dir):
+    """The folder with the prepared scores and a poor model holds no events."""
+    prepare_train_test(spark, medium_shop, data_dir, weights={"view": 3, "transaction": 9})
+    write_table(data_dir, "visitor_factors", [(1, 0, [1.0])])
+    write_table(data_dir, "item_factors", [(1, 0, [1.0])])
+    store = model_store(spark, output_dir)
+
+    def served_after(grid):
+        compared = retrain_and_promote(spark, data_dir, output_dir, prepared_dir=data_dir, grid=grid)
+        return rows_of(compared.where("is_served").select("model_name"))
+
+    with failing_write("published-00000002"):
+        served_after([QUICK])
+    assert store.published_version().startswith("deployed")
+    assert served_after([QUICK]) == served_after([QUICK]) == [("candidate",)]
+    promoted = store.published_version()
+    assert served_after(QUICK_GRID[:1]) == [("deployed",)]
+    training.train_model_grid(spark, data_dir, output_dir, prepared_dir=data_dir, grid=[QUICK])
+    assert store.published_version() == promoted
+
+
+@pytest.mark.parametrize(("shop", "slice_items"), [("small_shop", 20_000), ("odd_shop", 5)])
+def test_explanations_match_dense_algebra(spark, monkeypatch, request, shop, slice_items):
+    folder, sliced = request.getfixturevalue(shop), partial(explain_lists, items_per_slice=slice_items)
+    monkeypatch.setattr("shelfrank.plans.lists.explain_lists", sliced)
+
+    rows = rows_of(explain_recommendations(spark, folder))
+
+    listed = rows_of(run_sql(folder, TOP_ITEMS_FOR_ALL_VISITORS))
+    assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in listed)
+    scores = dense.scores_of(stored_rows(folder, "raw_events"))
+    items = dict(sorted(dense.stored_vectors(folder, "item").items()))
+    matrix = np.array(list(items.values()))
+    for visitor, _, item, *explanation in rows:
+        own = np.array([scores[visitor, other] for other in items])
+        system = 0.01 * np.eye(matrix.shape[1]) + (matrix.T * np.maximum(own, 1)) @ matrix
+        amounts = own * (matrix @ np.linalg.solve(system, items[item]))
+        best = np.where(own > 0, amounts.round(9), -np.inf).argmax()
+        expected = [list(items)[best], amounts[best], amounts.sum()] if own.any() else [None] * 3
+        assert explanation == pytest.approx(expected, abs=1e-9)
+
+
 def test_without_a_winner_nothing_is_published_or_recommended(spark, data_dir, output_dir):
     lines = [HEADER, *(f"{number}000,{number},view,{number}," for number in range(1, 6))]
     write_table(data_dir, "event_log_lines", [("a", *line) for line in enumerate(lines, start=1)])
@@ -161,6 +239,18 @@ def test_retrained_neighbours_share_visitors(spark, data_dir, output_dir):
     assert list(versions) == model_store(spark, output_dir).versions()
 
 
+def test_neighbours_of_the_standard_model_overlap_more_than_other_items(spark, medium_shop):
+    lists = rows_of(training.retrain_similar_items(spark, medium_shop))
+
+    pairs = np.array(list(dense.scores_of(stored_rows(medium_shop, "raw_events"))))
+    (_, rows), (items, columns) = (np.unique(side, return_inverse=True) for side in pairs.T)
+    touched = np.zeros((rows.max() + 1, len(items)))
+    touched[rows, columns] = 1
+    overlaps = (touched.T @ touched) / np.sqrt(np.outer(touched.sum(axis=0), touched.sum(axis=0)))
+    listed = items.searchsorted([(row[0], row[2]) for row in lists if row[0] != row[2]])
+    assert overlaps[tuple(listed.T)].mean() > overlaps[~np.eye(len(items), dtype=bool)].mean()
+
+
 def test_the_model_wins_every_backtest_period(spark, medium_shop, output_dir):
     result = training.backtest_factor_model(spark, medium_shop, output_dir, settings=QUICK)
 
@@ -182,12 +272,21 @@ def test_the_search_refits_its_best_trial(spark, odd_shop, output_dir):
 
     validated = trials.where("judged_on = 'validation'").collect()
     (final,) = trials.where("judged_on = 'test'").collect()
-    assert sorted(trial.iterations for trial in validated) == [1, 1, 1, 1, 3, 3]
+    assert sorted(trial.iterations for trial in validated) == [1, 1, 1, 1, 3, 3, 9]
     highest = max(trial.precision_10 for trial in validated)
     assert final[2:8] in [trial[2:8] for trial in validated if trial.precision_10 == highest]
     assert final.is_published and model_store(spark, output_dir).published_version() == final.run_id
 
 
+def test_the_standard_search_tries_every_choice_and_long_training(spark, small_shop):
+    trials = search_model_settings(spark, small_shop).collect()
+
+    assert {trial.factors for trial in trials} == set(search.FACTOR_CHOICES)
+    assert {trial.regularization for trial in trials} == set(search.REGULARIZATION_CHOICES)
+    assert len({trial.view_weight for trial in trials}) == len(search.WEIGHT_CHOICES)
+    assert max(trial.iterations for trial in trials) >= 50
+
+
 @pytest.mark.parametrize("shop", ["small_shop", "odd_shop"])
 def test_continued_training_goes_on_after_a_stop(spark, request, shop, output_dir, caplog):
     folder = request.getfixturevalue(shop)
