@@ -19,6 +19,8 @@ COMMON_WORDS = 128
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 _MIN_RISK_RATIO = 3
+# Several forms of a stem in one text are evidence, but one long text must not decide alone.
+_MAX_VOTES_PER_TEXT = 3
 
 
 class Spelling(NamedTuple):
@@ -82,7 +84,7 @@ class _Usage:
     """Which example texts use which distinct words."""
 
     def __init__(self, words: Words, labels: np.ndarray):
-        uses = _sorted_distinct(words.codes.astype(np.int64) << 32 | words.owners())
+        uses = _sorted_thinned(words.codes.astype(np.int64) << 32 | words.owners(), 1)
         self._texts, self._labels = uses & 0xFFFFFFFF, labels
         self.texts_per_word = np.bincount(uses >> 32, minlength=len(words.distinct))
         self._positives_per_word = np.bincount(uses >> 32, labels[self._texts], len(words.distinct))
@@ -96,10 +98,9 @@ class _Usage:
         is_likely = (positives >= 2) & (self._risks(positives, uses) >= np.log(_MIN_RISK_RATIO))
         words, entries = words[is_likely[entries]], entries[is_likely[entries]].astype(np.int64)
 
-        # So far a text has counted once for each of its words with the entry; now it counts once.
         sizes = self.texts_per_word[words]
         texts = self._texts[expand_ranges(offsets_of(self.texts_per_word)[words], sizes)]
-        pairs = _sorted_distinct(np.repeat(entries, sizes) << 32 | texts)
+        pairs = _sorted_thinned(np.repeat(entries, sizes) << 32 | texts, _MAX_VOTES_PER_TEXT)
         entries, rows, counts = np.unique(pairs >> 32, return_inverse=True, return_counts=True)
         positives = np.bincount(rows, self._labels[pairs & 0xFFFFFFFF], len(entries))
         evidence = sum(
@@ -135,6 +136,7 @@ def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[fits], next_eight[fits] & np.uint64((1 << 8 * size) - 1)
 
 
-def _sorted_distinct(values: np.ndarray) -> np.ndarray:
+def _sorted_thinned(values: np.ndarray, most: int) -> np.ndarray:
+    """Sort values that are not negative, and keep each at ``most`` so many times."""
     values = np.sort(values)
-    return values[np.diff(values, prepend=-1) != 0]
+    return values[values != np.append(np.full(most, -1), values)[: len(values)]]
