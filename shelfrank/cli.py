@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from threading import Thread
 from types import UnionType
@@ -15,7 +15,7 @@ from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 
-from shelfrank.jobs import JOBS
+from shelfrank.jobs import JOBS, Job
 from shelfrank.operators.als import AlsSettings
 from shelfrank.session import start_session
 from shelfrank.streaming.runner import stop_streams
@@ -32,11 +32,11 @@ _READERS: dict[Any, Callable[[str], Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """Derive the subcommands and their options from the jobs' signatures."""
-    parser = argparse.ArgumentParser(prog="shelfrank", description="Run a recommendation job.")
+    parser = argparse.ArgumentParser(prog="shelfrank", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for setting in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
@@ -45,16 +45,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job and show or save its result. Any failure ends the process with an error."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(jobs).parse_args(arguments))
     name, result_path = settings.pop("job"), settings.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     spark = start_session(f"shelfrank {name}")
     if settings.get("poll_seconds") is not None:
         _stop_streams_on_signals(spark)
-    result = JOBS[name](spark, **settings)
+    result = jobs[name](spark, **settings)
     if result_path is None:
         result.show(truncate=80)
     else:

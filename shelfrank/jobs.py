@@ -56,7 +56,7 @@ _MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     """Find the public functions that take ``(spark, data_dir, ...)`` and return a DataFrame."""
     return {
         name: function
@@ -69,4 +69,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS = {name: job for module in _MODULES for name, job in jobs_of(module).items()}

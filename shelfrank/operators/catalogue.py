@@ -161,7 +161,7 @@ class Catalogue:
         return lists if self._shard_count <= 1 else materialize(lists)
 
     def _route_by_bar(self, barred: DataFrame) -> DataFrame:
-        """Repeat each query for the shards that can reach its ``bar``, but for its own ``shard``."""
+        """Repeat each query for the shards besides its own that can reach its ``bar``."""
         if self._cones is not None:
             shards = self._cones.within_reach()
         else:

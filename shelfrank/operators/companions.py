@@ -71,8 +71,8 @@ class _LargeOrders:
     a family's ``depth`` lowest ids stand for all of it.
 
     The families are cut into stripes. A task counts the shared orders of two stripes in one matrix,
-    a tile, and reports only each family's ``depth`` best. No tile is made for the sake of a family's
-    largest order alone, since all whom it meets only there tie, and the lowest ids win.
+    a tile, and reports only each family's ``depth`` best. No tile is made for a family's largest
+    order alone, since all whom it meets only there tie, and the lowest ids win.
     """
 
     def __init__(self, lines: DataFrame, depth: int):
@@ -140,7 +140,8 @@ class _LargeOrders:
         met = met.agg(F.max("shared_orders").alias("shared_orders"))
         lowest = top_per_group(self._members, ["family"], ["item_id"], self._depth, "rank")
         items = lowest.selectExpr("family AS other_family", "item_id AS other_item_id")
-        return self._best(self._best(met, "other_family").join(items, "other_family"), "other_item_id")
+        candidates = self._best(met, "other_family").join(items, "other_family")
+        return self._best(candidates, "other_item_id")
 
     def _best(self, counts: DataFrame, other: str) -> DataFrame:
         order = [F.desc("shared_orders"), other]

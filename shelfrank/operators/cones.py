@@ -46,7 +46,8 @@ class Cones:
         for cone, members in ordered.groupBy("cone").count().collect():
             sizes[cone] = members
         shard_counts = -(-sizes // shard_rows)
-        first_place, first_shard = (F.get(F.lit(n.cumsum() - n), "cone") for n in (sizes, shard_counts))
+        first_place = F.get(F.lit(sizes.cumsum() - sizes), "cone")
+        first_shard = F.get(F.lit(shard_counts.cumsum() - shard_counts), "cone")
         shard = first_shard + F.floor((F.col("place") - first_place) / shard_rows)
         self.placed = ordered.withColumn("shard", shard.cast("int"))
         self.shard_count = int(shard_counts.sum())

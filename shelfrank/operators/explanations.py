@@ -31,6 +31,7 @@ from shelfrank.sources.scratch import scratch_table
 ITEMS_PER_SLICE = 20_000
 
 _LISTED = ["visitor_id", "item_rank"]
+_SLICE = ["visitor_id", "slice"]
 _FOUND = {
     "visitor_id": "bigint",
     "item_rank": "int",
@@ -58,15 +59,15 @@ def explain_lists(
         lambda: scratch_table(known_pairs(scores.where("score > 0"), *model)),
         lambda: gram_matrix(vectors),
     )
-    sizes = history.groupBy("visitor_id").agg(F.ceil(F.count("*") / items_per_slice).alias("slices"))
-    hot = lookup_table(sizes.where("slices > 1"))
+    slices = F.ceil(F.count("*") / items_per_slice).alias("slices")
+    hot = lookup_table(history.groupBy("visitor_id").agg(slices).where("slices > 1"))
 
     def in_slices(how: str) -> DataFrame:
         own_slice = F.expr("pmod(xxhash64(item_id), coalesce(slices, 1))")
         placed = history.join(hot, "visitor_id", how).withColumn("slice", own_slice)
-        dealt = placed.join(vectors, "item_id").repartition(task_count(spark), "visitor_id", "slice")
+        dealt = placed.join(vectors, "item_id").repartition(task_count(spark), *_SLICE)
         gathered = F.expr("collect_list((item_id, score, factors)) AS history")
-        return dealt.groupBy("visitor_id", "slice").agg(gathered)
+        return dealt.groupBy(*_SLICE).agg(gathered)
 
     parts = in_slices("inner").mapInArrow(_weigh_slices, "visitor_id bigint, surplus binary")
     surpluses = parts.groupBy("visitor_id").applyInArrow(_add_surpluses, parts.schema)

@@ -40,7 +40,7 @@ def unmapped_ids(events: DataFrame, stored: DataFrame, entity: Entity) -> DataFr
 
 
 def overlay_rows(stored: DataFrame, changed: DataFrame, entity: Entity) -> DataFrame:
-    """Return the ``changed`` rows and the other ``stored`` ones, which few changes do not shuffle."""
+    """Return the ``changed`` rows and the other ``stored`` ones. Few changes cost no shuffle."""
     others = stored.join(broadcast_if_small(changed.select(entity.id)), entity.id, "left_anti")
     return others.unionByName(changed)
 

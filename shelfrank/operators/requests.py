@@ -58,7 +58,8 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
         .when(by_endpoint(lambda endpoint: F.col(endpoint.subject.id)).isNull(), "missing_id")
         .when(F.col("n") <= 0, "bad_n")
     )
-    return requests.withColumn("reason", reason).where("endpoint != 'health' AND reason IS NOT NULL")
+    judged = requests.where("endpoint != 'health'").withColumn("reason", reason)
+    return judged.where("reason IS NOT NULL")
 
 
 class Responder:

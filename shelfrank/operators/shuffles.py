@@ -33,7 +33,8 @@ def key_filter(arrived: DataFrame, *keys: str) -> Callable[[DataFrame], DataFram
     With few enough keys, the rows of a long history are thinned out where they are read, so what a
     batch shuffles follows the batch.
     """
-    wanted = lookup_table(arrived.selectExpr(*(f"{key} AS wanted_{key}" for key in keys)).distinct())
+    renamed = arrived.selectExpr(*(f"{key} AS wanted_{key}" for key in keys))
+    wanted = lookup_table(renamed.distinct())
     matches = F.expr(" AND ".join(f"{key} <=> wanted_{key}" for key in keys))
     return lambda rows: rows.join(wanted, matches, "left_semi")
 

@@ -234,7 +234,7 @@ class _CachedService:
         self._store_computed(batch)
 
     def responses(self, batch: str) -> DataFrame:
-        """Return the responses of a served batch. Each body is parsed once, however often it hit."""
+        """Return the responses of a served batch. A body is parsed once, however often it hit."""
         served, change = self.served.read([batch]), self._change_of(batch)
         found = self._cache.read(batch, key_filter(served.where("was_stored"), "cache_key"))
         entries = found.withColumn("was_stored", F.lit(True)).unionByName(

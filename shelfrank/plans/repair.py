@@ -47,7 +47,7 @@ def repair_store_and_features(
     output_dir = output_folder(spark, output_dir)
     decoded = decode_messages(open_topic(spark, data_dir, topic).read())
     # The topic is read once, so that the positions belong to the messages that were repaired.
-    decoded = scratch_table(decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)")))
+    decoded = scratch_table(decoded.withColumn("payload", F.expr("nvl2(reason, payload, NULL)")))
 
     def events_in(folder: str) -> DataFrame:
         return spark.read.schema(EVENT_SCHEMA).parquet(table_path(folder, table))

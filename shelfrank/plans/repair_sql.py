@@ -6,7 +6,8 @@ REPAIR_STORE_AND_FEATURES = f"""
 WITH {TOPIC_EVENTS},
 offered AS MATERIALIZED (SELECT {EVENT_FIELDS} FROM topic_events),
 repaired AS MATERIALIZED (
-    FROM offered UNION ALL FROM raw_events ANTI JOIN offered ON raw_events IS NOT DISTINCT FROM offered
+    FROM offered UNION ALL
+    FROM raw_events ANTI JOIN offered ON raw_events IS NOT DISTINCT FROM offered
 ),
 changes AS (
     SELECT *, true AS is_inserted FROM (FROM repaired EXCEPT ALL FROM raw_events)

@@ -97,7 +97,7 @@ class StoredModel:
         if not rows == ids == codes:
             raise CorruptModelError(f"{entity.name} ids or codes repeat in {self.path}")
         if finite != rows:
-            raise CorruptModelError(f"{entity.name} vectors are missing or not finite in {self.path}")
+            raise CorruptModelError(f"{entity.name} vectors are null or not finite in {self.path}")
         return set(lengths) if rows else set()
 
 

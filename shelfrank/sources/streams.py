@@ -48,7 +48,8 @@ def stream_parquet(
         files = math.ceil(rows / segment_rows)
     files_per_batch = min(max(round(batch_rows * files / rows), 1), MAX_BATCH_FILES)
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.options(**options).parquet(path)
 
 
 def _read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:

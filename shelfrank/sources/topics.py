@@ -86,7 +86,7 @@ class KafkaTopic:
         return messages if offsets is None else pending_messages(messages, offsets)
 
     def subscription(self, offsets: DataFrame | None = None) -> dict[str, str]:
-        """Return the options of Spark's Kafka source. ``offsets`` has a row per partition at most."""
+        """Return the options of Spark's Kafka source. ``offsets`` has one row per partition."""
         start = "earliest"
         if offsets is not None:
             committed = dict(offsets.select("partition_no", "committed_offset").collect())

@@ -30,14 +30,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_data(name):
+    """Return the folder of a sample data set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -51,7 +51,9 @@ def test_a_merge_touches_only_the_ids_of_its_events(spark, output_dir):
 
 
 def test_a_small_batch_shuffles_only_the_stored_rows_of_its_own_keys(spark, output_dir):
-    events = spark.range(50_000).selectExpr("id AS visitor_id", "id AS item_id", "'view' AS event_type")
+    events = spark.range(50_000).selectExpr(
+        "id AS visitor_id", "id AS item_id", "'view' AS event_type"
+    )
     store = FeatureStore(spark, output_dir)
     store.merge(events, "a")
     store.merge(events.where("visitor_id % 2 = 0"), "b")

@@ -74,7 +74,7 @@ def test_overlapping_large_orders_shuffle_lists_and_not_pairs(spark):
 
     shared = holds.astype(int) @ holds.T * (1 - np.eye(2000, dtype=int))
     best = np.argsort(-shared, axis=1, kind="stable")[:, :10]
-    expected = [(item, n + 1, other, shared[item, other]) for (item, n), other in np.ndenumerate(best)]
+    expected = [(one, n + 1, other, shared[one, other]) for (one, n), other in np.ndenumerate(best)]
     assert sorted(row[:4] for row in found) == expected
     items, depth, tiles = 2000, 11, 4
     assert moved.rows < 4 * items * depth * tiles < items**2 / 10

@@ -5,13 +5,14 @@ import pkgutil
 
 import pytest
 
-import shelfrank
+from shelfrank import plans, streaming
 from shelfrank.jobs import JOBS
 from tests.tables import SCHEMAS, assert_same_rows, run_sql, write_table
 
 SQL_BY_JOB = {
     name.lower(): sql
-    for module in pkgutil.walk_packages(shelfrank.__path__, "shelfrank.")
+    for package in (plans, streaming)
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     if module.name.endswith("_sql")
     for name, sql in vars(importlib.import_module(module.name)).items()
     if name.lower() in JOBS

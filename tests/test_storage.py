@@ -194,8 +194,12 @@ def test_no_request_is_served_twice(spark, odd_shop, output_dir, job):
 
 def test_without_a_model_the_cache_still_answers(spark, cached_shop, output_dir):
     answer_requests_through_cache(spark, cached_shop, output_dir)
-    later = [(at(minutes=90), 1, None), (at(hours=2), 1, None), (at(), None, 1), (at(), 1, 0)]
-    requests = [(10 + n, time, "recommendations", id_, None, k) for n, (time, id_, k) in enumerate(later)]
+    requests = [
+        (10, at(minutes=90), "recommendations", 1, None, None),
+        (11, at(hours=2), "recommendations", 1, None, None),
+        (12, at(), "recommendations", None, 5, 1),
+        (13, at(), "recommendations", 1, None, 0),
+    ]
     write_table(cached_shop, "api_requests", requests)
 
     answers = answer_requests_through_cache(spark, cached_shop, output_dir, model_dir=output_dir)

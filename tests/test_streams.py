@@ -232,8 +232,10 @@ def test_model_updates_lose_nothing_beside_the_consumer(spark, data_dir, output_
 
         scores = dense.scores_of(sent := sent + arriving)
         if part > 0:
-            visitors |= {e[1]: dense.solve_side(scores, items)[e[1]] for e in arriving}
-            items |= {e[3]: dense.solve_side(dense.flipped(scores), visitors)[e[3]] for e in arriving}
+            solved = dense.solve_side(scores, items)
+            visitors |= {event[1]: solved[event[1]] for event in arriving}
+            solved = dense.solve_side(dense.flipped(scores), visitors)
+            items |= {event[3]: solved[event[3]] for event in arriving}
         for actual, wanted in zip(dense.vectors_by_entity(result), (visitors, items)):
             dense.assert_same_vectors(actual, wanted)
         assert len(stored_rows(store.load().path, "visitor_factors")) == [50, 2, 1, 51][part]

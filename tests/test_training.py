@@ -114,8 +114,9 @@ def test_the_grid_logs_every_run_once_and_publishes_the_first_best(spark, medium
 
 
 def test_the_standard_grid_beats_popularity_and_is_compared_fairly(spark, medium_shop, output_dir):
-    compared = {row[0]: row for row in retrain_and_promote(spark, medium_shop, output_dir).collect()}
+    result = retrain_and_promote(spark, medium_shop, output_dir)
 
+    compared = {row.model_name: row for row in result.collect()}
     runs = sorted(training.train_model_grid(spark, medium_shop, output_dir).collect())
     assert [run[1:4] for run in runs] == [(50, 0.01, 20), (100, 0.05, 30), (150, 0.1, 50)]
     train, test = exact_periods(medium_shop)
@@ -125,12 +126,10 @@ def test_the_standard_grid_beats_popularity_and_is_compared_fairly(spark, medium
     for name, folder in folders.items():
         visitors, items = (dense.stored_vectors(folder, side) for side in ("visitor", "item"))
         ids, matrix = map(np.array, zip(*sorted(items.items())))
-        lists = [
-            (visitor, None, item)
-            for visitor in targets.keys() & visitors.keys()
-            for ranked in [ids[np.argsort(-(matrix * visitors[visitor]).sum(axis=1), kind="stable")]]
-            for item in [item for item in ranked.tolist() if (visitor, item) not in seen][:10]
-        ]
+        lists = []
+        for visitor in targets.keys() & visitors.keys():
+            ranked = ids[np.argsort(-(matrix * visitors[visitor]).sum(axis=1), kind="stable")]
+            lists += [(visitor, None, item) for item in ranked if (visitor, item) not in seen][:10]
         covered = sum(row[0] in visitors and row[1] in items for row in test)
         possible = sum(min(10, count) for count in targets.values())
         assert compared[name][1:4] == (covered, count_hits(lists, test), possible)
@@ -146,8 +145,8 @@ def test_only_a_better_model_is_promoted(spark, medium_shop, data_dir, output_di
     store = model_store(spark, output_dir)
 
     def served_after(grid):
-        compared = retrain_and_promote(spark, data_dir, output_dir, prepared_dir=data_dir, grid=grid)
-        return rows_of(compared.where("is_served").select("model_name"))
+        result = retrain_and_promote(spark, data_dir, output_dir, prepared_dir=data_dir, grid=grid)
+        return rows_of(result.where("is_served").select("model_name"))
 
     with failing_write("published-00000002"):
         served_after([QUICK])
@@ -161,7 +160,8 @@ def test_only_a_better_model_is_promoted(spark, medium_shop, data_dir, output_di
 
 @pytest.mark.parametrize(("shop", "slice_items"), [("small_shop", 20_000), ("odd_shop", 5)])
 def test_explanations_match_dense_algebra(spark, monkeypatch, request, shop, slice_items):
-    folder, sliced = request.getfixturevalue(shop), partial(explain_lists, items_per_slice=slice_items)
+    folder = request.getfixturevalue(shop)
+    sliced = partial(explain_lists, items_per_slice=slice_items)
     monkeypatch.setattr("shelfrank.plans.lists.explain_lists", sliced)
 
     rows = rows_of(explain_recommendations(spark, folder))
