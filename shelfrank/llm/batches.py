@@ -76,7 +76,8 @@ def with_computed_from(
 
     ``findings`` names documents by ``doc_id`` and ``tag``. This is the only shuffle of the texts.
     """
-    name = max(docs.columns, key=len).replace("`", "_").replace(".", "_") + "_findings"
+    # A name that is longer than all others cannot clash with one.
+    name = "findings" + "_" * max(map(len, docs.columns))
     lists = findings.groupBy("doc_id", "tag").agg(F.collect_list("finding").alias("values"))
     packed = lists.select(F.struct("*").alias(name))
     # Spark sorts both sides of a merge join, and would spill the texts to do so.

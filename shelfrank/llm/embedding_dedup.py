@@ -130,7 +130,8 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 def _fit_index(
     nodes: DataFrame, threshold: float, target_recall: float, sample_rows: int, cell_rows: int
 ) -> MultiIndex | None:
-    largest, width = nodes.groupBy("space").count().agg(F.max("count"), F.max("space.length")).first()
+    spaces = nodes.groupBy("space").count()
+    largest, width = spaces.agg(F.max("count"), F.max("space.length")).first()
     if largest is None:
         return None
     sample = nodes.orderBy("fingerprint", "id").limit(sample_rows).select("embedding").toArrow()
@@ -159,7 +160,9 @@ def _with_cells(nodes: DataFrame, index: MultiIndex) -> DataFrame:
 
 def _links_in_cores(indexed: DataFrame, store: Store) -> DataFrame:
     members = indexed.where("core >= 0")
-    cores = members.groupBy("space", "core").agg(F.min("id").alias("root"), F.sum("copies").alias("n"))
+    cores = members.groupBy("space", "core").agg(
+        F.min("id").alias("root"), F.sum("copies").alias("n")
+    )
     joined = members.join(broadcast_if_small(store(cores)), ["space", "core"])
     return joined.select("node", "id", "root", F.col("n") - F.col("copies"))
 

@@ -118,7 +118,7 @@ class DiskQueue:
         self._unsorted, self._unsorted_count = [], 0
         cuts = tuples[0].searchsorted(self._bounds)
         filled = np.flatnonzero(cuts[1:] > cuts[:-1])
-        for bucket, first, last in zip(*map(np.ndarray.tolist, [filled, cuts[filled], cuts[filled + 1]])):
+        for bucket, first, last in np.transpose([filled, cuts[filled], cuts[filled + 1]]).tolist():
             self._buckets[bucket].append(self._stored(tuples[:, first:last]))
 
     def _stored(self, chunk: np.ndarray) -> np.ndarray | tuple[int, int]:

@@ -84,7 +84,8 @@ def remove_repeated_lines(docs: DataFrame, **settings: object) -> DataFrame:
     changed = {"text": F.col("kept_text")}
     if "n_chars" in docs.columns:
         length = F.length("kept_text").try_cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(F.col("others.n_chars"))
+        was_cut = F.col("n_removed") > 0
+        changed["n_chars"] = F.when(was_cut, length).otherwise(F.col("others.n_chars"))
     columns = [changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
     return found.select(*columns)
 

@@ -78,7 +78,8 @@ def plan_mixture(
     is_sampled = F.col("size_so_far") - F.col("size") / 2 < remainder
     copies = F.when(F.col("size") > 0, epochs + is_sampled.cast("long")).otherwise(0)
     described = ["doc_id", "tag", "source", "size", "source_size", "target"]
-    return summed.select(*described, copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    taken = copies * F.col("size")
+    return summed.select(*described, copies.alias("copies"), taken.alias("taken"))
 
 
 def mix_sources(docs: DataFrame, **settings: object) -> DataFrame:

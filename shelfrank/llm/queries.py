@@ -14,6 +14,7 @@ from shelfrank.llm.jaccard import jaccard_join
 from shelfrank.llm.line_dedup import find_repeated_lines
 from shelfrank.llm.mixing import plan_mixture
 from shelfrank.llm.quality import judge_quality
+from shelfrank.llm.quotations import format_conversations
 from shelfrank.llm.suffix_dedup import remove_repeated_bytes
 from shelfrank.llm.tables import read_corpus_table
 from shelfrank.llm.token_counts import count_tokens
@@ -22,10 +23,11 @@ from shelfrank.llm.toxicity import is_held_out, score_toxicity, train_toxicity_m
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report the digests of its ids and decoded text."""
+    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encode_and_decode(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
@@ -44,7 +46,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for every document which stretches repeat earlier lines, and the digest of the rest."""
+    """Report which stretches of each document repeat earlier lines, and the digest of the rest."""
     return find_repeated_lines(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_removed",
@@ -70,12 +72,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings of one label whose cosine is at least 0.93, and keep one of each group."""
+    """Group the embeddings of one label whose cosine is at least 0.93, and keep one per group."""
     return find_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for every document how much lies in 200-byte strings that occur twice in the corpus."""
+    """Report how much of each document lies in 200-byte strings that occur twice in the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return remove_repeated_bytes(docs, min_bytes=200).select(
         "doc_id",
@@ -92,3 +94,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     scored = score_toxicity(docs, train_toxicity_model(docs, labels))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every conversation into reply order and a chat template, without its quotes."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))

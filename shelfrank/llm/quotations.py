@@ -40,8 +40,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``n_messages``, ``n_replies``, ``n_unlinked`` (messages whose
     quotes match nothing), ``messages`` (turn, role, reply_to, depth, text) and the ``text`` made
-    with ``template``. A conversation beyond ``max_messages`` goes on in further parts, so nothing is
-    dropped and no row or task holds a whole huge one.
+    with ``template``. A conversation beyond ``max_messages`` goes on in further parts, so nothing
+    is dropped and no row or task holds a whole huge one.
 
     A null ``conv_id`` is one conversation, null turns come last, a null role is "unknown" and a
     null text is empty. Repeated rows count once; other messages that share a turn are ordered by a
@@ -121,7 +121,8 @@ def _link_quotes(passages: DataFrame, store: Store) -> DataFrame:
     # Stored, this side is shuffled anew for the join, and Spark can then split a much quoted line.
     originals = store(written.agg(F.min("message").alias("original")))
     quotes = passages.where("quote_depth > 0").join(originals, "digest", "left")
-    match = F.when(F.col("original") < F.col("message"), F.struct(-F.col("quote_depth"), "original"))
+    is_earlier = F.col("original") < F.col("message")
+    match = F.when(is_earlier, F.struct(-F.col("quote_depth"), "original"))
     return quotes.groupBy("message").agg(
         F.max("quote_depth").alias("quote_depth"), F.max(match)["original"].alias("parent")
     )

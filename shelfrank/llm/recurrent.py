@@ -53,7 +53,8 @@ class Pass:
             driven = weights["input"] @ inputs.swapaxes(1, 2) + weights["bias"]
             fed_back = weights["recurrent"] @ state
             gates = sigmoid(driven[:, : 2 * hidden] + fed_back[:, : 2 * hidden])
-            update, reset, recalled = gates[:, :hidden], gates[:, hidden:], fed_back[:, 2 * hidden :]
+            update, reset = gates[:, :hidden], gates[:, hidden:]
+            recalled = fed_back[:, 2 * hidden :]
             proposal = np.tanh(driven[:, 2 * hidden :] + reset * recalled)
             before, state = state, proposal + update * (state - proposal)
             readings[place] = weights["readout"] @ state
@@ -69,7 +70,8 @@ class Pass:
     def gradients(self, of_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
         """Carry the gradient of the logits back through time, to the weights and the inputs."""
         weights, length = self._weights, len(self._steps)
-        found = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "bias", "readout")}
+        summed = ("input", "recurrent", "bias", "readout")
+        found = {name: np.zeros_like(weights[name]) for name in summed}
         found["offset"] = of_logits.sum(keepdims=True)
         of_verdicts = of_logits * self._attention
         by_place = np.stack([of_verdicts * (self._verdicts - self._pooled), of_verdicts], axis=1)

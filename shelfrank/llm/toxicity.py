@@ -197,7 +197,8 @@ def _gradients(
 ) -> Weights:
     """Return the gradient of the mean cross-entropy of some texts, through their worst windows."""
     sizes = words.counts()[texts]
-    used, codes = np.unique(words.codes[expand_ranges(words.offsets[texts], sizes)], return_inverse=True)
+    places = expand_ranges(words.offsets[texts], sizes)
+    used, codes = np.unique(words.codes[places], return_inverse=True)
     spelling = spelling.take(used)
     vectors = model.embed(spelling)
     windows, offsets = model.windows(codes, offsets_of(sizes))

@@ -28,7 +28,7 @@ def prose(seed, n_words, line_words=40):
     draw = random.Random(seed)
     syllables = "an ber con da el fi gor hu in jo ka li mon ne or pa qui ra so tu ver wa".split()
     words = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words)]
-    ends = [".\n" if n % line_words == 0 else ". " if n % 10 == 0 else " " for n in range(1, n_words)]
+    ends = [" " if n % 10 else ". " if n % line_words else ".\n" for n in range(1, n_words)]
     return "".join(word + end for word, end in zip(words, [*ends, "."]))
 
 

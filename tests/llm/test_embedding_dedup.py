@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfrank.llm import embedding_dedup, queries
 from shelfrank.llm.embedding_dedup import find_near_duplicates, measure_recall
@@ -27,7 +26,7 @@ def groups(sizes, noise, width=32):
 
 
 def table(spark, vectors, labels):
-    rows = [(n, vector.tolist(), int(label)) for n, (vector, label) in enumerate(zip(vectors, labels))]
+    rows = list(zip(range(len(vectors)), vectors.tolist(), map(int, labels)))
     return spark.createDataFrame(rows, EMBEDDINGS)
 
 
@@ -94,7 +93,7 @@ def test_odd_rows_have_defined_results(spark):
     rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [3e38, 1e37], 1), (3, [1e-44, 0.0], 1)]
     rows += [(4, [1.0, 0.0, 0.0], 1), (5, [1.0, 0.0], 2), (None, [1.0, 0.0], 1)]
     rows += [(6, [1.0, 0.0], None), (7, [1.0, 0.0], None), (8, [2.0], 1), (9, [5.0], 1)]
-    vectors = spark.createDataFrame(rows, EMBEDDINGS).withColumns({"kept": F.lit(0), "id": F.lit(0)})
+    vectors = spark.createDataFrame(rows, EMBEDDINGS).selectExpr("*", "0 AS kept", "0 AS id")
 
     found = find_near_duplicates(vectors)
 

@@ -51,7 +51,9 @@ def families():
     return texts
 
 
-@pytest.mark.parametrize("width, threshold, stripe_rows", [(3, 0.9, 1500), (5, 0.8, 8), (1, 0.5, 20)])
+@pytest.mark.parametrize(
+    "width, threshold, stripe_rows", [(3, 0.9, 1500), (5, 0.8, 8), (1, 0.5, 20)]
+)
 def test_links_equal_those_of_all_pairs(spark, width, threshold, stripe_rows):
     texts = families()
 

@@ -43,7 +43,7 @@ def test_case_spacing_and_compatibility_forms_do_not_matter(spark):
 def test_a_passage_within_a_line_goes_and_a_short_repeat_stays(spark):
     passage = prose(1, 60, line_words=100)
     first_sentence = passage[: passage.index(".") + 1]
-    texts = [f"Thanks. Before {passage} after.", f"Other {passage}\nNext line.", "Own words. Thanks."]
+    texts = [f"Thanks. Before {passage} after.", f"Other {passage}\nNext line.", "Mine. Thanks."]
 
     kept = kept_texts(documents(spark, texts))
 
@@ -64,7 +64,8 @@ def test_odd_rows_keep_their_columns(spark):
 
     kept = remove_repeated_lines(documents(spark, texts, ids).withColumns(extra))
 
-    expected = documents(spark, [*AWKWARD_TEXTS, long, "", twice, twice, ""], ids).withColumns(extra)
+    expected = documents(spark, [*AWKWARD_TEXTS, long, "", twice, twice, ""], ids)
+    expected = expected.withColumns(extra)
     assert kept.dtypes == expected.dtypes
     assert_same_rows(kept, expected)
 
@@ -81,7 +82,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_empties_long_copies(spark, medium_shop):
     docs = spark.read.parquet(f"{medium_shop}/documents.parquet")
-    rows = docs.join(queries.repeated_lines(spark, medium_shop), "doc_id").orderBy("doc_id").collect()
+    reported = queries.repeated_lines(spark, medium_shop)
+    rows = docs.join(reported, "doc_id").orderBy("doc_id").collect()
 
     seen = set()
     for row in rows:

@@ -17,7 +17,7 @@ def shared_out(sizes):
     weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(ordered)}
     targets, left = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         if not (full := [source for source in shares if shares[source] > 2 * sizes[source]]):
             return targets | shares
         for source in full:
@@ -41,7 +41,7 @@ def assert_meets_targets(plan):
 
 
 def skewed(spark):
-    sources = ["hot"] * 300 + ["B"] * 100 + ["a"] * 3 + ["é"] * 200 + [None] * 40 + ["\U0001f600"] * 9
+    sources = ["hot"] * 300 + ["B"] * 100 + ["a"] * 3 + ["é"] * 200 + [None] * 40 + ["🙂"] * 9
     texts = [prose(n, 1 + n % 37) for n in range(len(sources))]
     return documents(spark, [*texts, None, " "], sources=[*sources, "void", "～"])
 
@@ -58,7 +58,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
 
 def test_better_documents_are_drawn_more_often(spark):
     docs = documents(spark, ["word"] * 6000)
-    qualities = F.get(F.lit([1.0, 4.0, 0.0, float("nan"), None, -1.0]), (docs.doc_id % 6).cast("int"))
+    choices = F.lit([1.0, 4.0, 0.0, float("nan"), None, -1.0])
+    qualities = F.get(choices, (docs.doc_id % 6).cast("int"))
 
     plan = plan_mixture(docs, {"web": 1}, budget_share=0.05, quality=qualities)
 
@@ -77,7 +78,8 @@ def test_named_weights_and_token_sizes_may_be_given(spark):
 
 def test_rows_are_repeated_as_planned_whatever_their_columns(spark):
     texts = [*AWKWARD_TEXTS, prose(1, 200_000), "twin", "twin", "other"]
-    docs = documents(spark, texts, ids=[None if n % 2 else 5 for n in range(len(texts) - 3)] + [7] * 3)
+    ids = [None if n % 2 else 5 for n in range(len(texts) - 3)] + [7] * 3
+    docs = documents(spark, texts, ids)
     docs = docs.union(skewed(spark)).withColumns({n: F.lit(n) for n in ("size", "tag", "n", "a.b")})
 
     mixed, plan = mix_sources(docs), plan_mixture(docs).collect()

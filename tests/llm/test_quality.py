@@ -38,7 +38,7 @@ def base_counts(text):
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
     windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(8)})
+    repeated = len({n + k for n, one in enumerate(windows) if uses[one] > 1 for k in range(8)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -52,19 +52,21 @@ def test_base_counts_equal_plain_python(spark):
 
     judged = judge_quality(documents(spark, texts))
 
-    assert_same_rows(judged.select("doc_id", *BASE), [(n, *base_counts(t)) for n, t in enumerate(texts)])
+    expected = [(n, *base_counts(text)) for n, text in enumerate(texts)]
+    assert_same_rows(judged.select("doc_id", *BASE), expected)
     assert judged.where("base_failed AND kept").isEmpty()
 
 
 def test_prose_is_kept_in_every_script_and_junk_is_not(spark):
     draw = random.Random(0)
     story = STORIES["Latin"].split()
+    codes = ["".join(draw.choices("qxzjQXZJ0123456789", k=9)) for _ in range(40)]
     junk = {
         "too_short": "Too short.",
         "repetitive": " ".join(story * 3),
         "no_letters": " ".join(str(n * 7919) for n in range(40)),
         "byte_fallback": " ".join(word + chr(0x1F700 + n) for n, word in enumerate(story)),
-        "short_tokens": " ".join("".join(draw.choices("qxzjQXZJ0123456789", k=9)) for _ in range(40)),
+        "short_tokens": " ".join(codes),
         "low_entropy": " | ".join(story),
     }
 

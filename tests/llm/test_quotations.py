@@ -1,9 +1,10 @@
 """Quotes link replies to their messages and then vanish. All messages here are made up."""
 
 import random
+import runpy
+import sys
 
-from pyspark.sql import functions as F
-
+from shelfrank import cli
 from shelfrank.llm.quotations import format_conversations
 from tests.llm.corpus import prose
 
@@ -15,7 +16,7 @@ def quoted(text):
 
 
 def conversations(spark, rows, **settings):
-    messages = spark.createDataFrame(rows, MESSAGES).withColumns({"message": F.lit(1), "part": F.lit(2)})
+    messages = spark.createDataFrame(rows, MESSAGES).selectExpr("*", "1 AS message", "2 AS part")
     return format_conversations(messages, **settings).orderBy("conv_id", "part").collect()
 
 
@@ -62,7 +63,8 @@ def test_random_reply_trees_are_recovered_and_a_long_one_is_cut_into_parts(spark
     parts = conversations(spark, rows, max_messages=64)
 
     assert [part.n_messages for part in parts] == [64, 64, 22, 1, 7, 20]
-    assert [tuple(one) for part in parts for one in part.messages] == [e[2] for e in sorted(expected)]
+    in_order = [message for _, _, message in sorted(expected)]
+    assert [tuple(message) for part in parts for message in part.messages] == in_order
 
 
 def test_odd_rows_have_defined_results(spark):
@@ -83,3 +85,15 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert conversations(spark, []) == []
+
+
+def test_the_command_line_formats_a_whole_table(spark, monkeypatch, small_shop, output_dir):
+    words = ["llm", "formatted_conversations", "--data-dir", small_shop, "--result", output_dir]
+    monkeypatch.setattr(sys, "argv", words)
+    monkeypatch.setattr(cli, "start_session", lambda name: spark)
+
+    runpy.run_module("shelfrank.llm", run_name="__main__")
+
+    parts = spark.read.parquet(output_dir).orderBy("conv_id").collect()
+    found = [(part.conv_id, m.turn, m.role, m.text) for part in parts for m in part.messages]
+    assert found == sorted(spark.read.parquet(f"{small_shop}/conversations.parquet").collect())

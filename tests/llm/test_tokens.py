@@ -23,7 +23,8 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, library_tokenizer, prose,
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", "　", "'s", "the", "aaa", "7", "<|endoftext|>", "▁"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 def library_counter(name):
@@ -36,7 +37,9 @@ def library_counter(name):
         return lambda text: len(model.encode(text))
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    own = tiktoken.Encoding("own", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    own = tiktoken.Encoding(
+        "own", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: len(own.encode_ordinary(text))
 
 
@@ -60,7 +63,9 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name):
     check()
 
 
-@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE, "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
+@pytest.mark.parametrize(
+    "name", [BYTE_BPE, WORD_BPE, "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"]
+)
 def test_cutting_any_text_leaves_its_count_unchanged(name):
     vocabulary, count = VocabularyFile.read(name).open(), library_counter(name)
 
@@ -136,4 +141,5 @@ def test_the_queries_report_every_document(spark, small_shop):
     for doc in docs:
         ids = library.encode(doc["text"], add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
-        assert digests[doc["doc_id"]] == (len(ids), sha256(" ".join(map(str, ids))), sha256(decoded))
+        decimal_ids = " ".join(map(str, ids))
+        assert digests[doc["doc_id"]] == (len(ids), sha256(decimal_ids), sha256(decoded))

@@ -2,7 +2,6 @@
 
 import random
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm import queries
 from shelfrank.llm.recurrent import Pass, initial_weights
 from shelfrank.llm.toxicity import Training, fit_model, score_toxicity, train_toxicity_model
+from tests.conftest import sample_data
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 
 # Insults that are made up for the test: two whole words, and a stem with many endings.
@@ -28,7 +28,8 @@ def insulting(seed, n_words):
 
 def examples(count):
     labels = np.array([int(n % 5 == 0) for n in range(count)])
-    return [(insulting if toxic else prose)(n, 5 + n % 90) for n, toxic in enumerate(labels)], labels
+    texts = [(insulting if toxic else prose)(n, 5 + n % 90) for n, toxic in enumerate(labels)]
+    return texts, labels
 
 
 @pytest.fixture(scope="module")
@@ -96,9 +97,9 @@ def test_labels_of_one_kind_give_one_score(spark, labels, predicted):
     assert [result[1] for result in results] == [predicted]
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, medium_shop):
-    folder = str(Path(medium_shop).with_name("sf0.1"))
-    labels = dict(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").collect())
+def test_the_query_is_accurate_on_held_out_documents(spark):
+    folder = sample_data("sf0.1")
+    labels = dict(spark.read.schema(LABELS).parquet(f"{folder}/labels.parquet").collect())
 
     rows = queries.toxicity_scores(spark, folder).collect()
 
