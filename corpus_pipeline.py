@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.bpe import encode_texts
+from shelfrank.llm.bpe import encode_and_decode
 from shelfrank.llm.jaccard import drop_near_duplicates
 from shelfrank.llm.line_dedup import remove_repeated_lines
 from shelfrank.llm.mixing import mix_sources
@@ -51,8 +51,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by its ``token_ids`` and ``n_tokens``; null has no tokens."""
-    return encode_texts(docs).drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids``, their number and the digest of what they decode to.
+
+    A null or empty text has no tokens. The digest lets a reader of the ids check their decoder.
+    """
+    summary = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "decoded_sha256": F.sha2("decoded_text", 256),
+    }
+    return encode_and_decode(docs).withColumns(summary).drop("text", "decoded_text")
 
 
 STAGES = [
