@@ -5,7 +5,8 @@ Bingmann, Fischer and Osipov (eSAIS). A suffix is *falling* if it is larger than
 *rising*; a *valley* is a rising suffix behind a falling one. Once the valleys are sorted, a scan
 upwards induces the order of all falling suffixes, and a scan downwards that of all rising ones.
 The valleys are sorted by naming the strings between them and sorting the text of names, which is
-at most half as long, in the same way.
+at most half as long, in the same way. Those short strings are sorted directly if their ranks fit
+into memory, and else by one more induction.
 
 A tuple in the queue holds a suffix's place and the length of the prefix that it shares with the
 tuple before it. Queues and arrays spill to disk, and symbols are looked up in the mapped text, so
@@ -62,11 +63,15 @@ def sort_suffixes(
 
 def _sorted_valleys(text: np.ndarray, alphabet: int, cap: int, storage: Storage) -> Seeds:
     valleys = storage.concatenate(_find_valleys(text), np.int64)
-    names, name_count = _name_valleys(text, alphabet, valleys, storage)
+    if len(valleys) <= storage.memory_items:
+        names, name_count = _name_directly(text, alphabet, valleys)
+    else:
+        names, name_count = _name_by_induction(text, alphabet, valleys, storage)
     if name_count < len(names):
         order, common_names = sort_suffixes(names, name_count, cap, storage)
     else:
-        order, common_names = storage.zeros(len(names), np.int64), storage.zeros(len(names), np.uint16)
+        order = storage.zeros(len(names), np.int64)
+        common_names = storage.zeros(len(names), np.uint16)
         for rows in steps(len(names)):
             order[names[rows]] = np.arange(rows.start, rows.stop)
     for rows in steps(len(names)):
@@ -91,10 +96,36 @@ def _find_valleys(text: np.ndarray) -> Iterator[np.ndarray]:
     yield np.array([len(text)])
 
 
-def _name_valleys(
+def _name_directly(text: np.ndarray, alphabet: int, valleys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Rank the strings from each valley to the next; return the ranks and how many there are.
+
+    Strings that still tie are sorted by as many further symbols as fit into a key. The end of a
+    string sorts after all symbols, since the text rises there where a longer string falls.
+    """
+    starts, ends = valleys[:-1], valleys[1:]
+    ranks, tied, depth = np.zeros(len(starts), np.int64), np.arange(len(starts)), 0
+    bits = (alphabet + 1).bit_length()
+    while len(tied):
+        keys, places, limits = ranks[tied], starts[tied] + depth, ends[tied]
+        width = (63 - int(keys[-1]).bit_length()) // bits
+        for _ in range(width):
+            symbols = (text.take(places, mode="clip") + np.int64(1)) * (places < len(text))
+            keys = keys << bits | np.where(places > limits, alphabet + 1, symbols)
+            places += 1
+        order, rows, depth = keys.argsort(), np.arange(len(tied)), depth + width
+        tied, keys = tied[order], keys[order]
+        begins, began = (np.diff(part, prepend=-1) != 0 for part in (keys, keys >> bits * width))
+        ranks[tied] += np.maximum.accumulate(rows * begins) - np.maximum.accumulate(rows * began)
+        is_alone = begins & np.append(begins[1:], True)
+        tied = tied[~is_alone & (places - 1 <= limits)[order]]
+    is_used = np.bincount(ranks) > 0
+    return (is_used.cumsum() - 1).astype(np.uint32)[ranks], int(is_used.sum())
+
+
+def _name_by_induction(
     text: np.ndarray, alphabet: int, valleys: np.ndarray, storage: Storage
 ) -> tuple[np.ndarray, int]:
-    """Rank the strings from each valley to the next; return the ranks and how many there are."""
+    """Do what ``_name_directly`` does, in bounded memory."""
     names = storage.zeros(len(valleys) - 1, np.uint32)
     number_at = storage.zeros(len(text) // 2 + 1, np.uint32)
     for rows in steps(len(names)):

@@ -42,14 +42,15 @@ def assert_matches_all_windows(docs, size, **settings):
         assert (row.kept_bytes, row.removed_spans, row.n_bytes, row.n_removed) == expected
 
 
+@pytest.mark.parametrize("memory_items", [8, 1000])
 @given(st.lists(st.integers(0, 3), max_size=40), st.integers(1, 5), st.sampled_from([1, 3, 200]))
 @settings(max_examples=300, deadline=None, database=None)
-def test_induced_sorting_equals_plain_sorting(symbols, repeats, cap):
+def test_induced_sorting_equals_plain_sorting(memory_items, symbols, repeats, cap):
     text = bytes(symbols * repeats)
     expected = sorted(range(len(text)), key=lambda start: text[start:])
     shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairwise(expected)]
 
-    order, common = sort_suffixes(np.frombuffer(text, np.uint8), 4, cap, Storage(8))
+    order, common = sort_suffixes(np.frombuffer(text, np.uint8), 4, cap, Storage(memory_items))
 
     assert order.tolist() == expected
     assert common[1:-1].tolist() == [min(length, cap) for length in shared]
