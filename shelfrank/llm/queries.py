@@ -1,6 +1,6 @@
 """Each corpus operator applied to a whole table of a data folder, with the usual settings.
 
-Long texts and token lists are reported by their SHA-256, so results are cheap to store and compare.
+Token lists and raw bytes are reported by their SHA-256, so results are cheap to store and compare.
 """
 
 from __future__ import annotations
@@ -46,14 +46,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report which stretches of each document repeat earlier lines, and the digest of the rest."""
+    """Return each document without the stretches that repeat earlier lines, and where those lay."""
     return find_repeated_lines(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         "removed_spans",
-        F.length("kept_text").cast("long").alias("n_kept"),
-        F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.col("kept_text").alias("text"),
     )
 
 

@@ -82,13 +82,13 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_empties_long_copies(spark, medium_shop):
     docs = spark.read.parquet(f"{medium_shop}/documents.parquet")
-    reported = queries.repeated_lines(spark, medium_shop)
+    reported = queries.repeated_lines(spark, medium_shop).withColumnRenamed("text", "kept")
     rows = docs.join(reported, "doc_id").orderBy("doc_id").collect()
 
     seen = set()
     for row in rows:
-        assert row.n_kept + row.n_removed == len(row.text)
-        assert row.text not in seen or row.n_kept == 0 or len(row.text) < 100
+        assert len(row.kept) + row.n_removed == len(row.text)
+        assert row.text not in seen or row.kept == "" or len(row.text) < 100
         seen.add(row.text)
     assert len(rows) == docs.count() > len(seen)
     assert sum(row.n_removed == 0 for row in rows) > 0.75 * len(rows)
