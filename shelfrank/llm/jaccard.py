@@ -231,10 +231,12 @@ def _with_pivots(members: DataFrame, whole: DataFrame, bound: Fraction, store: S
     """Add the ``pivot_id`` of a large block, its most copied set, to the members that link to it."""
     pivot = F.min_by(F.struct("node", "id"), F.struct(-F.col("copies"), "id", "node"))
     blocks = members.groupBy("block").agg(F.sum("load").alias("load"), pivot.alias("pivot"))
-    pivots = blocks.where("load > 1").select("block", "pivot.*").join(whole, "node")
+    large = store(blocks.where("load > 1").select("block", "pivot.*"))
+    in_large = store(members.join(large, "block", "semi").select("block", "node", "n_shingles"))
+    # Large blocks are few, and the sets of all others should not be shuffled for their sake.
+    pivots = whole.join(broadcast_if_small(large), "node")
     pivots = store(pivots.selectExpr("block", "id AS pivot_id", "shingles AS pivot_shingles"))
-    in_large = members.join(pivots.select("block"), "block", "semi")
-    compared = in_large.join(whole, "node").join(pivots, "block")
+    compared = whole.join(broadcast_if_small(in_large), "node").join(pivots, "block")
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     sizes = F.col("n_shingles") + F.size("pivot_shingles")
     links = overlap * (bound.numerator + bound.denominator) >= sizes * bound.numerator
