@@ -8,7 +8,7 @@ Bounds that follow from the sizes of the sets leave only few blocks of that prod
    these prefixes are counted over the corpus.
 2. Of its prefix a set needs only the slack + 1 rarest shingles, since partners share one of them.
    If no other document has any, the set is done. That is the lot of most documents.
-3. Every such shingle names a block, after the first document that has it and a class of sizes.
+3. Every such shingle names a block, after the first set of a similar size that needs it too.
    Near copies share most of their shingles, so each lands in only a few blocks.
 4. Within a block the whole sets are multiplied, in tiles of bounded size, and the pairs below the
    overlap that their sizes demand are discarded. A tile reports one row per document, not pairs.
@@ -43,6 +43,7 @@ from shelfrank.sources.scratch import Store, scratch_table, workspace
 
 # A stripe's row counts as this many shingles at least, so both its rows and bytes are bounded.
 _SHINGLES_PER_ROW = 512
+_SET = ["node", "id", "copies", "n_shingles"]
 _TILE = ["block", "low_stripe", "high_stripe"]
 
 
@@ -74,9 +75,9 @@ def jaccard_join(
     with workspace(docs.sparkSession) as store:
         prefixes = store(_shingled(texts.withColumn("tag", text_tag()), shingle_words, bound))
         shared, candidates = _count_prefixes(prefixes, bound, store)
-        whole = _shingled(texts.join(broadcast_if_small(candidates), "doc_id", "semi"), shingle_words)
-        sets = store(_distinct_sets(whole))
-        members = store(_block_members(sets, shared, bound))
+        promising = texts.join(broadcast_if_small(candidates), "doc_id", "semi")
+        sets = store(_distinct_sets(_shingled(promising, shingle_words)))
+        members = store(_block_members(store(_rarest_shingles(sets, shared, bound)), store))
         summaries = store(_multiply(sets, members, bound, count_links, stripe_rows, store))
         components = connected_components(summaries.select("id", "root"), store)
 
@@ -141,15 +142,16 @@ def _count_prefixes(
     named = prefixes.where("doc_id IS NOT NULL AND n_shingles > 0")
     entries = named.select("doc_id", F.explode("shingles").alias("shingle"))
     columns = entries.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("leader")
+        F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")
     )
     # The shingles that only one document holds are added up to one row of that document.
-    if_shared = F.when(F.col("holders") > 1, F.col("shingle")).alias("shingle")
-    counted = store(columns.groupBy(if_shared, "leader").agg(F.sum("holders").alias("holders")))
-    own = counted.where("shingle IS NULL").selectExpr("leader AS doc_id", "holders AS n_own")
-    by_id = named.groupBy("doc_id").agg(F.max(_slack(bound)).alias("slack"), F.count("*").alias("n"))
+    if_shared = F.expr("IF(holders > 1, shingle, NULL) AS shingle")
+    if_own = F.expr("IF(holders = 1, doc_id, NULL) AS doc_id")
+    counted = store(columns.groupBy(if_shared, if_own).agg(F.sum("holders").alias("holders")))
+    own = counted.where("shingle IS NULL").selectExpr("doc_id", "holders AS n_own")
+    by_id = named.groupBy("doc_id").agg(F.max(_slack(bound)).alias("slack"), F.expr("count(*) n"))
     candidates = by_id.join(own, "doc_id", "left").where("coalesce(n_own, 0) <= slack OR n > 1")
-    return counted.where("shingle IS NOT NULL"), store(candidates.select("doc_id"))
+    return counted.where("shingle IS NOT NULL").drop("doc_id"), store(candidates.select("doc_id"))
 
 
 def _distinct_sets(shingled: DataFrame) -> DataFrame:
@@ -161,28 +163,36 @@ def _distinct_sets(shingled: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _block_members(sets: DataFrame, shared: DataFrame, bound: Fraction) -> DataFrame:
-    """Return a row for each set and ``block``, with the list of its ``earlier_blocks``."""
+def _rarest_shingles(sets: DataFrame, shared: DataFrame, bound: Fraction) -> DataFrame:
+    """List as ``keys`` the shared ones of each set's rarest shingles, for each class of sizes.
+
+    A class spans a power of two. A set joins its own, and those of all larger sets it could match.
+    """
     overlap = F.col("n_shingles") - _slack(bound)
     excess = overlap * (bound.denominator - bound.numerator) + bound.denominator - 1
     surplus = F.greatest(F.call_function("div", excess, F.lit(bound.denominator)), F.lit(1))
     prefix = F.slice("shingles", 1, (_slack(bound) + surplus).cast("int"))
-    described = ["node", "id", "copies", "n_shingles"]
-    entries = sets.select(*described, F.explode(prefix).alias("shingle")).join(shared, "shingle")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "leader")))
-    listed = entries.groupBy(*described).agg(rarest_first["leader"].alias("leaders"))
+    entries = sets.select("node", F.explode(prefix).alias("shingle")).join(shared, "shingle")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    listed = entries.repartition("node").groupBy("node").agg(rarest_first.alias("shingles"))
     # Unshared shingles are the rarest and are not listed, so the rarest are counted from the end.
-    needed = F.greatest(F.size("leaders") - surplus + 1, F.lit(0)).cast("int")
-    leaders = F.array_distinct(F.slice("leaders", 1, needed))
+    needed = F.greatest(F.size("shingles") - surplus + 1, F.lit(0)).cast("int")
+
+    def keys_in(size_class: Column) -> Column:
+        return F.transform(F.slice("shingles", 1, needed), lambda one: F.xxhash64(one, size_class))
 
     largest_partner = F.expr(f"n_shingles * {bound.denominator} DIV {bound.numerator}")
     size_classes = F.sequence(F.length(F.bin("n_shingles")), F.length(F.bin(largest_partner)))
-    blocks = F.transform(
-        size_classes, lambda size: F.transform(leaders, lambda leader: F.xxhash64(leader, size))
-    )
-    ordered = F.sort_array(F.array_distinct(F.flatten(blocks))).alias("blocks")
-    each = listed.select(*described, ordered).select("*", F.posexplode("blocks").alias("n", "block"))
-    return each.select(*described, "block", F.slice("blocks", 1, "n").alias("earlier_blocks"))
+    classed = listed.join(sets.select(_SET), "node").withColumn("class", F.explode(size_classes))
+    return classed.select(*_SET, "class", keys_in(F.col("class")).alias("keys"))
+
+
+def _block_members(rarest: DataFrame, store: Store) -> DataFrame:
+    """Return a row for each set and each ``block`` that it belongs to."""
+    entries = rarest.withColumn("key", F.explode("keys"))
+    leaders = entries.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+    led = entries.join(store(leaders.where("n > 1").drop("n")), "key")
+    return led.select(*_SET, F.xxhash64("leader", "class").alias("block")).distinct()
 
 
 def _multiply(
@@ -203,15 +213,16 @@ def _multiply(
     members = members.withColumn("load", F.least(load, F.lit(1.0)))
     if count_links:
         members = members.withColumn("pivot_id", F.lit(None).cast("long"))
+        memberships = members.groupBy("node").agg(F.collect_list("block").alias("blocks"))
+        whole = whole.join(memberships, "node")
     else:
         members = store(_with_pivots(members, whole, bound, store))
     attached = F.isnotnull("pivot_id")
     blocks = members.groupBy("block").agg(
-        F.count("*").alias("n_members"),
         F.ceil(F.sum(F.when(~attached, F.col("load")).otherwise(0))).alias("n_loose"),
         F.ceil(F.sum(F.when(attached, F.col("load")).otherwise(0))).alias("n_attached"),
     )
-    placed = members.join(store(blocks.where("n_members > 1 AND n_loose > 0")), "block")
+    placed = members.join(store(blocks.where("n_loose > 0")), "block")
     n_loose, n_attached, lot = F.col("n_loose"), F.col("n_attached"), F.xxhash64("node")
     stripe = F.when(attached, n_loose + F.pmod(lot, n_attached)).otherwise(F.pmod(lot, n_loose))
     others = F.sequence(F.lit(0), F.when(attached, n_loose).otherwise(n_loose + n_attached) - 1)
@@ -220,7 +231,7 @@ def _multiply(
         .select("*", stripe.alias("stripe"), F.explode(others).alias("other"))
         .withColumn("low_stripe", F.least("stripe", "other"))
         .withColumn("high_stripe", F.greatest("stripe", "other"))
-        .select(*_TILE, "stripe", "node", "id", "copies", "earlier_blocks", "shingles")
+        .select(*_TILE, "stripe", "id", "copies", *whole.columns)
     )
     by_tile = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
     found = by_tile.mapInArrow(partial(_multiply_tiles, bound), LINK_SUMMARY)
@@ -228,7 +239,7 @@ def _multiply(
 
 
 def _with_pivots(members: DataFrame, whole: DataFrame, bound: Fraction, store: Store) -> DataFrame:
-    """Add the ``pivot_id`` of a large block, its most copied set, to the members that link to it."""
+    """Add the ``pivot_id`` of a large block, its most copied set, to the members linked to it."""
     pivot = F.min_by(F.struct("node", "id"), F.struct(-F.col("copies"), "id", "node"))
     blocks = members.groupBy("block").agg(F.sum("load").alias("load"), pivot.alias("pivot"))
     large = store(blocks.where("load > 1").select("block", "pivot.*"))
@@ -251,12 +262,19 @@ def _multiply_tiles(bound: Fraction, batches: Iterator[pa.RecordBatch]) -> Itera
         sides = np.flatnonzero(stripes == low), np.flatnonzero(stripes == high)
         if min(map(len, sides)) == 0:
             continue
-        shingles, earlier = tile["shingles"].combine_chunks(), tile["earlier_blocks"].combine_chunks()
-        linked = similar_rows(*map(shingles.take, sides), bound)
+        linked = similar_rows(*map(tile["shingles"].combine_chunks().take, sides), bound)
         if low == high:
             linked = np.triu(linked, 1)
-        if linked.any() and len(earlier.flatten()):
-            # A pair that meets in several blocks counts in the first one only.
-            linked &= overlap_counts(*map(earlier.take, sides)) == 0
+        if "blocks" in tile.column_names:
+            linked &= _meet_here_first(tile, sides)
         if linked.any():
             yield summarize_links(tile, *sides, linked)
+
+
+def _meet_here_first(tile: pa.Table, sides: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Mark the pairs that share no earlier block, so that every link is counted only once."""
+    memberships = tile["blocks"].combine_chunks()
+    blocks, offsets = memberships.flatten().to_numpy(), offsets_of(memberships.value_lengths())
+    is_earlier = blocks < tile["block"][0].as_py()
+    earlier = as_lists(blocks[is_earlier], offsets_of(is_earlier)[offsets])
+    return overlap_counts(*map(earlier.take, sides)) == 0

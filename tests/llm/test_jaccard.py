@@ -70,13 +70,28 @@ def test_pivots_of_large_blocks_leave_the_components_unchanged(spark):
     assert_same_rows(found.drop("tag"), [row[:3] for row in all_pairs(texts, 3, 0.9)])
 
 
-def test_a_large_group_of_near_copies_is_not_multiplied_with_itself(spark, monkeypatch):
-    rows_in_tiles, multiply = spark.sparkContext.accumulator(0), jaccard._multiply_tiles
+@pytest.fixture
+def rows_in_tiles(spark, monkeypatch):
+    rows, multiply = spark.sparkContext.accumulator(0), jaccard._multiply_tiles
 
     def counting(bound, batches):
-        return multiply(bound, (rows_in_tiles.add(batch.num_rows) or batch for batch in batches))
+        return multiply(bound, (rows.add(batch.num_rows) or batch for batch in batches))
 
     monkeypatch.setattr(jaccard, "_multiply_tiles", counting)
+    return rows
+
+
+def test_copies_of_an_anthology_do_not_meet_once_per_piece(spark, rows_in_tiles):
+    pieces = [prose(n, 30) for n in range(300)]
+    texts = [*pieces, " ".join(pieces), " ".join(pieces[1:])]
+
+    found = jaccard_join(documents(spark, texts))
+
+    assert_same_rows(found.where("n_links > 0").select("component_id"), [(300,), (300,)])
+    assert rows_in_tiles.value <= 4
+
+
+def test_a_large_group_of_near_copies_is_not_multiplied_with_itself(spark, rows_in_tiles):
     texts = [f"{prose(1, 200)} ending{n}" for n in range(600)]
 
     found = jaccard_join(documents(spark, texts), count_links=False, stripe_rows=20)
