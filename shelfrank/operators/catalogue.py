@@ -29,7 +29,7 @@ from shelfrank.functions.scoring import DOT, RANKING_TYPE, ROUNDING_SCALE, Measu
 from shelfrank.functions.vectors import dot, norm
 from shelfrank.operators.cones import Cones
 from shelfrank.operators.ordering import with_position
-from shelfrank.operators.shuffles import spread
+from shelfrank.operators.shuffles import lookup_table, spread
 from shelfrank.operators.tiles import (
     RANKING_SCHEMA,
     Search,
@@ -74,29 +74,21 @@ class Catalogue:
         ``queries`` holds query_id, factors and depth. ``excluded`` holds the pairs of query_id and
         candidate_id that must not be listed.
         """
-        excluded = self._exclusions_by_shard(excluded)
-        if self._shard_count <= 1:
-            return self._search_first(queries, excluded, rank_carrying("depth"), RANKING_SCHEMA)
-        asking = queries.select("query_id", "factors", "depth")
-        if self._cones is None:
-            asking, search_home = asking.withColumn("shard", F.lit(0)), self._search_first
-        else:
-            asking = materialize(asking.withColumn("shard", self._cones.nearest()))
-            search_home = self._search_routed
-        schema = f"{asking.schema.toNullable().toDDL()}, ranking {RANKING_TYPE}"
-        search = rank_carrying("factors", "depth", "shard")
-        first = materialize(search_home(asking, excluded, search, schema))
-        barred = first.withColumn("bar", _bar_at(F.try_element_at("ranking", "depth")["score"]))
-        later = self._search_routed(
-            self._route_by_bar(barred.drop("ranking")),
-            excluded,
-            rank_carrying("depth", "bar"),
-            f"query_id bigint, depth int, bar double, ranking {RANKING_TYPE}",
-        )
-        reaching = F.expr("filter(ranking, entry -> entry.score >= bar)")
-        reached = later.where("get(ranking, 0).score >= bar").withColumn("ranking", reaching)
-        parts = first.drop("factors", "shard").unionByName(reached.drop("bar"))
-        return merge_rankings(parts, self._measure)
+        parts = self._rank_by_shard(queries, excluded)
+        return parts if self._shard_count <= 1 else merge_rankings(parts, self._measure)
+
+    def entries(self, queries: DataFrame) -> DataFrame:
+        """Like ``best``, as rows of query_id, ``place`` (from 1), candidate_id and score.
+
+        The entries are sorted across all tasks, so a list may be as long as the catalogue.
+        """
+        found = self._rank_by_shard(queries, None).select("query_id", "depth", F.inline("ranking"))
+        merit = F.rint(F.col("score") * ROUNDING_SCALE) if self._measure.rounded else F.col("score")
+        best_first = ["query_id", 0 - merit, "candidate_id"]
+        ordered = with_position(materialize(found), best_first, "place")
+        firsts = lookup_table(ordered.groupBy("query_id").agg(F.min("place").alias("first")))
+        placed = ordered.join(firsts, "query_id").withColumn("place", F.expr("place - first + 1"))
+        return placed.where("place <= depth").select("query_id", "place", "candidate_id", "score")
 
     def places(self, queries: DataFrame, targets: DataFrame, excluded: DataFrame) -> DataFrame:
         """Find where each pair in ``targets`` stands in its query's full ranking by dot product.
@@ -128,6 +120,31 @@ class Catalogue:
             "query_id", "candidate_id", "score", "ahead + 1 AS place", "ranked AS candidate_count"
         )
 
+    def _rank_by_shard(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        """Return a query's ranking within each shard that can add to its list."""
+        excluded = self._exclusions_by_shard(excluded)
+        if self._shard_count <= 1:
+            return self._search_first(queries, excluded, rank_carrying("depth"), RANKING_SCHEMA)
+        asking = queries.select("query_id", "factors", "depth")
+        if self._cones is None:
+            asking, search_home = asking.withColumn("shard", F.lit(0)), self._search_first
+        else:
+            asking = materialize(asking.withColumn("shard", self._cones.nearest()))
+            search_home = self._search_routed
+        schema = f"{asking.schema.toNullable().toDDL()}, ranking {RANKING_TYPE}"
+        search = rank_carrying("factors", "depth", "shard")
+        first = materialize(search_home(asking, excluded, search, schema))
+        barred = first.withColumn("bar", _bar_at(F.try_element_at("ranking", "depth")["score"]))
+        later = self._search_routed(
+            self._route_by_bar(barred.drop("ranking")),
+            excluded,
+            rank_carrying("depth", "bar"),
+            f"query_id bigint, depth int, bar double, ranking {RANKING_TYPE}",
+        )
+        reaching = F.expr("filter(ranking, entry -> entry.score >= bar)")
+        reached = later.where("get(ranking, 0).score >= bar").withColumn("ranking", reaching)
+        return first.drop("factors", "shard").unionByName(reached.drop("bar"))
+
     def _place_by_length(self, candidates: DataFrame, shard_rows: int) -> DataFrame:
         if self._shard_count <= 1:
             return candidates.withColumn("shard", F.lit(0))

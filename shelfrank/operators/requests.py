@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from shelfrank.schemas import ITEM, VISITOR, Entity
 
 ANSWER_TYPE = "array<struct<item_id: bigint, score: double>>"
 SUBJECT = ["subject_id", "endpoint"]
+# Where answers are wanted as rows, a longer list than this is never gathered into one.
+LONG_LIST = 100_000
 
 
 class Endpoint(NamedTuple):
@@ -83,6 +85,11 @@ class Responder:
         }
         self._catalogues: dict[Endpoint, Catalogue] = {}
 
+    @cached_property
+    def is_long(self) -> Column:
+        """Whether a call's list would have more than LONG_LIST entries."""
+        return F.least("n", F.lit(self._items.count())) > LONG_LIST
+
     def recognise(self, calls: DataFrame) -> DataFrame:
         """Add ``is_known``: whether the model has a vector for the call's subject."""
         subjects = (rows.drop("factors") for rows in self._subjects.values())
@@ -100,12 +107,31 @@ class Responder:
         answer = F.expr("slice(ranking, 1, least(greatest(n, 0), size(ranking)))").cast(ANSWER_TYPE)
         return calls.join(rankings, SUBJECT, "left").withColumn("answer", answer).drop("ranking")
 
-    def _rank(self, endpoint: Endpoint, depths: DataFrame) -> DataFrame:
+    def long_answer_rows(self, calls: DataFrame) -> DataFrame:
+        """Return what ``answer_rows`` would, for lists that are too long to be gathered."""
+        depths = calls.groupBy(*SUBJECT).agg(F.max("n").alias("depth"))
+        entries = (
+            self._catalogue(endpoint)
+            .entries(self._queries(endpoint, depths))
+            .withColumns({"endpoint": F.lit(endpoint.name), "subject_id": F.col("query_id")})
+            for endpoint in self._subjects
+        )
+        listed = calls.join(reduce(DataFrame.unionByName, entries), SUBJECT).where("place <= n")
+        return listed.selectExpr(
+            "request_id", "int(place) AS item_rank", "candidate_id AS item_id", "score"
+        )
+
+    def _catalogue(self, endpoint: Endpoint) -> Catalogue:
         if endpoint not in self._catalogues:
             self._catalogues[endpoint] = Catalogue(self._items, "item_id", endpoint.measure)
+        return self._catalogues[endpoint]
+
+    def _queries(self, endpoint: Endpoint, depths: DataFrame) -> DataFrame:
         wanted = depths.join(self._subjects[endpoint], SUBJECT)
-        queries = wanted.selectExpr("subject_id AS query_id", "factors", "depth")
-        rankings = self._catalogues[endpoint].best(queries)
+        return wanted.selectExpr("subject_id AS query_id", "factors", "depth")
+
+    def _rank(self, endpoint: Endpoint, depths: DataFrame) -> DataFrame:
+        rankings = self._catalogue(endpoint).best(self._queries(endpoint, depths))
         return rankings.selectExpr(
             f"'{endpoint.name}' AS endpoint", "query_id AS subject_id", "ranking"
         )

@@ -41,11 +41,14 @@ def stream_request_answers(
         return Responder(model.factors)
 
     def answer_batch(calls: DataFrame, batch: str) -> None:
-        answered = materialize(responder_for(store.published_version()).answer(calls))
+        responder, calls = responder_for(store.published_version()), materialize(calls)
+        rows = answer_rows(responder.answer(calls.where(~responder.is_long)), "request_id")
+        if not (long_calls := calls.where(responder.is_long)).isEmpty():
+            rows = rows.unionByName(responder.long_answer_rows(long_calls))
         concurrently(
             spark,
-            lambda: answers.append(answer_rows(answered, "request_id"), batch),
-            lambda: unknown.append(answered.where("answer IS NULL"), batch),
+            lambda: answers.append(rows, batch),
+            lambda: unknown.append(responder.recognise(calls).where("NOT is_known"), batch),
         )
 
     # Without a model, fail now and not with the first request.

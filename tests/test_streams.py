@@ -155,6 +155,15 @@ def test_a_resumed_group_commits_its_new_positions_once(spark, odd_shop, output_
     assert {pending for (pending,) in rows_of(lag.select("pending_messages"))} == {0}
 
 
+def test_lists_too_long_to_gather_are_answered_alike(spark, monkeypatch, odd_shop):
+    monkeypatch.setattr("shelfrank.operators.tiles.SHARD_ROWS", 15)
+    monkeypatch.setattr("shelfrank.operators.requests.LONG_LIST", 5)
+
+    answers = stream_request_answers(spark, odd_shop, batch_size=1000)
+
+    assert_same_rows(answers, expected(odd_shop, "stream_request_answers"))
+
+
 def test_late_events_extend_and_unite_visits(spark, data_dir, output_dir):
     def arrive(part, *minutes_and_items):
         events = [(at(hours=11, minutes=m), 1, "view", item, None) for m, item in minutes_and_items]
