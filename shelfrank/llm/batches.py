@@ -21,6 +21,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 Kernel = Callable[..., Sequence[pa.Array | np.ndarray | list]]
 
+_BYTES_PER_TRANSFER = "spark.sql.execution.arrow.maxBytesPerBatch"
 # An odd number whose bits look random: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,8 +37,11 @@ def with_computed(
     """Add the columns of ``schema``, which a kernel computes from the texts and ``arguments``.
 
     Each task that has rows makes one kernel, and calls it with about BATCH_BYTES of text at a
-    time. Only the texts and ``arguments`` are sent to Python.
+    time. Only the texts and ``arguments`` are sent to Python. Spark would send 64 MB at once, which
+    both sides buffer several times, so a session without a limit of its own gets a lower one.
     """
+    if docs.sparkSession.conf.get(_BYTES_PER_TRANSFER, None) is None:
+        docs.sparkSession.conf.set(_BYTES_PER_TRANSFER, 4 * BATCH_BYTES)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -51,6 +55,9 @@ def with_computed(
                 results = kernel(*(column[rows] for column in columns))
                 typed = [pa.array(result, field.type) for result, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+        # The worker lives on for other tasks, and Arrow would keep all that this one has needed.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     inputs = [value.alias(f"input_{n}") for n, value in enumerate([text_or_empty(), *arguments])]
     # Unpacking by a generator keeps a later filter from evaluating the function a second time.
