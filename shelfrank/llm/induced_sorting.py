@@ -10,7 +10,7 @@ into memory, and else by one more induction.
 
 A tuple in the queue holds a suffix's place and the length of the prefix that it shares with the
 tuple before it. Queues and arrays spill to disk, and symbols are looked up in the mapped text, so
-the memory that a task allocates does not grow with its shard.
+the memory that the sort allocates does not grow with its shard.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import (
@@ -63,7 +63,7 @@ def remove_repeated_bytes(
     and no match crosses documents. Spans are the maximal removed runs, in bytes from 0 with the end
     excluded. A span may end within a character, so what is kept is binary.
 
-    Shards hold about ``shard_bytes``. A task keeps no array or queue with more than
+    Shards hold about ``shard_bytes``. The sort keeps no array or queue with more than
     ``memory_items`` elements in memory, whatever the size of its shard.
 
     A null text counts as empty, and a text shorter than ``min_bytes`` is kept whole. Rows are
@@ -93,7 +93,7 @@ def remove_repeated_bytes(
             switches += [_window_ends(pieces, min_bytes), found]
             if not sizes.get(True):
                 break
-            # What this round said of the hot pieces is taken back, and the next one decides.
+            # What this pass said of the hot pieces is taken back, and the next one decides.
             switches.append(_window_ends(contested.where(is_hot), min_bytes))
             texts = contested.where(is_hot).withColumn("origin", F.col("start"))
             anchor_bytes += (min_bytes - anchor_bytes + 1) // 2
@@ -127,10 +127,19 @@ def _contested(pieces: DataFrame, store: Store) -> DataFrame:
 
 
 def _with_text(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    same_source = [pieces[name].eqNullSafe(texts[name]) for name in _SOURCE]
-    text = F.substring(texts["text"], pieces["start"] - pieces["origin"] + 1, pieces["length"])
-    joined = texts.join(pieces.hint("shuffle_hash"), same_source)
-    return joined.select(pieces["*"], text.alias("text"))
+    """Cut all pieces of a text out of it at once, so that a long one is not copied for each."""
+    lists = pieces.groupBy(*_SOURCE).agg(F.collect_list(F.struct("*")).alias("wanted"))
+
+    def cut_from(text: Column) -> Column:
+        def filled(piece: Column) -> Column:
+            first = piece["start"] - piece["origin"] + 1
+            return piece.withField("text", F.substring(text, first, piece["length"]))
+
+        return F.transform("wanted", filled)
+
+    same_source = [lists[name].eqNullSafe(texts[name]) for name in _SOURCE]
+    joined = texts.join(lists.hint("shuffle_hash"), same_source)
+    return joined.select(F.inline(F.transform(F.array("text"), cut_from)[0]))
 
 
 def _window_ends(pieces: DataFrame, min_bytes: int) -> DataFrame:

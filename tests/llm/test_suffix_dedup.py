@@ -80,6 +80,7 @@ def test_odd_rows_lose_exactly_their_repeated_windows(spark, size):
     texts = [*AWKWARD_TEXTS, "ä" + passage[:199] + "é", "Ĥ" + passage[:199] + "è", passage[300:499]]
     texts += [passage[300:499], passage[600:800], f"{passage[600:800]}|{passage[900:1100]}" * 2]
     texts += [long, edited(long, 1, 60), prose(3, 90), prose(3, 90), "a" * 40_000]
+    texts += [f"{n}echo " * n for n in range(25, 70)]
     docs = documents(spark, texts, ids=[None if n % 5 == 0 else n // 3 for n in range(len(texts))])
 
     assert_matches_all_windows(docs.withColumns({"n_bytes": F.lit("x"), "tag": F.lit(1)}), size)
