@@ -60,8 +60,8 @@ def jaccard_join(
     ``component_id`` (the smallest id that its links reach) and ``n_links`` (its direct partners).
     No link is missed, and a pair exactly at the threshold is linked. Equal sets are multiplied
     once, however many documents have them. Without ``count_links`` the last column is left out;
-    the members of a large block that all resemble one of them are then not multiplied with each
-    other either, so that a huge group of near copies costs linear time.
+    the members of a large block that link to its pivot are then not multiplied with each other
+    either, but only with those that do not.
 
     A null text or one without words has no shingles and is its own component. A row with a null
     id is linked with nothing and has a null component. Repeated rows are copies like any others,
