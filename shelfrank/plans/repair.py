@@ -11,13 +11,13 @@ from shelfrank.operators.delivery import EVENT_CONSUMER_GROUP
 from shelfrank.operators.features import ENTITY_KEY, from_both_sides
 from shelfrank.operators.validation import accepted, decode_messages, rejected_messages
 from shelfrank.plans.features import write_feature_tables
-from shelfrank.schemas import EVENT_SCHEMA
+from shelfrank.schemas import EVENT_SCHEMA, TABLE_SCHEMAS
 from shelfrank.session import concurrently
 from shelfrank.sources.files import Folder
-from shelfrank.sources.scratch import output_folder, scratch_table
+from shelfrank.sources.scratch import materialize, output_folder, scratch_table
 from shelfrank.sources.tables import (
     FIRST_BATCH,
-    fingerprint,
+    BatchTable,
     replace_table,
     table_path,
     working_copy,
@@ -70,14 +70,24 @@ def repair_store_and_features(
             repaired = delivery.with_offered_copies(stored, to_mend)
             repaired.write.parquet(f"{path}/batch={FIRST_BATCH}")
     features = write_feature_tables(events_in(output_dir), output_dir, utc_now())
-
-    ends = decoded.groupBy("partition_no").agg(F.expr("max(offset_no) + 1 AS next_offset"))
-    commits = working_copy(spark, data_dir, output_dir, "offset_commits")
-    positions = delivery.next_commits(ends, commits.read(), group, utc_now())
-    commits.append(positions, f"repair-{fingerprint(ends, group)}")
+    _commit_behind(decoded, data_dir, output_dir, group)
     return _with_corrections(features, miscounted)
 
 
+def _commit_behind(messages: DataFrame, data_dir: str, output_dir: str, group: str) -> None:
+    """Set the group behind the last of the messages, in every partition where it is elsewhere."""
+    spark, name = messages.sparkSession, "offset_commits"
+    if Folder(spark, data_dir).holds(f"{name}.parquet"):
+        commits = working_copy(spark, data_dir, output_dir, name)
+    else:
+        commits = BatchTable(spark, table_path(output_dir, name), TABLE_SCHEMAS[name])
+    ends = messages.groupBy("partition_no").agg(F.expr("max(offset_no) + 1 AS next_offset"))
+    moved = materialize(ends.subtract(delivery.group_offsets(commits.read(), group)))
+    if not moved.isEmpty():
+        positions = delivery.next_commits(moved, commits.read(), group, utc_now())
+        commits.append(positions, f"repair-{len(commits.batches()):08d}")
+
+
 def _with_corrections(features: DataFrame, miscounted: DataFrame) -> DataFrame:
     by_id = from_both_sides(miscounted, F.expr("offered_copies - stored_copies AS lacking"))
     corrections = by_id.groupBy(F.struct(*ENTITY_KEY).alias("subject")).agg(

@@ -48,7 +48,7 @@ class StoredModel:
     def manifest(self) -> dict[str, Any]:
         """Return what was noted when the model was saved, if anything."""
         folder = Folder(self.spark, self.path)
-        return folder.read_note("manifest.json") if folder.holds("manifest.json") else {}
+        return _read_note(folder, "manifest.json") if folder.holds("manifest.json") else {}
 
     def layers(self) -> list[str]:
         """Name the whole version that this one builds on, and the changes after that."""
@@ -140,7 +140,7 @@ class ModelStore:
     def published_version(self) -> str | None:
         """Return the name of the served version, if there is one."""
         notes = self._publications()
-        return self._folder.read_note(f"published-{notes[-1]}")["version"] if notes else None
+        return _read_note(self._folder, f"published-{notes[-1]}")["version"] if notes else None
 
     def open(self, version: str | None = None) -> StoredModel:
         """Return a version, by default the served one, without checking its content."""
@@ -172,11 +172,18 @@ def load_model(spark: SparkSession, location: str) -> StoredModel:
     if not folder.holds(items):
         return ModelStore(spark, location).load()
     if folder.holds("manifest.json"):
-        version = folder.read_note("manifest.json")["version"]
+        version = _read_note(folder, "manifest.json")["version"]
         return StoredModel(spark, folder.path, version).verify()
     return StoredModel(spark, folder.path, f"deployed-{folder.modified_millis(items)}")
 
 
+def _read_note(folder: Folder, name: str) -> dict[str, Any]:
+    try:
+        return folder.read_note(name)
+    except (Py4JJavaError, ValueError) as error:
+        raise CorruptModelError(f"cannot read {name} in {folder.path}") from error
+
+
 def _write_factors(path: str, entity: Entity, rows: DataFrame) -> None:
     table = rows.select(entity.id, entity.code, "factors")
     # Floats hardly ever repeat, so trying to build a dictionary of them only costs time.

@@ -114,6 +114,14 @@ def test_a_corrupt_model_is_not_loaded(spark, output_dir, items):
         store.load("bad")
 
 
+def test_a_model_with_a_cut_off_manifest_is_not_loaded(spark, output_dir):
+    saved = ModelStore(spark, output_dir).save(small_model(spark), "one")
+    os.truncate(Path(saved.path, "manifest.json"), 9)
+
+    with pytest.raises(CorruptModelError):
+        load_model(spark, saved.path)
+
+
 def test_without_a_model_health_says_so_and_requests_fail(spark, odd_shop, output_dir):
     health = answer_health_requests(spark, odd_shop, model_dir=output_dir)
 
