@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -191,16 +192,21 @@ def over_windows(
     return values
 
 
+def streamed_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Yield the batches of each group of rows that arrive sorted by ``keys``, which are numbers."""
+
+    def keyed_slices() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for first, last in pairwise([0, *changes, batch.num_rows]):
+                yield values[first].tolist(), batch.slice(first, last - first)
+
+    return (map(itemgetter(1), group) for _, group in groupby(keyed_slices(), itemgetter(0)))
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Yield the groups of rows that arrive sorted by ``keys``, which hold no nulls."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
-        changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0))
-        for first, last in pairwise([0, *(changes + 1), batch.num_rows]):
-            if held and (first or any(held[-1][key][0] != batch[key][0] for key in keys)):
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(first, last - first))
-    if held:
-        yield pa.Table.from_batches(held)
+    """Like ``streamed_groups``, for groups of bounded size, each as one table."""
+    return map(pa.Table.from_batches, streamed_groups(batches, keys))

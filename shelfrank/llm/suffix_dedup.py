@@ -7,6 +7,7 @@ has the smallest hash, and the neighbouring windows with the same anchor form a
 Pieces are counted before any text moves. Equal pieces enter their shard once, with their number,
 and a piece that is alone under its anchor has no suffix to be compared with. All others are sorted.
 An anchor with more text than a shard should get is cut anew by longer anchors, until it is spread.
+Neighbouring anchors go to the same shard, where pieces that overlap grow together again.
 """
 
 from __future__ import annotations
@@ -29,16 +30,21 @@ from shelfrank.llm.batches import (
     offsets_of,
     over_windows,
     slices_by_size,
+    streamed_groups,
     text_tag,
     with_computed,
     with_computed_from,
 )
 from shelfrank.llm.external import STEP, Storage, steps
 from shelfrank.llm.induced_sorting import MAX_COMMON, sort_suffixes
+from shelfrank.session import task_count
 from shelfrank.sources.scratch import Store, scratch_table, workspace
 
 _SEPARATOR = 256
 _MIN_SHARD_BYTES = 256 << 10
+# Rare anchors whose first places lie in one stretch of this length stay together.
+_NEIGHBOURHOOD_BYTES = 4096
+_RARE_ANCHORS_PER_SHARD = 256
 _PLACE_MASK = np.uint64((1 << 17) - 1)
 _PIECE_FIELDS = ["anchor", "digest", "start", "length", "repeats"]
 _PIECES = "pieces array<struct<anchor: long, digest: long, start: int, length: int, repeats: int>>"
@@ -53,7 +59,7 @@ _RESULT = """
 def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = 200,
-    shard_bytes: int = 6 << 20,
+    shard_bytes: int = 8 << 20,
     memory_items: int = 2 << 20,
 ) -> DataFrame:
     """Add ``kept_bytes``, ``removed_spans``, ``n_bytes`` and ``n_removed`` to every row.
@@ -116,10 +122,13 @@ def _distinct_pieces(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Dat
 
 def _contested(pieces: DataFrame, store: Store) -> DataFrame:
     """Keep the anchors with several distinct pieces, of which one at least has no exact copy."""
+    stretch = F.expr(f"start DIV {_NEIGHBOURHOOD_BYTES}")
+    neighbourhood = F.shiftleft(F.col("tag").cast("long"), 32) + stretch
     anchors = pieces.groupBy("anchor").agg(
         F.count("*").alias("n"),
         F.min("copies").alias("fewest"),
         F.sum("length").alias("anchor_total"),
+        F.min(neighbourhood).alias("neighbourhood"),
     )
     # Stored, this side is shuffled anew for the join, and Spark can then split a hot anchor.
     contested = store(anchors.where("n > 1 AND fewest = 1").drop("n", "fewest"))
@@ -159,13 +168,22 @@ def _uncancelled(switches: list[DataFrame]) -> DataFrame:
 
 
 def _sort_shards(pieces: DataFrame, total: int, shard_bytes: int, sort_shard: partial) -> DataFrame:
-    """Deal the anchors out to shards, one for each task, and find the repeats within each."""
-    cores = pieces.sparkSession.sparkContext.defaultParallelism
-    count = max(1 + total // shard_bytes, min(cores, total // _MIN_SHARD_BYTES))
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(count)).cast("int")
-    shards = pieces.repartitionById(count, shard).select("doc_id", "tag", "start", "copies", "text")
-    schema = shards.select("doc_id", "tag", F.col("start").alias("finding")).schema
-    return shards.mapInArrow(sort_shard, schema)
+    """Deal the anchors out to shards and those to the tasks, and find the repeats within each."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own_batches in streamed_groups(batches, ["shard"]):
+            yield from sort_shard(own_batches)
+
+    spark = pieces.sparkSession
+    for_all_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_SHARD_BYTES)
+    count = max(1 + total // shard_bytes, for_all_cores)
+    is_rare = F.col("anchor_total") <= shard_bytes // _RARE_ANCHORS_PER_SHARD
+    route = F.when(is_rare, F.col("neighbourhood")).otherwise(F.col("anchor"))
+    shard = F.pmod(F.xxhash64(route), F.lit(count)).cast("int").alias("shard")
+    needed = pieces.select(shard, "doc_id", "tag", "start", "copies", "text")
+    dealt = needed.repartitionById(min(count, 4 * task_count(spark)), "shard")
+    schema = needed.selectExpr("doc_id", "tag", "start AS finding").schema
+    return dealt.sortWithinPartitions("shard", "doc_id", "tag", "start").mapInArrow(search, schema)
 
 
 def _describe_pieces(min_bytes: int, anchor_bytes: int, texts: pa.Array) -> list:
@@ -200,34 +218,44 @@ def _repeated_windows(
     min_bytes: int, storage: Storage, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sort a shard's suffixes, and switch the windows of single pieces that equal a neighbour."""
-    places = []
+    singles = []
 
-    def separated_symbols() -> Iterator[np.ndarray]:
+    def stretches() -> Iterator[np.ndarray]:
+        size = 0
         for batch in batches:
-            contents, offsets = bytes_of(batch["text"])
-            places.append(batch.drop_columns("text").append_column("length", np.diff(offsets)))
-            yield np.insert(contents.astype(np.uint16), offsets[1:], _SEPARATOR)
-
-    text = storage.concatenate(separated_symbols(), np.uint16)
+            symbols, offsets = _grown_together(batch)
+            placed = batch.append_column("offset", offsets + size)
+            placed = placed.append_column("length", pc.binary_length(batch["text"]))
+            singles.append(placed.drop_columns("text").filter(pc.equal(batch["copies"], 1)))
+            size += len(symbols)
+            yield symbols
+
+    text = storage.concatenate(stretches(), np.uint16)
     order, common = sort_suffixes(text, _SEPARATOR + 1, min_bytes, storage)
     is_repeated = storage.zeros(len(text), bool)
     for rows in steps(len(text)):
         is_repeated[order[rows][np.maximum(common[rows], common[1:][rows]) == min_bytes]] = True
-
-    first = 0
-    for batch in places:
+    for batch in singles:
         for rows in slices_by_size(batch["length"].to_numpy(), 16 * STEP):
-            pieces = batch[rows]
-            offsets = first + offsets_of(pieces["length"].to_numpy() + 1)
-            is_single, first = pc.equal(pieces["copies"], 1), offsets[-1]
-            single_offsets = offsets[:-1][is_single.to_numpy(zero_copy_only=False)]
-            yield _switches(pieces.filter(is_single), single_offsets, is_repeated, min_bytes)
+            yield _switches(batch[rows], is_repeated, min_bytes)
+
+
+def _grown_together(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Join sorted pieces where they overlap and separate the others; return where each begins."""
+    contents, offsets = bytes_of(pieces["text"])
+    starts, lengths = pieces["start"].to_numpy(), np.diff(offsets)
+    ids = pieces["doc_id"].dictionary_encode(null_encoding="encode").indices
+    is_same_text = (np.diff(ids) == 0) & (np.diff(pieces["tag"]) == 0)
+    overlaps = np.append(0, np.maximum(starts[:-1] + lengths[:-1] - starts[1:], 0) * is_same_text)
+    is_new = np.repeat([False, True] * len(starts), np.ravel([overlaps, lengths - overlaps], "F"))
+    places = offsets_of(lengths - overlaps)[:-1]
+    symbols = np.insert(contents[is_new].astype(np.uint16), places[overlaps == 0], _SEPARATOR)
+    return symbols, places - overlaps + np.cumsum(overlaps == 0)
 
 
-def _switches(
-    pieces: pa.RecordBatch, offsets: np.ndarray, is_repeated: np.ndarray, min_bytes: int
-) -> pa.RecordBatch:
+def _switches(pieces: pa.RecordBatch, is_repeated: np.ndarray, min_bytes: int) -> pa.RecordBatch:
     """Return where runs of repeated windows begin and end, as places in the pieces' documents."""
+    offsets = pieces["offset"].to_numpy()
     sizes = pieces["length"].to_numpy() - min_bytes + 2
     windows, ends = expand_ranges(offsets, sizes), np.cumsum(sizes)
     flags = is_repeated[windows]
