@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +15,27 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import as_lists, offsets_of, text_tag, with_computed, with_computed_from
 
+_SENTENCE_END = r"(?:[\n。！？]|[.!?]\s)\s*"
 # What ends a unit. The white space behind a unit belongs to it.
 UNIT_ENDS = {
     "paragraph": r"\n[^\S\n]*\n\s*",
     "line": r"\n\s*",
-    "line_or_sentence": r"(?:[\n。！？]|[.!?]\s)\s*",
+    "line_or_sentence": _SENTENCE_END,
+    "phrase": _SENTENCE_END,
 }
+# No phrase has more words, since one word in every run of so many begins a new phrase.
+PHRASE_WORDS = 16
+# A shorter part of a long sentence would recur by chance, so its neighbours are compared with it.
+MIN_COMPARED_WORDS = 8
 
+_WORD_WITH_SPACE = re.compile(r"\s*\S+\s*")
 _UNITS = "units array<struct<high: long, low: long, start: int, end: int>>"
 _RESULT = "kept_text string, removed_spans array<struct<start: int, end: int>>, n_removed long"
 
 
 def find_repeated_lines(
     docs: DataFrame,
-    unit: str = "line_or_sentence",
+    unit: str = "phrase",
     min_chars: int = 100,
     rank_by: Column | str = "doc_id",
 ) -> DataFrame:
@@ -37,9 +45,12 @@ def find_repeated_lines(
     forms, case and white space. Of equal units anywhere in the corpus the earliest stays: by
     ``rank_by`` with nulls last, then by id, then by place in the text. The others go wherever they
     form a stretch of ``min_chars`` or more, so that a short phrase which recurs by chance stays
-    in its context; 0 removes every repeat. By default a line is also cut where a sentence ends,
-    which finds a passage that was pasted into the middle of a line. Spans are offsets into the
-    original text, in code points from 0, with the end excluded.
+    in its context; 0 removes every repeat. Spans are offsets into the original text, in code points
+    from 0, with the end excluded.
+
+    The default ``unit`` cuts a line further: where a sentence ends, and within a long sentence at
+    places that depend only on the words nearby. A passage that was pasted into the middle of a
+    line, with or without punctuation, is thus found but for at most PHRASE_WORDS at either end.
 
     Only the winner of each digest is aggregated and sent back to its document, so a line that
     stands in every document costs no task more than any other line.
@@ -50,7 +61,6 @@ def find_repeated_lines(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"a unit is one of {sorted(UNIT_ENDS)}, not {unit!r}")
-    unit_end = re.compile(UNIT_ENDS[unit])
     rank = F.col(rank_by) if isinstance(rank_by, str) else rank_by
     ranked = docs.select(rank.alias("rank"), "doc_id", text_tag().alias("tag"), "text")
     order = [F.isnull("doc_id").alias("lacks_id"), "doc_id", "tag", "start", "end"]
@@ -58,7 +68,7 @@ def find_repeated_lines(
         order = [F.isnull("rank").alias("lacks_rank"), "rank", *order]
 
     def hash_units(texts: pa.Array) -> list:
-        return [_hashed_units(texts.to_pylist(), unit_end)]
+        return [_hashed_units(texts.to_pylist(), unit)]
 
     def cut(texts: pa.Array, winners: pa.Array) -> list:
         spans = np.split(winners.flatten().to_numpy(), winners.value_lengths().to_numpy().cumsum())
@@ -90,16 +100,13 @@ def remove_repeated_lines(docs: DataFrame, **settings: object) -> DataFrame:
     return found.select(*columns)
 
 
-def _hashed_units(texts: list[str], unit_end: re.Pattern) -> pa.Array:
+def _hashed_units(texts: list[str], unit: str) -> pa.Array:
     """List the digest and span of each unit, where it first stands in its text."""
     digests, spans, counts = [], [], []
     for text in texts:
-        first_letter = len(text) - len(text.lstrip())
-        ends = [match.end() for match in unit_end.finditer(text, first_letter)]
         firsts: dict[bytes, tuple[int, int]] = {}
-        for span in pairwise([0, *ends, len(text)]):
-            if words := unicodedata.normalize("NFKC", text[span[0] : span[1]]).casefold().split():
-                firsts.setdefault(xxhash.xxh3_128_digest(" ".join(words).encode()), span)
+        for digest, span in _units(text, unit):
+            firsts.setdefault(digest, span)
         digests += firsts
         spans += firsts.values()
         counts.append(len(firsts))
@@ -109,6 +116,50 @@ def _hashed_units(texts: list[str], unit_end: re.Pattern) -> pa.Array:
     return as_lists(units, offsets_of(counts))
 
 
+def _units(text: str, unit: str) -> Iterator[tuple[bytes, tuple[int, int]]]:
+    first_letter = len(text) - len(text.lstrip())
+    ends = [match.end() for match in re.compile(UNIT_ENDS[unit]).finditer(text, first_letter)]
+    for start, end in pairwise([0, *ends, len(text)]):
+        words = _folded_words(text[start:end])
+        if unit == "phrase" and len(words) >= PHRASE_WORDS:
+            yield from _phrases(text[start:end], start, words)
+        elif words:
+            yield xxhash.xxh3_128_digest(" ".join(words).encode()), (start, end)
+
+
+def _folded_words(text: str) -> list[str]:
+    return unicodedata.normalize("NFKC", text).casefold().split()
+
+
+def _phrases(
+    sentence: str, start: int, words: list[str]
+) -> Iterator[tuple[bytes, tuple[int, int]]]:
+    """Cut a long sentence that begins at ``start`` before the anchors of its folded ``words``."""
+    written = _WORD_WITH_SPACE.findall(sentence)
+    # Folding spells a few characters with spaces, at which the original cannot be cut.
+    if len(written) != len(words):
+        words = [" ".join(_folded_words(word)) for word in written]
+    offsets = list(accumulate(map(len, written), initial=start))
+    for first, last in pairwise(sorted({0, *_anchors(words), len(words)})):
+        lead = min(max(first + MIN_COMPARED_WORDS - len(words), 0), first)
+        compared = " ".join(words[first - lead : max(last, first + MIN_COMPARED_WORDS)])
+        # The last phrases of a sentence may be compared by the same words, but differ in ``lead``.
+        yield xxhash.xxh3_128_digest(compared.encode(), lead), (offsets[first], offsets[last])
+
+
+def _anchors(words: list[str]) -> Iterator[int]:
+    """Yield the place of the word with the smallest hash in each run of PHRASE_WORDS words.
+
+    This is the winnowing of Schleimer, Wilkerson and Aiken: equal runs choose the same word.
+    """
+    hashes, anchor = [xxhash.xxh3_64_intdigest(word.encode()) for word in words], -1
+    for first, last in enumerate(range(PHRASE_WORDS - 1, len(words))):
+        if anchor < first:
+            yield (anchor := hashes.index(min(hashes[first : last + 1]), first))
+        elif hashes[last] < hashes[anchor]:
+            yield (anchor := last)
+
+
 def _cut(text: str, winners: np.ndarray, min_chars: int) -> tuple[str, list[tuple[int, int]], int]:
     """Remove the long gaps between the units that a text has won, each as start << 32 | end."""
     if not text or text.isspace():

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm import queries
-from shelfrank.llm.line_dedup import find_repeated_lines, remove_repeated_lines
+from shelfrank.llm.line_dedup import PHRASE_WORDS, find_repeated_lines, remove_repeated_lines
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 from tests.tables import assert_same_rows
 
@@ -50,6 +50,54 @@ def test_a_passage_within_a_line_goes_and_a_short_repeat_stays(spark):
     assert kept == [texts[0], f"Other {first_sentence} \nNext line.", texts[2]]
 
 
+def unpunctuated(seed, n_words):
+    return prose(seed, n_words).replace(".", "").split()
+
+
+@pytest.mark.parametrize("n_sentence_ends", [0, 1, 2])
+def test_a_passage_within_long_sentences_goes_but_for_its_ends(spark, n_sentence_ends):
+    draw, firsts, seconds = random.Random(0), [], []
+    for seed in range(0, 1000, 5):
+        passage = unpunctuated(seed, 51)
+        for place in draw.sample(range(51), n_sentence_ends):
+            passage[place] += "."
+        around = [unpunctuated(seed + n, draw.randint(0, 30)) for n in range(1, 5)]
+        firsts.append(" ".join([*around[0], "(", *passage, ")", *around[1]]))
+        seconds.append(" ".join([*around[2], "[", *passage, "]", *around[3]]).upper())
+
+    kept = kept_texts(documents(spark, firsts + seconds))
+
+    assert kept[: len(firsts)] == firsts
+    for text, left in zip(seconds, kept[len(firsts) :], strict=True):
+        assert left.startswith(text[: text.index("[") + 1])
+        assert left.endswith(text[text.index("]") :])
+        assert len(left[left.index("[") + 1 : left.index("]")].split()) < 2 * PHRASE_WORDS
+
+
+def test_long_sentences_of_common_words_stay(spark):
+    draw, vocabulary = random.Random(0), [f"common-word-{n}" for n in range(12)]
+    texts = [" ".join(draw.choices(vocabulary, k=400)) for _ in range(200)]
+
+    assert kept_texts(documents(spark, texts), min_chars=200) == texts
+
+
+def test_no_phrase_repeats_another_of_its_own_sentence(spark):
+    texts = [" ".join(unpunctuated(seed, 16 + seed % 30)) for seed in range(300)]
+
+    assert kept_texts(documents(spark, texts), min_chars=0) == texts
+
+
+def test_characters_that_fold_into_several_words_keep_the_offsets_right(spark):
+    passage = " ".join(unpunctuated(1, 80))
+
+    first, second = kept_texts(documents(spark, [passage, f"a¨b c¨d {passage} e¨f"]))
+
+    assert first == passage
+    assert second.startswith("a¨b c¨d ") and second.endswith(" e¨f")
+    assert set(second.split()[2:-1]) <= set(passage.split())
+    assert len(second.split()[2:-1]) < 2 * PHRASE_WORDS
+
+
 def test_the_rank_decides_and_null_ranks_come_last(spark):
     docs = documents(spark, ["same"] * 4, sources=[None, "web", "books", "books"])
 
