@@ -98,6 +98,15 @@ def test_characters_that_fold_into_several_words_keep_the_offsets_right(spark):
     assert len(second.split()[2:-1]) < 2 * PHRASE_WORDS
 
 
+def test_long_sentences_of_odd_characters_are_cut_without_gaps(spark):
+    draw = random.Random(0)
+    characters = "abßİﬂ¨ﷺ\u0301한🙂\x00" * 2 + " \t\x1c\x85\xa0\u3000"
+    texts = [" " + "".join(draw.choices(characters, k=300)) for _ in range(100)]
+    texts.append(" ".join(unpunctuated(1, 100_000)))
+
+    assert kept_texts(documents(spark, texts * 2)) == texts + [""] * len(texts)
+
+
 def test_the_rank_decides_and_null_ranks_come_last(spark):
     docs = documents(spark, ["same"] * 4, sources=[None, "web", "books", "books"])
 
