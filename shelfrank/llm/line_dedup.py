@@ -28,6 +28,9 @@ PHRASE_WORDS = 16
 # A shorter part of a long sentence would recur by chance, so its neighbours are compared with it.
 MIN_COMPARED_WORDS = 8
 
+_PARTS_OF_LINES = ("line_or_sentence", "phrase")
+# No sentence or phrase is hashed with this seed, so a whole line equals only other whole lines.
+_LINE_SEED = 1 << 32
 _WORD_WITH_SPACE = re.compile(r"\s*\S+\s*")
 _UNITS = "units array<struct<high: long, low: long, start: int, end: int>>"
 _RESULT = "kept_text string, removed_spans array<struct<start: int, end: int>>, n_removed long"
@@ -43,10 +46,11 @@ def find_repeated_lines(
 
     Texts are cut into units, which are compared by 128-bit digests after folding compatibility
     forms, case and white space. Of equal units anywhere in the corpus the earliest stays: by
-    ``rank_by`` with nulls last, then by id, then by place in the text. The others go wherever they
-    form a stretch of ``min_chars`` or more, so that a short phrase which recurs by chance stays
-    in its context; 0 removes every repeat. Spans are offsets into the original text, in code points
-    from 0, with the end excluded.
+    ``rank_by`` with nulls last, then by id, then by place in the text. A line that equals an
+    earlier line goes whatever its length, or a paragraph if that is the unit. Parts of lines go
+    wherever they form a stretch of ``min_chars`` or more, so that a short phrase which recurs by
+    chance stays in its context; 0 removes every repeat. Spans are offsets into the original text,
+    in code points from 0, with the end excluded.
 
     The default ``unit`` cuts a line further: where a sentence ends, and within a long sentence at
     places that depend only on the words nearby. A passage that was pasted into the middle of a
@@ -72,7 +76,7 @@ def find_repeated_lines(
 
     def cut(texts: pa.Array, winners: pa.Array) -> list:
         spans = np.split(winners.flatten().to_numpy(), winners.value_lengths().to_numpy().cumsum())
-        cuts = [_cut(text, own, min_chars) for text, own in zip(texts.to_pylist(), spans)]
+        cuts = [_cut(text, own, unit, min_chars) for text, own in zip(texts.to_pylist(), spans)]
         return list(zip(*cuts))
 
     units = with_computed(ranked, _UNITS, lambda: hash_units)
@@ -117,14 +121,23 @@ def _hashed_units(texts: list[str], unit: str) -> pa.Array:
 
 
 def _units(text: str, unit: str) -> Iterator[tuple[bytes, tuple[int, int]]]:
-    first_letter = len(text) - len(text.lstrip())
-    ends = [match.end() for match in re.compile(UNIT_ENDS[unit]).finditer(text, first_letter)]
-    for start, end in pairwise([0, *ends, len(text)]):
+    """Yield each unit's digest and span. Lines that are cut further follow, with empty spans."""
+    for start, end in _spans(text, unit):
         words = _folded_words(text[start:end])
         if unit == "phrase" and len(words) >= PHRASE_WORDS:
             yield from _phrases(text[start:end], start, words)
         elif words:
             yield xxhash.xxh3_128_digest(" ".join(words).encode()), (start, end)
+    if unit in _PARTS_OF_LINES:
+        for start, end in _spans(text, "line"):
+            line = " ".join(_folded_words(text[start:end]))
+            yield xxhash.xxh3_128_digest(line.encode(), _LINE_SEED), (start, start)
+
+
+def _spans(text: str, unit: str) -> list[tuple[int, int]]:
+    first_letter = len(text) - len(text.lstrip())
+    ends = [match.end() for match in re.compile(UNIT_ENDS[unit]).finditer(text, first_letter)]
+    return [(start, end) for start, end in pairwise([0, *ends, len(text)]) if start < end]
 
 
 def _folded_words(text: str) -> list[str]:
@@ -160,15 +173,33 @@ def _anchors(words: list[str]) -> Iterator[int]:
             yield (anchor := last)
 
 
-def _cut(text: str, winners: np.ndarray, min_chars: int) -> tuple[str, list[tuple[int, int]], int]:
-    """Remove the long gaps between the units that a text has won, each as start << 32 | end."""
+def _repeats(text: str, winners: np.ndarray, unit: str, min_chars: int) -> list[tuple[int, int]]:
+    """List the spans that go, given those that a text has won, each as start << 32 | end."""
+    won = [divmod(winner, 1 << 32) for winner in sorted(winners.tolist())]
+    units = [(0, 0), *((start, end) for start, end in won if start < end), (len(text), len(text))]
+    gaps = [(start, end) for (_, start), (end, _) in pairwise(units) if start < end]
+    if unit not in _PARTS_OF_LINES:
+        return gaps
+    own_lines = {start for start, end in won if start == end}
+    lines = [(start, end) for start, end in _spans(text, "line") if start not in own_lines]
+    passages = [(start, end) for start, end in gaps if end - start >= min_chars]
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(lines + passages):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _cut(
+    text: str, winners: np.ndarray, unit: str, min_chars: int
+) -> tuple[str, list[tuple[int, int]], int]:
+    """Return a text without its repeats, their spans, and how many characters they held."""
     if not text or text.isspace():
         return text, [], 0
-    winners = np.sort(winners)
-    starts, ends = np.append(0, winners & 0xFFFFFFFF), np.append(winners >> 32, len(text))
-    is_long = ends - starts >= max(min_chars, 1)
     kept, spans, place = [], [], 0
-    for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist()):
+    for start, end in _repeats(text, winners, unit, min_chars):
         before, last_letter = text[place:start], start + len(text[start:end].rstrip())
         # What is left of a line keeps its line break.
         if before.rpartition("\n")[2].strip() and "\n" in text[last_letter:end]:

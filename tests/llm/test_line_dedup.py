@@ -1,6 +1,8 @@
 """Of equal lines the earliest stays, and what goes is reported at its original offsets."""
 
 import random
+import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,37 @@ def test_a_passage_within_a_line_goes_and_a_short_repeat_stays(spark):
     assert kept == [texts[0], f"Other {first_sentence} \nNext line.", texts[2]]
 
 
+@pytest.mark.parametrize("settings", [{}, {"unit": "line_or_sentence"}, {"unit": "line"}])
+def test_a_whole_line_goes_however_short_or_rare(spark, settings):
+    # The licence line is made up for the test.
+    licence = "Free to share. No warranty."
+    texts = [f"Top {n}\n{licence}\nEnd {n}" for n in range(30)] + ["x\nmine\nx\nok", "OK\nx\nyours"]
+
+    kept = kept_texts(documents(spark, texts), **settings)
+
+    assert kept == [texts[0], *(f"Top {n}\nEnd {n}" for n in range(1, 30)), "x\nmine\nok", "yours"]
+
+
+def test_a_short_line_and_an_equal_part_of_a_line_do_not_remove_each_other(spark):
+    texts = ["Hello. Thanks.\nMenu", "Thanks.\nMenu. Mine.", "Yours. Hello.\nMenu\nThanks. Bye."]
+
+    kept = kept_texts(documents(spark, [*texts, "Thanks."]))
+
+    assert kept == [*texts[:2], "Yours. Hello.\nThanks. Bye.", ""]
+
+
+def test_equal_lines_go_though_their_lengths_or_sentence_ends_differ(spark):
+    first = f"{'ss' * 60}\nWait... what"
+
+    assert kept_texts(documents(spark, [first, f"{'ß' * 60}\na\nWait… what\nb"])) == [first, "a\nb"]
+
+
+def test_a_short_paragraph_goes_only_as_a_whole(spark):
+    docs = documents(spark, ["a\nb\n\nc", "a\nb\n\nc\nd"])
+
+    assert kept_texts(docs, unit="paragraph") == ["a\nb\n\nc", "c\nd"]
+
+
 def unpunctuated(seed, n_words):
     return prose(seed, n_words).replace(".", "").split()
 
@@ -137,15 +170,31 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_the_query_empties_long_copies(spark, medium_shop):
+def test_the_query_removes_all_copies_and_repeated_lines_and_little_else(spark, medium_shop):
     docs = spark.read.parquet(f"{medium_shop}/documents.parquet")
     reported = queries.repeated_lines(spark, medium_shop).withColumnRenamed("text", "kept")
     rows = docs.join(reported, "doc_id").orderBy("doc_id").collect()
 
-    seen = set()
+    seen, seen_lines, n_otherwise_whole = set(), set(), 0
     for row in rows:
         assert len(row.kept) + row.n_removed == len(row.text)
-        assert row.text not in seen or row.kept == "" or len(row.text) < 100
+        assert row.text not in seen or row.kept == ""
         seen.add(row.text)
+        repeated = set()
+        for line in re.finditer(r"\S(?:.*\S)?", row.text):
+            words = tuple(unicodedata.normalize("NFKC", line[0]).casefold().split())
+            if words in seen_lines:
+                assert any(a <= line.start() and line.end() <= b for a, b in row.removed_spans)
+                repeated.update(range(*line.span()))
+            seen_lines.add(words)
+        passages = [
+            end - start
+            for start, end in row.removed_spans
+            if any(n not in repeated and not row.text[n].isspace() for n in range(start, end))
+        ]
+        # The line break behind a passage counts towards its 100 characters, and may stay.
+        assert all(length >= 100 - len("\n\n") for length in passages)
+        assert repeated or passages or row.kept == row.text
+        n_otherwise_whole += not passages
     assert len(rows) == docs.count() > len(seen)
-    assert sum(row.n_removed == 0 for row in rows) > 0.75 * len(rows)
+    assert n_otherwise_whole > 0.75 * len(rows)

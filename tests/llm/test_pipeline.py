@@ -25,6 +25,15 @@ def test_every_decision_reaches_the_tokens(spark, data_dir):
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}
 
 
+def test_a_short_repeated_line_is_cut_before_mixing(spark, data_dir):
+    texts = [f"{prose(n, 30)}\nBack to top\n{prose(10 + n, 30)}" for n in range(3)]
+
+    kept = dict(STAGES)["substring_dedup"](spark, documents(spark, texts), data_dir)
+
+    expected = [texts[0], *(text.replace("Back to top\n", "") for text in texts[1:])]
+    assert sorted(kept.collect()) == documents(spark, expected).collect()
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_dir):
     texts = [*AWKWARD_TEXTS, prose(1, 50_000), prose(2, 40), prose(2, 40), prose(3, 40)]
     ids = [*range(10, 10 + len(AWKWARD_TEXTS)), 1, 2, 2, None]
