@@ -39,10 +39,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose three-word shingles are at least 90% alike."""
+    """Group the documents whose three-word shingles are at least 90% alike, and count links."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    classes = jaccard_join(docs, shingle_words=3, threshold=0.9, count_links=False)
-    return classes.select("doc_id", "n_shingles", "component_id")
+    classes = jaccard_join(docs, shingle_words=3, threshold=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,11 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+), partners AS (
+    SELECT one AS doc_id, count(*) AS n_partners FROM links WHERE one <> other GROUP BY 1
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id
-FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, coalesce(n_partners, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN partners USING (doc_id) GROUP BY 1, 2, 4
 """
 
 REPEATED_BYTE_STRINGS = """

@@ -150,6 +150,16 @@ def test_a_long_chain_is_folded_in_few_steps(spark):
     assert len(steps) < 30
 
 
+def test_the_query_counts_the_links_of_each_document(spark, data_dir):
+    texts = families()
+    documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
+
+    found = queries.near_duplicate_classes(spark, data_dir)
+
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_same_rows(found, all_pairs(texts, 3, 0.9))
+
+
 def test_the_query_matches_its_sql(spark, medium_shop):
     expected = run_sql(medium_shop, NEAR_DUPLICATE_CLASSES, ["documents"])
 
