@@ -6,6 +6,7 @@ New versions are saved under ``models`` in the output folder; the deployed one i
 from __future__ import annotations
 
 import logging
+from contextlib import closing
 from functools import partial
 from itertools import islice
 
@@ -19,7 +20,7 @@ from shelfrank.operators.splits import pair_scores
 from shelfrank.schemas import ENTITIES, ITEM, VISITOR, Entity, Factors
 from shelfrank.session import concurrently
 from shelfrank.sources.models import load_model, model_store
-from shelfrank.sources.scratch import output_folder, scratch_table
+from shelfrank.sources.scratch import StepTables, output_folder, scratch_table
 from shelfrank.sources.tables import FIRST_BATCH, BatchTable, fingerprint, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -52,16 +53,17 @@ def continue_training(
     # The last iteration is always computed, since its visitor vectors are part of the result.
     finished = progress.batches()[: iterations - 1]
     start = progress.read(finished[-1:]) if finished else deployed_items
-    steps = als.iterate_from(data, start, regularization)
-    for number in range(len(finished) + 1, iterations):
-        progress.append(next(steps).factors().items, f"{number:06d}")
-        log.info("finished iteration %d of %d", number, iterations)
-    saved = model_store(spark, output_dir).save(
-        _factor_tables(next(steps).factors(), deployed_items),
-        f"{training_id}-continued-{iterations}",
-        continues=deployed.version,
-        regularization=regularization,
-    )
+    with closing(StepTables(spark)) as tables:
+        steps = als.iterate_from(data, start, regularization, tables)
+        for number in range(len(finished) + 1, iterations):
+            progress.append(next(steps).factors().items, f"{number:06d}")
+            log.info("finished iteration %d of %d", number, iterations)
+        saved = model_store(spark, output_dir).save(
+            _factor_tables(next(steps).factors(), deployed_items),
+            f"{training_id}-continued-{iterations}",
+            continues=deployed.version,
+            regularization=regularization,
+        )
     visitors, items = saved.both()
     return stack_entities(visitors.drop("visitor_code"), items.drop("item_code"), "factors")
 
@@ -87,19 +89,21 @@ def train_until_stable(
     data = _interactions_with(items, read_table(spark, data_dir, "raw_events"))
     course: list[tuple[int, float, bool]] = []
     previous = None
-    for iteration in islice(als.iterate_from(data, items, regularization), max_iterations):
-        objective = iteration.objective()
-        is_stable = previous is not None and previous - objective < tolerance * previous
-        course.append((len(course) + 1, objective, is_stable))
-        if is_stable:
-            break
-        previous = objective
-    model_store(spark, output_folder(spark, output_dir)).save(
-        _factor_tables(iteration.factors(), items),
-        continues=deployed.version,
-        regularization=regularization,
-        iterations=len(course),
-    )
+    with closing(StepTables(spark)) as tables:
+        iterations = als.iterate_from(data, items, regularization, tables)
+        for iteration in islice(iterations, max_iterations):
+            objective = iteration.objective()
+            is_stable = previous is not None and previous - objective < tolerance * previous
+            course.append((len(course) + 1, objective, is_stable))
+            if is_stable:
+                break
+            previous = objective
+        model_store(spark, output_folder(spark, output_dir)).save(
+            _factor_tables(iteration.factors(), items),
+            continues=deployed.version,
+            regularization=regularization,
+            iterations=len(course),
+        )
     return spark.createDataFrame(course, "round_no int, objective double, is_stable boolean")
 
 
