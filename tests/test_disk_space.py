@@ -7,6 +7,7 @@ from glob import glob
 import pytest
 
 from shelfrank.operators import als
+from shelfrank.operators.als import AlsSettings, Interactions, fit_als
 from shelfrank.plans.updating import train_until_stable
 from shelfrank.sources import scratch
 from shelfrank.sources.scratch import StepTables, shared_folder, workspace
@@ -30,6 +31,11 @@ def shuffle_files_since(spark, before):
     return added
 
 
+@pytest.fixture
+def scores(spark):
+    return spark.range(400).selectExpr("id % 40 AS visitor_id", "id % 23 AS item_id", "2L AS score")
+
+
 @pytest.fixture
 def tables_by_step(spark, monkeypatch):
     """The intermediate tables that exist after each stored step of a solver."""
@@ -68,3 +74,14 @@ def test_overlapping_workspaces_drop_shuffles_until_the_last_one_ends(spark):
             later.enter_context(workspace(spark))
         assert spark.conf.get(scratch._SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(scratch._SHUFFLE_CLEANUP) == "false"
+
+
+def test_a_fit_leaves_only_its_last_two_steps(spark, scores, tables_by_step):
+    data = Interactions(scores, partners_per_slice=12)
+    tables, shuffles = stored_tables(spark), shuffle_files(spark)
+
+    model = fit_als(data, AlsSettings(3, 0.1, 3))
+
+    assert [len(kept - tables) for kept in tables_by_step] == [1, 2, 2, 2]
+    assert not shuffle_files_since(spark, shuffles)
+    assert [side.count() for side in model] == [40, 23]
