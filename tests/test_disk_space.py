@@ -4,6 +4,7 @@ import time
 from contextlib import ExitStack
 from glob import glob
 
+import numpy as np
 import pytest
 
 from shelfrank.operators import als
@@ -85,3 +86,13 @@ def test_a_fit_leaves_only_its_last_two_steps(spark, scores, tables_by_step):
     assert [len(kept - tables) for kept in tables_by_step] == [1, 2, 2, 2]
     assert not shuffle_files_since(spark, shuffles)
     assert [side.count() for side in model] == [40, 23]
+
+
+def test_a_task_sends_each_block_one_part_of_the_gram_matrix(spark, scores):
+    data, vector = Interactions(scores), "array(1F, 2F) AS factors"
+    solved = spark.range(25_000, numPartitions=1).selectExpr("id", vector, "array(0) AS routes")
+
+    parcels = als._Solver(data, 2, 0.1, "float32").forward(solved).parcels
+
+    parts = [np.frombuffer(row.numbers).tolist() for row in parcels.where("is_gram").collect()]
+    assert parts == [[25_000, 50_000, 50_000, 100_000]] * data.block_count
