@@ -2,6 +2,7 @@
 
 import time
 from contextlib import ExitStack
+from functools import partial
 from glob import glob
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from shelfrank.operators import als
 from shelfrank.operators.als import AlsSettings, Interactions, fit_als
 from shelfrank.plans.updating import train_until_stable
+from shelfrank.session import concurrently
 from shelfrank.sources import scratch
 from shelfrank.sources.scratch import StepTables, shared_folder, workspace
 
@@ -96,3 +98,21 @@ def test_a_task_sends_each_block_one_part_of_the_gram_matrix(spark, scores):
 
     parts = [np.frombuffer(row.numbers).tolist() for row in parcels.where("is_gram").collect()]
     assert parts == [[25_000, 50_000, 50_000, 100_000]] * data.block_count
+
+
+def test_large_steps_of_fits_side_by_side_take_turns(spark, monkeypatch, scores):
+    data = Interactions(scores, pairs_per_block=200 // spark.sparkContext.defaultParallelism or 1)
+    spans, written = [], scratch._written
+
+    def timing(*arguments, **options):
+        began = time.monotonic()
+        stored = written(*arguments, **options)
+        spans.append((began, time.monotonic()))
+        return stored
+
+    monkeypatch.setattr(scratch, "_written", timing)
+    concurrently(spark, *[partial(fit_als, data, AlsSettings(3, 0.1, 1))] * 2)
+
+    moments = [moment for span in sorted(spans) for moment in span]
+    assert len(spans) == 4
+    assert moments == sorted(moments)
