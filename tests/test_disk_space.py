@@ -10,9 +10,12 @@ import pytest
 
 from shelfrank.operators import als
 from shelfrank.operators.als import AlsSettings, Interactions, fit_als
+from shelfrank.operators.splits import TimeSplit
+from shelfrank.plans.experiments import Experiment
 from shelfrank.plans.updating import train_until_stable
 from shelfrank.session import concurrently
 from shelfrank.sources import scratch
+from shelfrank.sources.run_log import RunLog
 from shelfrank.sources.scratch import StepTables, shared_folder, workspace
 
 
@@ -116,3 +119,14 @@ def test_large_steps_of_fits_side_by_side_take_turns(spark, monkeypatch, scores)
     moments = [moment for span in sorted(spans) for moment in span]
     assert len(spans) == 4
     assert moments == sorted(moments)
+
+
+def test_a_judged_trial_gives_up_its_vectors(spark, scores, output_dir, tables_by_step):
+    experiment = Experiment(TimeSplit(scores, scores, None), RunLog(spark, output_dir), 1)
+    before = stored_tables(spark)
+
+    run = experiment.run("trial", AlsSettings(3, 0.1, 1), seed=0)
+
+    assert run.precision_10 == 0
+    assert len(vectors := tables_by_step[-1] - before) == 2
+    assert not vectors & stored_tables(spark)
