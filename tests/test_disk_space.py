@@ -17,6 +17,8 @@ from shelfrank.session import concurrently
 from shelfrank.sources import scratch
 from shelfrank.sources.run_log import RunLog
 from shelfrank.sources.scratch import StepTables, shared_folder, workspace
+from tests import dense
+from tests.tables import rows_of
 
 
 def stored_tables(spark):
@@ -130,3 +132,16 @@ def test_a_judged_trial_gives_up_its_vectors(spark, scores, output_dir, tables_b
     assert run.precision_10 == 0
     assert len(vectors := tables_by_step[-1] - before) == 2
     assert not vectors & stored_tables(spark)
+
+
+def test_steps_are_chained_only_within_a_budget(spark, monkeypatch, scores, tables_by_step):
+    data, settings = Interactions(scores), AlsSettings(3, 0.1, 3)
+    chained = fit_als(data, settings)
+    assert len(tables_by_step) == 2
+
+    monkeypatch.setattr(als, "MAX_CHAINED_BYTES", 2 * 400 * 3 * 4)
+    cut = fit_als(data, settings)
+
+    assert len(tables_by_step) == 2 + 4
+    for sides in zip(chained, cut):
+        dense.assert_same_vectors(*(dict(rows_of(side)) for side in sides), tolerance=1e-5)
