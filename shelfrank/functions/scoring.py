@@ -32,16 +32,13 @@ ROUNDING_SCALE = 1e9
 RANKING_TYPE = "array<struct<candidate_id: bigint, score: double>>"
 PLACES_SCHEMA = "query_id bigint, candidate_id bigint, score double, ahead bigint, ranked bigint"
 
-_CELLS_PER_CHUNK = 2_000_000
-_MIN_CHUNK_ROWS = 128
 # Scores exist for one strip of candidates at a time, which fits the processor's cache.
 _STRIP_WIDTH = 8192
 _CELLS_PER_STRIP = 1_000_000
 _CELLS_PER_PASS = 130_000
-# One in this many candidates, the longest ones, is used to find out how long a vector must be.
-_PROBED_SHARE = 16
 # For more targets than this, sorting all candidates is cheaper than comparing each with them all.
 _FEW_TARGETS = 200
+_NO_CELLS = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
 class Measure(NamedTuple):
@@ -105,22 +102,23 @@ def build_shard(candidates: Rows, measure: Measure) -> Shard:
 def best_candidates(shard: Shard, queries: Rows) -> pa.ListArray:
     """Rank the ``depth`` best candidates of each query, leaving out its ``excluded`` ids.
 
-    Higher scores come first and ties go to the lower id.
+    Higher scores come first and ties go to the lower id. If the queries have a ``bar``, only
+    scores that reach it are listed.
     """
     vectors = scored_vectors(queries, shard.normalized)
     depths = np.minimum(queries["depth"].to_numpy(), len(shard.ids))
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for depth in np.unique(depths[depths > 0]):
-        alike = np.flatnonzero(depths == depth)
-        widths = _within_reach(shard, vectors, queries, alike, depth)
-        for narrow_first in _chunks(np.argsort(widths), len(shard.ids)):
-            chunk, width = alike[narrow_first], widths[narrow_first[-1]]
-            coarse, excluded = _coarse_scores(shard, vectors, queries, chunk, width)
-            bar = _lower_bound(coarse, depth) - _margin(shard, vectors[chunk])
-            row, column = _cells(coarse >= bar[:, None])
-            can_be_listed = shard.earlier_copies[column] < depth + excluded[row]
-            row, column = chunk[row[can_be_listed]], column[can_be_listed]
-            score = _exact_scores(shard, vectors, row, column)
+    has_bars = "bar" in queries.column_names
+    bars = queries["bar"].to_numpy() if has_bars else np.full(len(vectors), -np.inf)
+    found = [_NO_CELLS]
+    for depth in np.unique(depths[depths > 0]).tolist():
+        alike, groups = np.flatnonzero(depths == depth), min(max(256, 16 * depth), len(shard.ids))
+        for rows in _slices(len(alike), max(groups, _STRIP_WIDTH), _CELLS_PER_STRIP):
+            chunk = alike[rows]
+            coarse = _CoarseScores(shard, vectors, queries, chunk)
+            row, column = _sift(shard, coarse, depth, groups, bars[chunk])
+            score = _exact_scores(shard, vectors, chunk[row], column)
+            reaches = score >= bars[chunk[row]]
+            row, column, score = chunk[row[reaches]], column[reaches], score[reaches]
             order = np.lexsort((shard.ids[column], -_comparable(shard, score), row))
             listed = order[places_in_groups(row[order]) < depth]
             found.append((row[listed], column[listed], score[listed]))
@@ -253,43 +251,41 @@ def _slices(count: int, width: int, cells: int) -> Iterator[slice]:
     return (slice(first, min(first + step, count)) for first in range(0, count, step))
 
 
-def _chunks(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    size = max(_MIN_CHUNK_ROWS, _CELLS_PER_CHUNK // max(width, 1))
-    return (rows[start : start + size] for start in range(0, len(rows), size))
-
-
-def _within_reach(
-    shard: Shard, vectors: np.ndarray, queries: Rows, rows: np.ndarray, depth: int
-) -> np.ndarray:
-    """Return how many of the longest candidates each of the given queries must be scored with."""
-    probed = len(shard.ids) // _PROBED_SHARE
-    if shard.normalized or probed < 2 * depth:
-        return np.full(len(rows), len(shard.ids))
-    bars = [
-        _lower_bound(_coarse_scores(shard, vectors, queries, chunk, probed)[0], depth)
-        - _margin(shard, vectors[chunk])
-        for chunk in _chunks(rows, probed)
-    ]
-    return np.maximum(np.searchsorted(-shard.lengths, -np.concatenate(bars), "right"), probed)
-
-
-def _coarse_scores(
-    shard: Shard, vectors: np.ndarray, queries: Rows, chunk: np.ndarray, width: int
+def _sift(
+    shard: Shard, coarse: _CoarseScores, depth: int, groups: int, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Score the first ``width`` candidates within [-1, 1], and count each row's exclusions.
+    """Return the cells that may reach their row's floor and be among its ``depth`` best.
 
-    Excluded cells get -inf. All candidates tie for a zero vector, so its row falls with the id.
+    The columns are dealt out among ``groups``. Their maxima so far give nearly the same bar as a
+    full selection, far faster, and only groups that reach the bar are looked into.
     """
-    directions, lengths = unit_rows(vectors[chunk])
-    scores = directions.astype(np.float32) @ shard.coarse[:, :width]
-    scores[lengths == 0] = -shard.id_places[:width]
-    if "excluded" not in queries.column_names:
-        return scores, np.zeros(len(chunk), np.int64)
-    ids, counts = unpack_lists(queries["excluded"].take(chunk))
-    row = np.repeat(np.arange(len(chunk)), counts)
-    column = shard.by_id[np.searchsorted(shard.ids, ids, sorter=shard.by_id)]
-    scores[row[column < width], column[column < width]] = -np.inf
-    return scores, counts
+    scales, margin = coarse.scales, coarse.margin
+    bars = np.divide(floors, scales, out=np.full(len(scales), -np.inf), where=scales > 0)
+    bars = np.maximum(bars - margin, np.finfo(np.float32).min)
+    tops = np.full((len(bars), groups), -np.inf, np.float32)
+    width, found = groups * max(_STRIP_WIDTH // groups, 1), [_NO_CELLS]
+    for first in range(0, len(shard.ids), width):
+        rows = np.flatnonzero(bars <= shard.lengths[first])
+        if len(rows) == 0:
+            break
+        scores = coarse.strip(rows, first, width)
+        if missing := -scores.shape[1] % groups:
+            scores = np.pad(scores, [(0, 0), (0, missing)], constant_values=-np.inf)
+        layers = scores.reshape(len(rows), -1, groups)
+        maxima = layers.max(axis=1)
+        rising = np.flatnonzero(maxima.max(axis=1) >= bars[rows])
+        rows, maxima = rows[rising], maxima[rising]
+        tops[rows] = np.maximum(tops[rows], maxima)
+        reached = np.partition(tops[rows], -depth, axis=1)[:, -depth]
+        bars[rows] = np.maximum(bars[rows], reached - margin)
+        place, group = _cells(maxima >= bars[rows, None])
+        members = layers[rising[place], :, group]
+        entry, layer = _cells(members >= bars[rows[place], None])
+        row, column = rows[place[entry]], first + layer * groups + group[entry]
+        listable = shard.earlier_copies[column] < depth + coarse.excluded[row]
+        found.append((row[listable], column[listable], members[entry, layer][listable]))
+    row, column, score = (np.concatenate(part) for part in zip(*found))
+    return row[score >= bars[row]], column[score >= bars[row]]
 
 
 def _margin(shard: Shard, vectors: np.ndarray) -> float:
@@ -300,18 +296,6 @@ def _margin(shard: Shard, vectors: np.ndarray) -> float:
     return precision + min(step / float(scales[scales > 0].min(initial=np.inf)), 2.0)
 
 
-def _lower_bound(scores: np.ndarray, depth: int) -> np.ndarray:
-    """Return a finite value per row that its ``depth`` best scores reach.
-
-    The maxima of many column groups give nearly the same value as a full selection, far faster.
-    """
-    groups = max(256, 16 * int(depth))
-    layers = scores.shape[1] // groups
-    if layers > 1:
-        scores = scores[:, : layers * groups].reshape(len(scores), layers, groups).max(axis=1)
-    return np.maximum(np.partition(scores, -depth, axis=1)[:, -depth], np.finfo(np.float32).min)
-
-
 def _cells(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(flags), flags.shape[1])
 

@@ -135,15 +135,9 @@ class Catalogue:
         search = rank_carrying("factors", "depth", "shard")
         first = materialize(search_home(asking, excluded, search, schema))
         barred = first.withColumn("bar", _bar_at(F.try_element_at("ranking", "depth")["score"]))
-        later = self._search_routed(
-            self._route_by_bar(barred.drop("ranking")),
-            excluded,
-            rank_carrying("depth", "bar"),
-            f"query_id bigint, depth int, bar double, ranking {RANKING_TYPE}",
-        )
-        reaching = F.expr("filter(ranking, entry -> entry.score >= bar)")
-        reached = later.where("get(ranking, 0).score >= bar").withColumn("ranking", reaching)
-        return first.drop("factors", "shard").unionByName(reached.drop("bar"))
+        routed = self._route_by_bar(barred.drop("ranking"))
+        later = self._search_routed(routed, excluded, rank_carrying("depth"), RANKING_SCHEMA)
+        return first.drop("factors", "shard").unionByName(later.where("size(ranking) > 0"))
 
     def _place_by_length(self, candidates: DataFrame, shard_rows: int) -> DataFrame:
         if self._shard_count <= 1:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.functions.scoring import DOT, build_shard, count_ahead
+from shelfrank.functions.scoring import DOT, best_candidates, build_shard, count_ahead
 from shelfrank.functions.vectors import from_matrix
 
 
@@ -47,3 +47,16 @@ def test_full_ranks_hold_one_strip_of_scores_at_a_time(vectors, candidates):
     places = np.argsort(np.argsort(-scores, axis=1, kind="stable"), axis=1)
     assert found["ahead"].to_pylist() == places[:, targets].ravel().tolist()
     assert peak < 20
+
+
+def test_lists_hold_only_what_reaches_the_bar(vectors, candidates):
+    scores = np.float64(vectors[:130] @ vectors.T)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    bars = [row[ids[number % 10]] for number, (row, ids) in enumerate(zip(scores, best))]
+    queries = pa.table({"factors": from_matrix(vectors[:130]), "depth": [10] * 130, "bar": bars})
+
+    found, peak = with_peak_mb(best_candidates, build_shard(candidates, DOT), queries)
+
+    listed = [[entry["candidate_id"] for entry in entries] for entries in found.to_pylist()]
+    assert listed == [ids[row[ids] >= bar].tolist() for row, ids, bar in zip(scores, best, bars)]
+    assert peak < 20
