@@ -81,17 +81,29 @@ def scored_vectors(rows: Rows, normalized: bool) -> np.ndarray:
 
 def build_shard(candidates: Rows, measure: Measure) -> Shard:
     """Prepare rows of ``candidate_id`` and ``factors`` for scoring."""
-    vectors = scored_vectors(candidates, measure.normalized)
-    ids, lengths = candidates["candidate_id"].to_numpy(), unit_rows(vectors)[1]
+    ids = candidates["candidate_id"].to_numpy()
+    width = len(candidates["factors"][0]) if len(ids) else 0
+    # Converting a few rows at a time, and twice, spares a second copy of the whole shard.
+    parts, lengths = list(_slices(len(ids), width, _CELLS_PER_PASS)), np.zeros(len(ids))
+    for rows in parts:
+        lengths[rows] = unit_rows(scored_vectors(candidates[rows], measure.normalized))[1]
     order = np.lexsort((ids, -lengths))
-    ids, vectors, scale = ids[order], vectors[order], float(lengths.max(initial=0)) or 1.0
+    ids, places, scale = ids[order], np.argsort(order), float(lengths.max(initial=0)) or 1.0
+    vectors, coarse = np.empty((len(ids), width)), np.empty((width, len(ids)), np.float32)
+    for rows in parts:
+        converted = scored_vectors(candidates[rows], measure.normalized)
+        if converted.shape[1] != width:
+            raise ValueError("all vectors must be equally long")
+        vectors[places[rows]] = converted
+    for rows in parts:
+        coarse[:, rows] = vectors[rows].T / scale
     by_id = np.argsort(ids)
     return Shard(
         ids=ids,
         by_id=by_id,
         id_places=np.argsort(by_id),
         exact=vectors,
-        coarse=np.ascontiguousarray(vectors.T / scale, dtype=np.float32),
+        coarse=coarse,
         lengths=lengths[order] / scale,
         scale=scale,
         earlier_copies=count_earlier_copies(vectors),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 ArrowColumn = pa.Array | pa.ChunkedArray
 Rows = pa.Table | pa.RecordBatch
 
+_ROWS_PER_COMPARISON = 4096
+
 
 def dot(left: Column | str, right: Column | str) -> Column:
     """Return the dot product in double precision, summed from the first element to the last."""
@@ -87,7 +89,11 @@ def count_earlier_copies(matrix: np.ndarray) -> np.ndarray:
     if matrix.size:
         as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
         together = np.argsort(as_bytes, kind="stable")
-        counts[together] = places_in_groups(as_bytes[together])
+        differs = np.zeros(len(matrix), bool)
+        for first in range(1, len(matrix), _ROWS_PER_COMPARISON):
+            rows = as_bytes[together[first - 1 : first + _ROWS_PER_COMPARISON]]
+            differs[first : first + _ROWS_PER_COMPARISON] = rows[1:] != rows[:-1]
+        counts[together] = places_in_groups(differs.cumsum())
     return counts
 
 

@@ -60,3 +60,11 @@ def test_lists_hold_only_what_reaches_the_bar(vectors, candidates):
     listed = [[entry["candidate_id"] for entry in entries] for entries in found.to_pylist()]
     assert listed == [ids[row[ids] >= bar].tolist() for row, ids, bar in zip(scores, best, bars)]
     assert peak < 20
+
+
+def test_preparing_a_shard_makes_no_second_copy(vectors, candidates):
+    shard, peak = with_peak_mb(build_shard, candidates, DOT)
+
+    assert np.array_equal(shard.exact, vectors[shard.ids])
+    assert shard.earlier_copies[shard.by_id[::4]].tolist() == list(range(20_000))
+    assert peak < 65
