@@ -29,6 +29,8 @@ SHARD_NUMBERS = 4_000_000
 MAX_QUERIES_PER_TILE = 50_000
 # Fewer queries than this do not make up for sending and preparing another copy of a shard.
 MIN_QUERIES_PER_TILE = 3_000
+# A tile's queries are searched so many at a time, so a full tile needs no more working memory.
+QUERIES_PER_SEARCH = 3_000
 
 RANKING_SCHEMA = f"query_id bigint, depth int, ranking {RANKING_TYPE}"
 
@@ -66,7 +68,7 @@ class Tiling:
         """Run ``how`` on each tile: some queries of a ``shard``, and all of its candidates."""
 
         def search_tile(queries: pa.Table, members: pa.Table) -> pa.Table:
-            return pa.table(how(build_shard(members, measure), queries))
+            return search_in_portions(how, build_shard(members, measure), queries)
 
         first, count = self._first_tile, self._tile_count
         asking = routed.withColumn("tile", first + F.pmod(F.hash(*query_key(routed)), count))
@@ -83,6 +85,15 @@ class Tiling:
         return rows.repartitionById(self._tasks, tile).groupBy(tile)
 
 
+def search_in_portions(how: Search, shard: Shard, queries: pa.Table) -> pa.Table:
+    """Run ``how`` on all of a tile's queries, QUERIES_PER_SEARCH at a time."""
+    starts = range(0, max(queries.num_rows, 1), QUERIES_PER_SEARCH)
+    found = [how(shard, queries.slice(first, QUERIES_PER_SEARCH)) for first in starts]
+    # The worker lives on for other tiles, and Arrow would keep all that this one has needed.
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(found)
+
+
 def rank_carrying(*carried: str) -> Search:
     """Make a search that returns query_id, the ``carried`` columns and the query's ranking."""
 

@@ -8,6 +8,7 @@ import pytest
 
 from shelfrank.functions.scoring import DOT, best_candidates, build_shard, count_ahead
 from shelfrank.functions.vectors import from_matrix
+from shelfrank.operators.tiles import rank_carrying, search_in_portions
 
 
 def with_peak_mb(work, *arguments):
@@ -68,3 +69,14 @@ def test_preparing_a_shard_makes_no_second_copy(vectors, candidates):
     assert np.array_equal(shard.exact, vectors[shard.ids])
     assert shard.earlier_copies[shard.by_id[::4]].tolist() == list(range(20_000))
     assert peak < 65
+
+
+def test_a_full_tile_is_searched_in_portions(vectors, candidates):
+    shard, search = build_shard(candidates[:300], DOT), rank_carrying("depth")
+    asked = {"query_id": range(50_000), "factors": from_matrix(vectors[:50_000])}
+    queries = pa.table({**asked, "depth": [3] * 50_000})
+
+    found, peak = with_peak_mb(search_in_portions, search, shard, queries)
+
+    assert found.equals(pa.table(search(shard, queries)))
+    assert peak < 10
