@@ -4,41 +4,40 @@ After Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Dat
 visitor's least-squares vector is linear in their history, so the score of item i is a sum over the
 history items j of c_j * y_i' A^-1 y_j, where A is the matrix of that visitor's equations.
 
-A history is cut into slices of bounded size. Most have one, which builds A where it is used. The
-slices of a crawler first add up their parts of A, and are then searched independently.
+Histories and lists are hashed by visitor into blocks of bounded size, as ids alone. A block gets
+each item vector that it needs once, however many of its visitors have that item.
+
+Most histories lie in one block, which builds A where it is used. That of a crawler is cut into
+slices, which first add up their parts of A, and are then searched independently.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import ROUNDING_SCALE
-from shelfrank.functions.vectors import from_bytes, to_matrix
+from shelfrank.functions.vectors import from_bytes, unpack_lists
 from shelfrank.operators.als import DEFAULT_REGULARIZATION
 from shelfrank.operators.gram import gram_matrix
 from shelfrank.operators.shuffles import lookup_table
 from shelfrank.operators.splits import known_pairs
-from shelfrank.schemas import Factors
-from shelfrank.session import concurrently, task_count
+from shelfrank.schemas import PAIR, Factors
+from shelfrank.session import concurrently
 from shelfrank.sources.scratch import scratch_table
 
 ITEMS_PER_SLICE = 20_000
+ROWS_PER_BLOCK = 500_000
 
-_LISTED = ["visitor_id", "item_rank"]
-_SLICE = ["visitor_id", "slice"]
-_FOUND = {
-    "visitor_id": "bigint",
-    "item_rank": "int",
-    "because_item_id": "bigint",
-    "contribution": "double",
-    "subtotal": "double",
-}
+_LISTED = ["visitor_id", "item_rank", "item_id"]
+_FOUND = "because_item_id bigint, contribution double, total_contribution double"
 
 
 def explain_lists(
@@ -53,44 +52,91 @@ def explain_lists(
     Amounts that agree to nine decimals go to the lower id. Without a history all three are null.
     """
     spark, vectors = lists.sparkSession, model.items.select("item_id", "factors")
+    positive = scores.where("score > 0").select(*PAIR, "score")
     lists, history, gram = concurrently(
         spark,
-        partial(scratch_table, lists.select(*_LISTED, "item_id")),
-        lambda: scratch_table(known_pairs(scores.where("score > 0"), *model)),
+        partial(scratch_table, lists.select(*_LISTED)),
+        lambda: scratch_table(known_pairs(positive, *model)),
         lambda: gram_matrix(vectors),
     )
     slices = F.ceil(F.count("*") / items_per_slice).alias("slices")
     hot = lookup_table(history.groupBy("visitor_id").agg(slices).where("slices > 1"))
-
-    def in_slices(how: str) -> DataFrame:
-        own_slice = F.expr("pmod(xxhash64(item_id), coalesce(slices, 1))")
-        placed = history.join(hot, "visitor_id", how).withColumn("slice", own_slice)
-        dealt = placed.join(vectors, "item_id").repartition(task_count(spark), *_SLICE)
-        gathered = F.expr("collect_list((item_id, score, factors)) AS history")
-        return dealt.groupBy(*_SLICE).agg(gathered)
-
-    parts = in_slices("inner").mapInArrow(_weigh_slices, "visitor_id bigint, surplus binary")
-    surpluses = parts.groupBy("visitor_id").applyInArrow(_add_surpluses, parts.schema)
-    listed = lists.join(vectors, "item_id").groupBy("visitor_id")
-    listed = listed.agg(F.expr("collect_list((item_rank, factors)) AS listed"))
-    asked = in_slices("left").join(listed, "visitor_id").join(surpluses, "visitor_id", "left")
-    base = gram + regularization * np.eye(len(gram))
-    found = asked.mapInArrow(partial(_explain, base), ", ".join(map(" ".join, _FOUND.items())))
-    strongest = f"min((0 - rint(contribution * {ROUNDING_SCALE}D), because_item_id, contribution))"
-    explained = found.groupBy(*_LISTED).agg(
+    entries = history.unionByName(lists, allowMissingColumns=True)
+    blocks = max(math.ceil(entries.count() / ROWS_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    in_blocks = partial(_in_blocks, vectors, blocks)
+    explain = partial(_explain, gram + regularization * np.eye(len(gram)))
+    schema = f"{entries.select(*_LISTED).schema.toNullable().toDDL()}, {_FOUND}"
+
+    whole = entries.join(hot, "visitor_id", "left_anti").withColumn("slice", F.lit(0))
+    explained = in_blocks(whole, explain, schema)
+    if hot.isEmpty():
+        return explained
+
+    slice_count = F.least("slices", F.lit(blocks))
+    own_slice = F.pmod(F.xxhash64("item_id"), slice_count)
+    sliced = history.join(hot, "visitor_id").withColumn("slice", own_slice)
+    parts = in_blocks(sliced, _weigh_slices, "visitor_id bigint, surplus binary")
+    sums = scratch_table(parts.groupBy("visitor_id").applyInArrow(_add_surpluses, parts.schema))
+    asked = lists.unionByName(sums, allowMissingColumns=True).join(hot, "visitor_id")
+    asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
+    found = in_blocks(sliced.unionByName(asked, allowMissingColumns=True), explain, schema)
+    merit = f"(0 - rint(contribution * {ROUNDING_SCALE}D), because_item_id, contribution)"
+    strongest = f"min(IF(because_item_id IS NULL, NULL, {merit}))"
+    merged = found.groupBy(*_LISTED).agg(
         F.expr(f"{strongest}.because_item_id AS because_item_id"),
         F.expr(f"{strongest}.contribution AS contribution"),
-        F.sum("subtotal").alias("total_contribution"),
+        F.sum("total_contribution").alias("total_contribution"),
     )
-    return lists.join(explained, _LISTED, "left")
+    return explained.unionByName(merged)
+
+
+class _Block:
+    """The entries of some visitors: history items have a ``score``, and listed ones have none."""
+
+    def __init__(self, entries: pa.Table, items: pa.Table):
+        numbers, lengths = unpack_lists(items["factors"])
+        self._vectors = numbers.reshape(len(lengths), lengths.max(initial=0))
+        self.entries = entries.append_column("row", pc.index_in(entries["item_id"], items["id"]))
+        history = self.entries.select([*PAIR, "score", "row"]).drop_null()
+        history = history.sort_by([(name, "ascending") for name in PAIR])
+        visitors, *self._history = (column.to_numpy() for column in history.columns)
+        self.visitors = _runs(visitors)
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """Return the vectors that some entries' ``row`` points to, in double precision."""
+        return self._vectors[rows].astype(np.float64)
+
+    def history(self, visitor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the ids, scores and vectors of a visitor's items in this block, in order of id."""
+        ids, scores, rows = (column[self.visitors[visitor]] for column in self._history)
+        return ids, scores, self.vectors(rows)
+
+
+def _in_blocks(
+    vectors: DataFrame,
+    count: int,
+    entries: DataFrame,
+    work: Callable[[_Block], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Deal entries out among ``count`` blocks by visitor and ``slice``, and work on each block."""
+
+    def on_block(own: pa.Table, items: pa.Table) -> pa.Table:
+        return work(_Block(own, items))
+
+    block = F.expr(f"int(pmod(bigint(hash(visitor_id)) + slice, {count}))")
+    placed = entries.withColumn("block", block).drop("slice", "slices")
+    needed = placed.select("block", "item_id").distinct().join(vectors, "item_id")
+    needed = needed.selectExpr("block AS own_block", "item_id AS id", "factors")
+    by_block = placed.repartitionById(count, "block").groupBy("block")
+    supplies = needed.repartitionById(count, "own_block").groupBy("own_block")
+    return by_block.cogroup(supplies).applyInArrow(on_block, schema)
 
 
-def _unpacked(lists: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield the fields of each list of structs; the last one is a matrix of vectors."""
-    *plain, vectors = lists.flatten().flatten()
-    fields = [*(field.to_numpy() for field in plain), to_matrix(vectors)]
-    ends = lists.value_lengths().to_numpy().cumsum()[:-1]
-    return zip(*(np.split(field, ends) for field in fields))
+def _runs(ordered: np.ndarray) -> dict[int, slice]:
+    """Find where each value of a sorted array stands."""
+    values, starts, counts = np.unique(ordered, return_index=True, return_counts=True)
+    return dict(zip(values.tolist(), map(slice, starts.tolist(), (starts + counts).tolist())))
 
 
 def _surplus(scores: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -98,10 +144,9 @@ def _surplus(scores: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors.T * (scores - 1)) @ vectors
 
 
-def _weigh_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [_surplus(*history[1:]).tobytes() for history in _unpacked(batch["history"])]
-        yield pa.record_batch({"visitor_id": batch["visitor_id"], "surplus": parts})
+def _weigh_slices(block: _Block) -> pa.Table:
+    parts = [_surplus(*block.history(visitor)[1:]).tobytes() for visitor in block.visitors]
+    return pa.table({"visitor_id": list(block.visitors), "surplus": parts})
 
 
 def _add_surpluses(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,20 +156,27 @@ def _add_surpluses(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"visitor_id": batch["visitor_id"][:1], "surplus": [total.tobytes()]})
 
 
-def _explain(base: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for visitor, summed, (ids, scores, vectors), (ranks, targets) in zip(
-            batch["visitor_id"].to_numpy(),
-            batch["surplus"].to_pylist(),
-            _unpacked(batch["history"]),
-            _unpacked(batch["listed"]),
-        ):
-            surplus = _surplus(scores, vectors) if summed is None else np.frombuffer(summed)
-            solved = np.linalg.solve(base + surplus.reshape(base.shape), targets.T)
-            by_id = ids.argsort()
-            amounts = (scores[:, None] * (vectors @ solved))[by_id]
-            best = np.rint(amounts * ROUNDING_SCALE).argmax(axis=0)
-            strongest = ids[by_id[best]], amounts[best, np.arange(len(ranks))]
-            found.append((np.full(len(ranks), visitor), ranks, *strongest, amounts.sum(axis=0)))
-        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], list(_FOUND))
+def _explain(base: np.ndarray, block: _Block) -> pa.Table:
+    listed, sums = block.entries.filter(pc.is_null(block.entries["score"])), {}
+    if "surplus" in listed.column_names:
+        summed = listed.select(["visitor_id", "surplus"]).drop_null().to_pydict()
+        sums = dict(zip(summed["visitor_id"], map(np.frombuffer, summed["surplus"])))
+        listed = listed.filter(pc.is_null(listed["surplus"]))
+    asked = listed.select(["visitor_id", "row"]).append_column("place", [np.arange(len(listed))])
+    asked = asked.drop_null().sort_by("visitor_id")
+    visitors, rows, places = (column.to_numpy() for column in asked.columns)
+    because, is_open = np.zeros(len(listed), np.int64), np.ones(len(listed), bool)
+    strongest, totals = np.zeros((2, len(listed)))
+    for visitor, own in _runs(visitors).items():
+        if visitor not in block.visitors:
+            continue
+        ids, scores, vectors = block.history(visitor)
+        surplus = sums[visitor] if visitor in sums else _surplus(scores, vectors)
+        solved = np.linalg.solve(base + surplus.reshape(base.shape), block.vectors(rows[own]).T)
+        amounts = scores[:, None] * (vectors @ solved)
+        best, at = np.rint(amounts * ROUNDING_SCALE).argmax(axis=0), places[own]
+        because[at], strongest[at] = ids[best], amounts[best, np.arange(len(at))]
+        totals[at], is_open[at] = amounts.sum(axis=0), False
+    found = {"because_item_id": because, "contribution": strongest, "total_contribution": totals}
+    columns = {name: pa.array(values, mask=is_open) for name, values in found.items()}
+    return pa.table({**{name: listed[name] for name in _LISTED}, **columns})
