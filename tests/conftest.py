@@ -1,5 +1,6 @@
 """Fixtures shared by all tests. TEST_DATA_DIR names the folder that holds the sample data sets."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -31,6 +32,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def own_log_level():
+    """The command line raises the library's log level, which must not reach later tests."""
+    logger = logging.getLogger("shelfrank")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 def sample_data(name):
     """Return the folder of a sample data set."""
     if "TEST_DATA_DIR" not in os.environ:
