@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.functions.scoring import DOT, best_candidates, build_shard, count_ahead
+from shelfrank.functions.scoring import COSINE, DOT, best_candidates, build_shard, count_ahead
 from shelfrank.functions.vectors import from_matrix
 from shelfrank.operators.tiles import rank_carrying, search_in_portions
 
@@ -80,3 +80,21 @@ def test_a_full_tile_is_searched_in_portions(vectors, candidates):
 
     assert found.equals(pa.table(search(shard, queries)))
     assert peak < 10
+
+
+@pytest.mark.parametrize("measure", [DOT, COSINE])
+def test_lists_of_mixed_depths_hold_one_strip_of_scores_at_a_time(vectors, candidates, measure):
+    depths, hidden = [20] * 130 + [1, 5, 100, 700], [0, 9_000, 79_999]
+    asked = {"factors": from_matrix(vectors[:134]), "depth": depths, "excluded": [hidden] * 134}
+
+    found, peak = with_peak_mb(best_candidates, build_shard(candidates, measure), pa.table(asked))
+
+    scored = np.float64(vectors)
+    if measure.normalized:
+        scored /= np.linalg.norm(scored, axis=1, keepdims=True)
+    scores = (scored[:134] @ scored.T).round(9)
+    scores[:, hidden] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")
+    listed = [[entry["candidate_id"] for entry in entries] for entries in found.to_pylist()]
+    assert listed == [ids[:depth].tolist() for ids, depth in zip(best, depths)]
+    assert peak < 30
