@@ -38,6 +38,9 @@ _CELLS_PER_STRIP = 1_000_000
 _CELLS_PER_PASS = 130_000
 # For more targets than this, sorting all candidates is cheaper than comparing each with them all.
 _FEW_TARGETS = 200
+
+# Rows of queries, columns of candidates, and their scores.
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 _NO_CELLS = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
@@ -127,14 +130,14 @@ def best_candidates(shard: Shard, queries: Rows) -> pa.ListArray:
         for rows in _slices(len(alike), max(groups, _STRIP_WIDTH), _CELLS_PER_STRIP):
             chunk = alike[rows]
             coarse = _CoarseScores(shard, vectors, queries, chunk)
-            row, column = _sift(shard, coarse, depth, groups, bars[chunk])
-            score = _exact_scores(shard, vectors, chunk[row], column)
-            reaches = score >= bars[chunk[row]]
-            row, column, score = chunk[row[reaches]], column[reaches], score[reaches]
-            order = np.lexsort((shard.ids[column], -_comparable(shard, score), row))
-            listed = order[places_in_groups(row[order]) < depth]
-            found.append((row[listed], column[listed], score[listed]))
-    row, column, score = (np.concatenate(part) for part in zip(*found))
+            best = _NO_CELLS
+            for row, column in _sift(shard, coarse, depth, groups, bars[chunk]):
+                score = _exact_scores(shard, vectors, chunk[row], column)
+                reaches = score >= bars[chunk[row]]
+                rivals = chunk[row[reaches]], column[reaches], score[reaches]
+                best = _best_cells(shard, [best, rivals], depth)
+            found.append(best)
+    row, column, score = _joined(found)
     order = np.argsort(row, kind="stable")
     entries = pa.StructArray.from_arrays(
         [shard.ids[column[order]], score[order]], ["candidate_id", "score"]
@@ -265,11 +268,12 @@ def _slices(count: int, width: int, cells: int) -> Iterator[slice]:
 
 def _sift(
     shard: Shard, coarse: _CoarseScores, depth: int, groups: int, floors: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the cells that may reach their row's floor and be among its ``depth`` best.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the cells that may reach their row's floor and be among its ``depth`` best.
 
     The columns are dealt out among ``groups``. Their maxima so far give nearly the same bar as a
-    full selection, far faster, and only groups that reach the bar are looked into.
+    full selection, far faster, and only groups that reach the bar are looked into. No bar parts
+    candidates that nearly tie, so the cells come in portions of bounded size.
     """
     scales, margin = coarse.scales, coarse.margin
     bars = np.divide(floors, scales, out=np.full(len(scales), -np.inf), where=scales > 0)
@@ -290,16 +294,37 @@ def _sift(
         tops[rows] = np.maximum(tops[rows], maxima)
         reached = np.partition(tops[rows], -depth, axis=1)[:, -depth]
         bars[rows] = np.maximum(bars[rows], reached - margin)
-        place, group = _cells(maxima >= bars[rows, None])
-        members = layers[rising[place], :, group]
-        entry, layer = _cells(members >= bars[rows[place], None])
-        row, column = rows[place[entry]], first + layer * groups + group[entry]
-        listable = shard.earlier_copies[column] < depth + coarse.excluded[row]
-        found.append((row[listable], column[listable], members[entry, layer][listable]))
-    row, column, score = (np.concatenate(part) for part in zip(*found))
+        places, reaching = _cells(maxima >= bars[rows, None])
+        for part in _slices(len(places), layers.shape[1], _CELLS_PER_PASS):
+            place, group = places[part], reaching[part]
+            members = layers[rising[place], :, group]
+            entry, layer = _cells(members >= bars[rows[place], None])
+            row, column = rows[place[entry]], first + layer * groups + group[entry]
+            listable = shard.earlier_copies[column] < depth + coarse.excluded[row]
+            found.append((row[listable], column[listable], members[entry, layer][listable]))
+            if sum(len(cells[0]) for cells in found) > _CELLS_PER_PASS:
+                portion, found = _reaching(found, bars), [_NO_CELLS]
+                yield portion
+    yield _reaching(found, bars)
+
+
+def _reaching(parts: list[_Cells], bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    row, column, score = _joined(parts)
     return row[score >= bars[row]], column[score >= bars[row]]
 
 
+def _best_cells(shard: Shard, parts: list[_Cells], depth: int) -> _Cells:
+    """Keep each row's ``depth`` best cells, best first."""
+    row, column, score = _joined(parts)
+    order = np.lexsort((shard.ids[column], -_comparable(shard, score), row))
+    listed = order[places_in_groups(row[order]) < depth]
+    return row[listed], column[listed], score[listed]
+
+
+def _joined(parts: list[_Cells]) -> _Cells:
+    return tuple(np.concatenate(part) for part in zip(*parts))
+
+
 def _margin(shard: Shard, vectors: np.ndarray) -> float:
     """Return a difference of two coarse scores beyond which their order is certain."""
     precision = 2 * (len(shard.coarse) + 2) * float(np.finfo(np.float32).eps)

@@ -98,3 +98,16 @@ def test_lists_of_mixed_depths_hold_one_strip_of_scores_at_a_time(vectors, candi
     listed = [[entry["candidate_id"] for entry in entries] for entries in found.to_pylist()]
     assert listed == [ids[:depth].tolist() for ids, depth in zip(best, depths)]
     assert peak < 30
+
+
+def test_candidates_that_tie_without_being_copies_are_settled_in_portions(vectors):
+    parallel = vectors.copy()
+    parallel[::4] *= np.random.default_rng(1).uniform(0.5, 2, (20_000, 1))
+    table = pa.table({"candidate_id": np.arange(len(vectors)), "factors": from_matrix(parallel)})
+    asked = {"factors": from_matrix(parallel[:520:4]), "depth": [10] * 130, "excluded": [[0]] * 130}
+
+    found, peak = with_peak_mb(best_candidates, build_shard(table, COSINE), pa.table(asked))
+
+    listed = [[entry["candidate_id"] for entry in entries] for entries in found.to_pylist()]
+    assert listed == [list(range(4, 44, 4))] * 130
+    assert peak < 40
