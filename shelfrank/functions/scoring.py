@@ -61,7 +61,8 @@ class Shard(NamedTuple):
     """Candidates, longest first. Their vectors are the rows of ``exact`` and columns of ``coarse``.
 
     ``coarse`` and ``lengths`` are divided by ``scale``. ``by_id`` lists the columns in order of id,
-    and ``id_places`` is each column's place in that list.
+    and ``id_places`` is each column's place in that list. Every worker holds its own shard, so
+    ``exact`` stays in single precision where that loses nothing.
     """
 
     ids: np.ndarray
@@ -92,14 +93,17 @@ def build_shard(candidates: Rows, measure: Measure) -> Shard:
         lengths[rows] = unit_rows(scored_vectors(candidates[rows], measure.normalized))[1]
     order = np.lexsort((ids, -lengths))
     ids, places, scale = ids[order], np.argsort(order), float(lengths.max(initial=0)) or 1.0
-    vectors, coarse = np.empty((len(ids), width)), np.empty((width, len(ids)), np.float32)
+    is_single = width > 0 and candidates["factors"].type.value_type == pa.float32()
+    precision = np.float32 if is_single and not measure.normalized else np.float64
+    vectors = np.empty((len(ids), width), precision)
+    coarse = np.empty((width, len(ids)), np.float32)
     for rows in parts:
         converted = scored_vectors(candidates[rows], measure.normalized)
         if converted.shape[1] != width:
             raise ValueError("all vectors must be equally long")
         vectors[places[rows]] = converted
     for rows in parts:
-        coarse[:, rows] = vectors[rows].T / scale
+        coarse[:, rows] = vectors[rows].T / np.float64(scale)
     by_id = np.argsort(ids)
     return Shard(
         ids=ids,

@@ -111,3 +111,16 @@ def test_candidates_that_tie_without_being_copies_are_settled_in_portions(vector
     listed = [[entry["candidate_id"] for entry in entries] for entries in found.to_pylist()]
     assert listed == [list(range(4, 44, 4))] * 130
     assert peak < 40
+
+
+def test_single_precision_candidates_are_kept_as_they_are_and_score_the_same():
+    matrix = np.random.default_rng(2).normal(size=(80_000, 50)).astype(np.float32)
+    asked = pa.table({"factors": from_matrix(matrix[:130]), "depth": [20] * 130})
+
+    single, double = (
+        build_shard(pa.table({"candidate_id": range(80_000), "factors": from_matrix(rows)}), DOT)
+        for rows in (matrix, np.float64(matrix))
+    )
+
+    assert best_candidates(single, asked).equals(best_candidates(double, asked))
+    assert sum(np.asarray(field).nbytes for field in single) < 36e6
