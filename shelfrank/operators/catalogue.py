@@ -35,6 +35,7 @@ from shelfrank.operators.tiles import (
     Search,
     Tiling,
     merge_rankings,
+    portions,
     query_key,
     rank_carrying,
     shard_capacity,
@@ -192,7 +193,7 @@ class Catalogue:
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = Shard(*shared.value)
-            return (search(shard, batch) for batch in batches)
+            return (search(shard, some) for batch in batches for some in portions(shard, batch))
 
         if excluded is not None:
             queries = queries.join(excluded.where("shard = 0").drop("shard"), "query_id", "left")

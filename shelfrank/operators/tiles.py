@@ -5,7 +5,7 @@ A tile is one shard with a bounded number of its queries, so a busy shard keeps
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ SHARD_NUMBERS = 4_000_000
 MAX_QUERIES_PER_TILE = 50_000
 # Fewer queries than this do not make up for sending and preparing another copy of a shard.
 MIN_QUERIES_PER_TILE = 3_000
-# A tile's queries are searched so many at a time, so a full tile needs no more working memory.
+# Queries are searched so many at a time, and for so many list entries, to bound the working memory.
 QUERIES_PER_SEARCH = 3_000
+ENTRIES_PER_SEARCH = 100_000
 
 RANKING_SCHEMA = f"query_id bigint, depth int, ranking {RANKING_TYPE}"
 
@@ -85,10 +86,21 @@ class Tiling:
         return rows.repartitionById(self._tasks, tile).groupBy(tile)
 
 
+def portions(shard: Shard, queries: Rows) -> Iterator[Rows]:
+    """Cut queries into one or more runs, each within the bounds of a search or a single query."""
+    has_depths = "depth" in queries.column_names
+    depths = queries["depth"].to_numpy() if has_depths else np.zeros(queries.num_rows)
+    entries, first = np.append(0, np.clip(depths, 0, len(shard.ids)).cumsum()), 0
+    while first < max(queries.num_rows, 1):
+        fitting = entries.searchsorted(entries[first] + ENTRIES_PER_SEARCH, "right") - 1 - first
+        count = int(np.clip(fitting, 1, QUERIES_PER_SEARCH))
+        yield queries.slice(first, count)
+        first += count
+
+
 def search_in_portions(how: Search, shard: Shard, queries: pa.Table) -> pa.Table:
-    """Run ``how`` on all of a tile's queries, QUERIES_PER_SEARCH at a time."""
-    starts = range(0, max(queries.num_rows, 1), QUERIES_PER_SEARCH)
-    found = [how(shard, queries.slice(first, QUERIES_PER_SEARCH)) for first in starts]
+    """Run ``how`` on all of a tile's queries, one portion at a time."""
+    found = [how(shard, portion) for portion in portions(shard, queries)]
     # The worker lives on for other tiles, and Arrow would keep all that this one has needed.
     pa.default_memory_pool().release_unused()
     return pa.Table.from_batches(found)

@@ -8,6 +8,7 @@ import pytest
 
 from shelfrank.functions.scoring import COSINE, DOT, best_candidates, build_shard, count_ahead
 from shelfrank.functions.vectors import from_matrix
+from shelfrank.operators.catalogue import Catalogue
 from shelfrank.operators.tiles import rank_carrying, search_in_portions
 
 
@@ -124,3 +125,29 @@ def test_single_precision_candidates_are_kept_as_they_are_and_score_the_same():
 
     assert best_candidates(single, asked).equals(best_candidates(double, asked))
     assert sum(np.asarray(field).nbytes for field in single) < 36e6
+
+
+def test_long_lists_are_searched_a_few_at_a_time(vectors, candidates):
+    shard, search = build_shard(candidates[:1000], DOT), rank_carrying("depth")
+    asked = {"query_id": range(900), "factors": from_matrix(vectors[:900])}
+    queries = pa.table({**asked, "depth": [3, 700, 2**31 - 1] * 300})
+
+    found, peak = with_peak_mb(search_in_portions, search, shard, queries)
+
+    assert found.equals(pa.table(search(shard, queries)))
+    assert search_in_portions(search, shard, queries[:0]).equals(found[:0])
+    assert peak < 25
+
+
+def test_a_broadcast_shard_gets_long_lists_a_few_at_a_time(spark):
+    items = spark.range(4000).selectExpr("id AS item_id", "array(float(id)) AS factors")
+    queries = items.selectExpr("item_id AS query_id", "factors", "1000 AS depth")
+
+    def counting(shard, asked):
+        return pa.record_batch({"entries": [sum(asked["depth"].to_pylist())]})
+
+    found = Catalogue(items, "item_id")._search_first(queries, None, counting, "entries bigint")
+
+    entries = [row.entries for row in found.collect()]
+    assert sum(entries) == 4000 * 1000
+    assert max(entries) <= 100_000
