@@ -27,6 +27,8 @@ from shelfrank.session import task_count
 SHARD_ROWS = 100_000
 SHARD_NUMBERS = 4_000_000
 MAX_QUERIES_PER_TILE = 50_000
+# A tile returns all its lists at once; so many entries take 32 MB.
+MAX_ENTRIES_PER_TILE = 2_000_000
 # Fewer queries than this do not make up for sending and preparing another copy of a shard.
 MIN_QUERIES_PER_TILE = 3_000
 # Queries are searched so many at a time, and for so many list entries, to bound the working memory.
@@ -52,12 +54,15 @@ class Tiling:
     """Consecutively numbered tiles for the ``routed`` queries, each of which names a ``shard``."""
 
     def __init__(self, routed: DataFrame, shard_count: int):
-        demand = np.zeros(shard_count, np.int64)
-        for shard, queries in routed.groupBy("shard").count().collect():
-            demand[shard] = queries
+        length = F.least("depth", F.lit(SHARD_ROWS)) if "depth" in routed.columns else F.lit(0)
+        by_shard = routed.groupBy("shard").agg(F.count("*"), F.sum(length))
+        demand, entries = np.zeros((2, shard_count), np.int64)
+        for shard, queries, listed in by_shard.collect():
+            demand[shard], entries[shard] = queries, listed
         tasks = task_count(routed.sparkSession)
         tile_size = min(max(demand.sum() / tasks, MIN_QUERIES_PER_TILE), MAX_QUERIES_PER_TILE)
-        tile_counts = np.ceil(demand / tile_size).astype(np.int32)
+        needed = np.maximum(demand / tile_size, entries / MAX_ENTRIES_PER_TILE)
+        tile_counts = np.ceil(needed).astype(np.int32)
         first_tiles = np.cumsum(tile_counts, dtype=np.int32) - tile_counts
         self._tasks = int(np.clip(tile_counts.sum(), 1, 2 * tasks))
         self._tile_count = F.get(F.lit(tile_counts), "shard")

@@ -76,6 +76,19 @@ def test_a_busy_shard_is_searched_by_all_tasks(spark, monkeypatch):
     assert max(task_loads(found)) < 4000 / 6
 
 
+def test_few_queries_with_long_lists_are_dealt_out_over_several_tiles(spark):
+    vectors = spark.range(2000).selectExpr("id", "array(float(id)) AS factors", "0 AS shard")
+    routed = vectors.selectExpr("id AS query_id", "factors", "shard", "8000 AS depth")
+    candidates = vectors.where("id < 5").withColumnRenamed("id", "candidate_id")
+    tiling = Tiling(routed, shard_count=1)
+
+    found = tiling.search(routed, candidates, DOT, rank_carrying("depth"), RANKING_SCHEMA)
+
+    loads = task_loads(found)
+    assert sum(loads) == 2000
+    assert max(loads) < 2000 / 6
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(100, True), (99, False)])
 def test_a_lookup_table_is_broadcast_only_within_its_limit(
     shuffling, monkeypatch, final_plan, limit, is_broadcast
