@@ -154,7 +154,9 @@ def _shortlisted(candidates: DataFrame, cells: _Cells, measure: Measure) -> Data
     """
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for arrived in batches:
+            # Ties go to the lower id, so those are the copies to keep.
+            batch = arrived.sort_by("candidate_id")
             vectors = scored_vectors(batch, measure.normalized)
             needed = np.flatnonzero(count_earlier_copies(vectors) < cells.depth)
             row, cell = np.nonzero(vectors[needed] @ cells.centres.T >= cells.bars)
