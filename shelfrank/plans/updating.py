@@ -53,8 +53,10 @@ def continue_training(
     # The last iteration is always computed, since its visitor vectors are part of the result.
     finished = progress.batches()[: iterations - 1]
     start = progress.read(finished[-1:]) if finished else deployed_items
-    with closing(StepTables(spark)) as tables:
-        steps = als.iterate_from(data, start, regularization, tables)
+    with (
+        closing(StepTables(spark)) as tables,
+        closing(als.iterate_from(data, start, regularization, tables)) as steps,
+    ):
         for number in range(len(finished) + 1, iterations):
             progress.append(next(steps).factors().items, f"{number:06d}")
             log.info("finished iteration %d of %d", number, iterations)
@@ -89,8 +91,10 @@ def train_until_stable(
     data = _interactions_with(items, read_table(spark, data_dir, "raw_events"))
     course: list[tuple[int, float, bool]] = []
     previous = None
-    with closing(StepTables(spark)) as tables:
-        iterations = als.iterate_from(data, items, regularization, tables)
+    with (
+        closing(StepTables(spark)) as tables,
+        closing(als.iterate_from(data, items, regularization, tables)) as iterations,
+    ):
         for iteration in islice(iterations, max_iterations):
             objective = iteration.objective()
             is_stable = previous is not None and previous - objective < tolerance * previous
